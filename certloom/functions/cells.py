@@ -14,6 +14,7 @@ STATUS_LABELS = {
     NOT_APPLICABLE: ("Not Applicable",),
     NOT_COMPLIANT: ("Not Compliant", "Non-Compliant"),
 }
+ALL_LABELS = tuple(label for labels in STATUS_LABELS.values() for label in labels)
 
 # A quarter anywhere in a cell; the year may be written in the digits of any script.
 QUARTER_MENTION = r"Q[1-4]FY\p{Nd}{2}"
@@ -31,10 +32,11 @@ def classify_cells(cells: DataFrame, cell: str = "cell_text") -> DataFrame:
 
     A blank cell is Not Applicable and a label stands for its status. A cell that mentions a quarter
     is On Roadmap, with the rest of its text as notes. Anything else is Not Compliant, with its text
-    as notes. The work is done in two projections so that each cell is searched only once.
+    as notes. Most cells are bare labels, which are spared the stripping and the search.
     """
     mention = F.when(F.col(cell).contains("FY"), F.regexp_extract(cell, QUARTER_MENTION, 0))
-    searched = cells.withColumns({"_text": strip(or_empty(cell)), "roadmap_quarter": or_empty(mention)})
+    stripped = F.when(F.col(cell).isin(*ALL_LABELS), F.col(cell)).otherwise(strip(cell))
+    searched = cells.withColumns({"_text": or_empty(stripped), "roadmap_quarter": or_empty(mention)})
 
     text, quarter = F.col("_text"), F.col("roadmap_quarter")
     stated = F.coalesce(*(F.when(text.isin(*labels), status) for status, labels in STATUS_LABELS.items()))

@@ -30,16 +30,9 @@ def split_records(text: Column | str) -> Column:
 
 
 def split_fields(record: Column | str) -> Column:
-    """A record's fields, still in their quotes."""
-    careful = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(column(record).contains('"'), careful).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The value of a field: enclosing quotes removed, doubled quotes made single."""
-    inside = F.replace(F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})"', 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    """A record's values. Most records have no quotes and are simply cut at their commas."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(column(record).contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
 def csv_line(values: Iterable[Column | str]) -> Column:
@@ -52,3 +45,9 @@ def csv_field(value: Column) -> Column:
     needs_quotes = value.contains(",") | value.contains('"') | value.contains("\n") | value.contains("\r")
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(needs_quotes, quoted).otherwise(value)
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})"', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

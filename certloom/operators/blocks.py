@@ -31,22 +31,6 @@ def with_block(rows: DataFrame, position: Column | str = "row_idx") -> DataFrame
     return rows.withColumn(BLOCK, floor_div(position, block_rows(rows.sparkSession)))
 
 
-def list_blocks(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per block; `is_split` tells whether its group has other blocks too."""
-    blocks = rows.select(*group, BLOCK).distinct()
-    return blocks.withColumn("is_split", F.count("*").over(Window.partitionBy(*group)) > 1)
-
-
-def join_by_block(rows: DataFrame, facts: DataFrame, group: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with at most one row of facts per group, as an inner or a left join.
-
-    The block serves as the salt: facts are repeated only for the blocks that exist, so a large
-    group is spread over many tasks and a small one costs nothing extra.
-    """
-    facts_per_block = rows.select(*group, BLOCK).distinct().join(facts, list(group))
-    return rows.join(facts_per_block, [*group, BLOCK], how)
-
-
 def last_before(rows: DataFrame, group: Sequence[str], order: str, values: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the last non-null value among the group's earlier rows."""
     tails = rows.groupBy(*group, BLOCK).agg(

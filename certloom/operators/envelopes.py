@@ -37,11 +37,11 @@ def inventory_route() -> dict[str, Column]:
     return {part: F.col(f"event_{part}") for part in DEFAULT_ROUTE}
 
 
-def record_event(at: Column | str, source_system: str = SOURCE_SYSTEM) -> Column:
-    """The event of one record: its eleven fields, and when and by what it was processed."""
+def record_event(processed_at: Column | str, source_system: str = SOURCE_SYSTEM) -> Column:
+    """The event of one record: its eleven fields, the `iso_text` of its run, and what processed it."""
     return F.struct(
         *(F.col(name).alias("additional_information" if name == "notes" else name) for name in FIELDS),
-        iso_text(at).alias("processing_timestamp"),
+        column(processed_at).alias("processing_timestamp"),
         F.lit(source_system).alias("source_system"),
     )
 

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certloom.functions.text import blank_to_null, or_default, position_of
-from certloom.operators.blocks import BLOCK, join_by_block, last_before, with_block
+from certloom.operators.blocks import BLOCK, last_before, with_block
 from certloom.operators.headings import (
     DEFAULT_OPTIONS,
+    FIRST_CERTIFICATION,
     LEADING_HEADINGS,
     LINE_HEADINGS,
     SheetOptions,
     data_rows,
     header_rows,
     sheet_key,
-    sheet_layouts,
 )
+from certloom.operators.joins import join_by_block, join_facts
 
 # What a field becomes when no cell at or above the row has a value.
 FILL_DEFAULTS = {"product": "", "feature": "N/A", "product_area": "", "infrastructure": ""}
@@ -44,10 +45,17 @@ def line_cells(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> Data
 
 
 def sheets_with_records(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The `sheet_layouts` of the sheets that have a product and a certification. This needs no fill."""
+    """The sheets that have a certification column and a product. Telling that needs no fill."""
     sheet = sheet_key(rows)
-    with_product = line_cells(rows, options).where(F.col("product").isNotNull()).select(*sheet).distinct()
-    return sheet_layouts(rows, options).where(F.size("columns") > 0).join(with_product, sheet)
+    headers = header_rows(rows, options).where(F.size("header") > FIRST_CERTIFICATION)
+    positions = headers.select(*sheet, position_of("header", LINE_HEADINGS["product"]).alias("product_at"))
+    located = join_facts(data_rows(rows, options), positions, sheet)
+    return located.where(F.get("cells", F.col("product_at")) != "").select(*sheet).distinct()
+
+
+def product_rows(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The repaired data rows from each sheet's first product on."""
+    return fill_merged_cells(rows, options).where(F.col("product") != "")
 
 
 def fill_merged_cells(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:

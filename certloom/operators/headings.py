@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certloom.functions.text import is_blank, strip
-from certloom.operators.tuning import computed_once, is_small
+from certloom.operators.joins import is_small
 
 # The columns that open a wide sheet. Whatever stands further right is a certification.
 LEADING_HEADINGS = ("In production?", "Product", "Feature", "Product_Area", "Infrastructure")
@@ -77,22 +77,19 @@ def name_headings(header: Column | str) -> Column:
     return F.transform(header, name)
 
 
-def sheet_layouts(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Per sheet with a header: its certification `columns`, as (col_idx, heading, stripped_heading)."""
+def sheet_columns(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """One row per header cell: its sheet, col_idx, raw_heading, heading and stripped_heading."""
+    named = header_rows(rows, options).select("*", F.posexplode(name_headings("header")).alias("col_idx", "heading"))
+    raw = F.get("header", F.col("col_idx")).alias("raw_heading")
+    return named.select(*sheet_key(rows), "col_idx", raw, "heading", strip("heading").alias("stripped_heading"))
 
-    def describe(heading: Column, position: Column) -> Column:
-        return F.struct(
-            position.alias("col_idx"), heading.alias("heading"), strip(heading).alias("stripped_heading")
-        )
-
-    def is_wanted(entry: Column) -> Column:
-        wanted = entry["col_idx"] >= FIRST_CERTIFICATION
-        if options.certifications is not None:
-            wanted &= entry["stripped_heading"].isin(*options.certifications)
-        return wanted
 
-    columns = F.filter(F.transform(name_headings("header"), describe), is_wanted)
-    return computed_once(header_rows(rows, options), "columns", columns).drop("header")
+def certification_columns(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The `sheet_columns` that yield records. Position alone, not the name, makes one a certification."""
+    columns = sheet_columns(rows, options).where(F.col("col_idx") >= FIRST_CERTIFICATION)
+    if options.certifications is None:
+        return columns
+    return columns.where(F.col("stripped_heading").isin(*options.certifications))
 
 
 def typed_certifications(header: Column | str) -> Column:

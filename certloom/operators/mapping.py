@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from certloom.functions.text import column
 from certloom.model import DEFAULT_MARKET, MARKET
-from certloom.operators.tuning import broadcast_if_small
+from certloom.operators.joins import broadcast_if_small
 
 MAX_SHEET_COLUMNS = 16_384
 

@@ -36,7 +36,7 @@ def exact_percentile(rows: DataFrame, group: Sequence[str], value: str, fraction
     within_band = Window.partitionBy(*group, "band").orderBy(value)
     low, high = F.min(value), F.max(value)
     return (
-        counted.join(wanted_bands, [*group, "band"])
+        counted.join(wanted_bands.hint("merge"), [*group, "band"])
         .withColumn("first_rank", first_rank + F.sum("copies").over(within_band) - F.col("copies"))
         .where(holds_wanted_rank)
         .groupBy(*group, "count")

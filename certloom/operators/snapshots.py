@@ -6,21 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from certloom.model import FIELDS, ITEM, SNAPSHOT
-from certloom.operators.blocks import BLOCK, join_by_block, with_block
+from certloom.operators.joins import join_facts
 
 ITEM_STATE = ("compliance_status", "roadmap_quarter", "notes")
 
 
 def newest_records(records: DataFrame) -> DataFrame:
     """The records of each inventory's newest snapshot."""
-    blocked = with_block(records)
-    newest_blocks = (
-        blocked.select(*SNAPSHOT, BLOCK)
-        .distinct()
-        .withColumn("newest_ts", F.max("snapshot_ts").over(Window.partitionBy("inventory_id")))
-        .where(F.col("snapshot_ts") == F.col("newest_ts"))
-    )
-    return blocked.join(newest_blocks, [*SNAPSHOT, BLOCK], "left_semi").select(*records.columns)
+    return join_snapshots(records, records.groupBy("inventory_id").agg(F.max("snapshot_ts").alias("snapshot_ts")))
 
 
 def snapshot_calendar(records: DataFrame, *facts: str) -> DataFrame:
@@ -37,7 +30,7 @@ def snapshot_calendar(records: DataFrame, *facts: str) -> DataFrame:
 
 def join_snapshots(records: DataFrame, facts: DataFrame) -> DataFrame:
     """The records of the snapshots in `facts`, each with its snapshot's row of facts."""
-    return join_by_block(with_block(records), facts, SNAPSHOT).drop(BLOCK)
+    return join_facts(records, facts, SNAPSHOT)
 
 
 def first_per(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -8,20 +8,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_SETTING = "spark.certloom.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 50_000
-
-
-def is_small(lookup: DataFrame) -> bool:
-    """Whether a narrow table has few enough rows to be broadcast. Counting stops at the limit."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return len(lookup.select().take(limit + 1)) <= limit
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast after counting it. A larger one is joined by shuffle."""
-    return F.broadcast(lookup) if is_small(lookup) else lookup
-
 
 def spread(files: DataFrame, key: str) -> DataFrame:
     """Deal a scan of whole files out to all cores, unless it has more tasks than cores already.

@@ -1,58 +1,65 @@
-"""From wide sheets to long records: one per product line and certification."""
+"""From wide sheets to long records: one per product line and certification.
+
+There are some thirty times fewer lines than records. So everything that shuffles or sorts is done on
+lines, the mapping is looked up once per heading, and unpivoting comes last.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certloom.functions.cells import classify_cells
-from certloom.model import FIELDS
-from certloom.operators.blocks import BLOCK, list_blocks, with_block
-from certloom.operators.fill import fill_merged_cells
+from certloom.functions.text import text_array
+from certloom.model import FIELDS, MARKET
+from certloom.operators.blocks import with_block
+from certloom.operators.fill import product_rows
 from certloom.operators.headings import (
     DEFAULT_OPTIONS,
     LINE_HEADINGS,
     SheetOptions,
+    certification_columns,
     data_rows,
     sheet_key,
-    sheet_layouts,
 )
+from certloom.operators.joins import join_by_block
 from certloom.operators.mapping import with_market
 
 
 def sheets_to_records(rows: DataFrame, mappings: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Repair, unpivot, classify and map sheets. Gives the sheet's key, row_idx, col_idx and the fields."""
-    records = unpivot_lines(product_lines(rows, options), mappings, options)
+    records = unpivot_lines(product_lines(rows, mappings, options))
     return records.select(*sheet_key(rows), "row_idx", "col_idx", *FIELDS)
 
 
+def sheet_layouts(rows: DataFrame, mappings: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Per sheet with certifications: its `columns` from left to right, each with its name and market."""
+    use_stripped = F.col("is_mapped") | F.lit(options.strip_unknown)
+    entry = F.struct(
+        "col_idx",
+        F.when(use_stripped, F.col("stripped_heading")).otherwise(F.col("heading")).alias("certification"),
+        *MARKET,
+        F.array_position(text_array(LINE_HEADINGS.values()), F.col("heading")).cast("int").alias("line_field"),
+    )
+    columns = with_market(certification_columns(rows, options), "stripped_heading", mappings)
+    return columns.groupBy(*sheet_key(rows)).agg(F.sort_array(F.collect_list(entry)).alias("columns"))
+
+
 def product_lines(
-    rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS, facts: DataFrame | None = None
+    rows: DataFrame, mappings: DataFrame, options: SheetOptions = DEFAULT_OPTIONS, facts: DataFrame | None = None
 ) -> DataFrame:
-    """The repaired rows that have a product, each with its sheet's certification `columns`.
-
-    There are some thirty times fewer lines than records, so jobs number, join and repartition
-    lines, and unpivot last. `facts`, one row per sheet, are added to that sheet's lines.
-    """
+    """The repaired rows that have a product, each with its sheet's layout and its sheet's row of `facts`."""
     sheet = sheet_key(rows)
-    layouts = sheet_layouts(rows, options)
+    layouts = sheet_layouts(rows, mappings, options)
     if facts is not None:
         layouts = layouts.join(facts, sheet)
-    layout_per_block = list_blocks(with_block(data_rows(rows, options)), sheet).join(layouts, sheet)
-    return fill_merged_cells(rows, options).where(F.col("product") != "").join(layout_per_block, [*sheet, BLOCK])
+    return join_by_block(product_rows(rows, options), layouts, sheet, blocks_of=with_block(data_rows(rows, options)))
 
 
-def unpivot_lines(lines: DataFrame, mappings: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Turn `product_lines` into records, without a shuffle. Other columns of the lines are kept."""
+def unpivot_lines(lines: DataFrame) -> DataFrame:
+    """Turn `product_lines` into records. Their other columns, partitioning and order are kept."""
     kept = [name for name in lines.columns if name not in ("cells", "columns", *FIELDS)]
-    heading = F.col("heading")
 
     # A product-line column that was moved among the certifications shows its repaired value.
-    repaired = (F.when(heading == text, F.col(name)) for name, text in LINE_HEADINGS.items())
-    cell = F.coalesce(*repaired, F.get("cells", F.col("col_idx")))
+    repaired = F.elt(F.col("line_field"), *map(F.col, LINE_HEADINGS))
+    cell = F.when(F.col("line_field") > 0, repaired).otherwise(F.get("cells", F.col("col_idx")))
     cells = lines.select("*", F.inline("columns")).withColumn("cell_text", cell)
-
-    use_stripped = F.col("is_mapped") | F.lit(options.strip_unknown)
-    return (
-        with_market(classify_cells(cells), "stripped_heading", mappings)
-        .withColumn("certification", F.when(use_stripped, F.col("stripped_heading")).otherwise(heading))
-        .select(*kept, "col_idx", *FIELDS)
-    )
+    return classify_cells(cells).select(*kept, "col_idx", *FIELDS)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from certloom.functions.times import iso_text
 from certloom.model import RECORD, SNAPSHOT
-from certloom.operators.blocks import join_by_block, number_rows, with_block
+from certloom.operators.blocks import number_rows, with_block
 from certloom.operators.envelopes import (
     BATCH_SIZE,
     DEFAULT_ROUTE,
@@ -16,10 +17,10 @@ from certloom.operators.envelopes import (
     record_event,
     summary_envelope,
 )
+from certloom.operators.joins import join_facts
 from certloom.operators.profile import DISTRIBUTIONS, profile
-from certloom.operators.snapshots import join_snapshots
 from certloom.sinks.folders import OutputFolder
-from certloom.sinks.scratch import materialize
+from certloom.sinks.scratch import checkpoint
 from certloom.sources.tables import read_table, read_tables
 
 SUMMARY_COUNTS = ("total_records", "roadmap_items", "unique_certifications", "unique_products")
@@ -44,7 +45,7 @@ def batched_event_feed(
 def summary_metric_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The summary event that follows each snapshot's feed. Written as JSON, and returned as plain columns."""
     summaries = summary_envelopes(*read_tables(spark, data_dir, "inventory_records", "feed_settings"))
-    summaries = materialize(summaries, "summaries")
+    summaries = checkpoint(summaries)
     _publish(summaries, OutputFolder(spark, output_dir))
     return summaries.select(*SNAPSHOT, "time", *DEFAULT_ROUTE, *SUMMARY_COUNTS, *DISTRIBUTIONS)
 
@@ -58,17 +59,16 @@ def processing_log_events(spark: SparkSession, data_dir: str, output_dir: str |
 
 def record_envelopes(records: DataFrame, settings: DataFrame) -> DataFrame:
     """Each record's key and envelope."""
-    routes = records.select(*SNAPSHOT).distinct().join(settings, "inventory_id", "left")
-    return join_snapshots(records, routes).select(
-        *RECORD, *envelope("snapshot_ts", record_event("snapshot_ts"), **inventory_route())
-    )
+    routed = join_facts(records, settings, ["inventory_id"], "left")
+    return routed.select(*RECORD, *envelope("snapshot_ts", record_event(iso_text("snapshot_ts")), **inventory_route()))
 
 
 def batch_envelopes(records: DataFrame, settings: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Each batch's snapshot, batch_no and envelope, whose event is a list."""
-    numbered = number_rows(with_block(records), SNAPSHOT, ["row_idx"], "record_no")
-    routes = records.select(*SNAPSHOT).distinct().join(settings, "inventory_id", "left")
-    batches = batch_events(join_by_block(numbered, routes, SNAPSHOT), routes.columns, record_event("snapshot_ts"), batch_size)
+    routed = join_facts(records, settings, ["inventory_id"], "left")
+    numbered = number_rows(with_block(routed), SNAPSHOT, ["row_idx"], "record_no")
+    event = record_event(iso_text("snapshot_ts"))
+    batches = batch_events(numbered, [*settings.columns, "snapshot_ts"], event, batch_size)
     return batches.select(*SNAPSHOT, "batch_no", *envelope("snapshot_ts", "events", **inventory_route()))
 
 

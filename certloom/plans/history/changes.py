@@ -45,7 +45,7 @@ def diff_sheets(fetches: DataFrame, rows: DataFrame, mappings: DataFrame) -> Dat
     versions = workbook_versions(fetches.join(sheets_with_records(rows), "sheet_id", "left_semi"))
     comparable = materialize(versions.dropna("all", subset=["previous_sheet_id", "next_sheet_id"]), "versions")
     changes = changes_between_versions(
-        unpivot_lines(product_lines(rows, facts=comparable), mappings),
+        unpivot_lines(product_lines(rows, mappings, facts=comparable)),
         item=["workbook_id", *PRODUCT_LINE, "certification"],
         versions=("previous_sheet_id", "sheet_id", "next_sheet_id"),
         order=["row_idx", "col_idx"],

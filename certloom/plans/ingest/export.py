@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from certloom.functions.csv_text import csv_line
 from certloom.functions.times import MICROS_PER_SECOND, snapshot_name
 from certloom.model import FIELDS, SNAPSHOT
-from certloom.operators.blocks import BLOCK, list_blocks, number_rows, with_block
-from certloom.operators.tuning import side_by_side
+from certloom.operators.blocks import number_rows, with_block
+from certloom.operators.joins import join_by_block
 from certloom.sinks.folders import OutputFolder
-from certloom.sinks.named_files import owned_path, write_csv_files
+from certloom.sinks.named_files import in_file_order, owned_path, write_csv_files
 from certloom.sources.tables import read_table
 
 
@@ -36,27 +36,22 @@ def export_snapshots(records: DataFrame, output: OutputFolder) -> None:
 
     Snapshots of one inventory within the same second share a name, so each then gets a subfolder.
     """
-    name = F.col("snapshot_name")
-    same_name = Window.partitionBy("inventory_id", "snapshot_name")
-    has_namesake = F.min("snapshot_ts").over(same_name) != F.max("snapshot_ts").over(same_name)
-    subfolder = F.format_string("microsecond=%d/", F.pmod(F.unix_micros("snapshot_ts"), F.lit(MICROS_PER_SECOND)))
-    blocked = with_block(records)
-    blocks = (
-        list_blocks(blocked, SNAPSHOT)
-        .withColumn("snapshot_name", snapshot_name("snapshot_ts"))
-        .withColumn("path", owned_path("inventory_id", F.when(has_namesake, F.concat(subfolder, name)).otherwise(name)))
-    )
-    placed = blocked.join(blocks, [*SNAPSHOT, BLOCK])
+    has_namesake = F.count("*").over(Window.partitionBy("inventory_id", "snapshot_name")) > 1
+    fraction = F.pmod(F.unix_micros("snapshot_ts"), F.lit(MICROS_PER_SECOND))
+    subfolder = F.when(has_namesake, F.format_string("microsecond=%d", fraction))
     with output.publish() as load:
         folder = load.path("snapshots")
-        entries = blocks.select(*SNAPSHOT, name, F.concat(F.lit(f"{folder}/"), "path").alias("path")).distinct()
-        side_by_side(
-            output.spark,
-            lambda: write_csv_files(placed, folder, SNAPSHOT, F.col("path"), ["row_idx"]),
-            lambda: load.write("exports", entries),
+        entries = (
+            records.select(*SNAPSHOT)
+            .distinct()
+            .withColumns({"snapshot_name": snapshot_name("snapshot_ts"), "folder": F.lit(folder)})
+            .withColumn("file", owned_path("inventory_id", F.concat_ws("/", subfolder, "snapshot_name")))
         )
+        placed = join_by_block(with_block(records), load.write("exports", entries), SNAPSHOT)
+        write_csv_files(in_file_order(placed, SNAPSHOT, F.col("file")), folder)
 
 
 def exported_snapshots(output: OutputFolder) -> DataFrame:
     """The `path` of each exported snapshot, by inventory_id, snapshot_ts and snapshot_name."""
-    return output.read("exports", key=SNAPSHOT)
+    path = F.concat_ws("/", "folder", "file").alias("path")
+    return output.read("exports", key=SNAPSHOT).select(*SNAPSHOT, "snapshot_name", path)

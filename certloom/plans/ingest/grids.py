@@ -13,7 +13,7 @@ from certloom.model import FIELDS, LONG_HEADINGS
 from certloom.operators.tuning import side_by_side, spread
 from certloom.sinks.folders import OutputFolder
 from certloom.sinks.named_files import owned_path, write_named_files
-from certloom.sinks.scratch import materialize
+from certloom.sinks.scratch import checkpoint
 from certloom.sources.grids import decode_grids, grid_records
 from certloom.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def grid_to_standard_records(spark: SparkSession, data_dir: str, output_dir: str
 def grid_run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each run's answer: its rows, columns and file name, or why it failed. Also written as JSON."""
     responses = spread(read_table(spark, data_dir, "grid_responses"), "response_id")
-    reports = materialize(report_runs(decode_grids(responses)), "reports")
+    reports = checkpoint(report_runs(decode_grids(responses)))
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
         load.write_json("reports", reports)
     return reports

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from certloom.functions.numbers import floor_div
 from certloom.functions.times import DAY, MICROS_PER_SECOND, instant
-from certloom.operators.blocks import join_by_block, with_block
+from certloom.operators.joins import join_facts
 from certloom.operators.tuning import side_by_side
 from certloom.sinks.folders import OutputFolder
 from certloom.sources.tables import SCHEMAS, read_table
@@ -42,7 +42,7 @@ def assess_ages(objects: DataFrame, sweep_time: datetime, retention_days: int =
     aged = objects.withColumn("age_days", _age_days(sweep_time))
     aged = aged.withColumns({"expired": F.col("age_days") >= retention_days, "size_bytes": F.octet_length("content").cast("long")})
     buckets = aged.groupBy("bucket_name").agg(F.bool_and("expired").alias("bucket_emptied"))
-    return join_by_block(with_block(aged, "object_id"), buckets, ["bucket_name"]).select(
+    return join_facts(aged, buckets, ["bucket_name"], position="object_id").select(
         "object_id", "bucket_name", "object_name", "age_days", "expired", "size_bytes", "bucket_emptied"
     )
 

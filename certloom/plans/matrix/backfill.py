@@ -52,8 +52,8 @@ def backfill(
         step = _open_fetches(fetches, output).where(F.col("fetch_date").isin(dates[start : start + dates_per_step]))
         with output.publish() as load:
             step = load.write("finished", step.select("fetch_date", "sheet_id", "workbook_id"))
-            lines = product_lines(select_sheets(rows, step), facts=step).hint("rebalance", "fetch_date")
-            records = unpivot_lines(lines, mappings)
+            lines = product_lines(select_sheets(rows, step), mappings, facts=step).hint("rebalance", "fetch_date")
+            records = unpivot_lines(lines)
             stored = records.select("workbook_id", "sheet_id", "row_idx", "col_idx", *FIELDS, "fetch_date")
             load.write("records", stored, partition_by=["fetch_date"])
     return dates

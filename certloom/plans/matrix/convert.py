@@ -15,16 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions.log_lines import generated_message
-from certloom.functions.times import SNAPSHOT_STEM, instant
+from certloom.functions.times import SNAPSHOT_STEM, instant, iso_text
 from certloom.model import FIELDS
 from certloom.operators.envelopes import envelope, log_envelope, record_event, summary_envelope
 from certloom.operators.headings import DEFAULT_OPTIONS, TITLE_ROWS, SheetOptions, header_rows, sheet_key
+from certloom.operators.joins import broadcast_if_small
 from certloom.operators.profile import profile
 from certloom.operators.tuning import side_by_side, spread
 from certloom.operators.unpivot import product_lines, unpivot_lines
 from certloom.plans.matrix.unknown import unknown_certifications, write_unknown_report
 from certloom.sinks.folders import Load, OutputFolder
-from certloom.sinks.named_files import owned_path, write_csv_files
+from certloom.sinks.named_files import in_file_order, owned_path, write_csv_files
 from certloom.sinks.scratch import materialize
 from certloom.sources.files import read_workbook_folder
 from certloom.sources.tables import read_table, read_tables
@@ -64,16 +65,17 @@ def workbook_to_records(
     mappings = read_table(spark, data_dir, "cert_mappings")
     options = SheetOptions(title_rows=title_rows)
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
-        rows = open_workbooks(files, load, tab)
+        rows, _ = open_workbooks(files, load, tab)
         return convert_sheets(rows, mappings, load, options, datetime.now(timezone.utc) if feed else None)
 
 
-def open_workbooks(files: DataFrame, load: Load, tab: str = INVENTORY_TAB) -> DataFrame:
-    """Decode each workbook once, quarantine those that fail, and return the sheet rows of the others."""
+def open_workbooks(files: DataFrame, load: Load, tab: str = INVENTORY_TAB) -> tuple[DataFrame, DataFrame]:
+    """Decode each workbook once and quarantine those that fail. Returns the sheet rows and the faults."""
     decoded = materialize(decode_workbooks(spread(files, "file_id"), tab), "workbooks")
     failed = F.col("fault").isNotNull()
-    load.write("quarantine", files.join(decoded.where(failed).select("file_id", "fault"), "file_id"))
-    return decoded.where(~failed).drop("fault")
+    faults = broadcast_if_small(decoded.where(failed).select("file_id", "fault"))
+    load.write("quarantine", files.join(faults, "file_id"))
+    return decoded.where(~failed).drop("fault"), faults
 
 
 def convert_sheets(
@@ -85,12 +87,13 @@ def convert_sheets(
 ) -> DataFrame:
     """Write the job's outputs to `load` and return the records. The feed is on if it is given a time."""
     (sheet,) = sheet_key(rows)
-    records = unpivot_lines(product_lines(rows, options), mappings, options)
+    lines = product_lines(rows, mappings, options)
+    records = unpivot_lines(lines)
+    in_files = in_file_order(lines, [sheet], owned_path(sheet, F.lit(RECORDS_FILE)))
     skipped = sheets_without_header(rows, options)
-    path = owned_path(sheet, F.lit(RECORDS_FILE))
     side_by_side(
         rows.sparkSession,
-        lambda: write_csv_files(records, load.path("records"), [sheet], path, ["row_idx", "col_idx"]),
+        lambda: write_csv_files(unpivot_lines(in_files), load.path("records")),
         lambda: write_unknown_report(unknown_certifications(rows, mappings, options), sheet, load),
         lambda: load.write_json("skipped_sheets", skipped),
     )
@@ -114,6 +117,6 @@ def sheets_without_header(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIO
 def _write_feed(records: DataFrame, summaries: DataFrame, skipped: DataFrame, at: Column, load: Load) -> None:
     failure = F.format_string("❌ Sheet unreadable: no header in %s", skipped.columns[0])
     converted = summaries.select(log_envelope(at, F.lit("info"), generated_message("total_records")))
-    load.write_json("record_events", records.select(envelope(at, record_event(at))))
+    load.write_json("record_events", records.select(envelope(at, record_event(iso_text(at)))))
     load.write_json("summary_events", summaries.select(summary_envelope(at)))
     load.write_json("log_events", converted.unionByName(skipped.select(log_envelope(at, F.lit("error"), failure))))

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions.cells import classify_cells
-from certloom.functions.text import or_empty, strip
-from certloom.operators.fill import FILL_DEFAULTS, fill_merged_cells
+from certloom.functions.text import or_empty
+from certloom.operators.fill import FILL_DEFAULTS, fill_merged_cells, product_rows
 from certloom.operators.headings import (
     FIRST_CERTIFICATION,
     LINE_HEADINGS,
     TITLE_ROWS,
     certification_cells,
     header_rows,
-    name_headings,
+    sheet_columns,
 )
 from certloom.operators.mapping import with_market
 from certloom.sources.tables import read_table, read_tables
@@ -42,17 +42,9 @@ def expansion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_headings(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     """One row per header cell. Position alone, not the name, makes a column a certification."""
     is_certification = F.col("col_idx") >= FIRST_CERTIFICATION
-    headings = (
-        header_rows(rows)
-        .select("sheet_id", "header", F.posexplode(name_headings("header")).alias("col_idx", "heading"))
-        .withColumn("stripped_heading", strip("heading"))
-    )
-    return with_market(headings, "stripped_heading", mappings).select(
-        "sheet_id",
-        "col_idx",
-        F.get("header", F.col("col_idx")).alias("raw_heading"),
-        "heading",
-        "stripped_heading",
+    columns = sheet_columns(rows)
+    return with_market(columns, "stripped_heading", mappings).select(
+        *columns.columns,
         is_certification.alias("is_certification"),
         (is_certification & F.col("is_mapped")).alias("is_mapped"),
     )
@@ -73,8 +65,7 @@ def audit_expansion(fetches: DataFrame, rows: DataFrame) -> DataFrame:
         F.max(F.array_size(header)).alias("sheet_columns"),
         F.bool_or(F.array_position(header, LINE_HEADINGS["product"]) > 0).alias("has_product_heading"),
     )
-    products = fill_merged_cells(rows).where(F.col("product") != "")
-    product_rows = products.groupBy("sheet_id").agg(F.count("*").alias("product_rows"))
+    products = product_rows(rows).groupBy("sheet_id").agg(F.count("*").alias("product_rows"))
 
     certifications = F.greatest(F.col("sheet_columns") - FIRST_CERTIFICATION, F.lit(0))
     verdict = (
@@ -86,7 +77,7 @@ def audit_expansion(fetches: DataFrame, rows: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        shapes.join(product_rows, "sheet_id", "left")
+        shapes.join(products, "sheet_id", "left")
         .join(fetches.select("sheet_id"), "sheet_id", "full")
         .withColumns({"certification_columns": certifications, "verdict": verdict})
         .fillna(0, subset=["data_rows", "sheet_columns", "product_rows"])

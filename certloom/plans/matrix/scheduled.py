@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions.cells import count_status
-from certloom.functions.numbers import ceil_div
+from certloom.functions.numbers import ceil_div, floor_div
 from certloom.functions.times import iso_text, snapshot_name
 from certloom.model import ON_ROADMAP
 from certloom.operators.blocks import BLOCK, block_rows, number_rows
 from certloom.operators.envelopes import BATCH_SIZE, batch_events, envelope, record_event
+from certloom.operators.fill import product_rows
 from certloom.operators.headings import FIRST_CERTIFICATION, SheetOptions, header_rows, select_sheets
+from certloom.operators.joins import join_by_block
 from certloom.operators.tuning import side_by_side
-from certloom.operators.unpivot import product_lines, unpivot_lines
-from certloom.sinks.folders import OutputFolder
-from certloom.sinks.named_files import owned_path, write_csv_files
-from certloom.sinks.scratch import materialize
+from certloom.operators.unpivot import sheet_layouts, unpivot_lines
+from certloom.sinks.folders import Load, OutputFolder
+from certloom.sinks.named_files import in_file_order, owned_path, write_csv_files, write_empty_csv_files
+from certloom.sinks.scratch import checkpoint, materialize
 from certloom.sources.tables import read_tables
 
 OPTIONS = SheetOptions(strip_unknown=True)
@@ -45,39 +47,29 @@ def run_fetches(
     succeeded = header_rows(rows).select("sheet_id", F.lit("success").alias("status"))
     outcomes = fetches.join(succeeded, "sheet_id", "left").fillna({"status": "error"})
     handled = output.read("runs", "sheet_id bigint, status string")
-    pending = materialize(outcomes.join(handled, ["sheet_id", "status"], "left_anti"), "fetches")
-
-    facts = pending.select("sheet_id", "fetched_at", snapshot_name("fetched_at").alias("snapshot_name"))
-    lines = materialize(product_lines(select_sheets(rows, pending), OPTIONS, facts), "lines")
-    records = unpivot_lines(lines.repartition("sheet_id", BLOCK), mappings, OPTIONS)
+    pending = checkpoint(outcomes.join(handled, ["sheet_id", "status"], "left_anti"))
+    lines = _numbered_lines(pending, select_sheets(rows, pending), mappings)
 
     with output.publish() as load:
-        runs = load.write("runs", summarize_runs(pending, records))
-        without_records = runs.where(F.col("total_records") == 0)
-        path = owned_path("sheet_id", "snapshot_name")
-        order = ["row_idx", "col_idx"]
+        in_files = in_file_order(lines, ["sheet_id"], owned_path("sheet_id", "snapshot_name"))
         steps = [
-            lambda: write_csv_files(records, load.path("snapshots"), ["sheet_id"], path, order, without_records),
-            lambda: load.write_json("summaries", _run_documents(runs, feed)),
+            lambda: _write_summaries(summarize_runs(pending, lines), load, feed),
+            lambda: write_csv_files(unpivot_lines(in_files), load.path("snapshots")),
         ]
         if feed:
-            steps.append(lambda: load.write_json("envelopes", batched_envelopes(lines, mappings)))
+            steps.append(lambda: load.write_json("envelopes", _batched_envelopes(lines)))
         side_by_side(output.spark, *steps)
-    return output.read("runs", runs.schema, key=["sheet_id"])
+    return output.read("runs", key=["sheet_id"])
 
 
-def summarize_runs(outcomes: DataFrame, records: DataFrame) -> DataFrame:
+def summarize_runs(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per fetch. A failed run has no figures; a successful one without records has zeros."""
-    # Every product of a sheet has a record for each of its columns, so any product tells their number.
     counts = (
-        records.groupBy("sheet_id", "product")
-        .agg(
-            F.count("*").alias("records"),
-            count_status(ON_ROADMAP).alias("planned"),
-            F.count_distinct("certification").alias("certifications"),
-        )
+        unpivot_lines(lines)
+        .groupBy("sheet_id", "certifications", "product")
+        .agg(F.count("*").alias("records"), count_status(ON_ROADMAP).alias("planned"))
         .groupBy("sheet_id")
-        .agg(F.sum("records"), F.sum("planned"), F.max("certifications"), F.count("*"))
+        .agg(F.sum("records"), F.sum("planned"), F.max("certifications").cast("long"), F.count("*"))
         .toDF("sheet_id", *RUN_COUNTS)
     )
     figures = {
@@ -90,28 +82,42 @@ def summarize_runs(outcomes: DataFrame, records: DataFrame) -> DataFrame:
     return counted.select("sheet_id", "workbook_id", "fetched_at", "status", *on_success)
 
 
-def batched_envelopes(lines: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Envelopes of up to 100 events each, in row and column order within a sheet.
+def _numbered_lines(fetches: DataFrame, rows: DataFrame, mappings: DataFrame) -> DataFrame:
+    """The product lines with their `line_no`, repaired once for all outputs.
 
-    A stretch of a multiple of 100 lines fills whole batches, whatever the sheet's width. So lines
-    are shuffled by stretch before they are unpivoted, and the far more numerous events never are.
+    Their blocks hold a multiple of 100 lines, and so whole batches whatever a sheet's width. The
+    events of a batch are then together already and never have to be shuffled.
     """
-    stretch_lines = max(block_rows(lines.sparkSession) // BATCH_SIZE, 1) * BATCH_SIZE
-    stretches = (
-        number_rows(lines, ["sheet_id"], ["row_idx"], "line_no")
-        .withColumn("stretch", ceil_div("line_no", stretch_lines))
-        .withColumn("records_before", (F.col("line_no") - 1) * F.size("columns"))
-        .repartition("sheet_id", "stretch")
+    spark = rows.sparkSession
+    lines_per_block = max(block_rows(spark) // BATCH_SIZE, 1) * BATCH_SIZE
+    numbered = number_rows(product_rows(rows), ["sheet_id"], ["row_idx"], "line_no")
+    numbered = numbered.withColumn(BLOCK, floor_div(F.col("line_no") - 1, lines_per_block))
+    per_run = {
+        "snapshot_name": snapshot_name("fetched_at"),
+        "processed_at": iso_text("fetched_at"),
+        "certifications": F.size(F.array_distinct("columns.certification")),
+    }
+    layouts = sheet_layouts(rows, mappings, OPTIONS).join(fetches.select("sheet_id", "fetched_at"), "sheet_id")
+    numbered, layouts = side_by_side(
+        spark, lambda: materialize(numbered, "lines"), lambda: checkpoint(layouts.withColumns(per_run))
     )
+    return join_by_block(numbered, layouts, ["sheet_id"])
+
+
+def _batched_envelopes(lines: DataFrame) -> DataFrame:
+    """Envelopes of up to 100 events each, in row and column order within a sheet."""
     record_no = F.col("records_before") + F.col("col_idx") - FIRST_CERTIFICATION + 1
-    records = unpivot_lines(stretches, mappings, OPTIONS).withColumn("record_no", record_no)
-    batches = batch_events(records, ["sheet_id", "stretch", "fetched_at"], record_event("fetched_at"))
+    records = unpivot_lines(lines.withColumn("records_before", (F.col("line_no") - 1) * F.size("columns")))
+    batches = batch_events(
+        records.withColumn("record_no", record_no), ["sheet_id", BLOCK, "fetched_at"], record_event("processed_at")
+    )
     return batches.select("sheet_id", "batch_no", *envelope("fetched_at", "events"))
 
 
-def _run_documents(runs: DataFrame, feed: bool) -> DataFrame:
+def _write_summaries(runs: DataFrame, load: Load, feed: bool) -> None:
+    runs = load.write("runs", runs)
     succeeded = F.col("status") == "success"
-    return runs.select(
+    documents = runs.select(
         "sheet_id",
         "workbook_id",
         "status",
@@ -122,3 +128,6 @@ def _run_documents(runs: DataFrame, feed: bool) -> DataFrame:
         (succeeded & F.lit(feed)).alias("feed_written"),
         F.when(succeeded, F.struct(*RUN_COUNTS)).alias("summary"),
     )
+    load.write_json("summaries", documents)
+    without_records = runs.where(F.col("total_records") == 0)
+    write_empty_csv_files(without_records, owned_path("sheet_id", "snapshot_name"), load.path("snapshots"))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from certloom.functions.json_text import json_text
 from certloom.model import MARKET
 from certloom.operators.fill import sheets_with_records
-from certloom.operators.headings import DEFAULT_OPTIONS, SheetOptions, sheet_key
+from certloom.operators.headings import DEFAULT_OPTIONS, SheetOptions, certification_columns, sheet_key
 from certloom.operators.mapping import with_market
 from certloom.sinks.folders import Load, OutputFolder
 from certloom.sinks.named_files import owned_path, write_named_files
-from certloom.sinks.scratch import materialize
+from certloom.sinks.scratch import checkpoint
 from certloom.sources.tables import read_tables
 
 REVIEW_NOTE = "Please update with correct region/category"
@@ -18,7 +18,7 @@ REVIEW_NOTE = "Please update with correct region/category"
 
 def unknown_certification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each sheet's unmapped certification columns and the default market they were given."""
-    report = materialize(unknown_certifications(*read_tables(spark, data_dir, "sheet_rows", "cert_mappings")), "unknown")
+    report = checkpoint(unknown_certifications(*read_tables(spark, data_dir, "sheet_rows", "cert_mappings")))
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
         write_unknown_report(report, "sheet_id", load)
     return report
@@ -30,11 +30,11 @@ def unknown_certifications(rows: DataFrame, mappings: DataFrame, options: SheetO
     `all_unknown` lists all of the sheet's, sorted, for a log line.
     """
     sheet = sheet_key(rows)
-    columns = sheets_with_records(rows, options).select(*sheet, F.inline("columns"))
     all_unknown = F.sort_array(F.collect_list("certification").over(Window.partitionBy(*sheet)))
     return (
-        with_market(columns, "stripped_heading", mappings)
+        with_market(certification_columns(rows, options), "stripped_heading", mappings)
         .where(~F.col("is_mapped"))
+        .join(sheets_with_records(rows, options).hint("merge"), sheet, "left_semi")
         .select(*sheet, F.col("heading").alias("certification"), *MARKET, F.lit(REVIEW_NOTE).alias("note"))
         .distinct()
         .withColumn("all_unknown", F.array_join(all_unknown, ", "))

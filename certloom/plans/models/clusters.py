@@ -47,8 +47,8 @@ def product_profiles(records: DataFrame, certifications: Sequence[str]) -> DataF
 
 
 def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Add each profile's k-means `cluster`."""
-    if profiles.isEmpty():
+    """Add each profile's k-means `cluster`. K-means needs two different profiles to start from."""
+    if profiles.select("profile").distinct().offset(1).isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     k_means = KMeans(k=clusters, seed=SEED, maxIter=40, tol=0.005, predictionCol="cluster")

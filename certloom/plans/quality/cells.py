@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certloom.functions.cells import STATUS_LABELS, classify_cells
+from certloom.functions.cells import ALL_LABELS, classify_cells
 from certloom.functions.quarters import QUARTER
 from certloom.functions.text import WHITE_SPACE, ZERO_WIDTH_SPACE, ascii_upper, or_empty
 from certloom.model import COMPLIANT, NOT_APPLICABLE, NOT_COMPLIANT, ON_ROADMAP
@@ -48,8 +48,7 @@ def find_fill_leaks(rows: DataFrame) -> DataFrame:
 
 def find_misread_cells(rows: DataFrame) -> DataFrame:
     """One row per Not Compliant cell that a looser reading would give another status."""
-    exact_labels = [label for labels in STATUS_LABELS.values() for label in labels]
-    free_text = certification_cells(rows).where(~F.col("cell_text").isin(exact_labels))
+    free_text = certification_cells(rows).where(~F.col("cell_text").isin(*ALL_LABELS))
     failing = classify_cells(free_text).where(F.col("compliance_status") == NOT_COMPLIANT)
 
     loose = F.col("loose")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from certloom.functions.text import strip
 from certloom.model import DEFAULT_MARKET, MARKET
 from certloom.operators.headings import header_rows, typed_certifications
+from certloom.operators.joins import broadcast_if_small
 from certloom.operators.periods import split_by_time
-from certloom.operators.tuning import broadcast_if_small
 from certloom.operators.versions import changes_between_versions, workbook_versions
 from certloom.sinks.folders import OutputFolder
 from certloom.sources.tables import read_tables

@@ -10,7 +10,7 @@ from certloom.functions.times import utc_date
 from certloom.model import APPLICABLE_STATUSES, COMPLIANT, MARKET, ON_ROADMAP, SNAPSHOT, STATUSES
 from certloom.operators.blocks import BLOCK, running_total
 from certloom.operators.snapshots import newest_records
-from certloom.sinks.scratch import materialize
+from certloom.sinks.scratch import checkpoint
 from certloom.sources.tables import read_table
 
 COUNT_NAMES = {status: status.lower().replace(" ", "_") for status in STATUSES}
@@ -47,7 +47,7 @@ def score_products(records: DataFrame) -> DataFrame:
     )
     # With 25 digits, two shares are equal only if their fractions are.
     score = F.try_divide(F.col("compliant").cast("decimal(38,25)"), "applicable")
-    scored = materialize(counts.withColumn("score", score), "scores")
+    scored = checkpoint(counts.withColumn("score", score))
 
     ties = scored.where(F.col("score").isNotNull()).groupBy("inventory_id", "score").agg(F.count("*").alias("tied"))
     ties = ties.withColumn(BLOCK, -(F.col("score").cast("double") * SCORE_BLOCKS).cast("int"))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from certloom.functions.text import text_array
 from certloom.functions.times import utc_date
 from certloom.model import FIELDS, PRODUCT_LINE, SNAPSHOT
-from certloom.operators.blocks import BLOCK, join_by_block, number_rows
+from certloom.operators.blocks import BLOCK, number_rows
 from certloom.operators.profile import PROFILED_FIELDS, count_values, first_values, summarize
 from certloom.operators.snapshots import newest_records
 from certloom.sinks.folders import OutputFolder
-from certloom.sinks.scratch import materialize
+from certloom.sinks.scratch import checkpoint
 from certloom.sources.tables import read_table
 
 SAMPLE_SIZES = {"product": 5, "certification": 10}
@@ -64,9 +64,9 @@ def distribute_values(records: DataFrame) -> DataFrame:
     )
     # Hand-typed values have a long tail of equal counts, which their initial spreads over blocks.
     block = F.struct((-F.col("records")).alias("rank"), F.ascii("label").alias("initial"))
-    blocked = materialize(counts, "counts").withColumn(BLOCK, block)
-    totals = blocked.groupBy("field").agg(F.sum("records").alias("total"))
-    placed = number_rows(join_by_block(blocked, totals, ["field"]), ["field"], ["label"], "place")
+    blocked = checkpoint(counts).withColumn(BLOCK, block)
+    one_total_per_field = F.broadcast(blocked.groupBy("field").agg(F.sum("records").alias("total")))
+    placed = number_rows(blocked.join(one_total_per_field, "field"), ["field"], ["label"], "place")
     share = (F.col("records") / F.col("total")).alias("share")
     return placed.select("field", "label", "records", "inventories", share, F.col("place").cast("int"))
 

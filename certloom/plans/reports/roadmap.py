@@ -9,7 +9,7 @@ from certloom.functions.quarters import given_quarter, quarter_number, quarter_t
 from certloom.model import APPLICABLE_STATUSES, COMPLIANT, ON_ROADMAP, PRODUCT_LINE
 from certloom.operators.mapping import only_mapped
 from certloom.operators.snapshots import newest_records
-from certloom.sinks.scratch import materialize
+from certloom.sinks.scratch import checkpoint
 from certloom.sources.tables import read_table, read_tables
 
 PRESENT_QUARTER = "Q4FY26"
@@ -47,7 +47,7 @@ def project_coverage(records: DataFrame, mappings: DataFrame) -> DataFrame:
         .groupBy("certification", planned_for.alias("quarter"))
         .agg(F.count("*").alias("records"), count_status(COMPLIANT).alias("compliant"))
     )
-    counts = materialize(counts, "counts")
+    counts = checkpoint(counts)
     first, last = counts.agg(F.min("quarter"), F.max("quarter")).first()
     quarters = F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int"))
 

@@ -6,8 +6,8 @@ partition. That is safe because a file's name and content depend on the data alo
 task writes the same file again, and because nobody reads a load before it is published.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby
 from operator import itemgetter
 from uuid import uuid4
 
@@ -34,53 +34,68 @@ def owned_path(owner: str, name: Column | str) -> Column:
     return F.concat(F.lit(f"{owner}="), F.col(owner), F.lit("/"), column(name))
 
 
-def write_csv_files(
-    records: DataFrame,
-    folder: str,
-    group: Sequence[str],
-    path: Column,
-    order: Sequence[str],
-    empty: DataFrame | None = None,
-) -> None:
-    """Write each group of records as a UTF-8 CSV file under the long headings.
+def in_file_order(rows: DataFrame, group: Sequence[str], path: Column) -> DataFrame:
+    """Give rows that came through `join_by_block` their file's `path`, and line them up by row_idx.
 
-    The records need `block` and `is_split` (see `operators.blocks`). A group of several blocks
-    becomes a folder of that name with one part per block, so that no task writes a large group
-    alone. `empty` lists groups without records, which get the header only.
+    A group of several blocks becomes a folder of that name with one part per block, so that no task
+    writes a large group alone. Spark reads such a folder just as it reads a file.
     """
     part = F.when(F.col("is_split"), F.format_string("/part-%010d.csv", BLOCK)).otherwise("")
-    lines = (
-        records.repartition(*group, BLOCK)
-        .sortWithinPartitions(*group, BLOCK, *order)
-        .select(F.concat(path, part).alias("path"), F.concat(csv_line(FIELDS), F.lit("\n")).alias("text"))
-    )
-    if empty is not None:
-        lines = lines.unionByName(empty.select(path.alias("path"), F.lit("").alias("text")))
-    write_named_files(lines, folder, preamble=CSV_HEADER)
+    lined_up = rows.repartition(*group, BLOCK).sortWithinPartitions(*group, BLOCK, "row_idx")
+    return lined_up.withColumn("path", F.concat(path, part))
+
+
+def csv_text() -> Column:
+    """A record as the `text` of one line of CSV."""
+    return F.concat(csv_line(FIELDS), F.lit("\n")).alias("text")
+
+
+def write_csv_files(records: DataFrame, folder: str) -> None:
+    """Write records that are `in_file_order` as UTF-8 CSV under the long headings."""
+    write_named_files(records.select("path", csv_text()), folder, CSV_HEADER)
+
+
+def write_empty_csv_files(groups: DataFrame, path: Column, folder: str) -> None:
+    """Write a file with only the long headings for each row."""
+    write_named_files(groups.withColumns({"path": path, "text": F.lit("")}), folder, CSV_HEADER)
 
 
 def write_named_files(pieces: DataFrame, folder: str, preamble: str = "") -> None:
     """Write rows of (path, text) below `folder`. A file's rows must follow each other in one partition."""
-    uri = create_folder(pieces.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = create_folder(pieces.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for path, runs in groupby(_runs(batches), key=itemgetter(0)):
-            target = f"{root}/{path}"
-            parent = target.rpartition("/")[0]
-            draft = f"{parent}/.{uuid4().hex}"
-            file_system.create_dir(parent)
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(preamble.encode())
-                for _, content in runs:
-                    stream.write(content)
-            file_system.move(draft, target)
+        file_system, root = open_file_system(uri)
+        for path, chunks in files_of(batches):
+            write_file(file_system, f"{root}/{path}", chain([preamble.encode()], chunks))
         return iter(())
 
     written = pieces.select("path", "text").mapInArrow(write_partition, "path string")
     written.write.format("noop").mode("append").save()
 
 
+def open_file_system(uri: str) -> tuple[FileSystem, str]:
+    """Inside a task: Arrow's client for a mounted, HDFS, S3, GCS or Azure location, and the path on it."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def files_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.Buffer]]]:
+    """Inside a task: each file among rows of (path, text), as its path and a stream of its bytes."""
+    for path, runs in groupby(_runs(batches), key=itemgetter(0)):
+        yield path, map(itemgetter(1), runs)
+
+
+def write_file(file_system: FileSystem, target: str, chunks: Iterable[bytes]) -> None:
+    """Inside a task: write under a hidden name first, so that a task that dies leaves no half file in view."""
+    parent = target.rpartition("/")[0]
+    draft = f"{parent}/.{uuid4().hex}"
+    file_system.create_dir(parent)
+    with file_system.open_output_stream(draft) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
+    file_system.move(draft, target)
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Each stretch of rows with one path, as that path and the stretch's bytes."""
     for batch in batches:

@@ -19,7 +19,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, as a Parquet table in scratch space, and return a scan of it.
 
-    This cuts the lineage, and gives Spark true sizes to plan the following joins with.
+    This suits large results: later steps read only the columns they need, and Spark knows their size.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
@@ -27,6 +27,14 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, as a reliable checkpoint. For small results this is quicker than a table."""
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+    return frame.checkpoint()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without."""
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -5,16 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certloom.functions.csv_text import has_unclosed_quote, split_fields, split_records, unquote
+from certloom.functions.csv_text import has_unclosed_quote, split_fields, split_records
 from certloom.functions.text import or_empty, position_of, text_array
 from certloom.model import FIELDS, LONG_HEADINGS
 from certloom.operators.tuning import computed_once
 
 # The words that spreadsheets and data tools commonly write for a missing value.
 MISSING_WORDS = (
-    *("N/A", "n/a", "NA", "<NA>", "#NA", "#N/A", "#N/A N/A"),
-    *("NULL", "null", "None"),
-    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "N/A",
+    "n/a",
+    "NA",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
 
@@ -25,7 +40,7 @@ def decode_csv_files(objects: DataFrame) -> DataFrame:
     """
     files = objects.where(F.col("object_name").endswith(".csv"))
     files = computed_once(files, "lines", split_records("content"))
-    files = computed_once(files, "header", F.transform(split_fields(or_empty(F.get("lines", 0))), unquote))
+    files = computed_once(files, "header", split_fields(or_empty(F.get("lines", 0))))
     lacking = F.array_except(text_array(LONG_HEADINGS.values()), "header")
     fault = F.when(has_unclosed_quote("content"), "unclosed_quote").when(F.size(lacking) > 0, "missing_heading")
     return files.withColumns({"fault": fault, "lines": F.slice("lines", 2, F.size("lines"))})
@@ -44,7 +59,6 @@ def csv_records(files: DataFrame, *keep: str, missing_words: Sequence[str] = MIS
         .select(*keep, *positions, F.posexplode("lines").alias("row_idx", "line"))
         .withColumn("fields", split_fields("line"))
         .withColumns({name: F.get("fields", F.col(f"{name}_at")) for name in FIELDS})
-        .withColumns({name: unquote(F.col(name)) for name in FIELDS})
         .withColumns({name: F.when(~F.col(name).isin("", *missing_words), F.col(name)) for name in FIELDS})
         .select(*keep, F.col("row_idx").cast("long"), *FIELDS)
     )

@@ -5,6 +5,7 @@ back. Everything that depends on the sheet's layout happens afterwards, in Spark
 """
 
 import posixpath
+import re
 import zlib
 from collections.abc import Iterator
 from io import BytesIO
@@ -24,6 +25,9 @@ INVENTORY_TAB = "Compliance Inventory"
 # The size of a worksheet in the xlsx format. A cell beyond it marks the file as damaged.
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 _ROWS_PER_BATCH = 4096
+
+# How xlsx spells the characters that XML cannot hold, such as _x001F_. Surrogates are left as they are.
+_ESCAPE = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _DAMAGE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 _DECODED = pa.schema(
     {"file_id": pa.int64(), "row_idx": pa.int64(), "cells": pa.list_(pa.string()), "fault": pa.string()}
@@ -113,7 +117,8 @@ def _cell_text(cell: Element, shared: list[str]) -> str | None:
 def _joined_runs(item: Element) -> str:
     """A string's text across its formatted runs, without pronunciation hints."""
     pieces = (piece for child in item for piece in (child if _local_name(child.tag) == "r" else (child,)))
-    return "".join(piece.text or "" for piece in pieces if _local_name(piece.tag) == "t")
+    text = "".join(piece.text or "" for piece in pieces if _local_name(piece.tag) == "t")
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _linked_parts(archive: ZipFile, part: str) -> dict[str, str]:

@@ -22,7 +22,7 @@ from certloom.operators.executions import (
 )
 from certloom.sinks.folders import Load, OutputFolder
 from certloom.streaming.arrivals import run_from_tables
-from certloom.streaming.batches import append_table, overlay, start_loads, upsert
+from certloom.streaming.batches import CATCH_UP, Pace, append_table, overlay, start_loads, upsert
 
 ALERTS = (PROCESSING_FAILURE, HIGH_ERROR_RATE, LONG_PROCESSING_TIME)
 SERIES = ("alert_name", "function_name")
@@ -51,7 +51,7 @@ def stream_failure_causes(
     return output.read("causes")
 
 
-def keep_incidents(runs: DataFrame, output: OutputFolder, every: str | None = None) -> list[StreamingQuery]:
+def keep_incidents(runs: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
     """Keep `incidents`, and in `verdicts` the minutes that have ever breached.
 
     Only a series in which some minute's verdict flipped has its incidents worked out again. That
@@ -72,7 +72,7 @@ def keep_incidents(runs: DataFrame, output: OutputFolder, every: str | None = No
         revised = overlay(earlier.withColumn("withdrawn", F.lit(True)), standing, INCIDENT_KEY)
         upsert(output, load, "incidents", revised, INCIDENT_KEY)
 
-    return [start_loads(judge_minutes(runs), output, revise, every, updating=True)]
+    return [start_loads(judge_minutes(runs), output, revise, pace, updating=True)]
 
 
 def read_incidents(output: OutputFolder) -> DataFrame:
@@ -119,7 +119,7 @@ def incidents_of(breaching: DataFrame) -> DataFrame:
 
 
 def keep_failure_causes(
-    runs: DataFrame, logs: DataFrame, output: OutputFolder, every: str | None = None, lanes: int = CAUSE_LANES
+    runs: DataFrame, logs: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP, lanes: int = CAUSE_LANES
 ) -> list[StreamingQuery]:
     """Append each match to `causes`.
 
@@ -140,4 +140,4 @@ def keep_failure_causes(
         .where(F.col("logged_at").between(plus_seconds("failed_at", -CAUSE_WINDOW), F.col("failed_at")))
         .select("log_id", "execution_id", "function_name", "status", "failed_at", "logged_at", "message")
     )
-    return [append_table(causes, output, "causes", every)]
+    return [append_table(causes, output, "causes", pace)]

@@ -1,20 +1,21 @@
 """Feeding a live job from a folder of tables: by following new files, or by replaying an archive."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from certloom.operators.periods import split_by_time
-from certloom.operators.tuning import session_settings
+from certloom.operators.tuning import side_by_side
 from certloom.sinks.folders import OutputFolder
 from certloom.sinks.paths import child_names
 from certloom.sinks.scratch import scratch_path
 from certloom.sources.tables import SCHEMAS, read_tables
+from certloom.streaming.batches import SHUFFLE_PARTITIONS, Pace
 
 REPLAY_BATCHES = 3
 ROWS_PER_STATE_PARTITION = 50_000
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # The column that tells when a row of each table arrived.
 ARRIVAL_TIMES = {
@@ -36,7 +37,7 @@ def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def run_from_tables(
     job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFolder, follow: bool, every: str | None
 ) -> None:
-    """Run `job(*streams, output, every)` to its end.
+    """Run `job(*streams, output, pace)` to its end.
 
     With `follow`, each table is a folder that files keep arriving in. The job takes up what is new
     since its last run and ends; or, given an interval such as '1 minute', keeps going. Otherwise
@@ -44,12 +45,12 @@ def run_from_tables(
     """
     if follow or every:
         streams = (read_stream(output.spark, f"{data_dir}/{table}.parquet", table) for table in tables)
-        wait_for(job(*streams, output, every))
+        wait_for(job(*streams, output, Pace(every)))
     else:
         replay(job, data_dir, tables, output)
 
 
-def replay(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFolder, batches: int = REPLAY_BATCHES) -> None:
+def replay(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFolder) -> None:
     """Rebuild a live job's tables by delivering archived rows, unchanged, in the order they once arrived.
 
     The job stops after each delivery and resumes from its checkpoint for the next. Since the size
@@ -60,21 +61,13 @@ def replay(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFol
         raise ValueError(f"A replay needs a new output folder, but {output.path} is in use")
     archives = read_tables(spark, data_dir, *tables)
     folders = [scratch_path(spark, table) for table in tables]
-    deliveries = [split_by_time(rows, ARRIVAL_TIMES[table], batches) for rows, table in zip(archives, tables)]
+    deliveries = [split_by_time(rows, ARRIVAL_TIMES[table], REPLAY_BATCHES) for rows, table in zip(archives, tables)]
 
     needed = max(rows.count() for rows in archives) // ROWS_PER_STATE_PARTITION + 1
-    partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    pace = Pace(state_partitions=min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS))))
     for delivery in zip(*deliveries):
-        for rows, folder in zip(delivery, folders):
-            rows.write.mode("append").parquet(folder)
-        streams = [read_stream(spark, folder, table) for folder, table in zip(folders, tables)]
-        with session_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)} if job_has_state(tables) else {}):
-            queries = job(*streams, output, None)
-        wait_for(queries)
-
-
-def job_has_state(tables):
-    return tables[0] not in ("sheet_fetches", "grid_responses")
+        side_by_side(spark, *(partial(rows.write.parquet, folder, "append") for rows, folder in zip(delivery, folders)))
+        wait_for(job(*(read_stream(spark, folder, table) for folder, table in zip(folders, tables)), output, pace))
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

@@ -1,6 +1,7 @@
 """Writing a stream to an output folder exactly once: every micro-batch is one load."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,7 @@ from certloom.sinks.scratch import materialize
 
 MAX_LOADS_SETTING = "spark.certloom.maxLoads"
 DEFAULT_MAX_LOADS = 32
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Used where the session does not say otherwise.
 STATE_DEFAULTS = {
@@ -21,15 +23,30 @@ STATE_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a live job runs.
+
+    every: the interval between batches, such as '1 minute'. Without one the job ends when it has caught up.
+    state_partitions: into how many parts a new job divides its state, if not as the session shuffles.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+CATCH_UP = Pace()
+
+
 def start_loads(
     stream: DataFrame,
     output: OutputFolder,
     write: Callable[[DataFrame, Load], object],
-    every: str | None = None,
+    pace: Pace = CATCH_UP,
     *,
     updating: bool = False,
 ) -> StreamingQuery:
-    """Have `write` turn each batch into a load: at an interval, or else until all that has arrived is done.
+    """Have `write` turn each batch into a load.
 
     A load bears its batch's number, so a batch that is run again after a crash is not stored twice.
     An `updating` job writes with `upsert`. Now and then one of its loads replaces all earlier ones,
@@ -50,9 +67,12 @@ def start_loads(
         stream.writeStream.outputMode("update" if updating else "append")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{output.path}/_checkpoint")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
     )
-    with session_settings(spark, {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}):
+    settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+    if pace.state_partitions:
+        settings[SHUFFLE_PARTITIONS] = str(pace.state_partitions)
+    with session_settings(spark, settings):
         return writer.start()
 
 
@@ -69,12 +89,12 @@ def overlay(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def keep_table(
-    stream: DataFrame, output: OutputFolder, table: str, key: Sequence[str], every: str | None = None
+    stream: DataFrame, output: OutputFolder, table: str, key: Sequence[str], pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep a streaming aggregate in a stored table, correcting the rows that later data changes."""
-    return start_loads(stream, output, lambda batch, load: upsert(output, load, table, batch, key), every, updating=True)
+    return start_loads(stream, output, lambda batch, load: upsert(output, load, table, batch, key), pace, updating=True)
 
 
-def append_table(stream: DataFrame, output: OutputFolder, table: str, every: str | None = None) -> StreamingQuery:
+def append_table(stream: DataFrame, output: OutputFolder, table: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each row of a stream to a stored table."""
-    return start_loads(stream, output, lambda batch, load: load.write(table, batch), every)
+    return start_loads(stream, output, lambda batch, load: load.write(table, batch), pace)

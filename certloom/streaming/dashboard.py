@@ -22,7 +22,7 @@ from certloom.operators.executions import (
 )
 from certloom.sinks.folders import OutputFolder
 from certloom.streaming.arrivals import run_from_tables
-from certloom.streaming.batches import append_table, keep_table
+from certloom.streaming.batches import CATCH_UP, Pace, append_table, keep_table
 
 LATE_AFTER = 10 * MINUTE
 WINDOW_KEY = ("function_name", "window_end")
@@ -65,7 +65,7 @@ def stream_log_gauges(
     return output.read("gauges", key=GAUGE_KEY)
 
 
-def keep_execution_counts(runs: DataFrame, output: OutputFolder, every: str | None = None) -> list[StreamingQuery]:
+def keep_execution_counts(runs: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
     """Keep `minutes`, and append the late executions to `executions` in the subfolder `late`.
 
     An execution is late by its own two time stamps, never by what else has arrived.
@@ -81,26 +81,26 @@ def keep_execution_counts(runs: DataFrame, output: OutputFolder, every: str | No
     )
     set_aside = runs.where(late).dropDuplicates(["execution_id"])
     return [
-        keep_table(minutes, output, "minutes", FUNCTION_MINUTE, every),
-        append_table(set_aside, output.subfolder("late"), "executions", every),
+        keep_table(minutes, output, "minutes", FUNCTION_MINUTE, pace),
+        append_table(set_aside, output.subfolder("late"), "executions", pace),
     ]
 
 
-def keep_success_rate(runs: DataFrame, output: OutputFolder, every: str | None = None) -> list[StreamingQuery]:
+def keep_success_rate(runs: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
     """Keep `windows`. A late execution corrects the five windows it belongs to."""
     windows = by_trailing_window(executions(runs, "status"), "ts").agg(*outcome_counts())
-    return [keep_table(with_rates(windows).drop("errors"), output, "windows", WINDOW_KEY, every)]
+    return [keep_table(with_rates(windows).drop("errors"), output, "windows", WINDOW_KEY, pace)]
 
 
-def keep_duration_p95(runs: DataFrame, output: OutputFolder, every: str | None = None) -> list[StreamingQuery]:
+def keep_duration_p95(runs: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
     """Keep `minutes`. A minute's state is a bounded summary, good to 0.1 % by rank, not its durations."""
     p95 = F.percentile_approx("duration_ms", SLOW_FRACTION, accuracy=1000)
     minutes = by_minute(timed_executions(runs)).agg(F.count("*").alias("timed_runs"), p95.alias("p95_ms"))
     judged = minutes.withColumn("breaching", F.col("p95_ms") > LONG_PROCESSING_TIME.threshold)
-    return [keep_table(judged, output, "minutes", FUNCTION_MINUTE, every)]
+    return [keep_table(judged, output, "minutes", FUNCTION_MINUTE, pace)]
 
 
-def keep_log_gauges(logs: DataFrame, output: OutputFolder, every: str | None = None) -> list[StreamingQuery]:
+def keep_log_gauges(logs: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
     """Keep `gauges`. The latest reading goes by the line's own time, so a late, older line replaces nothing."""
     figures = {
         "records_processed": records_generated("message"),
@@ -121,4 +121,4 @@ def keep_log_gauges(logs: DataFrame, output: OutputFolder, every: str | None = N
             F.max("ts").alias("read_at"),
         )
     )
-    return [keep_table(gauges, output, "gauges", GAUGE_KEY, every)]
+    return [keep_table(gauges, output, "gauges", GAUGE_KEY, pace)]

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from certloom.model import HTTP_OK, SNAPSHOT
 from certloom.sinks.folders import OutputFolder
 from certloom.streaming.arrivals import run_from_tables
-from certloom.streaming.batches import keep_table
+from certloom.streaming.batches import CATCH_UP, Pace, keep_table
 
 
 def stream_delivery_progress(
@@ -19,7 +19,7 @@ def stream_delivery_progress(
     return output.read("progress", key=SNAPSHOT)
 
 
-def keep_progress(attempts: DataFrame, output: OutputFolder, every: str | None = None) -> list[StreamingQuery]:
+def keep_progress(attempts: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
     """Keep `progress`.
 
     An attempt establishes up to three facts: it was made, its record was tried, its record was
@@ -47,4 +47,4 @@ def keep_progress(attempts: DataFrame, output: OutputFolder, every: str | None =
             F.max("attempted_at").alias("last_attempted_at"),
         )
     )
-    return [keep_table(progress, output, "progress", SNAPSHOT, every)]
+    return [keep_table(progress, output, "progress", SNAPSHOT, pace)]

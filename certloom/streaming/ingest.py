@@ -10,14 +10,15 @@ from certloom.functions.cells import count_status
 from certloom.functions.times import utc_date
 from certloom.model import FIELDS, ON_ROADMAP
 from certloom.operators.headings import header_rows, select_sheets
-from certloom.operators.tuning import broadcast_if_small, side_by_side
+from certloom.operators.joins import broadcast_if_small
+from certloom.operators.tuning import side_by_side
 from certloom.operators.unpivot import product_lines, unpivot_lines
 from certloom.plans.ingest.grids import rejected_responses, standard_records
 from certloom.sinks.folders import Load, OutputFolder
 from certloom.sources.grids import decode_grids
 from certloom.sources.tables import read_tables
 from certloom.streaming.arrivals import run_from_tables
-from certloom.streaming.batches import start_loads, upsert
+from certloom.streaming.batches import CATCH_UP, Pace, start_loads, upsert
 
 
 def stream_matrix_refresh(
@@ -39,7 +40,7 @@ def stream_grid_ingest(
 
 
 def keep_current_records(
-    fetches: DataFrame, output: OutputFolder, every: str | None = None, *, data_dir: str
+    fetches: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP, *, data_dir: str
 ) -> list[StreamingQuery]:
     """Keep `records`, and in `current_sheets` which sheet stands for each workbook.
 
@@ -61,10 +62,10 @@ def keep_current_records(
 
         # A load that replaces the earlier ones gets all current sheets back here, and converts them all.
         taking_over = upsert(output, load, "current_sheets", newer.drop("stored"), ["workbook_id"])
-        records = unpivot_lines(product_lines(select_sheets(rows, taking_over), facts=taking_over), mappings)
+        records = unpivot_lines(product_lines(select_sheets(rows, taking_over), mappings, facts=taking_over))
         load.write("records", records.select("workbook_id", "sheet_id", "row_idx", "col_idx", *FIELDS))
 
-    return [start_loads(fetches, output, refresh, every, updating=True)]
+    return [start_loads(fetches, output, refresh, pace, updating=True)]
 
 
 def read_current_records(output: OutputFolder) -> DataFrame:
@@ -74,7 +75,7 @@ def read_current_records(output: OutputFolder) -> DataFrame:
     return records.join(broadcast_if_small(current), "sheet_id", "left_semi").select(*records.columns)
 
 
-def keep_grid_records(responses: DataFrame, output: OutputFolder, every: str | None = None) -> list[StreamingQuery]:
+def keep_grid_records(responses: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
     """Append to `records`, divided by fetch date; to `quarantine`; and to `responses`, the list of all seen."""
 
     def ingest(batch: DataFrame, load: Load) -> None:
@@ -87,7 +88,7 @@ def keep_grid_records(responses: DataFrame, output: OutputFolder, every: str | N
             lambda: load.write("responses", dated.select("response_id", "fetch_date")),
         )
 
-    return [start_loads(responses, output, ingest, every)]
+    return [start_loads(responses, output, ingest, Pace(pace.every))]
 
 
 def count_ingested(output: OutputFolder) -> DataFrame:
