@@ -1,4 +1,4 @@
-"""Comparing a job's result with DuckDB's, whatever the order of the rows."""
+"""Second opinions on a job's result: DuckDB's, and plain Python's."""
 
 import math
 from collections.abc import Iterable
@@ -26,6 +26,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} is not {wanted}"
 
 
+def edit_distance(one: str, other: str) -> int:
+    """The least number of insertions, deletions and replacements between two texts."""
+    costs = list(range(len(other) + 1))
+    for at, char in enumerate(one, start=1):
+        above, costs = costs, [at]
+        for other_char, diagonal, straight in zip(other, above, above[1:]):
+            costs.append(min(diagonal + (char != other_char), straight + 1, costs[-1] + 1))
+    return costs[-1]
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns)
     rows = zip(*(column.to_pylist() for column in columns))
