@@ -16,12 +16,12 @@ from certloom.plans.ingest.combined import combined_record_sources
 from certloom.plans.ingest.datasets import csv_to_dataset_documents
 from certloom.plans.ingest.export import csv_snapshot_export
 from certloom.plans.ingest.grids import grid_run_reports, grid_to_standard_records
-from certloom.plans.ingest.retention import snapshot_retention
+from certloom.plans.ingest.retention import snapshot_retention, stale_outputs
 from certloom.plans.ingest.stored_files import csv_snapshot_load, dataset_document_load, latest_snapshot_load
 from certloom.plans.matrix.backfill import matrix_backfill_resume
-from certloom.plans.matrix.convert import matrix_to_records, workbook_to_records
+from certloom.plans.matrix.convert import export_to_records, matrix_to_records, workbook_to_records
 from certloom.plans.matrix.inspection import cell_classification, expansion_audit, merged_cell_fill, sheet_headings
-from certloom.plans.matrix.reverse import matrix_round_trip_losses, records_to_matrix
+from certloom.plans.matrix.reverse import matrix_round_trip_losses, records_to_matrix, records_to_workbooks
 from certloom.plans.matrix.scheduled import scheduled_matrix_run
 from certloom.plans.matrix.sync import sync_tracked_workbooks
 from certloom.plans.matrix.unknown import unknown_certification_report
@@ -77,12 +77,14 @@ JOBS = (
     # Wide sheets
     matrix_to_records,
     workbook_to_records,
+    export_to_records,
     matrix_backfill_resume,
     sheet_headings,
     merged_cell_fill,
     cell_classification,
     expansion_audit,
     records_to_matrix,
+    records_to_workbooks,
     matrix_round_trip_losses,
     scheduled_matrix_run,
     unknown_certification_report,
@@ -94,6 +96,7 @@ JOBS = (
     csv_to_dataset_documents,
     csv_snapshot_export,
     snapshot_retention,
+    stale_outputs,
     csv_snapshot_load,
     dataset_document_load,
     latest_snapshot_load,

@@ -24,9 +24,14 @@ def has_unclosed_quote(text: Column | str) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
+def split_lines(text: Column | str) -> Column:
+    """A file's records and empty lines, without a byte-order mark or line ends. One more '' comes last."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+
+
 def split_records(text: Column | str) -> Column:
-    """A file's records, header included, without a byte-order mark, line ends or empty lines."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    """A file's records, header included: its `split_lines` without the empty ones."""
+    return F.array_remove(split_lines(text), "")
 
 
 def split_fields(record: Column | str) -> Column:

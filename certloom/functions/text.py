@@ -56,7 +56,7 @@ def text_array(values: Iterable[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
-def position_of(headings: Column | str, heading: str) -> Column:
+def position_of(headings: Column | str, heading: Column | str) -> Column:
     """The position, from 0, of the leftmost such heading; -1 without one, so `get` gives null."""
     return (F.array_position(headings, heading) - 1).cast("int")
 

@@ -22,6 +22,10 @@ LONG_HEADINGS = {
     "notes": "Additional Information (Notes)",
 }
 FIELDS = tuple(LONG_HEADINGS)
+FIELDS_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
+
+# Where an item stands: the two fields that a change of status is judged by.
+STANDING = ("compliance_status", "roadmap_quarter")
 
 # Where a certification is filed when the mapping does not know it.
 DEFAULT_MARKET = {"region": "Global", "category": "", "subcategory": ""}

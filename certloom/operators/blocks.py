@@ -6,7 +6,7 @@ rows, run the window per block, and join the blocks up through one summary row e
 equal those of the plain window.
 
 They expect a column `block` that never decreases along the group's order. `with_block` derives it
-from a position; for time series it is a period of the clock.
+from a position at no cost; `with_balanced_blocks` finds it for any other order.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,8 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from certloom.functions.numbers import floor_div
+from certloom.sinks.scratch import checkpoint
 
 BLOCK = "block"
+# Where it is known which groups reach beyond block 0, this column tells, and only those are joined up.
+IS_SPLIT = "is_split"
+
 BLOCK_ROWS_SETTING = "spark.certloom.blockRows"
 DEFAULT_BLOCK_ROWS = 8192
 
@@ -31,9 +35,19 @@ def with_block(rows: DataFrame, position: Column | str = "row_idx") -> DataFrame
     return rows.withColumn(BLOCK, floor_div(position, block_rows(rows.sparkSession)))
 
 
+def with_balanced_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add blocks of about equal size along an order that has no positions, such as time or rank.
+
+    Spark finds the cuts from a sample, so one crowded instant is split as readily as a long month.
+    The result is checkpointed, because a second evaluation might cut elsewhere.
+    """
+    return checkpoint(rows.repartitionByRange(*group, *order).withColumn(BLOCK, F.spark_partition_id()))
+
+
 def last_before(rows: DataFrame, group: Sequence[str], order: str, values: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the last non-null value among the group's earlier rows."""
-    tails = rows.groupBy(*group, BLOCK).agg(
+    split_rows = rows.where(IS_SPLIT) if IS_SPLIT in rows.columns else rows
+    tails = split_rows.groupBy(*group, BLOCK).agg(
         *(F.max_by(value, F.when(value.isNotNull(), F.col(order))).alias(name) for name, value in values.items())
     )
     earlier_blocks = _earlier(Window.partitionBy(*group).orderBy(BLOCK))

@@ -89,7 +89,8 @@ def with_alert_state(minutes: DataFrame, figure: str, alert: Alert) -> DataFrame
     """Add `breaching` and `firing` to a per-minute series. A minute without a row breaks the streak."""
     recent = Window.partitionBy("function_name").orderBy(period_number("minute_start", MINUTE))
     streak = F.count_if("breaching").over(recent.rangeBetween(1 - alert.minutes, 0))
-    return minutes.withColumn("breaching", F.col(figure) > alert.threshold).withColumn("firing", streak == alert.minutes)
+    judged = minutes.withColumn("breaching", F.col(figure) > alert.threshold)
+    return judged.withColumn("firing", streak == alert.minutes)
 
 
 def by_streak(minutes: DataFrame, *series: str) -> GroupedData:

@@ -6,78 +6,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certloom.functions.text import blank_to_null, or_default, position_of
-from certloom.operators.blocks import BLOCK, last_before, with_block
-from certloom.operators.headings import (
-    DEFAULT_OPTIONS,
-    FIRST_CERTIFICATION,
-    LEADING_HEADINGS,
-    LINE_HEADINGS,
-    SheetOptions,
-    data_rows,
-    header_rows,
-    sheet_key,
-)
+from certloom.operators.blocks import BLOCK, IS_SPLIT, last_before, with_block
 from certloom.operators.joins import join_by_block, join_facts
+from certloom.operators.sheets import FIRST_CERTIFICATION, LEADING_HEADINGS, LINE_HEADINGS, Sheets
 
 # What a field becomes when no cell at or above the row has a value.
 FILL_DEFAULTS = {"product": "", "feature": "N/A", "product_area": "", "infrastructure": ""}
 PRODUCT_DETAILS = ("feature", "product_area", "infrastructure")
 
 
-def line_cells(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The data rows of sheets with a header, with each row's own product-line cells picked out.
-
-    A field is null where it waits to be filled. In a sheet without a Feature heading, the column in
-    its usual place is taken as it stands and is never filled.
-    """
-    sheet = sheet_key(rows)
-    positions = header_rows(rows, options).select(
-        *sheet, *(position_of("header", heading).alias(f"{name}_at") for name, heading in LINE_HEADINGS.items())
-    )
-    own = {name: blank_to_null(F.get("cells", F.col(f"{name}_at"))) for name in LINE_HEADINGS}
-    in_usual_place = or_default(F.get("cells", LEADING_HEADINGS.index("Feature")), FILL_DEFAULTS["feature"])
-    own["feature"] = F.when(F.col("feature_at") < 0, in_usual_place).otherwise(own["feature"])
-    return (
-        join_by_block(with_block(data_rows(rows, options)), positions, sheet)
-        .withColumns(own)
-        .select(*sheet, BLOCK, "row_idx", "cells", *own)
-    )
-
-
-def sheets_with_records(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The sheets that have a certification column and a product. Telling that needs no fill."""
-    sheet = sheet_key(rows)
-    headers = header_rows(rows, options).where(F.size("header") > FIRST_CERTIFICATION)
-    positions = headers.select(*sheet, position_of("header", LINE_HEADINGS["product"]).alias("product_at"))
-    located = join_facts(data_rows(rows, options), positions, sheet)
-    return located.where(F.get("cells", F.col("product_at")) != "").select(*sheet).distinct()
-
-
-def product_rows(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The repaired data rows from each sheet's first product on."""
-    return fill_merged_cells(rows, options).where(F.col("product") != "")
-
-
-def fill_merged_cells(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+def fill_merged_cells(sheets: Sheets) -> DataFrame:
     """The data rows with product, feature, product_area and infrastructure carried down each sheet."""
-    sheet = sheet_key(rows)
-    lines = line_cells(rows, options)
-    if options.fill_within_product:
-        lines = trace_fill(lines, sheet)
+    lines = line_cells(sheets)
+    if sheets.options.fill_within_product:
+        lines = trace_fill(lines, sheets.key)
         above = {
             name: F.when(F.col(f"{name}_above.row_idx") >= F.col("product_since"), F.col(f"{name}_above.value"))
             for name in PRODUCT_DETAILS
         }
     else:
-        lines = last_before(lines, sheet, "row_idx", {f"{name}_above": F.col(name) for name in FILL_DEFAULTS})
+        lines = last_before(lines, sheets.key, "row_idx", {f"{name}_above": F.col(name) for name in FILL_DEFAULTS})
         above = {name: F.col(f"{name}_above") for name in FILL_DEFAULTS}
     return (
         lines.withColumns({name: F.coalesce(name, value) for name, value in above.items()})
-        .select(*sheet, BLOCK, "row_idx", "cells", *FILL_DEFAULTS)
+        .select(*sheets.key, BLOCK, "row_idx", "cells", *FILL_DEFAULTS)
         .fillna(FILL_DEFAULTS)
     )
 
 
+def product_rows(sheets: Sheets) -> DataFrame:
+    """The repaired data rows from each sheet's first product on."""
+    return fill_merged_cells(sheets).where(F.col("product") != "")
+
+
+def sheets_with_records(sheets: Sheets) -> DataFrame:
+    """The sheets that have a certification column and a product. Telling that needs no fill."""
+    headers = sheets.headers.where(F.size("header") > FIRST_CERTIFICATION)
+    positions = headers.select(*sheets.key, position_of("header", LINE_HEADINGS["product"]).alias("product_at"))
+    located = join_facts(sheets.data, positions, sheets.key)
+    return located.where(F.get("cells", F.col("product_at")) != "").select(*sheets.key).distinct()
+
+
+def line_cells(sheets: Sheets) -> DataFrame:
+    """The data rows of sheets with a header, with each row's own product-line cells picked out.
+
+    A field is null where it waits to be filled. In a sheet without a Feature heading, the column in
+    its usual place is taken as it stands and is never filled.
+    """
+    positions = (position_of("header", heading).alias(f"{name}_at") for name, heading in LINE_HEADINGS.items())
+    own = {name: blank_to_null(F.get("cells", F.col(f"{name}_at"))) for name in LINE_HEADINGS}
+    in_usual_place = or_default(F.get("cells", LEADING_HEADINGS.index("Feature")), FILL_DEFAULTS["feature"])
+    own["feature"] = F.when(F.col("feature_at") < 0, in_usual_place).otherwise(own["feature"])
+    return (
+        join_by_block(with_block(sheets.data), sheets.headers.select(*sheets.key, *positions), sheets.key)
+        .withColumns(own)
+        .select(*sheets.key, BLOCK, IS_SPLIT, "row_idx", "cells", *own)
+    )
+
+
 def trace_fill(lines: DataFrame, sheet: Sequence[str]) -> DataFrame:
     """Fill the product of `line_cells`, and tell where the other fields would be filled from.
 
@@ -87,9 +73,7 @@ def trace_fill(lines: DataFrame, sheet: Sequence[str]) -> DataFrame:
     lines = last_before(lines, sheet, "row_idx", {"product_above": F.col("product")})
     lines = lines.withColumn("product", F.coalesce("product", "product_above"))
     sources = {
-        f"{name}_above": F.when(
-            F.col(name).isNotNull(), F.struct("row_idx", F.col(name).alias("value"), "product")
-        )
+        f"{name}_above": F.when(F.col(name).isNotNull(), F.struct("row_idx", F.col(name).alias("value"), "product"))
         for name in PRODUCT_DETAILS
     }
     run_start = F.when(~F.col("product").eqNullSafe(F.col("product_above")), F.col("row_idx"))

@@ -18,7 +18,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     In every pass a node takes over its ancestor's pointer, which doubles its reach. Nodes that have
     arrived look nothing up any more, so the root of a huge tree is asked for only once per node.
     """
-    pointers = links.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("arrived"))
+    pointers = links.select("node", "parent", F.lit(1), F.lit(False)).toDF("node", "root", "depth", "arrived")
     pointers = materialize(pointers, "roots")
     while not (climbing := pointers.where(~F.col("arrived"))).isEmpty():
         onward = pointers.toDF("root", "onward_root", "onward_depth", "onward_arrived")
@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = find_roots(edges.groupBy("node").agg(F.min("neighbour").alias("parent"))).drop("depth")
         attachments.append(roots)
         for end in ("node", "neighbour"):
-            edges = edges.join(roots.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+            edges = edges.join(roots.toDF(end, "root"), end, "left")
+            edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
     return find_roots(reduce(DataFrame.union, attachments)).select("node", F.col("root").alias("component"))
 
 

@@ -1,66 +1,10 @@
-"""Reading each wide sheet by its own header.
-
-Sheets are held as rows (`row_idx`, `cells`). All other columns of such a frame together name the
-sheet, so any number of sheets with different layouts go through one plan.
-"""
-
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+"""The columns of wide sheets: what each is called, and which of them are certifications."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certloom.functions.text import is_blank, strip
-from certloom.operators.joins import is_small
-
-# The columns that open a wide sheet. Whatever stands further right is a certification.
-LEADING_HEADINGS = ("In production?", "Product", "Feature", "Product_Area", "Infrastructure")
-FIRST_CERTIFICATION = len(LEADING_HEADINGS)
-
-# The fields that describe a product line, by the heading each is found under.
-LINE_HEADINGS = dict(zip(("product", "feature", "product_area", "infrastructure"), LEADING_HEADINGS[1:]))
-
-TITLE_ROWS = 3
-
-
-@dataclass(frozen=True)
-class SheetOptions:
-    """How to read wide sheets.
-
-    title_rows: how many rows stand above the header.
-    aliases: other spellings of headings, such as {"Product Area": "Product_Area"}.
-    fill_within_product: stop merged cells from carrying over into the next product.
-    strip_unknown: also strip the headings that the mapping does not know.
-    certifications: convert only the columns with these stripped headings.
-    """
-
-    title_rows: int = TITLE_ROWS
-    aliases: Mapping[str, str] = field(default_factory=dict)
-    fill_within_product: bool = False
-    strip_unknown: bool = False
-    certifications: tuple[str, ...] | None = None
-
-
-DEFAULT_OPTIONS = SheetOptions()
-
-
-def sheet_key(rows: DataFrame) -> list[str]:
-    """The columns that name the sheet of a row."""
-    return [name for name in rows.columns if name not in ("row_idx", "cells")]
-
-
-def header_rows(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """One row per sheet that has a header, with the header's cells in `header`."""
-    header = F.col("cells")
-    if options.aliases:
-        aliases = F.create_map(*(F.lit(text) for pair in options.aliases.items() for text in pair))
-        header = F.transform(header, lambda cell: F.coalesce(aliases[cell], cell))
-    return rows.where(F.col("row_idx") == options.title_rows).select(*sheet_key(rows), header.alias("header"))
-
-
-def data_rows(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The rows below the header's place."""
-    return rows.where(F.col("row_idx") > options.title_rows)
+from certloom.operators.sheets import FIRST_CERTIFICATION, Sheets
 
 
 def name_headings(header: Column | str) -> Column:
@@ -77,19 +21,19 @@ def name_headings(header: Column | str) -> Column:
     return F.transform(header, name)
 
 
-def sheet_columns(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+def sheet_columns(sheets: Sheets) -> DataFrame:
     """One row per header cell: its sheet, col_idx, raw_heading, heading and stripped_heading."""
-    named = header_rows(rows, options).select("*", F.posexplode(name_headings("header")).alias("col_idx", "heading"))
+    named = sheets.headers.select("*", F.posexplode(name_headings("header")).alias("col_idx", "heading"))
     raw = F.get("header", F.col("col_idx")).alias("raw_heading")
-    return named.select(*sheet_key(rows), "col_idx", raw, "heading", strip("heading").alias("stripped_heading"))
+    return named.select(*sheets.key, "col_idx", raw, "heading", strip("heading").alias("stripped_heading"))
 
 
-def certification_columns(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+def certification_columns(sheets: Sheets) -> DataFrame:
     """The `sheet_columns` that yield records. Position alone, not the name, makes one a certification."""
-    columns = sheet_columns(rows, options).where(F.col("col_idx") >= FIRST_CERTIFICATION)
-    if options.certifications is None:
+    columns = sheet_columns(sheets).where(F.col("col_idx") >= FIRST_CERTIFICATION)
+    if sheets.options.certifications is None:
         return columns
-    return columns.where(F.col("stripped_heading").isin(*options.certifications))
+    return columns.where(F.col("stripped_heading").isin(*sheets.options.certifications))
 
 
 def typed_certifications(header: Column | str) -> Column:
@@ -98,24 +42,7 @@ def typed_certifications(header: Column | str) -> Column:
     return F.array_distinct(F.filter(texts, lambda text: text != ""))
 
 
-def certification_cells(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+def certification_cells(sheets: Sheets) -> DataFrame:
     """Every stored cell in the certification part of the data rows, whatever the header says."""
-    return (
-        data_rows(rows, options)
-        .select(*sheet_key(rows), "row_idx", F.posexplode("cells").alias("col_idx", "cell_text"))
-        .where(F.col("col_idx") >= FIRST_CERTIFICATION)
-    )
-
-
-def select_sheets(rows: DataFrame, wanted: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Narrow sheet rows down so that only the `wanted` sheets yield records.
-
-    A short list filters the scan. A long one is joined with the headers alone, since a sheet
-    without a header yields nothing; that keeps a very long sheet out of a join on its id.
-    """
-    sheet = sheet_key(rows)
-    wanted = wanted.select(*sheet)
-    if is_small(wanted):
-        return rows.join(F.broadcast(wanted), sheet, "left_semi")
-    headers = rows.where(F.col("row_idx") == options.title_rows).join(wanted, sheet, "left_semi")
-    return data_rows(rows, options).unionByName(headers)
+    cells = sheets.data.select(*sheets.key, "row_idx", F.posexplode("cells").alias("col_idx", "cell_text"))
+    return cells.where(F.col("col_idx") >= FIRST_CERTIFICATION)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certloom.operators.blocks import BLOCK, with_block
+from certloom.operators.blocks import BLOCK, IS_SPLIT, with_block
+from certloom.operators.tuning import shuffle_partitions
 from certloom.sinks.scratch import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.certloom.broadcastRows"
@@ -24,13 +25,20 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def join_facts(
-    rows: DataFrame, facts: DataFrame, group: Sequence[str], how: str = "inner", position: str = "row_idx"
+    rows: DataFrame, facts: DataFrame, group: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
 ) -> DataFrame:
-    """An inner, left or semi join with narrow facts: by broadcast if they are few, else block by block."""
+    """An inner, left or semi join with narrow facts: by broadcast if they are few, else block by block.
+
+    Rows without a row_idx name, in `salt_by`, the columns that tell a group's rows apart.
+    """
     facts = checkpoint(facts)
     if is_small(facts):
         return rows.join(F.broadcast(facts), list(group), how)
-    return join_by_block(with_block(rows, position), facts, group, how).drop(BLOCK, "is_split")
+    if salt_by:
+        blocked = rows.withColumn(BLOCK, F.pmod(F.xxhash64(*salt_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    else:
+        blocked = with_block(rows)
+    return join_by_block(blocked, facts, group, how).drop(BLOCK, IS_SPLIT)
 
 
 def join_by_block(
@@ -50,8 +58,8 @@ def join_by_block(
     )
     facts_per_block = (
         facts.join(further_blocks, list(group), "left")
-        .withColumn("is_split", F.col(BLOCK).isNotNull())
+        .withColumn(IS_SPLIT, F.col(BLOCK).isNotNull())
         .fillna({BLOCK: 0})
     )
     # Without the hint Spark would broadcast the rows whenever their compressed files look small.
-    return rows.join(facts_per_block.hint("merge"), [*group, BLOCK], how)
+    return rows.join(facts_per_block.hint("shuffle_hash"), [*group, BLOCK], how)

@@ -10,7 +10,7 @@ from certloom.functions.text import text_array
 from certloom.model import FIELDS, NOT_APPLICABLE
 from certloom.operators.blocks import number_rows, with_block
 from certloom.operators.fill import PRODUCT_DETAILS
-from certloom.operators.headings import LEADING_HEADINGS, TITLE_ROWS
+from certloom.operators.sheets import LEADING_HEADINGS, TITLE_ROWS
 from certloom.operators.snapshots import first_per
 
 
@@ -37,7 +37,8 @@ def lay_out_sheets(firsts: DataFrame, sheet: Sequence[str], certifications: Sequ
             F.map_from_entries(F.collect_list(F.when(F.col("certification").isNotNull(), cell))).alias("held"),
         )
     )
-    statuses = F.transform(text_array(certifications), lambda name: F.coalesce(F.col("held")[name], F.lit(NOT_APPLICABLE)))
+    held = F.col("held")
+    statuses = F.transform(text_array(certifications), lambda name: F.coalesce(held[name], F.lit(NOT_APPLICABLE)))
     product_rows = number_rows(with_block(products, "first_row"), sheet, ["first_row"], "place").select(
         *sheet,
         (F.col("place") + TITLE_ROWS).alias("row_idx"),

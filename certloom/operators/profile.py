@@ -24,7 +24,9 @@ def count_values(records: DataFrame, group: Sequence[str], fields: Sequence[str]
     )
 
 
-def summarize(counts: DataFrame, group: Sequence[str], unique: Sequence[str] = ("product", "certification")) -> DataFrame:
+def summarize(
+    counts: DataFrame, group: Sequence[str], unique: Sequence[str] = ("product", "certification")
+) -> DataFrame:
     """Fold `count_values` into one row per group: totals, `unique_<field>s` and both distributions."""
     of_status = F.col("field") == "compliance_status"
     return counts.groupBy(*group).agg(

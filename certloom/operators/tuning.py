@@ -8,14 +8,22 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def spread(files: DataFrame, key: str) -> DataFrame:
-    """Deal a scan of whole files out to all cores, unless it has more tasks than cores already.
 
-    Decoding multiplies the data, so an input that looks small may be plenty of work.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session divides a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Deal a scan's rows out to all cores by their key, unless it has more tasks than cores already.
+
+    Spark sizes a scan by compressed bytes, so an input that looks small may be plenty of work. A
+    large input is left as it is.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, key) if files.rdd.getNumPartitions() <= cores else files
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

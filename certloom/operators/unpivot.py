@@ -4,62 +4,60 @@ There are some thirty times fewer lines than records. So everything that shuffle
 lines, the mapping is looked up once per heading, and unpivoting comes last.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certloom.functions.cells import classify_cells
-from certloom.functions.text import text_array
+from certloom.functions.text import or_empty, text_array
 from certloom.model import FIELDS, MARKET
 from certloom.operators.blocks import with_block
 from certloom.operators.fill import product_rows
-from certloom.operators.headings import (
-    DEFAULT_OPTIONS,
-    LINE_HEADINGS,
-    SheetOptions,
-    certification_columns,
-    data_rows,
-    sheet_key,
-)
+from certloom.operators.headings import certification_columns
 from certloom.operators.joins import join_by_block
 from certloom.operators.mapping import with_market
+from certloom.operators.sheets import LINE_HEADINGS, Sheets
 
 
-def sheets_to_records(rows: DataFrame, mappings: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+def sheets_to_records(sheets: Sheets, mappings: DataFrame) -> DataFrame:
     """Repair, unpivot, classify and map sheets. Gives the sheet's key, row_idx, col_idx and the fields."""
-    records = unpivot_lines(product_lines(rows, mappings, options))
-    return records.select(*sheet_key(rows), "row_idx", "col_idx", *FIELDS)
+    return unpivot_lines(product_lines(sheets, mappings)).select(*sheets.key, "row_idx", "col_idx", *FIELDS)
 
 
-def sheet_layouts(rows: DataFrame, mappings: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+def sheet_layouts(sheets: Sheets, mappings: DataFrame) -> DataFrame:
     """Per sheet with certifications: its `columns` from left to right, each with its name and market."""
-    use_stripped = F.col("is_mapped") | F.lit(options.strip_unknown)
+    use_stripped = F.col("is_mapped") | F.lit(sheets.options.strip_unknown)
     entry = F.struct(
         "col_idx",
         F.when(use_stripped, F.col("stripped_heading")).otherwise(F.col("heading")).alias("certification"),
         *MARKET,
         F.array_position(text_array(LINE_HEADINGS.values()), F.col("heading")).cast("int").alias("line_field"),
     )
-    columns = with_market(certification_columns(rows, options), "stripped_heading", mappings)
-    return columns.groupBy(*sheet_key(rows)).agg(F.sort_array(F.collect_list(entry)).alias("columns"))
+    columns = with_market(certification_columns(sheets), "stripped_heading", mappings)
+    return columns.groupBy(*sheets.key).agg(F.sort_array(F.collect_list(entry)).alias("columns"))
 
 
-def product_lines(
-    rows: DataFrame, mappings: DataFrame, options: SheetOptions = DEFAULT_OPTIONS, facts: DataFrame | None = None
-) -> DataFrame:
+def product_lines(sheets: Sheets, mappings: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """The repaired rows that have a product, each with its sheet's layout and its sheet's row of `facts`."""
-    sheet = sheet_key(rows)
-    layouts = sheet_layouts(rows, mappings, options)
+    layouts = sheet_layouts(sheets, mappings)
     if facts is not None:
-        layouts = layouts.join(facts, sheet)
-    return join_by_block(product_rows(rows, options), layouts, sheet, blocks_of=with_block(data_rows(rows, options)))
+        layouts = layouts.join(facts, sheets.key)
+    return join_by_block(product_rows(sheets), layouts, sheets.key, blocks_of=with_block(sheets.data))
 
 
 def unpivot_lines(lines: DataFrame) -> DataFrame:
     """Turn `product_lines` into records. Their other columns, partitioning and order are kept."""
     kept = [name for name in lines.columns if name not in ("cells", "columns", *FIELDS)]
-
-    # A product-line column that was moved among the certifications shows its repaired value.
-    repaired = F.elt(F.col("line_field"), *map(F.col, LINE_HEADINGS))
-    cell = F.when(F.col("line_field") > 0, repaired).otherwise(F.get("cells", F.col("col_idx")))
+    cell = _cell_text(F.col("col_idx"), F.col("line_field"))
     cells = lines.select("*", F.inline("columns")).withColumn("cell_text", cell)
     return classify_cells(cells).select(*kept, "col_idx", *FIELDS)
+
+
+def certification_texts() -> Column:
+    """The cell of one of the `product_lines` under each of its `columns`; '' where that is blank."""
+    return F.transform("columns", lambda entry: or_empty(_cell_text(entry["col_idx"], entry["line_field"])))
+
+
+def _cell_text(col_idx: Column, line_field: Column) -> Column:
+    """A product-line column that was moved among the certifications shows its repaired value."""
+    repaired = F.elt(line_field, *map(F.col, LINE_HEADINGS))
+    return F.when(line_field > 0, repaired).otherwise(F.get("cells", col_idx))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from certloom.functions.times import HOUR, period_number
-from certloom.operators.blocks import BLOCK, with_neighbours
+from certloom.operators.blocks import with_balanced_blocks, with_neighbours
+
+SHEET_VERSIONS = ("previous_sheet_id", "sheet_id", "next_sheet_id")
 
 
 def workbook_versions(fetches: DataFrame) -> DataFrame:
@@ -15,9 +16,9 @@ def workbook_versions(fetches: DataFrame) -> DataFrame:
     def neighbours(in_time: WindowSpec) -> dict[str, Column]:
         return {"previous_sheet_id": F.lag("sheet_id").over(in_time), "next_sheet_id": F.lead("sheet_id").over(in_time)}
 
-    hourly = fetches.withColumn(BLOCK, period_number("fetched_at", HOUR))
-    versions = with_neighbours(hourly, ["workbook_id"], ["fetched_at", "sheet_id"], 1, neighbours)
-    return versions.select("workbook_id", "sheet_id", "previous_sheet_id", "next_sheet_id")
+    workbook, order = ["workbook_id"], ["fetched_at", "sheet_id"]
+    blocked = with_balanced_blocks(fetches.select(*workbook, *order), workbook, order)
+    return with_neighbours(blocked, workbook, order, 1, neighbours).select(*workbook, *SHEET_VERSIONS)
 
 
 def changes_between_versions(
@@ -42,12 +43,8 @@ def changes_between_versions(
     def offer(earlier: str, later: str, is_new: bool) -> Column:
         return F.struct(F.col(earlier).alias(previous), F.col(later).alias(own), F.lit(is_new).alias("is_new"))
 
-    state, is_new, old, new = F.col("state"), F.col("is_new"), F.col("old"), F.col("new")
-    differs = F.lit(False)
-    for name in compared:
-        differs |= ~old[name].eqNullSafe(new[name])
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(differs, "changed")
-    return (
+    state, is_new = F.col("state"), F.col("is_new")
+    sides = (
         rows.select(
             *item,
             F.struct(*order, *compared).alias("state"),
@@ -56,9 +53,18 @@ def changes_between_versions(
         .where(F.col(previous).isNotNull() & F.col(own).isNotNull())
         .groupBy(*item, own, previous)
         .agg(F.min(F.when(~is_new, state)).alias("old"), F.min(F.when(is_new, state)).alias("new"))
-        .withColumn("change", change)
-        .where(F.col("change").isNotNull())
     )
+    return keep_changes(sides, compared)
+
+
+def keep_changes(sides: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """The rows whose structs `old` and `new` differ in a compared field or in being there, with their `change`."""
+    old, new = F.col("old"), F.col("new")
+    differs = F.lit(False)
+    for name in compared:
+        differs |= ~old[name].eqNullSafe(new[name])
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(differs, "changed")
+    return sides.withColumn("change", change).where(F.col("change").isNotNull())
 
 
 def status_sides() -> list[Column]:

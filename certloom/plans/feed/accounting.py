@@ -36,9 +36,8 @@ def undelivered_record_replay(spark: SparkSession, data_dir: str, output_dir: st
     missing = undelivered_records(*read_tables(spark, data_dir, "inventory_records", "delivery_attempts"))
     missing = materialize(missing, "undelivered")
     queue_records(missing, OutputFolder(spark, output_dir))
-    return missing.select(
-        *RECORD, "product", "certification", "compliance_status", "reason", "attempts", "last_attempted_at", "last_http_status"
-    )
+    course = ("reason", "attempts", "last_attempted_at", "last_http_status")
+    return missing.select(*RECORD, "product", "certification", "compliance_status", *course)
 
 
 def record_outcomes(attempts: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The envelopes of an inventory's feed: per record, in batches, the closing summary, and log lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from certloom.functions.times import iso_text
 from certloom.model import RECORD, SNAPSHOT

@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from certloom.model import FIELDS, ITEM, PRODUCT_LINE, SNAPSHOT
+from certloom.functions.cells import classify_cells
+from certloom.functions.text import position_of, text_array
+from certloom.model import FIELDS, ITEM, PRODUCT_LINE, SNAPSHOT, STANDING
 from certloom.operators.fill import sheets_with_records
+from certloom.operators.sheets import Sheets
 from certloom.operators.snapshots import ITEM_STATE, join_snapshots, snapshot_calendar
-from certloom.operators.unpivot import product_lines, unpivot_lines
-from certloom.operators.versions import changes_between_versions, status_sides, workbook_versions
-from certloom.sinks.scratch import materialize
-from certloom.sources.tables import read_table, read_tables
+from certloom.operators.unpivot import certification_texts, product_lines
+from certloom.operators.versions import (
+    SHEET_VERSIONS,
+    changes_between_versions,
+    keep_changes,
+    status_sides,
+    workbook_versions,
+)
+from certloom.sources.tables import read_sheets, read_table, read_tables
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +27,8 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses that changed between consecutive versions of each workbook, straight from the raw sheets."""
-    return diff_sheets(*read_tables(spark, data_dir, "sheet_fetches", "sheet_rows", "cert_mappings"))
+    fetches, mappings = read_tables(spark, data_dir, "sheet_fetches", "cert_mappings")
+    return diff_sheets(fetches, read_sheets(spark, data_dir).with_headers_read(), mappings)
 
 
 def unchanged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,20 +46,26 @@ def diff_snapshots(records: DataFrame) -> DataFrame:
         compared=ITEM_STATE,
     )
     notes_changed = F.coalesce(F.col("old.notes") != F.col("new.notes"), F.lit(False)).alias("notes_changed")
-    return changes.select(*SNAPSHOT, "previous_ts", *PRODUCT_LINE, "certification", "change", *status_sides(), notes_changed)
+    key = [*SNAPSHOT, "previous_ts", *PRODUCT_LINE, "certification"]
+    return changes.select(*key, "change", *status_sides(), notes_changed)
 
 
-def diff_sheets(fetches: DataFrame, rows: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Compare the fetches that yield records. Edited notes and synonyms such as Yes for ✓ are no change."""
-    versions = workbook_versions(fetches.join(sheets_with_records(rows), "sheet_id", "left_semi"))
-    comparable = materialize(versions.dropna("all", subset=["previous_sheet_id", "next_sheet_id"]), "versions")
-    changes = changes_between_versions(
-        unpivot_lines(product_lines(rows, mappings, facts=comparable)),
-        item=["workbook_id", *PRODUCT_LINE, "certification"],
-        versions=("previous_sheet_id", "sheet_id", "next_sheet_id"),
-        order=["row_idx", "col_idx"],
-        compared=["compliance_status", "roadmap_quarter"],
+def diff_sheets(fetches: DataFrame, sheets: Sheets, mappings: DataFrame) -> DataFrame:
+    """Compare the fetches that yield records. Edited notes and synonyms such as Yes for ✓ are no change.
+
+    Versions are matched line by line, so records are never shuffled. Only the lines that differ are
+    unpivoted, and only the cells that differ are classified.
+    """
+    versions = workbook_versions(fetches.join(sheets_with_records(sheets), "sheet_id", "left_semi"))
+    content = {"certifications": F.col("columns.certification"), "texts": certification_texts()}
+    changed_lines = changes_between_versions(
+        product_lines(sheets, mappings, facts=versions).withColumns(content),
+        item=["workbook_id", *PRODUCT_LINE],
+        versions=SHEET_VERSIONS,
+        order=["row_idx"],
+        compared=list(content),
     )
+    changes = keep_changes(_edited_cells(changed_lines), STANDING)
     return changes.select("workbook_id", "sheet_id", *PRODUCT_LINE, "certification", "change", *status_sides())
 
 
@@ -75,3 +90,23 @@ def find_unchanged(records: DataFrame) -> DataFrame:
         .withColumn("content_since", F.max(F.when(~F.col("unchanged"), F.col("snapshot_ts"))).over(in_time))
         .drop("fingerprint")
     )
+
+
+def _edited_cells(lines: DataFrame) -> DataFrame:
+    """From the `old` and `new` sides of lines to those of their cells that differ, each read as a status.
+
+    Of two columns for one certification, the left one counts.
+    """
+    sides = ("old", "new")
+    on_either_side = F.array_union(*(F.coalesce(f"{side}.certifications", text_array([])) for side in sides))
+    texts = {
+        side: F.get(f"{side}.texts", position_of(f"{side}.certifications", F.col("certification"))) for side in sides
+    }
+    cells = (
+        lines.withColumn("certification", F.explode(on_either_side))
+        .withColumns(texts)
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+    )
+    for side in sides:
+        cells = classify_cells(cells, side).withColumn(side, F.when(F.col(side).isNotNull(), F.struct(*STANDING)))
+    return cells

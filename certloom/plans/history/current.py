@@ -1,21 +1,30 @@
 """One stored table with every item's latest status, kept up to date load by load.
 
-Merging keeps the values with the latest snapshot time and the widest span seen. So loads may come
-in any order and more than once.
+Merging keeps the values with the latest snapshot time and the widest span seen, so loads may come
+in any order and more than once. A load rewrites only the inventories that it brings snapshots of.
+
+    items/         the items of those inventories
+    inventories/   each inventory's newest snapshot time, and the load that its items were last `written_in`
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.model import FIELDS, ITEM
+from certloom.operators.joins import join_facts
 from certloom.operators.periods import split_by_time
 from certloom.operators.snapshots import ITEM_STATE
 from certloom.operators.tuning import side_by_side
 from certloom.sinks.folders import OutputFolder
 from certloom.sources.tables import read_table
 
+INVENTORY_SCHEMA = "inventory_id bigint, newest_ts timestamp, written_in string"
+SIGHTING = (*ITEM, *ITEM_STATE, "row_idx", "first_seen", "last_seen")
+
 
-def current_status_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = 3) -> DataFrame:
+def current_status_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = 3
+) -> DataFrame:
     """Merge all snapshots into the stored table and return it.
 
     The newest period goes first, so that the table is of use at once; the older ones follow in order.
@@ -30,11 +39,33 @@ def current_status_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 def merge_snapshots(records: DataFrame, store: OutputFolder) -> None:
     """Insert the new items of some snapshots and update the known ones. Items that dropped out stay."""
     seen = F.col("snapshot_ts")
-    arriving = records.fillna("", subset=FIELDS).select(*ITEM, *ITEM_STATE, "row_idx", seen.alias("first_seen"), seen.alias("last_seen"))
+    sightings = records.fillna("", subset=FIELDS).withColumns({"first_seen": seen, "last_seen": seen}).select(*SIGHTING)
+    arriving = records.groupBy("inventory_id").agg(F.max(seen).alias("arriving_ts"))
+
+    with store.publish(replace=store.needs_compaction()) as load:
+        rewritten = arriving.join(_stored_inventories(store), "inventory_id", "full" if load.replaces else "left")
+        if store.loads():
+            sightings = sightings.unionByName(_stored_items(store, rewritten).select(*SIGHTING))
+        inventories = rewritten.select("inventory_id", F.greatest("arriving_ts", "newest_ts").alias("newest_ts"))
+        side_by_side(
+            store.spark,
+            lambda: load.write("items", _merge_sightings(sightings).withColumn("written_in", F.lit(load.name))),
+            lambda: load.write("inventories", inventories.withColumn("written_in", F.lit(load.name))),
+        )
+
+
+def read_current(store: OutputFolder) -> DataFrame:
+    """The stored items. One is `active` if its inventory's newest snapshot holds it."""
+    active = (F.col("last_seen") == F.col("newest_ts")).alias("active")
+    items = _stored_items(store, _stored_inventories(store))
+    return items.select(*ITEM, *ITEM_STATE, "first_seen", "last_seen", active)
+
+
+def _merge_sightings(sightings: DataFrame) -> DataFrame:
+    """One row per item, with the values of its topmost record in the last snapshot that holds it."""
     newest_then_topmost = F.struct("last_seen", F.bitwise_not("row_idx"))
-    items = (
-        arriving.unionByName(store.read("items", arriving.schema))
-        .groupBy(*ITEM)
+    return (
+        sightings.groupBy(*ITEM)
         .agg(
             F.max_by(F.struct(*ITEM_STATE, "row_idx"), newest_then_topmost).alias("winner"),
             F.min("first_seen").alias("first_seen"),
@@ -42,15 +73,12 @@ def merge_snapshots(records: DataFrame, store: OutputFolder) -> None:
         )
         .select(*ITEM, "winner.*", "first_seen", "last_seen")
     )
-    times = records.select("inventory_id", seen.alias("newest_ts"))
-    times = times.unionByName(store.read("inventories", times.schema))
-    inventories = times.groupBy("inventory_id").agg(F.max("newest_ts").alias("newest_ts"))
-    with store.publish(replace=True) as load:
-        side_by_side(store.spark, lambda: load.write("items", items), lambda: load.write("inventories", inventories))
 
 
-def read_current(store: OutputFolder) -> DataFrame:
-    """The stored items. One is `active` if its inventory's newest snapshot holds it."""
-    active = (F.col("last_seen") == F.col("newest_ts")).alias("active")
-    items = store.read("items").join(store.read("inventories"), "inventory_id", "left")
-    return items.select(*ITEM, *ITEM_STATE, "first_seen", "last_seen", active)
+def _stored_inventories(store: OutputFolder) -> DataFrame:
+    return store.read("inventories", INVENTORY_SCHEMA, key=["inventory_id"])
+
+
+def _stored_items(store: OutputFolder, inventories: DataFrame) -> DataFrame:
+    """The present items of these inventories, each with its inventory's row."""
+    return join_facts(store.read("items"), inventories, ["inventory_id", "written_in"], salt_by=ITEM)

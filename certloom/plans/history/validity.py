@@ -1,7 +1,11 @@
 """Each item's statuses as validity periods, so that any past state can be looked up.
 
 A period is a longest run of consecutive snapshots that hold the item with one status and quarter.
-It is valid from its first snapshot up to, but not including, the inventory's next one.
+It is valid from its first snapshot up to, but not including, the inventory's next one. A load
+rewrites only the inventories that have new snapshots.
+
+    periods/     the periods of those inventories
+    snapshots/   the snapshots covered, and the load that their inventory's periods were last `written_in`
 """
 
 from datetime import datetime
@@ -10,25 +14,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certloom.functions.times import instant
-from certloom.model import ITEM, SNAPSHOT
+from certloom.model import ITEM, SNAPSHOT, STANDING
+from certloom.operators.joins import join_facts
 from certloom.operators.periods import period_of
 from certloom.operators.snapshots import item_states, snapshot_calendar
+from certloom.operators.tuning import side_by_side
 from certloom.sinks.folders import OutputFolder
+from certloom.sinks.scratch import checkpoint
 from certloom.sources.tables import read_table
 
-STATE = ("compliance_status", "roadmap_quarter")
-SPAN = (*ITEM, *STATE, "valid_from", "valid_to", "snapshots")
+SPAN = (*ITEM, *STANDING, "valid_from", "valid_to", "snapshots")
+COVERED_SCHEMA = "inventory_id bigint, snapshot_ts timestamp, written_in string"
 
 
 def status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = 2) -> DataFrame:
-    """Bring the stored history up to date with the archive, period by period, and return it."""
+    """Bring the stored history up to date with the archive, and return it. A new one is built in `loads` steps."""
     records = read_table(spark, data_dir, "inventory_records")
     store = OutputFolder(spark, output_dir)
     if not store.loads():
         period = period_of(records, "snapshot_ts", loads)
         for number in range(loads - 1):
             update_history(records.where(period <= number), store)
-    return update_history(records, store)
+    update_history(records, store)
+    return read_history(store)
 
 
 def build_history(records: DataFrame) -> DataFrame:
@@ -36,21 +44,30 @@ def build_history(records: DataFrame) -> DataFrame:
     return _merge_spans(_snapshot_spans(records, snapshot_calendar(records, "next_ts")))
 
 
-def update_history(archive: DataFrame, store: OutputFolder) -> DataFrame:
+def update_history(archive: DataFrame, store: OutputFolder) -> None:
     """Extend the stored history by the archive's new snapshots; the result equals `build_history`.
 
     Stored periods are closed or continued without going over their snapshots again. Only an
-    inventory that received a late snapshot, older than one already stored, is rebuilt.
+    inventory that received a late snapshot, older than one already stored, is rebuilt, and only
+    then must the archive still hold its earlier snapshots.
     """
-    with store.publish(replace=True) as load:
-        calendar = load.write("snapshots", _plan_update(archive, store))
-        resume_at = F.col("resume_at")
-        fresh = _snapshot_spans(archive, calendar.where(F.col("rebuild") | (F.col("snapshot_ts") >= resume_at)))
+    with store.publish(replace=store.needs_compaction()) as load:
+        resume_at, rebuild = F.col("resume_at"), F.col("rebuild")
+        calendar = checkpoint(_plan_update(archive, store).where(resume_at.isNotNull() | F.lit(load.replaces)))
+        spans = _snapshot_spans(archive, calendar.where(rebuild | (F.col("snapshot_ts") >= resume_at)))
+        if store.loads():
+            continued = _stored_periods(store, calendar.where(~rebuild), "resume_at")
+            spans = spans.unionByName(continued.withColumn("valid_to", F.coalesce("valid_to", resume_at)).select(*SPAN))
+        side_by_side(
+            store.spark,
+            lambda: load.write("periods", _merge_spans(spans).withColumn("written_in", F.lit(load.name))),
+            lambda: load.write("snapshots", calendar.select(*SNAPSHOT).withColumn("written_in", F.lit(load.name))),
+        )
 
-        continued = calendar.where(F.col("next_ts").isNull() & ~F.col("rebuild")).select("inventory_id", "resume_at")
-        stored = store.read("periods", fresh.schema).join(continued, "inventory_id")
-        stored = stored.withColumn("valid_to", F.coalesce("valid_to", resume_at)).select(*SPAN)
-        return load.write("periods", _merge_spans(stored.unionByName(fresh)))
+
+def read_history(store: OutputFolder) -> DataFrame:
+    """The stored periods."""
+    return _stored_periods(store, _covered_snapshots(store))
 
 
 def state_at(history: DataFrame, moment: datetime) -> DataFrame:
@@ -59,33 +76,45 @@ def state_at(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
 
 
+def _covered_snapshots(store: OutputFolder) -> DataFrame:
+    return store.read("snapshots", COVERED_SCHEMA, key=SNAPSHOT)
+
+
+def _stored_periods(store: OutputFolder, snapshots: DataFrame, *facts: str) -> DataFrame:
+    """The present periods of the inventories of these snapshots, with the named facts about each inventory."""
+    whereabouts = ["inventory_id", "written_in"]
+    inventories = snapshots.select(*whereabouts, *facts).distinct()
+    return join_facts(store.read("periods"), inventories, whereabouts, salt_by=ITEM).drop("written_in")
+
+
 def _plan_update(archive: DataFrame, store: OutputFolder) -> DataFrame:
-    """The snapshot calendar with, per inventory, its first new snapshot and whether that one came late."""
-    known = store.read("snapshots", "inventory_id bigint, snapshot_ts timestamp").withColumn("known_ts", F.col("snapshot_ts"))
+    """The calendar of covered and new snapshots with, per inventory, its first new one and whether that came late."""
+    is_new, taken_at = F.col("written_in").isNull(), F.col("snapshot_ts")
     inventory = Window.partitionBy("inventory_id")
+    last_covered = F.max(F.when(~is_new, taken_at)).over(inventory)
     return (
-        snapshot_calendar(archive, "next_ts")
-        .join(known, list(SNAPSHOT), "left")
-        .withColumn("resume_at", F.min(F.when(F.col("known_ts").isNull(), F.col("snapshot_ts"))).over(inventory))
-        .withColumn("rebuild", F.coalesce(F.col("resume_at") < F.max("known_ts").over(inventory), F.lit(False)))
-        .drop("known_ts")
+        snapshot_calendar(archive)
+        .join(_covered_snapshots(store), list(SNAPSHOT), "full")
+        .withColumn("next_ts", F.lead(taken_at).over(inventory.orderBy(taken_at)))
+        .withColumn("resume_at", F.min(F.when(is_new, taken_at)).over(inventory))
+        .withColumn("rebuild", F.coalesce(F.col("resume_at") < last_covered, F.lit(False)))
     )
 
 
 def _snapshot_spans(records: DataFrame, calendar: DataFrame) -> DataFrame:
     """One span per item and snapshot of the calendar, reaching to the next snapshot."""
-    winners = item_states(records, STATE, calendar.select(*SNAPSHOT, "next_ts"))
-    return winners.select(*ITEM, *STATE, "snapshot_ts", "next_ts", F.lit(1).cast("long")).toDF(*SPAN)
+    winners = item_states(records, STANDING, calendar.select(*SNAPSHOT, "next_ts"))
+    return winners.select(*ITEM, *STANDING, "snapshot_ts", "next_ts", F.lit(1).cast("long")).toDF(*SPAN)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Join up an item's spans that touch and agree, and number the resulting periods."""
     in_time = Window.partitionBy(*ITEM).orderBy("valid_from")
-    continues = F.lag(F.struct("valid_to", *STATE)).over(in_time).eqNullSafe(F.struct("valid_from", *STATE))
+    continues = F.lag(F.struct("valid_to", *STANDING)).over(in_time).eqNullSafe(F.struct("valid_from", *STANDING))
     return (
         spans.withColumn("opens", (~continues).cast("int"))
         .withColumn("version", F.sum("opens").over(in_time).cast("int"))
-        .groupBy(*ITEM, "version", *STATE)
+        .groupBy(*ITEM, "version", *STANDING)
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.max_by("valid_to", "valid_from").alias("valid_to"),

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certloom.model import FIELDS
+from certloom.model import FIELDS, FIELDS_SCHEMA
 from certloom.operators.tuning import side_by_side, spread
 from certloom.plans.ingest.stored_files import read_objects
 from certloom.sinks.folders import OutputFolder
@@ -19,7 +19,7 @@ from certloom.sources.grids import decode_grids, grid_records
 from certloom.sources.tables import read_table
 
 ORIGINS = ("grid", "csv", "document")
-STORED_SCHEMA = "origin_id bigint, row_idx bigint, loaded_at timestamp, " + ", ".join(f"{name} string" for name in FIELDS)
+STORED_SCHEMA = f"origin_id bigint, row_idx bigint, loaded_at timestamp, {FIELDS_SCHEMA}"
 
 
 def combined_record_sources(

@@ -44,7 +44,11 @@ def describe_files(files: DataFrame, records: DataFrame, run_time: datetime) ->
     """The metadata of each accepted file's document. A file with only a header has zeros."""
     accepted = files.where(F.col("fault").isNull())
     return profile(records, ["object_id", "object_name"], all_groups=accepted).select(
-        "object_id", F.col("object_name").alias("source"), instant(run_time).alias("generated_at"), *COUNTS, *DISTRIBUTIONS
+        "object_id",
+        F.col("object_name").alias("source"),
+        instant(run_time).alias("generated_at"),
+        *COUNTS,
+        *DISTRIBUTIONS,
     )
 
 

@@ -37,12 +37,22 @@ def snapshot_retention(
     return assess_ages(objects, sweep_time, retention_days)
 
 
+def stale_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folders in a job's output folder that replaced or abandoned loads have left behind.
+
+    No job deletes what an earlier run wrote. This is the list for whoever owns the storage.
+    """
+    output = OutputFolder(spark, data_dir)
+    stale = [(table, path) for table in output.tables() for path in output.stale_paths(table)]
+    return spark.createDataFrame(stale, "table string, path string")
+
+
 def assess_ages(objects: DataFrame, sweep_time: datetime, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Each file's age and size, whether it has expired, and whether its whole bucket has."""
-    aged = objects.withColumn("age_days", _age_days(sweep_time))
-    aged = aged.withColumns({"expired": F.col("age_days") >= retention_days, "size_bytes": F.octet_length("content").cast("long")})
+    measures = {"age_days": _age_days(sweep_time), "size_bytes": F.octet_length("content").cast("long")}
+    aged = objects.withColumns(measures).withColumn("expired", F.col("age_days") >= retention_days)
     buckets = aged.groupBy("bucket_name").agg(F.bool_and("expired").alias("bucket_emptied"))
-    return join_facts(aged, buckets, ["bucket_name"], position="object_id").select(
+    return join_facts(aged, buckets, ["bucket_name"], salt_by=["object_id"]).select(
         "object_id", "bucket_name", "object_name", "age_days", "expired", "size_bytes", "bucket_emptied"
     )
 

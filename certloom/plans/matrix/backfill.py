@@ -10,36 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions.times import utc_date
-from certloom.model import FIELDS
-from certloom.operators.headings import select_sheets
+from certloom.model import FIELDS, FIELDS_SCHEMA
+from certloom.operators.sheets import Sheets
 from certloom.operators.unpivot import product_lines, unpivot_lines
 from certloom.sinks.folders import OutputFolder
-from certloom.sources.tables import read_tables
+from certloom.sources.tables import read_sheets, read_tables
 
 DATES_PER_STEP = 92
 FINISHED_SCHEMA = "fetch_date date, sheet_id bigint"
-RECORD_SCHEMA = ", ".join(
-    ["workbook_id bigint, sheet_id bigint, row_idx bigint, col_idx int"]
-    + [f"{name} string" for name in FIELDS]
-    + ["fetch_date date"]
-)
+RECORD_SCHEMA = f"workbook_id bigint, sheet_id bigint, row_idx bigint, col_idx int, {FIELDS_SCHEMA}, fetch_date date"
 
 
 def matrix_backfill_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, dates_per_step: int = DATES_PER_STEP
 ) -> DataFrame:
     """Backfill the record table in two sittings, the second resuming the first, and count what is stored."""
-    fetches, rows, mappings = read_tables(spark, data_dir, "sheet_fetches", "sheet_rows", "cert_mappings")
+    fetches, mappings = read_tables(spark, data_dir, "sheet_fetches", "cert_mappings")
+    sheets = read_sheets(spark, data_dir).with_headers_read()
     output = OutputFolder(spark, output_dir)
     half = len(open_dates(fetches, output)) // 2
-    backfill(fetches, rows, mappings, output, dates_per_step=dates_per_step, stop_after_dates=half)
-    backfill(fetches, rows, mappings, output, dates_per_step=dates_per_step)
+    backfill(fetches, sheets, mappings, output, dates_per_step=dates_per_step, stop_after_dates=half)
+    backfill(fetches, sheets, mappings, output, dates_per_step=dates_per_step)
     return count_stored(output.read("records", RECORD_SCHEMA))
 
 
 def backfill(
     fetches: DataFrame,
-    rows: DataFrame,
+    sheets: Sheets,
     mappings: DataFrame,
     output: OutputFolder,
     *,
@@ -52,10 +49,10 @@ def backfill(
         step = _open_fetches(fetches, output).where(F.col("fetch_date").isin(dates[start : start + dates_per_step]))
         with output.publish() as load:
             step = load.write("finished", step.select("fetch_date", "sheet_id", "workbook_id"))
-            lines = product_lines(select_sheets(rows, step), mappings, facts=step).hint("rebalance", "fetch_date")
+            lines = product_lines(sheets.only(step), mappings, facts=step).hint("rebalance", "fetch_date")
             records = unpivot_lines(lines)
             stored = records.select("workbook_id", "sheet_id", "row_idx", "col_idx", *FIELDS, "fetch_date")
-            load.write("records", stored, partition_by=["fetch_date"])
+            load.write_partitioned("records", stored, by="fetch_date")
     return dates
 
 
@@ -69,7 +66,9 @@ def count_stored(records: DataFrame) -> DataFrame:
     """Records, sheets and workbooks per date and status."""
     per_sheet = records.groupBy("fetch_date", "compliance_status", "workbook_id", "sheet_id").count()
     return per_sheet.groupBy("fetch_date", "compliance_status").agg(
-        F.sum("count").alias("records"), F.count("*").alias("sheets"), F.count_distinct("workbook_id").alias("workbooks")
+        F.sum("count").alias("records"),
+        F.count("*").alias("sheets"),
+        F.count_distinct("workbook_id").alias("workbooks"),
     )
 
 

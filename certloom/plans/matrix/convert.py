@@ -1,11 +1,13 @@
 """The main job: wide sheets in, one classified and mapped record per product line and certification out.
 
-A run publishes, in place of the run before it:
+The sheets come from a table of rows, from xlsx workbooks or from CSV exports. A run publishes, in
+place of the run before it:
 
     records/                  one CSV file per sheet
     unknown_certifications/   one JSON file per sheet that has unmapped columns
     skipped_sheets/           the sheets without a header
-    quarantine/               workbooks that could not be opened, whole, with the reason
+    quarantine/               files that could not be opened, whole, with the reason
+    input_files/              for a folder of files: the id that each was given
     *_events/                 record, summary and log envelopes, if the feed is on
 """
 
@@ -18,16 +20,17 @@ from certloom.functions.log_lines import generated_message
 from certloom.functions.times import SNAPSHOT_STEM, instant, iso_text
 from certloom.model import FIELDS
 from certloom.operators.envelopes import envelope, log_envelope, record_event, summary_envelope
-from certloom.operators.headings import DEFAULT_OPTIONS, TITLE_ROWS, SheetOptions, header_rows, sheet_key
 from certloom.operators.joins import broadcast_if_small
 from certloom.operators.profile import profile
+from certloom.operators.sheets import DEFAULT_OPTIONS, TITLE_ROWS, SheetOptions, Sheets
 from certloom.operators.tuning import side_by_side, spread
 from certloom.operators.unpivot import product_lines, unpivot_lines
 from certloom.plans.matrix.unknown import unknown_certifications, write_unknown_report
 from certloom.sinks.folders import Load, OutputFolder
 from certloom.sinks.named_files import in_file_order, owned_path, write_csv_files
 from certloom.sinks.scratch import materialize
-from certloom.sources.files import read_workbook_folder
+from certloom.sources.files import read_object_folder, read_workbook_folder
+from certloom.sources.sheet_exports import check_exports, export_rows
 from certloom.sources.tables import read_table, read_tables
 from certloom.sources.workbooks import INVENTORY_TAB, decode_workbooks
 
@@ -47,7 +50,7 @@ def matrix_to_records(
     rows, mappings = read_tables(spark, data_dir, "sheet_rows", "cert_mappings")
     options = SheetOptions(title_rows=title_rows, fill_within_product=fill_within_product)
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
-        return convert_sheets(rows, mappings, load, options, datetime.now(timezone.utc) if feed else None)
+        return convert_sheets(rows, mappings, load, options, feed=feed)
 
 
 def workbook_to_records(
@@ -61,12 +64,34 @@ def workbook_to_records(
     feed: bool = False,
 ) -> DataFrame:
     """Run the main job straight from xlsx workbooks: those in the table, or the files in `workbook_dir`."""
-    files = read_workbook_folder(spark, workbook_dir) if workbook_dir else read_table(spark, data_dir, "workbook_files")
     mappings = read_table(spark, data_dir, "cert_mappings")
-    options = SheetOptions(title_rows=title_rows)
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
+        if workbook_dir:
+            files = read_workbook_folder(spark, workbook_dir)
+            load.write_json("input_files", files.drop("content"))
+        else:
+            files = read_table(spark, data_dir, "workbook_files")
         rows, _ = open_workbooks(files, load, tab)
-        return convert_sheets(rows, mappings, load, options, datetime.now(timezone.utc) if feed else None)
+        return convert_sheets(rows, mappings, load, SheetOptions(title_rows=title_rows), feed=feed)
+
+
+def export_to_records(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    export_dir: str,
+    title_rows: int = TITLE_ROWS,
+    feed: bool = False,
+) -> DataFrame:
+    """Run the main job on the wide sheets that were saved as CSV files in `export_dir`."""
+    mappings = read_table(spark, data_dir, "cert_mappings")
+    files = check_exports(read_object_folder(spark, export_dir))
+    with OutputFolder(spark, output_dir).publish(replace=True) as load:
+        load.write_json("input_files", files.drop("content", "fault"))
+        load.write("quarantine", files.where(F.col("fault").isNotNull()))
+        rows = materialize(export_rows(files), "exports")
+        return convert_sheets(rows, mappings, load, SheetOptions(title_rows=title_rows), feed=feed)
 
 
 def open_workbooks(files: DataFrame, load: Load, tab: str = INVENTORY_TAB) -> tuple[DataFrame, DataFrame]:
@@ -79,38 +104,34 @@ def open_workbooks(files: DataFrame, load: Load, tab: str = INVENTORY_TAB) -> tu
 
 
 def convert_sheets(
-    rows: DataFrame,
-    mappings: DataFrame,
-    load: Load,
-    options: SheetOptions = DEFAULT_OPTIONS,
-    feed_time: datetime | None = None,
+    rows: DataFrame, mappings: DataFrame, load: Load, options: SheetOptions = DEFAULT_OPTIONS, *, feed: bool = False
 ) -> DataFrame:
-    """Write the job's outputs to `load` and return the records. The feed is on if it is given a time."""
-    (sheet,) = sheet_key(rows)
-    lines = product_lines(rows, mappings, options)
-    records = unpivot_lines(lines)
+    """Write the job's outputs to `load` and return the records. One id column must name the sheets."""
+    sheets = Sheets.from_rows(rows, options).with_headers_read()
+    (sheet,) = sheets.key
+    lines = product_lines(sheets, mappings)
     in_files = in_file_order(lines, [sheet], owned_path(sheet, F.lit(RECORDS_FILE)))
-    skipped = sheets_without_header(rows, options)
+    skipped = _sheets_without_header(rows, sheet, options)
     side_by_side(
         rows.sparkSession,
         lambda: write_csv_files(unpivot_lines(in_files), load.path("records")),
-        lambda: write_unknown_report(unknown_certifications(rows, mappings, options), sheet, load),
+        lambda: write_unknown_report(unknown_certifications(sheets, mappings), sheet, load),
         lambda: load.write_json("skipped_sheets", skipped),
     )
-    if feed_time:
-        summaries = profile(records, [sheet], all_groups=header_rows(rows, options))
-        _write_feed(records, materialize(summaries, "summaries"), skipped, instant(feed_time), load)
+    records = unpivot_lines(lines)
+    if feed:
+        summaries = materialize(profile(records, [sheet], all_groups=sheets.headers), "summaries")
+        _write_feed(records, summaries, skipped, instant(datetime.now(timezone.utc)), load)
     return records.select(sheet, "row_idx", "col_idx", *FIELDS)
 
 
-def sheets_without_header(rows: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+def _sheets_without_header(rows: DataFrame, sheet: str, options: SheetOptions) -> DataFrame:
     """The sheets that have rows, but none in the header's place."""
-    sheet = sheet_key(rows)
     return (
-        rows.groupBy(*sheet)
+        rows.groupBy(sheet)
         .agg(F.bool_or(F.col("row_idx") == options.title_rows).alias("has_header"))
         .where(~F.col("has_header"))
-        .select(*sheet, F.lit("no_header").alias("fault"))
+        .select(sheet, F.lit("no_header").alias("fault"))
     )
 
 

@@ -6,32 +6,26 @@ from pyspark.sql import functions as F
 from certloom.functions.cells import classify_cells
 from certloom.functions.text import or_empty
 from certloom.operators.fill import FILL_DEFAULTS, fill_merged_cells, product_rows
-from certloom.operators.headings import (
-    FIRST_CERTIFICATION,
-    LINE_HEADINGS,
-    TITLE_ROWS,
-    certification_cells,
-    header_rows,
-    sheet_columns,
-)
+from certloom.operators.headings import certification_cells, sheet_columns
 from certloom.operators.mapping import with_market
-from certloom.sources.tables import read_table, read_tables
+from certloom.operators.sheets import FIRST_CERTIFICATION, LINE_HEADINGS, TITLE_ROWS, Sheets
+from certloom.sources.tables import read_sheets, read_table, read_tables
 
 
 def sheet_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's columns: their names, and whether they are certifications that the mapping knows."""
-    return describe_headings(*read_tables(spark, data_dir, "sheet_rows", "cert_mappings"))
+    return describe_headings(read_sheets(spark, data_dir), read_table(spark, data_dir, "cert_mappings"))
 
 
 def merged_cell_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data row's product line after merged cells are repaired."""
-    filled = fill_merged_cells(read_table(spark, data_dir, "sheet_rows"))
+    filled = fill_merged_cells(read_sheets(spark, data_dir).line_columns_only())
     return filled.select("sheet_id", "row_idx", *FILL_DEFAULTS)
 
 
 def cell_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each distinct cell text is read, and how often it occurs."""
-    return classify_distinct_cells(read_table(spark, data_dir, "sheet_rows"))
+    return classify_distinct_cells(read_sheets(spark, data_dir))
 
 
 def expansion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +33,10 @@ def expansion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_expansion(*read_tables(spark, data_dir, "sheet_fetches", "sheet_rows"))
 
 
-def describe_headings(rows: DataFrame, mappings: DataFrame) -> DataFrame:
+def describe_headings(sheets: Sheets, mappings: DataFrame) -> DataFrame:
     """One row per header cell. Position alone, not the name, makes a column a certification."""
     is_certification = F.col("col_idx") >= FIRST_CERTIFICATION
-    columns = sheet_columns(rows)
+    columns = sheet_columns(sheets)
     return with_market(columns, "stripped_heading", mappings).select(
         *columns.columns,
         is_certification.alias("is_certification"),
@@ -50,22 +44,23 @@ def describe_headings(rows: DataFrame, mappings: DataFrame) -> DataFrame:
     )
 
 
-def classify_distinct_cells(rows: DataFrame) -> DataFrame:
+def classify_distinct_cells(sheets: Sheets) -> DataFrame:
     """Count the cell texts first, so that each is classified once. Null counts as ''."""
-    texts = certification_cells(rows).groupBy(or_empty("cell_text").alias("cell_text"))
+    texts = certification_cells(sheets).groupBy(or_empty("cell_text").alias("cell_text"))
     counted = texts.agg(F.count("*").alias("occurrences"))
     return classify_cells(counted).select("cell_text", "compliance_status", "roadmap_quarter", "notes", "occurrences")
 
 
 def audit_expansion(fetches: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per sheet in either table; its records are its product rows times its certification columns."""
-    header = F.when(F.col("row_idx") == TITLE_ROWS, F.col("cells"))
-    shapes = rows.groupBy("sheet_id").agg(
-        F.count_if(F.col("row_idx") > TITLE_ROWS).alias("data_rows"),
-        F.max(F.array_size(header)).alias("sheet_columns"),
-        F.bool_or(F.array_position(header, LINE_HEADINGS["product"]) > 0).alias("has_product_heading"),
+    sheets = Sheets.from_rows(rows).line_columns_only()
+    lengths = rows.groupBy("sheet_id").agg(F.count_if(F.col("row_idx") > TITLE_ROWS).alias("data_rows"))
+    widths = sheets.headers.select(
+        "sheet_id",
+        F.size("header").alias("sheet_columns"),
+        (F.array_position("header", LINE_HEADINGS["product"]) > 0).alias("has_product_heading"),
     )
-    products = product_rows(rows).groupBy("sheet_id").agg(F.count("*").alias("product_rows"))
+    products = product_rows(sheets).groupBy("sheet_id").agg(F.count("*").alias("product_rows"))
 
     certifications = F.greatest(F.col("sheet_columns") - FIRST_CERTIFICATION, F.lit(0))
     verdict = (
@@ -77,7 +72,8 @@ def audit_expansion(fetches: DataFrame, rows: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        shapes.join(products, "sheet_id", "left")
+        lengths.join(widths, "sheet_id", "left")
+        .join(products, "sheet_id", "left")
         .join(fetches.select("sheet_id"), "sheet_id", "full")
         .withColumns({"certification_columns": certifications, "verdict": verdict})
         .fillna(0, subset=["data_rows", "sheet_columns", "product_rows"])

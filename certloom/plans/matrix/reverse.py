@@ -1,21 +1,27 @@
 """The reverse job: long records laid out as wide sheets, and what that layout cannot hold."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certloom.functions.numbers import sum_where
+from certloom.functions.numbers import floor_div, sum_where
+from certloom.functions.text import text_array
 from certloom.functions.times import iso_text
-from certloom.model import SNAPSHOT
+from certloom.model import SNAPSHOT, STANDING
+from certloom.operators.blocks import block_rows
 from certloom.operators.mapping import certification_names
 from certloom.operators.pivot import first_records, lay_out_sheets
-from certloom.operators.snapshots import join_snapshots
+from certloom.operators.sheets import LEADING_HEADINGS, TITLE_ROWS, Sheets
+from certloom.operators.snapshots import join_snapshots, newest_records
 from certloom.operators.tuning import side_by_side
 from certloom.operators.unpivot import sheets_to_records
 from certloom.sinks.folders import OutputFolder
 from certloom.sinks.scratch import materialize
+from certloom.sinks.workbooks import write_workbooks
 from certloom.sources.tables import read_tables
+from certloom.sources.workbooks import INVENTORY_TAB, MAX_ROWS
 
 SHEET_TITLE = "Product certification matrix"
+FIRST_PRODUCT_ROW = TITLE_ROWS + 1
 
 
 def records_to_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,6 +32,13 @@ def records_to_matrix(spark: SparkSession, data_dir: str, output_dir: str | None
     return sheets
 
 
+def records_to_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand each team its current inventory as an xlsx workbook to edit, and return the list of files."""
+    records, mappings = read_tables(spark, data_dir, "inventory_records", "cert_mappings")
+    sheets = materialize(snapshots_to_sheets(newest_records(records), mappings), "sheets")
+    return publish_workbooks(sheets, mappings, OutputFolder(spark, output_dir))
+
+
 def matrix_round_trip_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, what is lost or changed on the way to a wide sheet and back."""
     return measure_losses(*read_tables(spark, data_dir, "inventory_records", "cert_mappings"))
@@ -48,20 +61,35 @@ def write_sheets(sheets: DataFrame, mappings: DataFrame, output: OutputFolder) -
         F.format_string("inventory-%d.xlsx", "inventory_id").alias("file_name"),
         F.col("snapshot_ts").alias("fetched_at"),
     )
-    titles = F.array(
-        F.array(F.lit(SHEET_TITLE)),
-        F.array(F.format_string("Inventory %d", "inventory_id")),
-        F.array(F.concat(F.lit("Generated: "), iso_text("snapshot_ts"))),
-    )
     with output.publish(replace=True) as load:
         stored, _ = side_by_side(
             output.spark, lambda: load.write("sheet_fetches", fetches), lambda: load.write("cert_mappings", mappings)
         )
         ids = stored.select("sheet_id", "workbook_id", "fetched_at").toDF("sheet_id", *SNAPSHOT)
-        title_rows = ids.select("sheet_id", F.posexplode(titles).alias("row_idx", "cells"))
+        title_rows = ids.select("sheet_id", F.posexplode(_titles()).alias("row_idx", "cells"))
         load.write("sheet_rows", join_snapshots(sheets, ids).select(*title_rows.columns).union(title_rows))
 
 
+def publish_workbooks(sheets: DataFrame, mappings: DataFrame, output: OutputFolder) -> DataFrame:
+    """Publish one sheet per inventory as `workbooks`; return the table `files`, with each one's number of products.
+
+    A long sheet is continued in further parts, each a workbook with its own titles and header.
+    """
+    products_per_part = min(block_rows(output.spark), MAX_ROWS - FIRST_PRODUCT_ROW)
+    place = F.col("row_idx") - FIRST_PRODUCT_ROW
+    rows = sheets.withColumn("part", floor_div(F.greatest(place, F.lit(0)), products_per_part) + 1)
+    rows = rows.withColumn("path", F.format_string("inventory-%d-part-%d.xlsx", "inventory_id", "part"))
+    listed = rows.groupBy(*SNAPSHOT, "part", "path").agg(F.count_if(place >= 0).alias("products"))
+    product_rows = rows.where(place >= 0).select("path", place % products_per_part + FIRST_PRODUCT_ROW, "cells")
+
+    head = F.array_append(_titles(), text_array([*LEADING_HEADINGS, *certification_names(mappings)]))
+    with output.publish(replace=True) as load:
+        files = load.write("files", listed)
+        head_rows = files.select("path", F.posexplode(head).alias("row_idx", "cells"))
+        write_workbooks(head_rows.union(product_rows), load.path("workbooks"), INVENTORY_TAB)
+    return files
+
+
 def measure_losses(records: DataFrame, mappings: DataFrame) -> DataFrame:
     """Lay the snapshots out, convert the sheets back, and compare with the records they came from.
 
@@ -74,9 +102,9 @@ def measure_losses(records: DataFrame, mappings: DataFrame) -> DataFrame:
     sheets = materialize(lay_out_sheets(firsts, SNAPSHOT, certifications), "sheets")
 
     key = [*SNAPSHOT, "product", "certification"]
-    state = F.struct("compliance_status", "roadmap_quarter")
+    state = F.struct(*STANDING)
     sent = firsts.select(*key, "copies", state.alias("sent"))
-    returned = sheets_to_records(sheets, mappings).select(*key, state.alias("returned"))
+    returned = sheets_to_records(Sheets.from_rows(sheets), mappings).select(*key, state.alias("returned"))
     has_product, has_cell = F.col("product") != "", F.col("sent").isNotNull() & F.col("returned").isNotNull()
     return (
         sent.join(returned, key, "full")
@@ -91,3 +119,12 @@ def measure_losses(records: DataFrame, mappings: DataFrame) -> DataFrame:
             F.count_if(F.col("sent").isNull()).alias("added"),
         )
     )
+
+
+def _titles() -> Column:
+    """The cells of a snapshot's three title rows."""
+    return F.array(
+        F.array(F.lit(SHEET_TITLE)),
+        F.array(F.format_string("Inventory %d", "inventory_id")),
+        F.array(F.concat(F.lit("Generated: "), iso_text("snapshot_ts"))),
+    )

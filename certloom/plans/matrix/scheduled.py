@@ -19,8 +19,8 @@ from certloom.model import ON_ROADMAP
 from certloom.operators.blocks import BLOCK, block_rows, number_rows
 from certloom.operators.envelopes import BATCH_SIZE, batch_events, envelope, record_event
 from certloom.operators.fill import product_rows
-from certloom.operators.headings import FIRST_CERTIFICATION, SheetOptions, header_rows, select_sheets
 from certloom.operators.joins import join_by_block
+from certloom.operators.sheets import FIRST_CERTIFICATION, SheetOptions, Sheets
 from certloom.operators.tuning import side_by_side
 from certloom.operators.unpivot import sheet_layouts, unpivot_lines
 from certloom.sinks.folders import Load, OutputFolder
@@ -44,11 +44,12 @@ def run_fetches(
     fetches: DataFrame, rows: DataFrame, mappings: DataFrame, output: OutputFolder, *, feed: bool = True
 ) -> DataFrame:
     """Publish the outputs of the fetches that are still open; return the summaries of all runs so far."""
-    succeeded = header_rows(rows).select("sheet_id", F.lit("success").alias("status"))
+    sheets = Sheets.from_rows(rows, OPTIONS).with_headers_read()
+    succeeded = sheets.headers.select("sheet_id", F.lit("success").alias("status"))
     outcomes = fetches.join(succeeded, "sheet_id", "left").fillna({"status": "error"})
     handled = output.read("runs", "sheet_id bigint, status string")
     pending = checkpoint(outcomes.join(handled, ["sheet_id", "status"], "left_anti"))
-    lines = _numbered_lines(pending, select_sheets(rows, pending), mappings)
+    lines = _numbered_lines(pending, sheets.only(pending), mappings)
 
     with output.publish() as load:
         in_files = in_file_order(lines, ["sheet_id"], owned_path("sheet_id", "snapshot_name"))
@@ -82,22 +83,22 @@ def summarize_runs(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
     return counted.select("sheet_id", "workbook_id", "fetched_at", "status", *on_success)
 
 
-def _numbered_lines(fetches: DataFrame, rows: DataFrame, mappings: DataFrame) -> DataFrame:
+def _numbered_lines(fetches: DataFrame, sheets: Sheets, mappings: DataFrame) -> DataFrame:
     """The product lines with their `line_no`, repaired once for all outputs.
 
     Their blocks hold a multiple of 100 lines, and so whole batches whatever a sheet's width. The
     events of a batch are then together already and never have to be shuffled.
     """
-    spark = rows.sparkSession
+    spark = fetches.sparkSession
     lines_per_block = max(block_rows(spark) // BATCH_SIZE, 1) * BATCH_SIZE
-    numbered = number_rows(product_rows(rows), ["sheet_id"], ["row_idx"], "line_no")
+    numbered = number_rows(product_rows(sheets), ["sheet_id"], ["row_idx"], "line_no")
     numbered = numbered.withColumn(BLOCK, floor_div(F.col("line_no") - 1, lines_per_block))
     per_run = {
         "snapshot_name": snapshot_name("fetched_at"),
         "processed_at": iso_text("fetched_at"),
         "certifications": F.size(F.array_distinct("columns.certification")),
     }
-    layouts = sheet_layouts(rows, mappings, OPTIONS).join(fetches.select("sheet_id", "fetched_at"), "sheet_id")
+    layouts = sheet_layouts(sheets, mappings).join(fetches.select("sheet_id", "fetched_at"), "sheet_id")
     numbered, layouts = side_by_side(
         spark, lambda: materialize(numbered, "lines"), lambda: checkpoint(layouts.withColumns(per_run))
     )

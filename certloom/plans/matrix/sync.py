@@ -10,7 +10,6 @@ A file that is missing or broken is reported and holds up no other.
 import os
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +17,21 @@ from pyspark.sql import functions as F
 
 from certloom.functions.times import instant, snapshot_name
 from certloom.model import HTTP_OK
+from certloom.operators.sheets import Sheets
+from certloom.operators.tuning import shuffle_partitions
 from certloom.operators.unpivot import product_lines, unpivot_lines
 from certloom.plans.matrix.convert import open_workbooks
 from certloom.sinks.folders import OutputFolder
-from certloom.sinks.named_files import CSV_HEADER, csv_text, files_of
+from certloom.sinks.named_files import csv_text, files_of, under_long_headings
 from certloom.sinks.remote import FolderLibrary, HttpLibrary, Library
 from certloom.sources.tables import read_tables
 
 AUTHORIZATION_VARIABLE = "CERTLOOM_LIBRARY_AUTHORIZATION"
 
 
-def sync_tracked_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, library: str) -> DataFrame:
+def sync_tracked_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, library: str
+) -> DataFrame:
     """Sync every workbook that was ever fetched with a library: a shared folder, or a URL with {name} in it.
 
     For a URL, the Authorization header is taken from CERTLOOM_LIBRARY_AUTHORIZATION.
@@ -50,7 +53,7 @@ def sync_workbooks(
     with output.publish(replace=True) as load:
         downloads = load.write("downloads", download_files(wanted, library))
         rows, faults = open_workbooks(downloads.where(F.col("download_status") == HTTP_OK), load)
-        lines = product_lines(rows, mappings, facts=downloads.select("file_id", csv_name))
+        lines = product_lines(Sheets.from_rows(rows), mappings, facts=downloads.select("file_id", csv_name))
         uploads = load.write("uploads", upload_csv_files(lines, library))
         counts = lines.groupBy("file_id", "csv_name").agg(F.sum(F.size("columns")).alias("records"))
         report = (
@@ -72,7 +75,7 @@ def download_files(wanted: DataFrame, library: Library) -> DataFrame:
                 status, content = library.download(name)
                 yield pa.record_batch([[name], [status], [content]], schema=schema)
 
-    names = wanted.select("file_name").distinct().repartition(wanted.sparkSession.sparkContext.defaultParallelism, "file_name")
+    names = wanted.select("file_name").distinct().repartition(shuffle_partitions(wanted.sparkSession), "file_name")
     downloads = names.mapInArrow(download, "file_name string, download_status int, content binary")
     return downloads.withColumn("file_id", F.monotonically_increasing_id())
 
@@ -83,7 +86,7 @@ def upload_csv_files(lines: DataFrame, library: Library) -> DataFrame:
     def upload(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"csv_name": pa.string(), "upload_status": pa.int32()})
         for name, chunks in files_of(batches):
-            yield pa.record_batch([[name], [library.upload(name, chain([CSV_HEADER.encode()], chunks))]], schema=schema)
+            yield pa.record_batch([[name], [library.upload(name, under_long_headings(chunks))]], schema=schema)
 
     records = unpivot_lines(lines.repartition("file_id").sortWithinPartitions("file_id", "row_idx"))
     pieces = records.select(F.col("csv_name").alias("path"), csv_text())

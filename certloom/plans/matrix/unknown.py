@@ -6,36 +6,38 @@ from pyspark.sql import functions as F
 from certloom.functions.json_text import json_text
 from certloom.model import MARKET
 from certloom.operators.fill import sheets_with_records
-from certloom.operators.headings import DEFAULT_OPTIONS, SheetOptions, certification_columns, sheet_key
+from certloom.operators.headings import certification_columns
 from certloom.operators.mapping import with_market
+from certloom.operators.sheets import Sheets
+from certloom.operators.tuning import shuffle_partitions
 from certloom.sinks.folders import Load, OutputFolder
 from certloom.sinks.named_files import owned_path, write_named_files
 from certloom.sinks.scratch import checkpoint
-from certloom.sources.tables import read_tables
+from certloom.sources.tables import read_sheets, read_table
 
 REVIEW_NOTE = "Please update with correct region/category"
 
 
 def unknown_certification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each sheet's unmapped certification columns and the default market they were given."""
-    report = checkpoint(unknown_certifications(*read_tables(spark, data_dir, "sheet_rows", "cert_mappings")))
+    sheets = read_sheets(spark, data_dir).line_columns_only()
+    report = checkpoint(unknown_certifications(sheets, read_table(spark, data_dir, "cert_mappings")))
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
         write_unknown_report(report, "sheet_id", load)
     return report
 
 
-def unknown_certifications(rows: DataFrame, mappings: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+def unknown_certifications(sheets: Sheets, mappings: DataFrame) -> DataFrame:
     """One row per unmapped heading, as typed, of the sheets that yield records.
 
     `all_unknown` lists all of the sheet's, sorted, for a log line.
     """
-    sheet = sheet_key(rows)
-    all_unknown = F.sort_array(F.collect_list("certification").over(Window.partitionBy(*sheet)))
+    all_unknown = F.sort_array(F.collect_list("certification").over(Window.partitionBy(*sheets.key)))
     return (
-        with_market(certification_columns(rows, options), "stripped_heading", mappings)
+        with_market(certification_columns(sheets), "stripped_heading", mappings)
         .where(~F.col("is_mapped"))
-        .join(sheets_with_records(rows, options).hint("merge"), sheet, "left_semi")
-        .select(*sheet, F.col("heading").alias("certification"), *MARKET, F.lit(REVIEW_NOTE).alias("note"))
+        .join(sheets_with_records(sheets).hint("merge"), sheets.key, "left_semi")
+        .select(*sheets.key, F.col("heading").alias("certification"), *MARKET, F.lit(REVIEW_NOTE).alias("note"))
         .distinct()
         .withColumn("all_unknown", F.array_join(all_unknown, ", "))
     )
@@ -45,6 +47,8 @@ def write_unknown_report(report: DataFrame, sheet: str, load: Load) -> None:
     """Write one JSON object, from heading to its defaults, for each sheet that has entries."""
     defaults = F.struct(*(F.col(name).alias(name.title()) for name in (*MARKET, "note")))
     entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("certification", defaults))))
-    files = report.groupBy(sheet).agg(json_text(entries).alias("text"))
+    # Many tiny files are much work but few bytes, so Spark is kept from merging the tasks.
+    dealt_out = report.repartition(shuffle_partitions(report.sparkSession), sheet)
+    files = dealt_out.groupBy(sheet).agg(json_text(entries).alias("text"))
     path = owned_path(sheet, F.lit("unknown_certifications.json"))
     write_named_files(files.withColumn("path", path), load.path("unknown_certifications"))

@@ -38,12 +38,13 @@ def project_mix(moves: DataFrame, steps: int = STEPS) -> DataFrame:
         return sum_where(has_status(status) & condition, "count")
 
     def chance(start: str, end: str) -> Column:
-        share = F.try_divide(counted(start, F.col("next_status") == end), counted(start, F.col("next_status").isNotNull()))
+        moved_to = F.col("next_status")
+        share = F.try_divide(counted(start, moved_to == end), counted(start, moved_to.isNotNull()))
         return F.coalesce(share, F.lit(float(start == end)))
 
     def add_step(mixes: Column, _: Column) -> Column:
-        mix = F.element_at(mixes, -1)
-        following = F.transform("chances_into", lambda chances: sum(mix[at] * chances[at] for at in range(len(STATUSES))))
+        mix, starts = F.element_at(mixes, -1), range(len(STATUSES))
+        following = F.transform("chances_into", lambda chances: sum(mix[at] * chances[at] for at in starts))
         return F.array_append(mixes, following)
 
     current = sum_where(F.col("is_current"), "count")

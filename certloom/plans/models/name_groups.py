@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from certloom.functions.text import WHITE_SPACE, ascii_lower
 from certloom.operators.graphs import connected_components
+from certloom.operators.joins import join_facts
 from certloom.sinks.scratch import materialize
 from certloom.sources.tables import read_table
 
@@ -37,7 +38,8 @@ def group_spellings(records: DataFrame) -> DataFrame:
         F.min_by("product", F.struct(-F.col("records"), "product")).alias("canonical_product"),
         F.count("*").alias("spellings"),
     )
-    return grouped.join(materialize(groups, "groups"), "component").select("product", "records", "canonical_product", "spellings")
+    named = join_facts(grouped, groups, ["component"], salt_by=["product"])
+    return named.select("product", "records", "canonical_product", "spellings")
 
 
 def typo_links(forms: DataFrame) -> DataFrame:

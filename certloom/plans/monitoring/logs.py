@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from certloom.functions.log_lines import error_type, events_sent, events_total, is_error_level, records_generated
 from certloom.functions.numbers import floor_div
-from certloom.functions.times import MINUTE, period_number, utc_date
-from certloom.operators.blocks import BLOCK, with_neighbours
+from certloom.functions.times import utc_date
+from certloom.operators.blocks import with_balanced_blocks, with_neighbours
 from certloom.operators.executions import SUCCESS, by_minute, ended_with, executions
 from certloom.sources.tables import read_table, read_tables
 
@@ -44,7 +44,8 @@ def run_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_readings(logs: DataFrame) -> DataFrame:
     """The lines that report a number of records, each once, with that number as `records_processed`."""
     figure = records_generated("message").alias("records_processed")
-    return logs.select("log_id", "execution_id", "function_name", "ts", figure).dropna(subset="records_processed").distinct()
+    lines = logs.select("log_id", "execution_id", "function_name", "ts", figure)
+    return lines.dropna(subset="records_processed").distinct()
 
 
 def last_value(value: str) -> Column:
@@ -101,7 +102,7 @@ def find_volume_drops(logs: DataFrame) -> DataFrame:
         earlier = (F.lag("records_processed", steps).over(in_order) for steps in range(1, USUAL_READINGS + 1))
         return {"earlier": F.array(*earlier)}
 
-    readings = record_readings(logs).withColumn(BLOCK, period_number("ts", MINUTE))
+    readings = with_balanced_blocks(record_readings(logs), ["function_name"], LINE_ORDER)
     count = F.size("earlier")
     middle_two = [F.get("earlier", floor_div(position, 2).cast("int")) for position in (count - 1, count)]
     return (

@@ -9,8 +9,9 @@ from certloom.functions.text import WHITE_SPACE, ZERO_WIDTH_SPACE, ascii_upper,
 from certloom.model import COMPLIANT, NOT_APPLICABLE, NOT_COMPLIANT, ON_ROADMAP
 from certloom.operators.fill import PRODUCT_DETAILS, line_cells, trace_fill
 from certloom.operators.headings import certification_cells
-from certloom.operators.tuning import computed_once
-from certloom.sources.tables import read_table
+from certloom.operators.sheets import Sheets
+from certloom.operators.tuning import computed_once, spread
+from certloom.sources.tables import read_sheets, read_table
 
 # What cells probably mean, going by their text in upper case and without any spacing.
 LOOSE_LABELS = {COMPLIANT: ("YES", "COMPLIANT", "✓", "✔"), NOT_APPLICABLE: ("", "N/A", "NOTAPPLICABLE")}
@@ -18,24 +19,25 @@ LOOSE_LABELS = {COMPLIANT: ("YES", "COMPLIANT", "✓", "✔"), NOT_APPLICABLE: (
 
 def fill_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank cells that inherit a feature, area or infrastructure from another product."""
-    return find_fill_leaks(read_table(spark, data_dir, "sheet_rows"))
+    return find_fill_leaks(read_sheets(spark, data_dir).line_columns_only())
 
 
 def misread_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells that count as Not Compliant only because of case, spacing or a look-alike sign."""
-    return find_misread_cells(read_table(spark, data_dir, "sheet_rows"))
+    rows = spread(read_table(spark, data_dir, "sheet_rows"), "sheet_id", "row_idx")
+    return find_misread_cells(Sheets.from_rows(rows))
 
 
-def find_fill_leaks(rows: DataFrame) -> DataFrame:
+def find_fill_leaks(sheets: Sheets) -> DataFrame:
     """One row per cell filled from above the run of its product. `fill_within_product` prevents these."""
     inherited = {name: F.when(F.col(name).isNull(), F.col(f"{name}_above")) for name in PRODUCT_DETAILS}
     return (
-        trace_fill(line_cells(rows), ["sheet_id"])
+        trace_fill(line_cells(sheets), sheets.key)
         .withColumns(inherited)
-        .unpivot(["sheet_id", "row_idx", "product", "product_since"], list(inherited), "field", "source")
+        .unpivot([*sheets.key, "row_idx", "product", "product_since"], list(inherited), "field", "source")
         .where(F.col("source.row_idx") < F.col("product_since"))
         .select(
-            "sheet_id",
+            *sheets.key,
             "row_idx",
             "field",
             "product",
@@ -46,17 +48,18 @@ def find_fill_leaks(rows: DataFrame) -> DataFrame:
     )
 
 
-def find_misread_cells(rows: DataFrame) -> DataFrame:
+def find_misread_cells(sheets: Sheets) -> DataFrame:
     """One row per Not Compliant cell that a looser reading would give another status."""
-    free_text = certification_cells(rows).where(~F.col("cell_text").isin(*ALL_LABELS))
+    free_text = certification_cells(sheets).where(~F.col("cell_text").isin(*ALL_LABELS))
     failing = classify_cells(free_text).where(F.col("compliance_status") == NOT_COMPLIANT)
 
     loose = F.col("loose")
     quarter = F.regexp_extract(loose, QUARTER, 0)
     by_label = (F.when(loose.isin(*labels), status) for status, labels in LOOSE_LABELS.items())
+    likely_status = F.coalesce(*by_label, F.when(quarter != "", ON_ROADMAP))
     return (
         computed_once(failing, "loose", ascii_upper("cell_text", without=WHITE_SPACE + ZERO_WIDTH_SPACE))
-        .withColumns({"likely_status": F.coalesce(*by_label, F.when(quarter != "", ON_ROADMAP)), "likely_quarter": quarter})
+        .withColumns({"likely_status": likely_status, "likely_quarter": quarter})
         .where(F.col("likely_status").isNotNull())
-        .select("sheet_id", "row_idx", "col_idx", "cell_text", "likely_status", "likely_quarter")
+        .select(*sheets.key, "row_idx", "col_idx", "cell_text", "likely_status", "likely_quarter")
     )

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from certloom.functions.text import strip
 from certloom.model import DEFAULT_MARKET, MARKET
-from certloom.operators.headings import header_rows, typed_certifications
+from certloom.operators.headings import typed_certifications
 from certloom.operators.joins import broadcast_if_small
 from certloom.operators.periods import split_by_time
-from certloom.operators.versions import changes_between_versions, workbook_versions
+from certloom.operators.sheets import Sheets
+from certloom.operators.versions import SHEET_VERSIONS, changes_between_versions, workbook_versions
 from certloom.sinks.folders import OutputFolder
-from certloom.sources.tables import read_tables
+from certloom.sources.tables import read_sheets, read_table, read_tables
 
 MAX_EDITS = 2
 MAPPING_SCHEMA = (
@@ -21,36 +22,36 @@ MAPPING_SCHEMA = (
 
 def heading_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that appear or vanish between consecutive versions of a workbook."""
-    return find_drift(*read_tables(spark, data_dir, "sheet_fetches", "sheet_rows"))
+    return find_drift(read_table(spark, data_dir, "sheet_fetches"), read_sheets(spark, data_dir).with_headers_read())
 
 
 def heading_match_suggestions(spark: SparkSession, data_dir: str, *, max_edits: int = MAX_EDITS) -> DataFrame:
     """For each unknown certification heading, the known name that it is a typo of, if there is one."""
-    return suggest_matches(*read_tables(spark, data_dir, "sheet_rows", "cert_mappings"), max_edits)
+    return suggest_matches(read_sheets(spark, data_dir), read_table(spark, data_dir, "cert_mappings"), max_edits)
 
 
 def mapping_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = 2) -> DataFrame:
     """Merge the headings of all fetches into the stored mapping, period by period, and return it."""
-    fetches, rows, mappings = read_tables(spark, data_dir, "sheet_fetches", "sheet_rows", "cert_mappings")
+    fetches, mappings = read_tables(spark, data_dir, "sheet_fetches", "cert_mappings")
+    sheets = read_sheets(spark, data_dir).with_headers_read()
     store = OutputFolder(spark, output_dir)
     for period in split_by_time(fetches, "fetched_at", loads):
-        merge_sightings(period, rows, mappings, store)
+        merge_sightings(period, sheets, mappings, store)
     return stored_mapping(store)
 
 
-def find_drift(fetches: DataFrame, rows: DataFrame) -> DataFrame:
+def find_drift(fetches: DataFrame, sheets: Sheets) -> DataFrame:
     """Compare the sets of stripped headings of each workbook's fetches that have a header."""
-    headers = header_rows(rows)
-    versions = workbook_versions(fetches.join(headers, "sheet_id", "left_semi"))
+    versions = workbook_versions(fetches.join(sheets.headers, "sheet_id", "left_semi"))
     headings = (
-        headers.join(versions, "sheet_id")
+        sheets.headers.join(versions, "sheet_id")
         .select(*versions.columns, F.posexplode(F.transform("header", strip)).alias("col_idx", "heading"))
         .where(F.col("heading") != "")
     )
     changes = changes_between_versions(
         headings,
         item=["workbook_id", "heading"],
-        versions=("previous_sheet_id", "sheet_id", "next_sheet_id"),
+        versions=SHEET_VERSIONS,
         order=["col_idx"],
         compared=[],
     )
@@ -58,14 +59,13 @@ def find_drift(fetches: DataFrame, rows: DataFrame) -> DataFrame:
     return changes.select("workbook_id", "sheet_id", "previous_sheet_id", "heading", "change", col_idx)
 
 
-def suggest_matches(rows: DataFrame, mappings: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def suggest_matches(sheets: Sheets, mappings: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """The nearest certification by edit distance, ignoring case; ties go to the leftmost in a sheet.
 
     Names within the limit cannot differ by more than that in length, so only those are compared.
     """
     unknown = (
-        header_rows(rows)
-        .select(F.explode(typed_certifications("header")).alias("heading"))
+        sheets.headers.select(F.explode(typed_certifications("header")).alias("heading"))
         .groupBy("heading")
         .agg(F.count("*").alias("sheets"))
         .join(mappings.select(F.col("certification").alias("heading")), "heading", "left_anti")
@@ -84,7 +84,7 @@ def suggest_matches(rows: DataFrame, mappings: DataFrame, max_edits: int = MAX_E
     )
 
 
-def merge_sightings(fetches: DataFrame, rows: DataFrame, mappings: DataFrame, store: OutputFolder) -> None:
+def merge_sightings(fetches: DataFrame, sheets: Sheets, mappings: DataFrame, store: OutputFolder) -> None:
     """Count the certification headings of the fetches not merged before into the stored mapping.
 
     The stored mapping starts from the curated one, whose entries always keep their market. Any
@@ -93,7 +93,7 @@ def merge_sightings(fetches: DataFrame, rows: DataFrame, mappings: DataFrame, st
     with store.publish() as load:
         new = fetches.join(store.read("merged_sheets", "sheet_id bigint"), "sheet_id", "left_anti")
         new = load.write("merged_sheets", new.select("sheet_id", "fetched_at"))
-        sightings = header_rows(rows).join(new, "sheet_id").select(
+        sightings = sheets.headers.join(new, "sheet_id").select(
             F.explode(typed_certifications("header")).alias("certification"),
             F.lit(1).alias("sheets"),
             F.col("fetched_at").alias("first_seen"),
@@ -102,14 +102,16 @@ def merge_sightings(fetches: DataFrame, rows: DataFrame, mappings: DataFrame, st
         seen = (
             sightings.unionByName(stored_mapping(store).select(*sightings.columns))
             .groupBy("certification")
-            .agg(F.sum("sheets").alias("sheets"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+            .agg(F.sum("sheets"), F.min("first_seen"), F.max("last_seen"))
+            .toDF(*sightings.columns)
         )
         merged = (
             mappings.join(seen, "certification", "full")
             .withColumn("needs_review", F.col("sort_order").isNull())
             .fillna({**DEFAULT_MARKET, "sheets": 0})
+            .select("certification", *MARKET, "needs_review", "sheets", "first_seen", "last_seen")
         )
-        load.write("mapping", merged.select("certification", *MARKET, "needs_review", "sheets", "first_seen", "last_seen"))
+        load.write("mapping", merged)
 
 
 def stored_mapping(store: OutputFolder) -> DataFrame:

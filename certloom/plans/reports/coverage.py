@@ -9,6 +9,7 @@ from certloom.functions.text import blank_to_null
 from certloom.functions.times import utc_date
 from certloom.model import APPLICABLE_STATUSES, COMPLIANT, MARKET, ON_ROADMAP, SNAPSHOT, STATUSES
 from certloom.operators.blocks import BLOCK, running_total
+from certloom.operators.joins import join_facts
 from certloom.operators.snapshots import newest_records
 from certloom.sinks.scratch import checkpoint
 from certloom.sources.tables import read_table
@@ -52,7 +53,7 @@ def score_products(records: DataFrame) -> DataFrame:
     ties = scored.where(F.col("score").isNotNull()).groupBy("inventory_id", "score").agg(F.count("*").alias("tied"))
     ties = ties.withColumn(BLOCK, -(F.col("score").cast("double") * SCORE_BLOCKS).cast("int"))
     places = running_total(ties, ["inventory_id"], [F.desc("score")], "tied", "at_least_as_good")
-    return scored.join(places, ["inventory_id", "score"], "left").select(
+    return join_facts(scored, places.drop(BLOCK), ["inventory_id", "score"], "left", salt_by=["product"]).select(
         "inventory_id",
         "product",
         *COUNT_NAMES.values(),
@@ -71,12 +72,13 @@ def roll_up_coverage(records: DataFrame) -> DataFrame:
         "on_roadmap": count_status(ON_ROADMAP),
     }
     depth = len(LEVELS) - F.bit_count(F.grouping_id())
+    totals = (F.sum(name).alias(name) for name in counts)
     return (
         records.fillna("", subset=LEVELS)
         .groupBy(*LEVELS, blank_to_null("product").alias("product"))
         .agg(*(count.alias(name) for name, count in counts.items()))
         .rollup(*LEVELS)
-        .agg(depth.alias("depth"), *(F.sum(name).alias(name) for name in counts), F.count_distinct("product").alias("products"))
+        .agg(depth.alias("depth"), *totals, F.count_distinct("product").alias("products"))
         .fillna(SUBTOTAL, subset=LEVELS)
         .select("depth", *LEVELS, *counts, "products", percent("compliant", "applicable").alias("compliance_pct"))
     )

@@ -33,7 +33,7 @@ def assess_markets(records: DataFrame, mappings: DataFrame) -> DataFrame:
     needed_by_market = defaultdict(list)
     for entry in entries:
         needed_by_market[tuple(entry[name] for name in MARKET)].append(entry.certification)
-    markets = F.array(*(F.struct(*map(F.lit, market), text_array(needed)) for market, needed in needed_by_market.items()))
+    markets = [F.struct(*map(F.lit, market), text_array(needed)) for market, needed in needed_by_market.items()]
 
     def certifications_with(status: str) -> Column:
         is_mapped = F.col("certification").isin([entry.certification for entry in entries])
@@ -45,7 +45,7 @@ def assess_markets(records: DataFrame, mappings: DataFrame) -> DataFrame:
         first_per(named, ITEM, ["row_idx"], ["compliance_status"])
         .groupBy(*line)
         .agg(certifications_with(COMPLIANT).alias("holds"), certifications_with(NOT_APPLICABLE).alias("spared"))
-        .select("*", F.inline(markets.cast(MARKETS_TYPE)))
+        .select("*", F.inline(F.array(*markets).cast(MARKETS_TYPE)))
         .select(
             *line,
             *MARKET,

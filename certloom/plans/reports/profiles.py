@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from certloom.functions.text import text_array
 from certloom.functions.times import utc_date
 from certloom.model import FIELDS, PRODUCT_LINE, SNAPSHOT
-from certloom.operators.blocks import BLOCK, number_rows
+from certloom.operators.blocks import number_rows, with_balanced_blocks
 from certloom.operators.profile import PROFILED_FIELDS, count_values, first_values, summarize
 from certloom.operators.snapshots import newest_records
 from certloom.sinks.folders import OutputFolder
-from certloom.sinks.scratch import checkpoint
 from certloom.sources.tables import read_table
 
 SAMPLE_SIZES = {"product": 5, "certification": 10}
@@ -62,18 +61,17 @@ def distribute_values(records: DataFrame) -> DataFrame:
         .groupBy("field", "label")
         .agg(F.count("*").alias("records"), F.count_distinct("inventory_id").alias("inventories"))
     )
-    # Hand-typed values have a long tail of equal counts, which their initial spreads over blocks.
-    block = F.struct((-F.col("records")).alias("rank"), F.ascii("label").alias("initial"))
-    blocked = checkpoint(counts).withColumn(BLOCK, block)
+    by_frequency = [F.desc("records"), F.asc("label")]
+    blocked = with_balanced_blocks(counts, ["field"], by_frequency)
     one_total_per_field = F.broadcast(blocked.groupBy("field").agg(F.sum("records").alias("total")))
-    placed = number_rows(blocked.join(one_total_per_field, "field"), ["field"], ["label"], "place")
+    placed = number_rows(blocked.join(one_total_per_field, "field"), ["field"], by_frequency, "place")
     share = (F.col("records") / F.col("total")).alias("share")
     return placed.select("field", "label", "records", "inventories", share, F.col("place").cast("int"))
 
 
 def sketch_months(records: DataFrame) -> DataFrame:
     """Per UTC month: the number of records, and a HyperLogLog sketch of each thing counted."""
-    sketches = (F.hll_sketch_agg(F.xxhash64(*fields), SKETCH_PRECISION).alias(name) for name, fields in SKETCHED.items())
+    sketches = (F.hll_sketch_agg(F.xxhash64(*key), SKETCH_PRECISION).alias(name) for name, key in SKETCHED.items())
     return (
         records.fillna("", subset=FIELDS)
         .groupBy(F.trunc(utc_date("snapshot_ts"), "month").alias("period"))
@@ -85,5 +83,6 @@ def sketch_months(records: DataFrame) -> DataFrame:
 def estimate_distinct(sketches: DataFrame) -> DataFrame:
     """The estimates of each month, and of 'all' months from the union of their sketches."""
     unions = (F.hll_union_agg(name).alias(name) for name in SKETCHED)
-    overall = sketches.agg(F.lit("all").alias("period"), F.coalesce(F.sum("records"), F.lit(0)).alias("records"), *unions)
+    records = F.coalesce(F.sum("records"), F.lit(0)).alias("records")
+    overall = sketches.agg(F.lit("all").alias("period"), records, *unions)
     return sketches.unionByName(overall).withColumns({name: F.hll_sketch_estimate(name) for name in SKETCHED})

@@ -59,6 +59,7 @@ def project_coverage(records: DataFrame, mappings: DataFrame) -> DataFrame:
         .join(today, "certification", "left")
         .join(due, ["certification", "quarter"], "left")
         .fillna(0)
-        .select("certification", quarter_text("quarter").alias("roadmap_quarter"), "due", covered.alias("covered"), "applicable")
+        .withColumns({"roadmap_quarter": quarter_text("quarter"), "covered": covered})
+        .select("certification", "roadmap_quarter", "due", "covered", "applicable")
         .withColumn("coverage_pct", percent("covered", "applicable"))
     )

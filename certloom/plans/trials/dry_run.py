@@ -18,10 +18,13 @@ def feed_dry_run(
     spark: SparkSession, data_dir: str, *, sample_records: int = SAMPLE_RECORDS, sample_events: int = SAMPLE_EVENTS
 ) -> DataFrame:
     """Per current inventory: the file, events and envelopes its feed would make, and its first records and events."""
-    return preview_feeds(newest_records(read_table(spark, data_dir, "inventory_records")), sample_records, sample_events)
+    records = newest_records(read_table(spark, data_dir, "inventory_records"))
+    return preview_feeds(records, sample_records, sample_events)
 
 
-def preview_feeds(records: DataFrame, sample_records: int = SAMPLE_RECORDS, sample_events: int = SAMPLE_EVENTS) -> DataFrame:
+def preview_feeds(
+    records: DataFrame, sample_records: int = SAMPLE_RECORDS, sample_events: int = SAMPLE_EVENTS
+) -> DataFrame:
     """One row per snapshot. Each task passes on only its own first few records of a snapshot."""
     shown = F.struct("place", F.struct(*FIELDS).alias("record"), record_event(iso_text("snapshot_ts")).alias("event"))
     heads = (

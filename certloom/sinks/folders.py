@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from certloom.sinks.paths import child_names, create_marker
 from certloom.sinks.scratch import scratch_path
 
+MAX_LOADS_SETTING = "spark.certloom.maxLoads"
+DEFAULT_MAX_LOADS = 32
 _FULL = "_full"
 
 
@@ -38,11 +40,15 @@ class Load:
         """Where this load keeps a table."""
         return f"{self.folder}/{table}/load={self.name}"
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return a scan of it, so that further steps need not recompute it."""
-        rows.write.partitionBy(*partition_by).parquet(self.path(table))
+        rows.write.parquet(self.path(table))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(table))
 
+    def write_partitioned(self, table: str, rows: DataFrame, by: str) -> None:
+        """Write a Parquet table with one folder for each value of a column."""
+        rows.write.partitionBy(by).parquet(self.path(table))
+
     def write_json(self, table: str, rows: DataFrame) -> None:
         """Write one JSON document per row, keeping null fields."""
         rows.write.json(self.path(table), ignoreNullFields=False)
@@ -76,6 +82,10 @@ class OutputFolder:
         start = max((at for at, name in enumerate(published) if name.endswith(_FULL)), default=0)
         return published[start:]
 
+    def needs_compaction(self) -> bool:
+        """Whether loads have piled up so far that a job which updates rows should write a replacing one."""
+        return len(self.loads()) >= int(self.spark.conf.get(MAX_LOADS_SETTING, str(DEFAULT_MAX_LOADS)))
+
     def next_number(self) -> int:
         """The number after that of the last published load; 0 in a new folder."""
         loads = self.loads()
@@ -86,6 +96,10 @@ class OutputFolder:
         present = {Load(self.path, name).path(table) for name in self.loads()}
         return [path for path in self._written(table) if path in present]
 
+    def tables(self) -> list[str]:
+        """The names of everything that any load has written here."""
+        return [name for name in child_names(self.spark, self.path) if not name.startswith(("_", "."))]
+
     def stale_paths(self, table: str) -> list[str]:
         """A table's folders from replaced or abandoned loads, which the folder's owner may clear away."""
         newest = Load(self.path, max(self.loads(), default="")).path(table)
@@ -110,4 +124,5 @@ class OutputFolder:
         return rows.drop("load", "_age")
 
     def _written(self, table: str) -> list[str]:
-        return [f"{self.path}/{table}/{name}" for name in child_names(self.spark, f"{self.path}/{table}")]
+        folder = f"{self.path}/{table}"
+        return [f"{folder}/{name}" for name in child_names(self.spark, folder) if name.startswith("load=")]

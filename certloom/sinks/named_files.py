@@ -1,4 +1,4 @@
-"""Text files with names of our choosing, such as one CSV snapshot per sheet.
+"""Files with names of our choosing, such as one CSV snapshot per sheet.
 
 Spark's own writers pick the file names and move every file into place one after the other when the
 job ends, which does not suit millions of small, named files. Here each task writes the files of its
@@ -6,7 +6,7 @@ partition. That is safe because a file's name and content depend on the data alo
 task writes the same file again, and because nobody reads a load before it is published.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 from uuid import uuid4
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from certloom.functions.csv_text import csv_line
 from certloom.functions.text import column
 from certloom.model import FIELDS, LONG_HEADINGS
-from certloom.operators.blocks import BLOCK
+from certloom.operators.blocks import BLOCK, IS_SPLIT
 from certloom.shipping import ship_with_tasks
 from certloom.sinks.paths import create_folder
 
@@ -28,6 +28,9 @@ ship_with_tasks(__name__)
 
 CSV_HEADER = ",".join(LONG_HEADINGS.values()) + "\n"
 
+# Turns the stream of a file's text into the stream of its bytes.
+Packer = Callable[[Iterable[bytes]], Iterable[bytes]]
+
 
 def owned_path(owner: str, name: Column | str) -> Column:
     """A path like sheet_id=7/name, from the id column `owner`."""
@@ -40,7 +43,7 @@ def in_file_order(rows: DataFrame, group: Sequence[str], path: Column) -> DataFr
     A group of several blocks becomes a folder of that name with one part per block, so that no task
     writes a large group alone. Spark reads such a folder just as it reads a file.
     """
-    part = F.when(F.col("is_split"), F.format_string("/part-%010d.csv", BLOCK)).otherwise("")
+    part = F.when(F.col(IS_SPLIT), F.format_string("/part-%010d.csv", BLOCK)).otherwise("")
     lined_up = rows.repartition(*group, BLOCK).sortWithinPartitions(*group, BLOCK, "row_idx")
     return lined_up.withColumn("path", F.concat(path, part))
 
@@ -52,28 +55,33 @@ def csv_text() -> Column:
 
 def write_csv_files(records: DataFrame, folder: str) -> None:
     """Write records that are `in_file_order` as UTF-8 CSV under the long headings."""
-    write_named_files(records.select("path", csv_text()), folder, CSV_HEADER)
+    write_named_files(records.select("path", csv_text()), folder, under_long_headings)
 
 
 def write_empty_csv_files(groups: DataFrame, path: Column, folder: str) -> None:
     """Write a file with only the long headings for each row."""
-    write_named_files(groups.withColumns({"path": path, "text": F.lit("")}), folder, CSV_HEADER)
+    write_named_files(groups.withColumns({"path": path, "text": F.lit("")}), folder, under_long_headings)
 
 
-def write_named_files(pieces: DataFrame, folder: str, preamble: str = "") -> None:
+def write_named_files(pieces: DataFrame, folder: str, pack: Packer = iter) -> None:
     """Write rows of (path, text) below `folder`. A file's rows must follow each other in one partition."""
     uri = create_folder(pieces.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_file_system(uri)
         for path, chunks in files_of(batches):
-            write_file(file_system, f"{root}/{path}", chain([preamble.encode()], chunks))
+            write_file(file_system, f"{root}/{path}", pack(chunks))
         return iter(())
 
     written = pieces.select("path", "text").mapInArrow(write_partition, "path string")
     written.write.format("noop").mode("append").save()
 
 
+def under_long_headings(records: Iterable[bytes]) -> Iterable[bytes]:
+    """Inside a task: the header line of a CSV file, then its records."""
+    return chain([CSV_HEADER.encode()], records)
+
+
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
     """Inside a task: Arrow's client for a mounted, HDFS, S3, GCS or Azure location, and the path on it."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from certloom.model import FIELDS_SCHEMA
+from certloom.operators.sheets import DEFAULT_OPTIONS, SheetOptions, Sheets
 from certloom.sinks.folders import OutputFolder
 from certloom.sinks.paths import exists
 
@@ -12,14 +14,8 @@ SCHEMAS = {
     "sheet_rows": "sheet_id bigint, row_idx bigint, cells array<string>",
     "workbook_files": "file_id bigint, file_name string, content binary",
     "grid_responses": "response_id bigint, fetched_at timestamp, http_status int, body string",
-    "bucket_objects": (
-        "object_id bigint, bucket_name string, object_name string, created_at timestamp, content string"
-    ),
-    "inventory_records": (
-        "inventory_id bigint, snapshot_ts timestamp, row_idx bigint, product string, feature string, "
-        "product_area string, infrastructure string, region string, category string, subcategory string, "
-        "certification string, compliance_status string, roadmap_quarter string, notes string"
-    ),
+    "bucket_objects": "object_id bigint, bucket_name string, object_name string, created_at timestamp, content string",
+    "inventory_records": f"inventory_id bigint, snapshot_ts timestamp, row_idx bigint, {FIELDS_SCHEMA}",
     "feed_settings": "inventory_id bigint, event_index string, event_source string, event_sourcetype string",
     "delivery_attempts": (
         "attempt_id bigint, inventory_id bigint, snapshot_ts timestamp, row_idx bigint, "
@@ -55,6 +51,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_sheets(spark: SparkSession, data_dir: str, options: SheetOptions = DEFAULT_OPTIONS) -> Sheets:
+    """The wide sheets in a folder's `sheet_rows`."""
+    return Sheets.from_rows(read_table(spark, data_dir, "sheet_rows"), options)
+
+
 def require_schema(table: DataFrame, name: str) -> DataFrame:
     """The declared columns of a table; fails, naming each column that is missing or of another type."""
     found = dict(table.dtypes)

@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 INVENTORY_TAB = "Compliance Inventory"
 
 # The size of a worksheet in the xlsx format. A cell beyond it marks the file as damaged.
-_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 _ROWS_PER_BATCH = 4096
 
 # How xlsx spells the characters that XML cannot hold, such as _x001F_. Surrogates are left as they are.
@@ -94,7 +94,7 @@ def _read_cells(archive: ZipFile, part: str, shared: list[str]) -> dict[int, dic
         col_idx = -1
         for cell in row:
             col_idx = _column_position(cell.get("r")) if cell.get("r") else col_idx + 1
-            if not (0 <= row_idx < _MAX_ROWS and 0 <= col_idx < _MAX_COLUMNS):
+            if not (0 <= row_idx < MAX_ROWS and 0 <= col_idx < MAX_COLUMNS):
                 raise ValueError("cell outside the worksheet")
             if text := _cell_text(cell, shared):
                 values.setdefault(row_idx, {})[col_idx] = text

@@ -126,8 +126,10 @@ def keep_failure_causes(
     A looping execution can log without end, so lines are dealt into `lanes` and each failure waits
     in all of them.
     """
-    failures = executions(runs.where(ended_with(ERROR, TIMEOUT)), "status").select(
-        "execution_id", "function_name", "status", F.col("ts").alias("failed_at"), F.explode(F.lit(list(range(lanes)))).alias("lane")
+    failures = (
+        executions(runs.where(ended_with(ERROR, TIMEOUT)), "status")
+        .withColumnRenamed("ts", "failed_at")
+        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     )
     lines = (
         logs.where(is_error_level("log_level") & F.col("execution_id").isNotNull())

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from certloom.operators.periods import split_by_time
-from certloom.operators.tuning import side_by_side
+from certloom.operators.tuning import shuffle_partitions, side_by_side
 from certloom.sinks.folders import OutputFolder
 from certloom.sinks.paths import child_names
 from certloom.sinks.scratch import scratch_path
 from certloom.sources.tables import SCHEMAS, read_tables
-from certloom.streaming.batches import SHUFFLE_PARTITIONS, Pace
+from certloom.streaming.batches import Pace
 
 REPLAY_BATCHES = 3
 ROWS_PER_STATE_PARTITION = 50_000
@@ -64,7 +64,7 @@ def replay(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFol
     deliveries = [split_by_time(rows, ARRIVAL_TIMES[table], REPLAY_BATCHES) for rows, table in zip(archives, tables)]
 
     needed = max(rows.count() for rows in archives) // ROWS_PER_STATE_PARTITION + 1
-    pace = Pace(state_partitions=min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    pace = Pace(state_partitions=min(needed, shuffle_partitions(spark)))
     for delivery in zip(*deliveries):
         side_by_side(spark, *(partial(rows.write.parquet, folder, "append") for rows, folder in zip(delivery, folders)))
         wait_for(job(*(read_stream(spark, folder, table) for folder, table in zip(folders, tables)), output, pace))

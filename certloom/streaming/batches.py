@@ -6,14 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from certloom.operators.tuning import session_settings
+from certloom.operators.tuning import SHUFFLE_PARTITIONS, session_settings
 from certloom.sinks.folders import Load, OutputFolder
 from certloom.sinks.scratch import materialize
 
-MAX_LOADS_SETTING = "spark.certloom.maxLoads"
-DEFAULT_MAX_LOADS = 32
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # Used where the session does not say otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,14 +49,13 @@ def start_loads(
     which keeps reading cheap.
     """
     spark = stream.sparkSession
-    max_loads = int(spark.conf.get(MAX_LOADS_SETTING, str(DEFAULT_MAX_LOADS)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id < output.next_number():
             # Already stored, but the stream's state moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with output.publish(number=batch_id, replace=updating and len(output.loads()) >= max_loads) as load:
+        with output.publish(number=batch_id, replace=updating and output.needs_compaction()) as load:
             write(batch, load)
 
     writer = (

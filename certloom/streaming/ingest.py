@@ -9,14 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from certloom.functions.cells import count_status
 from certloom.functions.times import utc_date
 from certloom.model import FIELDS, ON_ROADMAP
-from certloom.operators.headings import header_rows, select_sheets
-from certloom.operators.joins import broadcast_if_small
+from certloom.operators.joins import join_facts
 from certloom.operators.tuning import side_by_side
 from certloom.operators.unpivot import product_lines, unpivot_lines
 from certloom.plans.ingest.grids import rejected_responses, standard_records
 from certloom.sinks.folders import Load, OutputFolder
 from certloom.sources.grids import decode_grids
-from certloom.sources.tables import read_tables
+from certloom.sources.tables import read_sheets, read_table
 from certloom.streaming.arrivals import run_from_tables
 from certloom.streaming.batches import CATCH_UP, Pace, start_loads, upsert
 
@@ -26,7 +25,8 @@ def stream_matrix_refresh(
 ) -> DataFrame:
     """The records of each workbook's newest usable sheet, replaced whenever a newer one is fetched."""
     output = OutputFolder(spark, output_dir)
-    run_from_tables(partial(keep_current_records, data_dir=data_dir), data_dir, ["sheet_fetches"], output, follow, every)
+    job = partial(keep_current_records, data_dir=data_dir)
+    run_from_tables(job, data_dir, ["sheet_fetches"], output, follow, every)
     return read_current_records(output)
 
 
@@ -50,19 +50,21 @@ def keep_current_records(
     version = F.struct("fetched_at", "sheet_id")
 
     def refresh(batch: DataFrame, load: Load) -> None:
-        rows, mappings = read_tables(output.spark, data_dir, "sheet_rows", "cert_mappings")
+        sheets = read_sheets(output.spark, data_dir).with_headers_read()
+        mappings = read_table(output.spark, data_dir, "cert_mappings")
         newest = (
-            batch.join(header_rows(rows), "sheet_id", "left_semi")
+            batch.join(sheets.headers, "sheet_id", "left_semi")
             .groupBy("workbook_id")
             .agg(F.max(version).alias("version"))
             .select("workbook_id", "version.*")
         )
-        stored = output.read("current_sheets", newest.schema, ["workbook_id"]).select("workbook_id", version.alias("stored"))
+        stored = output.read("current_sheets", newest.schema, ["workbook_id"])
+        stored = stored.select("workbook_id", version.alias("stored"))
         newer = newest.join(stored, "workbook_id", "left").where(F.col("stored").isNull() | (version > F.col("stored")))
 
         # A load that replaces the earlier ones gets all current sheets back here, and converts them all.
         taking_over = upsert(output, load, "current_sheets", newer.drop("stored"), ["workbook_id"])
-        records = unpivot_lines(product_lines(select_sheets(rows, taking_over), mappings, facts=taking_over))
+        records = unpivot_lines(product_lines(sheets.only(taking_over), mappings, facts=taking_over))
         load.write("records", records.select("workbook_id", "sheet_id", "row_idx", "col_idx", *FIELDS))
 
     return [start_loads(fetches, output, refresh, pace, updating=True)]
@@ -72,7 +74,7 @@ def read_current_records(output: OutputFolder) -> DataFrame:
     """The stored records of the current sheets."""
     current = output.read("current_sheets", key=["workbook_id"]).select("sheet_id")
     records = output.read("records")
-    return records.join(broadcast_if_small(current), "sheet_id", "left_semi").select(*records.columns)
+    return join_facts(records, current, ["sheet_id"], "left_semi").select(*records.columns)
 
 
 def keep_grid_records(responses: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
@@ -83,7 +85,7 @@ def keep_grid_records(responses: DataFrame, output: OutputFolder, pace: Pace = C
         records = standard_records(decode_grids(dated.hint("rebalance", "fetch_date")), "fetch_date")
         side_by_side(
             output.spark,
-            lambda: load.write("records", records, partition_by=["fetch_date"]),
+            lambda: load.write_partitioned("records", records, by="fetch_date"),
             lambda: load.write("quarantine", rejected_responses(decode_grids(dated))),
             lambda: load.write("responses", dated.select("response_id", "fetch_date")),
         )

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from certloom.model import FIELDS
-from certloom.operators.headings import LEADING_HEADINGS
+from certloom.operators.sheets import LEADING_HEADINGS
 from certloom.sources.tables import SCHEMAS
 
 MAPPINGS = [

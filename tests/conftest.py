@@ -66,7 +66,12 @@ def output(spark, tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for large data: blocks of four rows, and nothing broadcast."""
-    settings = {BLOCK_ROWS_SETTING: "4", BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Take the paths meant for large data: blocks of four rows, nothing broadcast and no partitions merged."""
+    settings = {
+        BLOCK_ROWS_SETTING: "4",
+        BROADCAST_ROWS_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with session_settings(spark, settings):
         yield

@@ -117,8 +117,9 @@ FUNCTION_RUNS = [
     run(11, june(5), "timeout", 0.0, retry_of=999),
     *(run(20 + at, june(6), "success" if at else None, 290_000.0 if at else 500_000.0) for at in range(20)),
 ]
+VOLUMES = [9, 11] * 9 + [4, 5]
 RUN_LOGS = [
-    *(log(at, 20 + at, june(6), f"✅ Generated {size} compliance records") for at, size in enumerate([9, 11] * 9 + [4, 5])),
+    *(log(at, 20 + at, june(6), f"✅ Generated {size} compliance records") for at, size in enumerate(VOLUMES)),
     log(30, 8, june(2), "✅ Sent 3/4 events to collector"),
     log(30, 8, june(2), "✅ Sent 3/4 events to collector"),
     log(31, 8, june(2), "✅ Sent 4/4 events to collector\n", level=None),

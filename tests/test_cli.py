@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -19,8 +20,13 @@ def test_every_job_is_listed_with_its_purpose():
     assert all(job.__name__ in overview and job.__doc__ for job in JOBS)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [job.__name__ for job in JOBS if f"`{job.__name__}`" not in readme] == []
+
+
 def test_options_take_the_types_of_the_parameters():
-    main_job = parsed("matrix_to_records", "in", "--output-dir", "out", "--title-rows", "0", "--feed", "--conf", "a=b=c")
+    main_job = parsed(*"matrix_to_records in --output-dir out --title-rows 0 --feed --conf a=b=c".split())
     assert main_job.items() >= {("data_dir", "in"), ("title_rows", 0), ("feed", True), ("fill_within_product", False)}
     assert main_job["conf"] == [("a", "b=c")]
     assert parsed("scheduled_matrix_run", "in", "--output-dir", "out", "--no-feed")["feed"] is False
@@ -43,4 +49,5 @@ def test_jobs_run_and_store_or_show_their_result(spark, tables, tmp_path, monkey
 
     cli.main(["install_standard_mapping", data_dir])
     assert "ISO 27001" in capsys.readouterr().out
-    assert rows_of(read_table(spark, data_dir, "cert_mappings", checked=True), "sort_order") == [(at,) for at in range(28)]
+    installed = read_table(spark, data_dir, "cert_mappings", checked=True)
+    assert rows_of(installed, "sort_order") == [(at,) for at in range(28)]

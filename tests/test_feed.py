@@ -1,6 +1,5 @@
 """Envelopes as written, the outbox and queues, and delivery to a collector."""
 
-import json
 from contextlib import nullcontext
 from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
@@ -26,7 +25,8 @@ def test_record_envelopes_keep_null_fields_and_take_overrides(spark, tables, out
     record_event_feed(spark, tables(inventory_records=RECORDS[:1], feed_settings=SETTINGS), output.path)
     (envelope,) = json_lines(*output.paths("envelopes"))
     event = envelope.pop("event")
-    assert envelope == {"time": june(1).timestamp(), "index": "audit", "source": "sheet_integration", "sourcetype": "custom"}
+    route = {"index": "audit", "source": "sheet_integration", "sourcetype": "custom"}
+    assert envelope == {"time": june(1).timestamp(), **route}
     assert len(event) == 13 and event["additional_information"] is None
 
 
@@ -90,7 +90,8 @@ def test_a_dry_run_checks_envelopes_but_does_not_count_as_delivery(spark, tables
 
 def test_http_calls_are_well_formed_and_never_raise(monkeypatch):
     requests = []
-    outcomes = [SimpleNamespace(status=200, read=lambda: b"file")] * 3 + [HTTPError("", 429, "", {}, None), URLError("down")]
+    accepted = SimpleNamespace(status=200, read=lambda: b"file")
+    outcomes = [accepted] * 3 + [HTTPError("", 429, "", {}, None), URLError("down")]
 
     def urlopen(request, timeout):
         requests.append(request)

@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from certloom.operators.tuning import session_settings
 from certloom.plans.history.current import merge_snapshots, read_current
-from certloom.plans.history.validity import build_history, state_at, update_history
+from certloom.plans.history.validity import build_history, read_history, state_at, update_history
+from certloom.sinks.folders import MAX_LOADS_SETTING
 from tests.builders import frame, june, record, rows_of
 
 SNAPSHOTS = {
@@ -24,12 +26,14 @@ def load_of(spark, *days):
 def test_late_repeated_and_failed_loads_leave_the_current_table_right(spark, output):
     merge_snapshots(load_of(spark, 2, 4), output)
     before = rows_of(read_current(output))
+    failing = load_of(spark, 1, 5).withColumn("notes", F.raise_error("stopped midway").cast("string"))
     with pytest.raises(PySparkException, match="stopped midway"):
-        merge_snapshots(load_of(spark, 1, 5).withColumn("notes", F.raise_error("stopped midway").cast("string")), output)
+        merge_snapshots(failing, output)
     assert rows_of(read_current(output)) == before
 
     merge_snapshots(load_of(spark, 1, 4), output)
-    assert rows_of(read_current(output), "product", "compliance_status", "notes", "first_seen", "last_seen", "active") == [
+    columns = ("product", "compliance_status", "notes", "first_seen", "last_seen", "active")
+    assert rows_of(read_current(output), *columns) == [
         ("Dropped", "Compliant", "", june(1), june(2), False),
         ("Elsewhere", "Compliant", "", june(2), june(2), True),
         ("Kept", "Compliant", "", june(1), june(4), True),
@@ -39,7 +43,8 @@ def test_late_repeated_and_failed_loads_leave_the_current_table_right(spark, out
 def test_every_update_of_the_history_equals_a_full_rebuild(spark, output):
     for days in ([1], [1, 3, 4], [1, 2, 3, 4], [1, 2, 3, 4, 5]):
         archive = load_of(spark, *days)
-        history = update_history(archive, output)
+        update_history(archive, output)
+        history = read_history(output)
         assert rows_of(history) == rows_of(build_history(archive))
 
     assert rows_of(history.where(F.col("product") == "Kept"), "version", "valid_from", "valid_to") == [
@@ -48,3 +53,22 @@ def test_every_update_of_the_history_equals_a_full_rebuild(spark, output):
         (3, june(4), None),
     ]
     assert rows_of(state_at(history, june(2)), "product", "snapshots") == [("Dropped", 2), ("Elsewhere", 2)]
+
+
+@pytest.mark.parametrize(
+    "update, read, table", [(merge_snapshots, read_current, "items"), (update_history, read_history, "periods")]
+)
+def test_a_load_rewrites_only_its_own_inventories_until_loads_pile_up(spark, output, update, read, table):
+    def inventories_by_load():
+        return [set(rows_of(spark.read.parquet(path), "inventory_id")) for path in output.paths(table)]
+
+    with session_settings(spark, {MAX_LOADS_SETTING: "2"}):
+        update(load_of(spark, 1, 2), output)
+        update(load_of(spark, 5), output)
+        assert inventories_by_load() == [{(1,), (2,)}, {(2,)}]
+        update(load_of(spark, 3), output)
+        assert inventories_by_load() == [{(1,), (2,)}]
+
+    all_at_once = output.subfolder("all at once")
+    update(load_of(spark, 1, 2, 3, 5), all_at_once)
+    assert rows_of(read(output)) == rows_of(read(all_at_once))

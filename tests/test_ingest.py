@@ -54,7 +54,8 @@ def read_with_python(objects) -> dict[int, list[tuple]]:
         if name.endswith(".csv") and content.count('"') % 2 == 0 and content:
             header, *lines = filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")))
             if set(HEADINGS) <= set(header):
-                picked = ([dict(enumerate(fields)).get(header.index(heading)) for heading in HEADINGS] for fields in lines)
+                positions = [header.index(heading) for heading in HEADINGS]
+                picked = (map(dict(enumerate(fields)).get, positions) for fields in lines)
                 accepted[object_id] = [
                     tuple(None if value in ("", *MISSING_WORDS) else value for value in values) for values in picked
                 ]
@@ -65,6 +66,11 @@ def numbered(files: dict[int, list[tuple]]) -> list[tuple]:
     return in_order((key, row_idx, *fields) for key, records in files.items() for row_idx, fields in enumerate(records))
 
 
+def by_frequency(counts: Counter) -> list[dict]:
+    labels = sorted(counts, key=lambda label: (-counts[label], label))
+    return [{"label": label, "records": counts[label]} for label in labels]
+
+
 def test_csv_files_load_as_python_reads_them(spark, tables, objects, output):
     records = csv_snapshot_load(spark, tables(bucket_objects=objects), output.path)
     assert rows_of(records) == numbered(read_with_python(objects))
@@ -91,7 +97,8 @@ def test_only_each_buckets_newest_snapshot_is_loaded(spark, tables, objects, out
     assert rows_of(records, "object_id", "row_idx", *FIELDS) == numbered(read_with_python(newest.values()))
     assert rows_of(records.where(F.col("bucket_name") == "mixed"), "snapshot_ts") == [(june(2),)]
     reported = {entry["bucket_name"]: entry["fault"] for entry in json_lines(*output.paths("unusable_buckets"))}
-    assert reported.items() >= {("cut off", "unclosed_quote"), ("renamed", "missing_heading"), ("impossible date", "no_snapshot")}
+    faults = {"cut off": "unclosed_quote", "renamed": "missing_heading", "impossible date": "no_snapshot"}
+    assert reported.items() >= faults.items()
     assert "header only" not in reported
 
 
@@ -115,10 +122,7 @@ def test_dataset_documents_hold_a_true_profile_and_read_back_equal(spark, tables
         }
         spreads = {"status_distribution": counts["Compliance Status"], "region_distribution": counts["Region"]}
         assert written == {**figures, **spreads, "generated_at": "2026-07-01T00:00:00.000000+00:00"}
-        ranked = {
-            name: [{"label": label, "records": spread[label]} for label in sorted(sorted(spread), key=spread.get, reverse=True)]
-            for name, spread in spreads.items()
-        }
+        ranked = {name: by_frequency(spread) for name, spread in spreads.items()}
         assert returned[object_id] == {**figures, **ranked, "object_id": object_id, "generated_at": RUN_TIME}
 
     read_back = dataset_document_load(spark, folder, loose_files=True)
@@ -134,14 +138,19 @@ def test_broken_documents_are_quarantined_with_the_reason(spark, odd_dir, output
 def test_each_grid_is_stored_or_quarantined_once(spark, tables, output):
     notes = LONG_HEADINGS["notes"]
     grids = [[[notes, "Owner", "Product Area"], ["a,b", "me", None], []], [["Product"]], [["Product"], ["a", "b"]]]
-    data_dir = tables(grid_responses=[(at, june(1), 200, json.dumps({"values": grid})) for at, grid in enumerate(grids)])
+    responses = [(at, june(1), 200, json.dumps({"values": grid})) for at, grid in enumerate(grids)]
+    data_dir = tables(grid_responses=responses)
     for _ in range(2):
         grid_to_standard_records(spark, data_dir, output.path)
 
     stamp = ["2026-06-01T06:00:00.000000", "workbook"]
     name = "Product_Compliance_Infra_Data_20260601_060000.csv"
     assert {path: csv_rows(file) for path, file in files_in(*output.paths("snapshots")).items()} == {
-        f"response_id=0/{name}": [["Product_Area", "Notes", "Last_Updated", "Source"], ["", "a,b", *stamp], ["", "", *stamp]],
+        f"response_id=0/{name}": [
+            ["Product_Area", "Notes", "Last_Updated", "Source"],
+            ["", "a,b", *stamp],
+            ["", "", *stamp],
+        ],
         f"response_id=1/{name}": [["Product", "Last_Updated", "Source"]],
     }
     assert rows_of(output.read("quarantine"), "response_id", "fault") == [(2, "ragged")]
@@ -162,7 +171,9 @@ def test_origins_are_appended_and_replaced_one_at_a_time(spark, small_dir, table
         "document": stated("dataset_document_load"),
         "grid": stated("grid_to_standard_records"),
     }
-    expected = sorted((origin, *("" if value is None else value for value in row)) for origin in parts for row in parts[origin])
+    expected = sorted(
+        (origin, *("" if value is None else value for value in row)) for origin in parts for row in parts[origin]
+    )
     assert rows_of(combined_record_sources(spark, small_dir, output.path).drop("loaded_at")) == expected
 
     later = tables(grid_responses=[(1, june(1), 200, '{"values": [["Product"], ["P"]]}')])

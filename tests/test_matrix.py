@@ -1,5 +1,6 @@
 """The conversion of wide sheets: its options, the files it writes, reruns and restarts."""
 
+import csv
 import json
 from datetime import date
 
@@ -8,31 +9,41 @@ from pyspark.sql import functions as F
 
 from certloom.model import FIELDS, LONG_HEADINGS
 from certloom.operators.fill import fill_merged_cells
-from certloom.operators.headings import LEADING_HEADINGS, SheetOptions
+from certloom.operators.sheets import LEADING_HEADINGS, SheetOptions, Sheets
 from certloom.operators.unpivot import sheets_to_records
 from certloom.plans.matrix.backfill import RECORD_SCHEMA, backfill
-from certloom.plans.matrix.convert import RECORDS_FILE, matrix_to_records
+from certloom.plans.matrix.convert import RECORDS_FILE, export_to_records, matrix_to_records
 from certloom.plans.matrix.reverse import records_to_matrix
 from certloom.plans.matrix.scheduled import scheduled_matrix_run
 from certloom.sinks.folders import Load
-from certloom.sources.tables import read_table, read_tables
+from certloom.sources.tables import read_table
 from tests.builders import MAPPINGS, csv_rows, files_in, frame, json_lines, june, line, record, rows_of, sheet
 
 HEADINGS = list(LONG_HEADINGS.values())
 
 
+def sheets_of(spark, rows, **options):
+    return Sheets.from_rows(frame(spark, "sheet_rows", rows), SheetOptions(**options))
+
+
 def convert(spark, rows, **options):
-    mappings = frame(spark, "cert_mappings", MAPPINGS)
-    return sheets_to_records(frame(spark, "sheet_rows", rows), mappings, SheetOptions(**options))
+    return sheets_to_records(sheets_of(spark, rows, **options), frame(spark, "cert_mappings", MAPPINGS))
 
 
 def test_the_fill_can_be_kept_within_each_product(spark, as_if_huge):
     data = [line("P", feature="f"), line("", feature=""), line("P", feature=None), line("Q", feature=""), []]
-    filled = fill_merged_cells(frame(spark, "sheet_rows", sheet(1, [], *data)), SheetOptions(fill_within_product=True))
+    filled = fill_merged_cells(sheets_of(spark, sheet(1, [], *data), fill_within_product=True))
     expected = [(4, "P", "f"), (5, "P", "f"), (6, "P", "f"), (7, "Q", "N/A"), (8, "Q", "N/A")]
     assert rows_of(filled, "row_idx", "product", "feature") == expected
 
 
+def test_pruning_keeps_a_line_column_that_was_moved_far_to_the_right(spark):
+    rows = sheet(1, ["Alpha", "Product", "Beta"], line("x", "✓", "P", "✓"), [], leading=list("abcde"))
+    pruned = sheets_of(spark, rows).line_columns_only()
+    assert rows_of(pruned.data.select(F.size("cells"))) == [(0,), (7,)]
+    assert rows_of(fill_merged_cells(pruned), "product") == [("P",), ("P",)]
+
+
 def test_options_choose_header_row_aliases_columns_and_spelling(spark):
     rows = [(1, 0, ["", "Product", "Feature", "Product Area", None, "Alpha", " New ", "Beta 1.2"]), (1, 1, line("P"))]
     options = {"title_rows": 0, "aliases": {"Product Area": "Product_Area"}, "certifications": ("New", "Beta 1.2")}
@@ -62,12 +73,17 @@ def test_the_main_job_writes_its_outputs_and_a_rerun_replaces_them(spark, tables
         '"P, Inc.",F,A,I,Global,,,Alpha,Compliant,,\n'
         '"P, Inc.",F,A,I,Global,,,New ,On Roadmap,Q3FY26,"""soon""\nmaybe"\n'
     )
-    reports = {name: json.loads(file.read_bytes()) for name, file in files_in(*output.paths("unknown_certifications")).items()}
-    defaults = {"Region": "Global", "Category": "", "Subcategory": "", "Note": "Please update with correct region/category"}
+    report_files = files_in(*output.paths("unknown_certifications"))
+    reports = {name: json.loads(file.read_bytes()) for name, file in report_files.items()}
+    note = "Please update with correct region/category"
+    defaults = {"Region": "Global", "Category": "", "Subcategory": "", "Note": note}
     assert reports == {"sheet_id=1/unknown_certifications.json": {"New ": defaults}}
     assert json_lines(*output.paths("skipped_sheets")) == [{"sheet_id": 3, "fault": "no_header"}]
 
-    events = {kind: [sent["event"] for sent in json_lines(*output.paths(f"{kind}_events"))] for kind in ("record", "summary", "log")}
+    events = {
+        kind: [sent["event"] for sent in json_lines(*output.paths(f"{kind}_events"))]
+        for kind in ("record", "summary", "log")
+    }
     assert sorted(event["additional_information"] for event in events["record"]) == ["", '"soon"\nmaybe', "No"]
     assert sorted(event["metrics"]["total_records"] for event in events["summary"]) == [1, 2]
     assert sorted(event["level"] for event in events["log"]) == ["error", "info", "info"]
@@ -77,6 +93,23 @@ def test_the_main_job_writes_its_outputs_and_a_rerun_replaces_them(spark, tables
     assert not files_in(*output.paths("unknown_certifications"), *output.paths("record_events"))
 
 
+def test_csv_exports_convert_like_the_sheets_they_were_saved_from(spark, tables, tmp_path, output):
+    data = [line("P, Inc.", 'Q3FY26 "soon"\r\nmaybe', "N/A"), [], line("", " ", feature="N/A")]
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    with open(exports / "team.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([["Title"], [], [], [*LEADING_HEADINGS, "Alpha", "New"], *data])
+    # A deliberately cut-off file, made up for the test.
+    (exports / "cut off.csv").write_text('Title\n"unfinished')
+    records = export_to_records(spark, tables(cert_mappings=MAPPINGS), output.path, export_dir=str(exports))
+
+    expected = convert(spark, sheet(1, ["Alpha", "New"], *data))
+    assert rows_of(records.drop("object_id")) == rows_of(expected.drop("sheet_id"))
+    assert rows_of(output.read("quarantine"), "object_name", "fault") == [("cut off.csv", "unclosed_quote")]
+    ids = {entry["object_name"]: entry["object_id"] for entry in json_lines(*output.paths("input_files"))}
+    assert list(files_in(*output.paths("records"))) == [f"object_id={ids['team.csv']}/{RECORDS_FILE}"]
+
+
 def test_the_daily_job_splits_a_long_sheet_but_keeps_order_and_batches(spark, tables, output, as_if_huge):
     rows = sheet(1, ["Alpha", " New", "Beta 1.2"], *(line(f"P{at}", "✓") for at in range(235)))
     data_dir = tables(sheet_fetches=[(1, 1, "a.xlsx", june(1))], sheet_rows=rows[::-1], cert_mappings=MAPPINGS)
@@ -96,7 +129,8 @@ def test_the_daily_job_splits_a_long_sheet_but_keeps_order_and_batches(spark, ta
 def test_a_retried_daily_job_adds_only_what_was_missing(spark, tables, output):
     fetches = [(sheet_id, 1, "a.xlsx", june(sheet_id)) for sheet_id in (1, 2, 3)]
     rows = [*sheet(1, ["Alpha"], line("P", "Q1FY27")), *sheet(2, ["Alpha"])]
-    scheduled_matrix_run(spark, tables(sheet_fetches=fetches, sheet_rows=rows, cert_mappings=MAPPINGS), output.path, feed=False)
+    data_dir = tables(sheet_fetches=fetches, sheet_rows=rows, cert_mappings=MAPPINGS)
+    scheduled_matrix_run(spark, data_dir, output.path, feed=False)
 
     with_record, without_records = files_in(*output.paths("snapshots")).values()
     assert with_record.name == "Product_Compliance_Infra_Data_20260601_060000.csv"
@@ -106,39 +140,44 @@ def test_a_retried_daily_job_adds_only_what_was_missing(spark, tables, output):
     assert summaries[1]["summary"]["roadmap_items"] == 1
     assert (summaries[3]["status"], summaries[3]["summary"]) == ("error", None)
 
-    runs = scheduled_matrix_run(spark, tables(sheet_rows=rows + sheet(3, ["Alpha"], line("P"))), output.path, feed=False)
-    assert rows_of(runs, "sheet_id", "status", "total_records") == [(1, "success", 1), (2, "success", 0), (3, "success", 1)]
+    tables(sheet_rows=rows + sheet(3, ["Alpha"], line("P")))
+    runs = scheduled_matrix_run(spark, data_dir, output.path, feed=False)
+    outcomes = rows_of(runs, "sheet_id", "status", "total_records")
+    assert outcomes == [(1, "success", 1), (2, "success", 0), (3, "success", 1)]
     assert len(files_in(*output.paths("snapshots"))) == 3
 
 
-def test_a_backfill_that_crashed_mid_write_resumes_without_redoing_or_repeating(spark, tables, output, monkeypatch):
+def test_a_backfill_that_crashed_mid_write_resumes_without_redoing_or_repeating(spark, output, monkeypatch):
     fetches = [(sheet_id, 1, "a.xlsx", june(sheet_id)) for sheet_id in (1, 2, 3)]
     rows = [row for sheet_id in (1, 2, 3, 4) for row in sheet(sheet_id, ["Alpha"], line("P", "✓"))]
-    names = ("sheet_fetches", "sheet_rows", "cert_mappings")
-    inputs = read_tables(spark, tables(sheet_fetches=fetches, sheet_rows=rows, cert_mappings=MAPPINGS), *names)
-    write = Load.write
+    archive = (sheets_of(spark, rows), frame(spark, "cert_mappings", MAPPINGS))
+    inputs = (frame(spark, "sheet_fetches", fetches), *archive)
+    write_records = Load.write_partitioned
 
-    def crash_in_second_step(load, table, *arguments, **options):
-        written = write(load, table, *arguments, **options)
-        if table == "records" and output.loads():
+    def crash_in_second_step(*arguments, **options):
+        write_records(*arguments, **options)
+        if output.loads():
             raise InterruptedError
-        return written
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Load, "write", crash_in_second_step)
+        patch.setattr(Load, "write_partitioned", crash_in_second_step)
         backfill(*inputs, output, dates_per_step=1)
     assert backfill(*inputs, output) == [date(2026, 6, 2), date(2026, 6, 3)]
     assert backfill(*inputs, output) == []
 
     late_fetch = (4, 1, "a.xlsx", june(1, 9))
-    assert backfill(*read_tables(spark, tables(sheet_fetches=[*fetches, late_fetch]), *names), output) == [date(2026, 6, 1)]
+    assert backfill(frame(spark, "sheet_fetches", [*fetches, late_fetch]), *archive, output) == [date(2026, 6, 1)]
     stored = output.read("records", RECORD_SCHEMA).select("sheet_id", F.day("fetch_date").alias("day"))
     assert rows_of(stored) == [(1, 1), (2, 2), (3, 3), (4, 1)]
 
 
 def test_the_main_job_reads_what_the_reverse_job_wrote(spark, tables, output):
     beta = {"certification": "Beta 1.2", "region": "North", "category": "Public", "subcategory": "Towns"}
-    records = [record(7, june(1), 0), record(7, june(1), 4, "P", "On Roadmap", "Q1FY27", **beta), record(7, june(2), 0, "Q")]
+    records = [
+        record(7, june(1), 0),
+        record(7, june(1), 4, "P", "On Roadmap", "Q1FY27", **beta),
+        record(7, june(2), 0, "Q"),
+    ]
     records_to_matrix(spark, tables(inventory_records=records, cert_mappings=MAPPINGS), output.path)
 
     assert rows_of(read_table(spark, output.path, "sheet_rows"), "row_idx") == [(at // 2,) for at in range(10)]

@@ -31,7 +31,8 @@ def test_the_slip_model_ranks_held_out_promises_and_can_be_loaded_again(spark, m
     assert quality["area_under_roc"] == pytest.approx(area, abs=0.005)
 
     promises = read_table(spark, medium_dir, "inventory_records").join(scored.select(*RECORD), list(RECORD))
-    assert rows_of(score_promises(promises, load_model(output)), *RECORD, "slip_probability") == rows_of(scored.drop("slipped"))
+    scored_again = score_promises(promises, load_model(output))
+    assert rows_of(scored_again, *RECORD, "slip_probability") == rows_of(scored.drop("slipped"))
 
 
 def test_outcomes_follow_the_next_snapshot_and_one_outcome_teaches_nothing(spark, tables):
@@ -57,7 +58,8 @@ def test_outcomes_follow_the_next_snapshot_and_one_outcome_teaches_nothing(spark
 
 
 def test_the_status_model_is_accurate_on_the_newest_snapshots_and_ignores_case(spark, medium_dir, output):
-    suggested = rows_of(missing_status_model(spark, medium_dir, output.path), "stated_status", "suggested_status", "confidence")
+    result = missing_status_model(spark, medium_dir, output.path)
+    suggested = rows_of(result, "stated_status", "suggested_status", "confidence")
     assert np.mean([stated == suggestion for stated, suggestion, _ in suggested if stated]) >= 0.8
     assert all(0.25 <= confidence <= 1 for *_, confidence in suggested)
 
@@ -68,9 +70,11 @@ def test_the_status_model_is_accurate_on_the_newest_snapshots_and_ignores_case(s
 
 def test_the_status_model_copes_with_few_or_no_statuses_to_learn_from(spark, tables):
     exempt = record(1, june(1), 0, status="Not Applicable", notes="exempt")
-    assert rows_of(missing_status_model(spark, tables(inventory_records=[exempt]))) == [(1, 0, "Not Applicable", "Not Compliant", 0.25)]
+    untrained = missing_status_model(spark, tables(inventory_records=[exempt]))
+    assert rows_of(untrained) == [(1, 0, "Not Applicable", "Not Compliant", 0.25)]
 
-    model = train_status_model(frame(spark, "inventory_records", [exempt, record(1, june(1), 1, status="odd", notes="x")]))
+    unreadable = record(1, june(1), 1, status="odd", notes="x")
+    model = train_status_model(frame(spark, "inventory_records", [exempt, unreadable]))
     assert rows_of(suggest_statuses(frame(spark, "notes string", [("?!",)]), model)) == [("?!", "Not Applicable", 1.0)]
 
 
@@ -80,7 +84,8 @@ def test_clusters_are_tight_and_distances_are_to_the_true_means(spark, medium_di
     newest = {stored["inventory_id"]: stored["snapshot_ts"] for stored in records}
     complies = defaultdict(lambda: defaultdict(list))
     for stored in records:
-        if stored["snapshot_ts"] == newest[stored["inventory_id"]] and stored["product"] and stored["certification"] in names:
+        is_current = stored["snapshot_ts"] == newest[stored["inventory_id"]]
+        if is_current and stored["product"] and stored["certification"] in names:
             by_name = complies[stored["inventory_id"], stored["product"]]
             by_name[stored["certification"]].append(stored["compliance_status"] == "Compliant")
 

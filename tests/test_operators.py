@@ -42,8 +42,8 @@ def test_last_before_equals_one_window(series, as_if_huge):
 def test_running_totals_and_row_numbers_equal_one_window(series, as_if_huge):
     totals = running_total(with_block(series), ["owner"], ["row_idx"], "amount", "total")
     blockwise = number_rows(totals, ["owner"], ["row_idx"], "number").drop(BLOCK)
-    plain = series.withColumns({"total": F.sum("amount").over(whole_group()), "number": F.row_number().over(whole_group())})
-    assert rows_of(blockwise) == rows_of(plain)
+    plain = {"total": F.sum("amount").over(whole_group()), "number": F.row_number().over(whole_group())}
+    assert rows_of(blockwise) == rows_of(series.withColumns(plain))
 
 
 @pytest.mark.parametrize("block_size", [2, 11, 60])
@@ -78,7 +78,9 @@ def test_exact_percentile_equals_numpy(spark, as_if_huge, fraction):
         "one band": [1e6 + draw.randrange(40) for _ in range(500)],
     }
     values = frame(spark, "name string, value double", [(name, value) for name in groups for value in groups[name]])
-    expected = [(name, len(group), pytest.approx(np.quantile(group, fraction), 1e-12)) for name, group in groups.items()]
+    expected = [
+        (name, len(group), pytest.approx(np.quantile(group, fraction), 1e-12)) for name, group in groups.items()
+    ]
     assert rows_of(exact_percentile(values, ["name"], "value", fraction)) == sorted(expected)
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from certloom.operators.sheets import Sheets
 from certloom.plans.quality.defaults import resolve_markets
 from certloom.plans.quality.headings import heading_match_suggestions, merge_sightings, stored_mapping
 from certloom.plans.quality.records import record_validation
@@ -58,8 +59,9 @@ def test_suggestions_equal_a_comparison_with_every_certification(spark, odd_dir)
 def test_merging_sheets_again_or_out_of_order_changes_nothing(spark, output):
     rows = frame(spark, "sheet_rows", [*sheet(1, ["Beta 1.2 ", "New", " New"]), *sheet(2, ["New", " "])])
     earlier, later = (1, 1, "a.xlsx", june(1)), (2, 1, "a.xlsx", june(2))
+    sheets, mappings = Sheets.from_rows(rows), frame(spark, "cert_mappings", MAPPINGS[:2])
     for fetches in ([later], [earlier, later]):
-        merge_sightings(frame(spark, "sheet_fetches", fetches), rows, frame(spark, "cert_mappings", MAPPINGS[:2]), output)
+        merge_sightings(frame(spark, "sheet_fetches", fetches), sheets, mappings, output)
     assert rows_of(stored_mapping(output)) == [
         ("Alpha", "Global", "", "", False, 0, None, None),
         ("Beta 1.2", "North", "Public", "Towns", False, 1, june(1), june(1)),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from certloom.operators.tuning import session_settings
+from certloom.plans.ingest.retention import stale_outputs
 from certloom.sinks.named_files import write_named_files
 from certloom.sinks.scratch import shared_folder
 from tests.builders import files_in, frame, rows_of
@@ -38,6 +39,9 @@ def test_a_stopped_load_is_never_seen_and_a_replacing_one_hides_the_rest(spark,
     assert rows_of(output.read("things")) == [(3, "replacement"), (4, "addition")]
     assert rows_of(spark.read.parquet(*output.stale_paths("things"))) == [(1, "first"), (2, "half-written")]
 
+    publish(output.subfolder("inner"), [(5, "published on its own")])
+    assert rows_of(stale_outputs(spark, output.path)) == [("things", path) for path in output.stale_paths("things")]
+
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(output):
     assert output.read("things", SCHEMA).count() == 0
@@ -50,7 +54,7 @@ def test_named_files_span_arrow_batches_and_can_be_written_again(spark, tmp_path
     pieces = spark.range(25, numPartitions=1).select(path.alias("path"), F.format_string("é%d;", "id").alias("text"))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         for _ in range(2):
-            write_named_files(pieces, str(tmp_path / "100% földer"), preamble="start;")
+            write_named_files(pieces, str(tmp_path / "100% földer"), lambda chunks: [b"start;", *chunks])
     assert {name: file.read_text("utf-8") for name, file in files_in(tmp_path / "100% földer").items()} == {
         f"group={group}/naïve name.txt": "start;" + "".join(f"é{at};" for at in range(25) if at // 10 == group)
         for group in range(3)

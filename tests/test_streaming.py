@@ -10,7 +10,7 @@ from certloom.operators.tuning import session_settings
 from certloom.sinks import folders
 from certloom.streaming.alerts import stream_alert_incidents, stream_failure_causes
 from certloom.streaming.arrivals import read_stream
-from certloom.streaming.batches import MAX_LOADS_SETTING, Pace
+from certloom.streaming.batches import Pace
 from certloom.streaming.dashboard import GAUGE_KEY, keep_log_gauges, stream_execution_counts, stream_log_gauges
 from certloom.streaming.delivery import stream_delivery_progress
 from certloom.streaming.ingest import stream_grid_ingest, stream_matrix_refresh
@@ -35,7 +35,7 @@ def arrive(tmp_path):
 @pytest.fixture
 def catch_up(spark, arrive, output):
     """Lets rows arrive, then restarts a job on them. Every third load replaces the earlier ones."""
-    with session_settings(spark, {MAX_LOADS_SETTING: "2"}):
+    with session_settings(spark, {folders.MAX_LOADS_SETTING: "2"}):
         yield lambda job, **rows_by_table: job(spark, arrive(**rows_by_table), output.path, follow=True)
 
 
@@ -117,7 +117,8 @@ def test_grids_are_appended_by_date_and_bad_ones_quarantined(catch_up, output):
 
 def test_a_running_job_keeps_the_newest_reading_and_its_folder_cannot_be_replayed_into(spark, arrive, output):
     data_dir = arrive(run_logs=[log(2, 1, june(2), "✅ Generated 7 compliance records")])
-    (query,) = keep_log_gauges(read_stream(spark, f"{data_dir}/run_logs.parquet", "run_logs"), output, Pace("0.1 seconds"))
+    logs = read_stream(spark, f"{data_dir}/run_logs.parquet", "run_logs")
+    (query,) = keep_log_gauges(logs, output, Pace("0.1 seconds"))
     try:
         query.processAllAvailable()
         arrive(run_logs=[log(3, 1, june(1), "✅ Generated 5 compliance records")])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from certloom.model import FIELDS, RECORD, STATUSES
+from certloom.operators.sheets import Sheets
 from certloom.operators.snapshots import newest_records
 from certloom.operators.unpivot import sheets_to_records
 from certloom.plans.matrix.reverse import snapshots_to_sheets
@@ -46,14 +47,16 @@ def test_the_first_records_of_the_sample_come_back_from_a_wide_sheet(mappings):
     assert [row[0] for row in drawn] == list(range(203))
     assert [row[2:4] for row in drawn[:3]] == [(entry[0], "Compliant") for entry in MAPPINGS]
 
-    sheets = snapshots_to_sheets(sample.withColumns({"inventory_id": F.lit(1), "snapshot_ts": F.lit(june(1))}), mappings)
+    snapshot = sample.withColumns({"inventory_id": F.lit(1), "snapshot_ts": F.lit(june(1))})
+    sheets = Sheets.from_rows(snapshots_to_sheets(snapshot, mappings))
     firsts = {row[1:3]: row[1:] for row in reversed(drawn)}
     assert rows_of(sheets_to_records(sheets, mappings), *state) == sorted(firsts.values())
 
 
 def test_stand_in_inventories_keep_the_keys_only_and_are_faultless(spark, small_dir, output):
     invented = seed_inventories(spark, small_dir, output.path)
-    assert rows_of(invented, *RECORD) == rows_of(newest_records(read_table(spark, small_dir, "inventory_records")), *RECORD)
+    current = newest_records(read_table(spark, small_dir, "inventory_records"))
+    assert rows_of(invented, *RECORD) == rows_of(current, *RECORD)
     assert {product for (product,) in rows_of(invented, "product")} == set(VOCABULARY["product"])
     assert record_validation(spark, output.path).isEmpty()
     assert mapping_mismatches(spark, output.path).isEmpty()

@@ -1,26 +1,46 @@
-"""Reading xlsx workbooks, from a table, a folder or a document library."""
+"""Reading xlsx workbooks from a table, a folder or a document library, and writing them."""
 
 from io import BytesIO
 from zipfile import ZipFile
 
-from certloom.operators.headings import LEADING_HEADINGS
+from certloom.operators.sheets import LEADING_HEADINGS
 from certloom.plans.matrix.convert import RECORDS_FILE, workbook_to_records
+from certloom.plans.matrix.reverse import records_to_workbooks
 from certloom.plans.matrix.sync import sync_tracked_workbooks
+from certloom.sinks.workbooks import write_workbooks
+from certloom.sources.files import read_workbook_folder
 from certloom.sources.workbooks import INVENTORY_TAB, decode_workbooks
-from tests.builders import MAPPINGS, csv_rows, files_in, frame, june, line, rows_of, stored_rows, workbook, xlsx_row
+from tests.builders import (
+    MAPPINGS,
+    csv_rows,
+    files_in,
+    frame,
+    june,
+    line,
+    record,
+    rows_of,
+    stored_rows,
+    workbook,
+    xlsx_row,
+)
 
 PLAIN_TAB = xlsx_row(4, [*LEADING_HEADINGS, "Alpha"]) + xlsx_row(5, line("P", "Yes")) + xlsx_row(6, line("Q", "No"))
 
 
 def test_all_kinds_of_cell_become_text_within_the_used_range(spark):
-    shared = "<si><t> a </t></si><si><r><t>b</t></r><r><rPr><b/></rPr><t>old</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    shared = (
+        "<si><t> a </t></si>"
+        "<si><r><t>b</t></r><r><rPr><b/></rPr><t>old</t></r><rPh><t>hint</t></rPh></si>"
+        "<si><t/></si>"
+    )
     tab = (
         '<row r="1"><c r="B1" t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="AA1" t="s"><v>2</v></c></row>'
         '<row r="3"><c r="A3"><v>1.50</v></c><c r="B3" t="b"><v>1</v></c><c r="C3" t="b"><v>0</v></c></row>'
         '<row><c t="str"><f>A1</f><v>x &amp; y</v></c><c r="D4" t="inlineStr"><is><t>two\nlines</t></is></c></row>'
         '<row r="9"><c r="F9"/></row>'
     )
-    files = frame(spark, "workbook_files", [(1, "a.xlsx", workbook({"Read me": PLAIN_TAB, INVENTORY_TAB: tab}, shared))])
+    content = workbook({"Read me": PLAIN_TAB, INVENTORY_TAB: tab}, shared)
+    files = frame(spark, "workbook_files", [(1, "a.xlsx", content)])
     assert rows_of(decode_workbooks(files), "row_idx", "cells") == [
         (0, [None, " a ", "bold", None]),
         (1, [None] * 4),
@@ -34,7 +54,8 @@ def test_stored_sheets_survive_being_written_as_workbooks(spark, small_dir):
     tabs = dict.fromkeys((row["sheet_id"] for row in rows), "")
     for row in rows:
         tabs[row["sheet_id"]] += xlsx_row(row["row_idx"] + 1, [cell or "" for cell in row["cells"]])
-    files = frame(spark, "workbook_files", [(key, "a.xlsx", workbook({INVENTORY_TAB: tab})) for key, tab in tabs.items()])
+    workbooks = [(key, "a.xlsx", workbook({INVENTORY_TAB: tab})) for key, tab in tabs.items()]
+    files = frame(spark, "workbook_files", workbooks)
 
     def texts(sheet_rows):
         return {(key, row_idx, at): text for key, row_idx, cells in sheet_rows for at, text in enumerate(cells) if text}
@@ -53,7 +74,8 @@ def test_broken_workbooks_are_quarantined_and_the_others_converted(spark, tables
     files = [(file_id, f"{file_id}.xlsx", content) for file_id, content in enumerate(contents)]
     records = workbook_to_records(spark, tables(workbook_files=files, cert_mappings=MAPPINGS), output.path)
 
-    assert rows_of(records, "file_id", "row_idx", "col_idx", "compliance_status") == [(0, 4, 5, "Compliant"), (0, 5, 5, "Not Compliant")]
+    statuses = rows_of(records, "file_id", "row_idx", "col_idx", "compliance_status")
+    assert statuses == [(0, 4, 5, "Compliant"), (0, 5, 5, "Not Compliant")]
     assert list(files_in(*output.paths("records"))) == [f"file_id=0/{RECORDS_FILE}"]
     faults = ["no_content", "missing_tab"] + ["unreadable"] * len(broken)
     assert rows_of(output.read("quarantine")) == [(*file, fault) for file, fault in zip(files[1:], faults)]
@@ -82,3 +104,27 @@ def test_tracked_workbooks_are_downloaded_converted_and_uploaded(spark, tables,
     ]
     (uploaded,) = library.glob("über.xlsx - *.csv")
     assert [fields[0] for fields in csv_rows(uploaded)] == ["Product", "P", "Q"]
+
+
+def test_any_text_survives_being_written_and_read_again(spark, tmp_path):
+    texts = [" padded ", "<a>&amp;</a>]]>", "cr\r\nlf\t", "\x00\x1f\uffff", "_x0041_ _x0041\x01", "=1+1", "確認😀"]
+    rows = frame(spark, "path string, row_idx bigint, cells array<string>", [("a.xlsx", 1, [None, "", *texts])])
+    for attempt in ("first", "second"):
+        write_workbooks(rows, str(tmp_path / attempt), 'R&D "ours"')
+
+    decoded = decode_workbooks(read_workbook_folder(spark, tmp_path / "first"), 'R&D "ours"')
+    assert rows_of(decoded, "row_idx", "cells") == [(0, [None] * 9), (1, [None, None, *texts])]
+    assert (tmp_path / "first/a.xlsx").read_bytes() == (tmp_path / "second/a.xlsx").read_bytes()
+
+
+def test_current_inventories_go_out_as_workbooks_and_come_back(spark, tables, output, as_if_huge):
+    current = [record(1, june(2), row_idx, f"P{row_idx}", "On Roadmap", "Q1FY27") for row_idx in range(9)]
+    others = [record(1, june(1), 0, "Outdated"), record(1, june(2), 99, "P0"), record(2, june(1), 0, None)]
+    data_dir = tables(inventory_records=current + others, cert_mappings=MAPPINGS[:1])
+    files = records_to_workbooks(spark, data_dir, output.path)
+
+    assert rows_of(files, "inventory_id", "part", "products") == [(1, 1, 4), (1, 2, 4), (1, 3, 1), (2, 1, 0)]
+    (folder,) = output.paths("workbooks")
+    assert [(path,) for path in files_in(folder)] == rows_of(files, "path")
+    read_back = workbook_to_records(spark, data_dir, workbook_dir=folder)
+    assert rows_of(read_back.drop("file_id", "row_idx", "col_idx")) == [stored[3:] for stored in current]
