@@ -1,7 +1,8 @@
 """Following links to their end: the roots of trees, and the connected parts of a graph.
 
 Both take a number of passes that grows with the logarithm of the longest chain. Every pass is
-written to shared storage, so plans stay short and a lost executor costs one pass at most.
+written to shared storage, so plans stay short and a lost executor costs one pass at most. Its
+join feeds the write directly, which leaves Spark free to split the lookups of a much-linked node.
 """
 
 from functools import reduce

@@ -1,8 +1,8 @@
 """Exact percentiles of groups of any size.
 
-Spark's `percentile` keeps all of a group's values in one task's memory. Here the values are counted
-in narrow bands, the bands' counts tell which one or two of them hold the wanted ranks, and only
-those are sorted.
+Spark's `percentile` keeps all of a group's values in one task's memory, so it gets only the small
+groups. A large group's values are counted in narrow bands, the bands' counts tell which one or two
+of them hold the wanted ranks, and only those are sorted.
 """
 
 from collections.abc import Sequence
@@ -10,12 +10,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from certloom.operators.blocks import block_rows
+from certloom.operators.joins import join_facts
+from certloom.sinks.scratch import checkpoint
+
 # A band spans about a thousandth of its values' magnitude.
 _BANDS_PER_LOG_UNIT = 1000
 
 
 def exact_percentile(rows: DataFrame, group: Sequence[str], value: str, fraction: float) -> DataFrame:
     """Per group: the `count` of its finite values, and their linearly interpolated `percentile`."""
+    sizes = rows.groupBy(*group).count()
+    large = checkpoint(sizes.where(F.col("count") > block_rows(rows.sparkSession)))
+    if large.isEmpty():
+        return _in_memory(rows, group, value, fraction)
+    marked = join_facts(rows, large, group, "left", salt_by=rows.columns)
+    is_large = F.col("count").isNotNull()
+    of_small_groups = _in_memory(marked.where(~is_large), group, value, fraction)
+    return of_small_groups.union(_by_bands(marked.where(is_large), group, value, fraction))
+
+
+def _in_memory(rows: DataFrame, group: Sequence[str], value: str, fraction: float) -> DataFrame:
+    return rows.groupBy(*group).agg(F.count("*").alias("count"), F.percentile(value, fraction).alias("percentile"))
+
+
+def _by_bands(rows: DataFrame, group: Sequence[str], value: str, fraction: float) -> DataFrame:
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
     counted = rows.groupBy(*group, band.alias("band"), value).agg(F.count("*").alias("copies"))
 

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certloom.functions.cells import TICK, cell_for_status
 from certloom.functions.text import text_array
-from certloom.model import FIELDS, NOT_APPLICABLE
+from certloom.model import FIELDS, NOT_APPLICABLE, STANDING
 from certloom.operators.blocks import number_rows, with_block
 from certloom.operators.fill import PRODUCT_DETAILS
 from certloom.operators.sheets import LEADING_HEADINGS, TITLE_ROWS
 from certloom.operators.snapshots import first_per
+from certloom.sinks.scratch import materialize
 
 
 def first_records(records: DataFrame, sheet: Sequence[str], certifications: Sequence[str]) -> DataFrame:
@@ -21,28 +22,40 @@ def first_records(records: DataFrame, sheet: Sequence[str], certifications: Sequ
         records.fillna("", subset=FIELDS).withColumn("certification", known),
         [*sheet, "product", "certification"],
         ["row_idx"],
-        [*PRODUCT_DETAILS, "compliance_status", "roadmap_quarter"],
+        [*PRODUCT_DETAILS, *STANDING],
     )
 
 
+def sheet_header(certifications: Sequence[str]) -> Column:
+    """The cells of the header row."""
+    return text_array([*LEADING_HEADINGS, *certifications])
+
+
 def lay_out_sheets(firsts: DataFrame, sheet: Sequence[str], certifications: Sequence[str]) -> DataFrame:
-    """Sheet rows from `first_records`: the header, then the products in order of appearance."""
-    cell = F.struct("certification", cell_for_status("compliance_status", "roadmap_quarter"))
-    products = (
-        firsts.where(F.col("product") != "")
-        .groupBy(*sheet, "product")
+    """Sheet rows from `first_records`: the header, then the products in order of appearance.
+
+    The products are stored before they are numbered, so the result is cheap to use more than once.
+    """
+    products = materialize(_product_cells(firsts, sheet, certifications), "products")
+    named = with_block(products.where(F.col("product") != ""), "first_row")
+    product_rows = number_rows(named, sheet, ["first_row"], "place").withColumn("row_idx", F.col("place") + TITLE_ROWS)
+    header = {"row_idx": F.lit(TITLE_ROWS).cast("long"), "cells": sheet_header(certifications)}
+    header_rows = products.select(*sheet).distinct().withColumns(header)
+    return header_rows.union(product_rows.select(*header_rows.columns))
+
+
+def _product_cells(firsts: DataFrame, sheet: Sequence[str], certifications: Sequence[str]) -> DataFrame:
+    """Each product's `first_row` among the records, and the `cells` of its row in the sheet."""
+    cell = F.struct("certification", cell_for_status(*STANDING))
+    held = F.col("held")
+    statuses = F.transform(text_array(certifications), lambda name: F.coalesce(held[name], F.lit(NOT_APPLICABLE)))
+    return (
+        firsts.groupBy(*sheet, "product")
         .agg(
             F.min("row_idx").alias("first_row"),
             F.min_by(F.array(*PRODUCT_DETAILS), "row_idx").alias("details"),
             F.map_from_entries(F.collect_list(F.when(F.col("certification").isNotNull(), cell))).alias("held"),
         )
+        .withColumn("cells", F.concat(F.array(F.lit(TICK), "product"), "details", statuses))
+        .drop("details", "held")
     )
-    held = F.col("held")
-    statuses = F.transform(text_array(certifications), lambda name: F.coalesce(held[name], F.lit(NOT_APPLICABLE)))
-    product_rows = number_rows(with_block(products, "first_row"), sheet, ["first_row"], "place").select(
-        *sheet,
-        (F.col("place") + TITLE_ROWS).alias("row_idx"),
-        F.concat(F.array(F.lit(TICK), "product"), "details", statuses).alias("cells"),
-    )
-    header = {"row_idx": F.lit(TITLE_ROWS).cast("long"), "cells": text_array([*LEADING_HEADINGS, *certifications])}
-    return firsts.select(*sheet).distinct().withColumns(header).unionByName(product_rows)

@@ -39,8 +39,11 @@ def sheet_layouts(sheets: Sheets, mappings: DataFrame) -> DataFrame:
 def product_lines(sheets: Sheets, mappings: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """The repaired rows that have a product, each with its sheet's layout and its sheet's row of `facts`."""
     layouts = sheet_layouts(sheets, mappings)
-    if facts is not None:
-        layouts = layouts.join(facts, sheets.key)
+    return lines_with_layouts(sheets, layouts if facts is None else layouts.join(facts, sheets.key))
+
+
+def lines_with_layouts(sheets: Sheets, layouts: DataFrame) -> DataFrame:
+    """The `product_lines` of the sheets among these `sheet_layouts`."""
     return join_by_block(product_rows(sheets), layouts, sheets.key, blocks_of=with_block(sheets.data))
 
 

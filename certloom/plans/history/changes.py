@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certloom.functions.cells import classify_cells
-from certloom.functions.text import position_of, text_array
+from certloom.functions.text import position_of
 from certloom.model import FIELDS, ITEM, PRODUCT_LINE, SNAPSHOT, STANDING
 from certloom.operators.fill import sheets_with_records
 from certloom.operators.sheets import Sheets
 from certloom.operators.snapshots import ITEM_STATE, join_snapshots, snapshot_calendar
-from certloom.operators.unpivot import certification_texts, product_lines
+from certloom.operators.tuning import computed_once
+from certloom.operators.unpivot import certification_texts, lines_with_layouts, sheet_layouts
 from certloom.operators.versions import (
     SHEET_VERSIONS,
     changes_between_versions,
@@ -57,13 +58,14 @@ def diff_sheets(fetches: DataFrame, sheets: Sheets, mappings: DataFrame) -> Data
     unpivoted, and only the cells that differ are classified.
     """
     versions = workbook_versions(fetches.join(sheets_with_records(sheets), "sheet_id", "left_semi"))
-    content = {"certifications": F.col("columns.certification"), "texts": certification_texts()}
+    comparable = versions.dropna("all", subset=["previous_sheet_id", "next_sheet_id"])
+    layouts = _without_repeated_columns(sheet_layouts(sheets, mappings)).join(comparable, "sheet_id")
     changed_lines = changes_between_versions(
-        product_lines(sheets, mappings, facts=versions).withColumns(content),
+        lines_with_layouts(sheets, layouts).withColumn("texts", certification_texts()),
         item=["workbook_id", *PRODUCT_LINE],
         versions=SHEET_VERSIONS,
         order=["row_idx"],
-        compared=list(content),
+        compared=["certifications", "texts"],
     )
     changes = keep_changes(_edited_cells(changed_lines), STANDING)
     return changes.select("workbook_id", "sheet_id", *PRODUCT_LINE, "certification", "change", *status_sides())
@@ -92,21 +94,25 @@ def find_unchanged(records: DataFrame) -> DataFrame:
     )
 
 
-def _edited_cells(lines: DataFrame) -> DataFrame:
-    """From the `old` and `new` sides of lines to those of their cells that differ, each read as a status.
+def _without_repeated_columns(layouts: DataFrame) -> DataFrame:
+    """Keep the leftmost of the columns for one certification, and list the names in `certifications`."""
+    names = F.col("columns.certification")
+    leftmost = F.filter("columns", lambda entry, at: position_of(names, entry["certification"]) == at)
+    return layouts.withColumns({"columns": leftmost, "certifications": F.array_distinct(names)})
 
-    Of two columns for one certification, the left one counts.
-    """
+
+def _edited_cells(lines: DataFrame) -> DataFrame:
+    """From the `old` and `new` sides of lines to those of their cells that differ, each read as a status."""
     sides = ("old", "new")
-    on_either_side = F.array_union(*(F.coalesce(f"{side}.certifications", text_array([])) for side in sides))
-    texts = {
-        side: F.get(f"{side}.texts", position_of(f"{side}.certifications", F.col("certification"))) for side in sides
-    }
+    no_cells = F.create_map().cast("map<string,string>")
+    texts = (F.coalesce(F.map_from_arrays(f"{side}.certifications", f"{side}.texts"), no_cells) for side in sides)
+    paired = F.map_zip_with(*texts, lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
     cells = (
-        lines.withColumn("certification", F.explode(on_either_side))
-        .withColumns(texts)
-        .where(~F.col("old").eqNullSafe(F.col("new")))
+        lines.select("*", F.explode(paired).alias("certification", "text"))
+        .where(~F.col("text.old").eqNullSafe(F.col("text.new")))
+        .drop(*sides)
     )
     for side in sides:
-        cells = classify_cells(cells, side).withColumn(side, F.when(F.col(side).isNotNull(), F.struct(*STANDING)))
+        standing = F.when(F.col(f"text.{side}").isNotNull(), F.struct(*STANDING))
+        cells = computed_once(classify_cells(cells, f"text.{side}"), side, standing)
     return cells

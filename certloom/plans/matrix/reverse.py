@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions.numbers import floor_div, sum_where
-from certloom.functions.text import text_array
 from certloom.functions.times import iso_text
 from certloom.model import SNAPSHOT, STANDING
 from certloom.operators.blocks import block_rows
 from certloom.operators.mapping import certification_names
-from certloom.operators.pivot import first_records, lay_out_sheets
-from certloom.operators.sheets import LEADING_HEADINGS, TITLE_ROWS, Sheets
+from certloom.operators.pivot import first_records, lay_out_sheets, sheet_header
+from certloom.operators.sheets import TITLE_ROWS, Sheets
 from certloom.operators.snapshots import join_snapshots, newest_records
 from certloom.operators.tuning import side_by_side
 from certloom.operators.unpivot import sheets_to_records
@@ -27,15 +26,14 @@ FIRST_PRODUCT_ROW = TITLE_ROWS + 1
 def records_to_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay each snapshot out as a wide sheet. The output folder can be the input of the main job."""
     records, mappings = read_tables(spark, data_dir, "inventory_records", "cert_mappings")
-    sheets = materialize(snapshots_to_sheets(records, mappings), "sheets")
-    write_sheets(sheets, mappings, OutputFolder(spark, output_dir))
-    return sheets
+    stored = write_sheets(snapshots_to_sheets(records, mappings), mappings, OutputFolder(spark, output_dir))
+    return stored.where(F.col("row_idx") >= TITLE_ROWS).drop("sheet_id")
 
 
 def records_to_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand each team its current inventory as an xlsx workbook to edit, and return the list of files."""
     records, mappings = read_tables(spark, data_dir, "inventory_records", "cert_mappings")
-    sheets = materialize(snapshots_to_sheets(newest_records(records), mappings), "sheets")
+    sheets = snapshots_to_sheets(newest_records(records), mappings)
     return publish_workbooks(sheets, mappings, OutputFolder(spark, output_dir))
 
 
@@ -50,10 +48,10 @@ def snapshots_to_sheets(records: DataFrame, mappings: DataFrame) -> DataFrame:
     return lay_out_sheets(first_records(records, SNAPSHOT, certifications), SNAPSHOT, certifications)
 
 
-def write_sheets(sheets: DataFrame, mappings: DataFrame, output: OutputFolder) -> None:
+def write_sheets(sheets: DataFrame, mappings: DataFrame, output: OutputFolder) -> DataFrame:
     """Publish the sheets under three title rows, as the three tables that the main job reads.
 
-    Each inventory becomes a workbook and each snapshot a fetch of it.
+    Each inventory becomes a workbook and each snapshot a fetch of it. Returns the stored `sheet_rows`.
     """
     fetches = sheets.select(*SNAPSHOT).distinct().select(
         F.monotonically_increasing_id().alias("sheet_id"),
@@ -66,8 +64,8 @@ def write_sheets(sheets: DataFrame, mappings: DataFrame, output: OutputFolder) -
             output.spark, lambda: load.write("sheet_fetches", fetches), lambda: load.write("cert_mappings", mappings)
         )
         ids = stored.select("sheet_id", "workbook_id", "fetched_at").toDF("sheet_id", *SNAPSHOT)
-        title_rows = ids.select("sheet_id", F.posexplode(_titles()).alias("row_idx", "cells"))
-        load.write("sheet_rows", join_snapshots(sheets, ids).select(*title_rows.columns).union(title_rows))
+        title_rows = ids.select("*", F.posexplode(_titles()).alias("row_idx", "cells"))
+        return load.write("sheet_rows", join_snapshots(sheets, ids).select(*title_rows.columns).union(title_rows))
 
 
 def publish_workbooks(sheets: DataFrame, mappings: DataFrame, output: OutputFolder) -> DataFrame:
@@ -82,7 +80,7 @@ def publish_workbooks(sheets: DataFrame, mappings: DataFrame, output: OutputFold
     listed = rows.groupBy(*SNAPSHOT, "part", "path").agg(F.count_if(place >= 0).alias("products"))
     product_rows = rows.where(place >= 0).select("path", place % products_per_part + FIRST_PRODUCT_ROW, "cells")
 
-    head = F.array_append(_titles(), text_array([*LEADING_HEADINGS, *certification_names(mappings)]))
+    head = F.array_append(_titles(), sheet_header(certification_names(mappings)))
     with output.publish(replace=True) as load:
         files = load.write("files", listed)
         head_rows = files.select("path", F.posexplode(head).alias("row_idx", "cells"))

@@ -64,28 +64,32 @@ def find_missed_slots(runs: DataFrame) -> DataFrame:
 
 def trace_retries(runs: DataFrame) -> DataFrame:
     """One row per root with retries. A link counts only if it names a known, strictly earlier execution."""
-    nodes = materialize(executions(runs, "status", "retry_of"), "executions")
-    parents = nodes.select(F.col("execution_id").alias("retry_of"), F.col("ts").alias("parent_ts"))
-    links = nodes.join(parents, "retry_of").where(F.col("parent_ts") < F.col("ts"))
-    roots = find_roots(links.select(F.col("execution_id").alias("node"), F.col("retry_of").alias("parent")))
-    retries = (
-        nodes.join(roots, F.col("execution_id") == F.col("node"))
-        .groupBy("root")
+    ended = runs.withColumn("success_at", _success_time())
+    parents = executions(ended, "success_at").select(
+        F.col("execution_id").alias("retry_of"), F.struct("function_name", "ts", "success_at").alias("parent")
+    )
+    retries = executions(ended.where(F.col("retry_of").isNotNull()), "success_at", "retry_of")
+    retries = materialize(retries.join(parents, "retry_of").where(F.col("parent.ts") < F.col("ts")), "retries")
+    roots = find_roots(retries.select("execution_id", "retry_of").toDF("node", "parent"))
+    chains = (
+        retries.join(roots, F.col("execution_id") == F.col("node"))
+        .groupBy(F.col("root").alias("root_execution_id"))
         .agg(
-            F.count("*").alias("retries"),
+            F.min_by("parent", "depth").alias("root"),
+            (F.count("*") + 1).alias("executions"),
             F.max("depth").alias("depth"),
             F.max("ts").alias("ended_at"),
-            F.min(_success_time()).alias("retry_succeeded_at"),
+            F.min("success_at").alias("success_at"),
         )
     )
-    return retries.join(nodes, F.col("root") == F.col("execution_id")).select(
-        F.col("root").alias("root_execution_id"),
-        "function_name",
-        F.col("ts").alias("started_at"),
-        (F.col("retries") + 1).alias("executions"),
+    return chains.select(
+        "root_execution_id",
+        "root.function_name",
+        F.col("root.ts").alias("started_at"),
+        "executions",
         "depth",
         "ended_at",
-        F.coalesce(_success_time(), "retry_succeeded_at").alias("succeeded_at"),
+        F.least("root.success_at", "success_at").alias("succeeded_at"),
     )
 
 

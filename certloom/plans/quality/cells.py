@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certloom.functions.cells import ALL_LABELS, classify_cells
+from certloom.functions.cells import ALL_LABELS, classify_cells, has_status
 from certloom.functions.quarters import QUARTER
 from certloom.functions.text import WHITE_SPACE, ZERO_WIDTH_SPACE, ascii_upper, or_empty
 from certloom.model import COMPLIANT, NOT_APPLICABLE, NOT_COMPLIANT, ON_ROADMAP
@@ -51,7 +51,7 @@ def find_fill_leaks(sheets: Sheets) -> DataFrame:
 def find_misread_cells(sheets: Sheets) -> DataFrame:
     """One row per Not Compliant cell that a looser reading would give another status."""
     free_text = certification_cells(sheets).where(~F.col("cell_text").isin(*ALL_LABELS))
-    failing = classify_cells(free_text).where(F.col("compliance_status") == NOT_COMPLIANT)
+    failing = computed_once(classify_cells(free_text), "fails", has_status(NOT_COMPLIANT)).where("fails")
 
     loose = F.col("loose")
     quarter = F.regexp_extract(loose, QUARTER, 0)

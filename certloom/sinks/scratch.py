@@ -1,7 +1,7 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
-from functools import cache
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,20 @@ from certloom.sinks.paths import create_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Steps that run side by side, and the batches of live jobs, share their application's one folder.
+_folder_by_application: dict[str, str] = {}
+_setting_up = RLock()
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nobody else uses, valid until the application ends."""
-    return f"{_scratch_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    application = spark.sparkContext.applicationId
+    with _setting_up:
+        if application not in _folder_by_application:
+            folder = f"{shared_folder(spark)}/certloom-{uuid4().hex}"
+            create_temporary_folder(spark, folder)
+            _folder_by_application[application] = folder
+    return f"{_folder_by_application[application]}/{label}-{uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -30,8 +40,9 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as a reliable checkpoint. For small results this is quicker than a table."""
     spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+    with _setting_up:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
     return frame.checkpoint()
 
 
@@ -43,10 +54,3 @@ def shared_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
-
-
-@cache
-def _scratch_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/certloom-{uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder

@@ -50,7 +50,7 @@ def keep_current_records(
     version = F.struct("fetched_at", "sheet_id")
 
     def refresh(batch: DataFrame, load: Load) -> None:
-        sheets = read_sheets(output.spark, data_dir).with_headers_read()
+        sheets = read_sheets(output.spark, data_dir).only(batch).with_headers_read()
         mappings = read_table(output.spark, data_dir, "cert_mappings")
         newest = (
             batch.join(sheets.headers, "sheet_id", "left_semi")
@@ -82,13 +82,16 @@ def keep_grid_records(responses: DataFrame, output: OutputFolder, pace: Pace = C
 
     def ingest(batch: DataFrame, load: Load) -> None:
         dated = batch.withColumn("fetch_date", utc_date("fetched_at"))
-        records = standard_records(decode_grids(dated.hint("rebalance", "fetch_date")), "fetch_date")
-        side_by_side(
-            output.spark,
-            lambda: load.write_partitioned("records", records, by="fetch_date"),
-            lambda: load.write("quarantine", rejected_responses(decode_grids(dated))),
-            lambda: load.write("responses", dated.select("response_id", "fetch_date")),
-        )
+        grids = decode_grids(dated.hint("rebalance", "fetch_date")).persist()
+        try:
+            side_by_side(
+                output.spark,
+                lambda: load.write_partitioned("records", standard_records(grids, "fetch_date"), by="fetch_date"),
+                lambda: load.write("quarantine", rejected_responses(grids)),
+                lambda: load.write("responses", dated.select("response_id", "fetch_date")),
+            )
+        finally:
+            grids.unpersist()
 
     return [start_loads(responses, output, ingest, Pace(pace.every))]
 
