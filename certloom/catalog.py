@@ -1,7 +1,7 @@
 """Every job's entry point, by subject. Each takes a session and the folder of the input tables."""
 
 from certloom.plans.feed.accounting import delivery_batch_accounting, delivery_run_totals, undelivered_record_replay
-from certloom.plans.feed.delivery import collector_delivery
+from certloom.plans.feed.delivery import collector_delivery, outbox_delivery
 from certloom.plans.feed.events import (
     batched_event_feed,
     processing_log_events,
@@ -61,7 +61,7 @@ from certloom.plans.reports.gaps import infrastructure_gaps, market_readiness
 from certloom.plans.reports.profiles import approx_distinct_profile, dataset_summary, value_distributions
 from certloom.plans.reports.roadmap import roadmap_coverage_outlook, roadmap_items
 from certloom.plans.trials.dry_run import feed_dry_run
-from certloom.plans.trials.seed import seed_inventories
+from certloom.plans.trials.seed import install_sample_inventory, seed_inventories
 from certloom.sources.standard_mapping import install_standard_mapping
 from certloom.streaming.alerts import stream_alert_incidents, stream_failure_causes
 from certloom.streaming.dashboard import (
@@ -109,6 +109,7 @@ JOBS = (
     delivery_run_totals,
     undelivered_record_replay,
     collector_delivery,
+    outbox_delivery,
     # Data quality
     record_validation,
     mapping_mismatches,
@@ -166,6 +167,7 @@ JOBS = (
     feed_dry_run,
     seed_inventories,
     install_standard_mapping,
+    install_sample_inventory,
     # Live jobs
     stream_execution_counts,
     stream_success_rate,

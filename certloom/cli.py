@@ -1,11 +1,13 @@
 """Run any job from the command line: `python -m certloom <job> <data_dir> [options]`.
 
-A job's options are the parameters of its entry point, and its help is that function's docstring.
+A job's options are the parameters of its entry point, and its help is that function's docstring. A
+parameter that is a dataclass gives one option per field.
 """
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
 from datetime import datetime
 from types import NoneType
 from typing import get_args, get_origin
@@ -18,12 +20,11 @@ PREVIEW_ROWS = 10
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job; then store its result, or show its first rows."""
-    options = vars(build_parser().parse_args(argv))
-    job, result_path, settings = options.pop("job"), options.pop("result"), options.pop("conf")
-    spark = build_session(f"certloom {job.__name__}", dict(settings))
-    result = job(spark, **options)
-    if result_path:
-        result.write.parquet(result_path)
+    options = build_parser().parse_args(argv)
+    spark = build_session(f"certloom {options.job.__name__}", dict(options.conf))
+    result = _call(options.job, {**vars(options), "spark": spark})
+    if options.result:
+        result.write.parquet(options.result)
     else:
         result.show(PREVIEW_ROWS, truncate=40)
 
@@ -34,32 +35,50 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         description = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=description.partition("\n")[0], description=description)
+        command = commands.add_parser(
+            job.__name__,
+            help=description.partition("\n")[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
-        _add_job_options(command, job)
+        command.add_argument("data_dir", help="the folder of the input tables")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            if is_dataclass(parameter.annotation):
+                command.epilog = inspect.getdoc(parameter.annotation)
+                for field in inspect.signature(parameter.annotation).parameters.values():
+                    _add_option(command, field)
+            else:
+                _add_option(command, parameter)
         command.add_argument("--result", help="write the returned rows to this new Parquet folder")
         command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as key=value")
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("data_dir", help="the folder of the input tables")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        flag = f"--{parameter.name.replace('_', '-')}"
-        kind = next((arg for arg in get_args(parameter.annotation) if arg is not NoneType), parameter.annotation)
-        if parameter.name == "output_dir":
-            details = {"required": True, "help": "the folder for the files and tables that the job keeps"}
-        elif parameter.default is parameter.empty:
-            details = {"required": True}
-        else:
-            details = {"default": parameter.default, "help": "default: %(default)s"}
-        if kind is bool:
-            details["action"] = argparse.BooleanOptionalAction
-        else:
-            details["type"] = datetime.fromisoformat if kind is datetime else kind
-        if get_origin(parameter.annotation) is Sequence:
-            details["nargs"] = "+"
-        command.add_argument(flag, **details)
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind = next((arg for arg in get_args(parameter.annotation) if arg is not NoneType), parameter.annotation)
+    if parameter.name == "output_dir":
+        details = {"required": True, "help": "the folder for the files and tables that the job keeps"}
+    elif parameter.default is parameter.empty:
+        details = {"required": True}
+    else:
+        details = {"default": parameter.default, "help": "default: %(default)s"}
+    if kind is bool:
+        details["action"] = argparse.BooleanOptionalAction
+    else:
+        details["type"] = datetime.fromisoformat if kind is datetime else kind
+    if get_origin(parameter.annotation) is Sequence:
+        details["nargs"] = "+"
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", **details)
+
+
+def _call(function: Callable, values: Mapping[str, object]):
+    """Call a job, or build one of its dataclass parameters, with the values that it asks for by name."""
+    arguments = {
+        name: _call(parameter.annotation, values) if is_dataclass(parameter.annotation) else values[name]
+        for name, parameter in inspect.signature(function).parameters.items()
+    }
+    return function(**arguments)
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -2,6 +2,8 @@
 
 An envelope is (time, index, source, sourcetype, event). The three texts are its route. Every time in
 an event is the run's own, never the clock's, so building a feed again gives the same bytes.
+
+Jobs store envelopes as JSON lines, each led by the ids of what it carries, so no two lines are alike.
 """
 
 from collections.abc import Sequence
@@ -75,10 +77,10 @@ def batch_number(record_no: Column | str, batch_size: int = BATCH_SIZE) -> Colum
 
 
 def batch_events(records: DataFrame, group: Sequence[str], event: Column, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Pack events by `record_no` into rows of (group, batch_no, events). Only the last is short."""
+    """Pack events by `record_no` into rows of (group, batch_no, events, row_indices). Only the last is short."""
     in_order = F.sort_array(F.collect_list(F.struct("record_no", "event")))["event"]
     return (
         records.withColumn("event", event)
         .groupBy(*group, batch_number("record_no", batch_size).alias("batch_no"))
-        .agg(in_order.alias("events"))
+        .agg(in_order.alias("events"), F.collect_list("row_idx").alias("row_indices"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from certloom.functions.numbers import is_finite, percent
-from certloom.functions.times import MINUTE, minute_start, period_number, plus_seconds
+from certloom.functions.times import MINUTE, period_number
 
 SUCCESS, ERROR, TIMEOUT = "success", "error", "timeout"
 FUNCTION_MINUTE = ("function_name", "minute_start")
@@ -38,9 +38,12 @@ SLOW_FRACTION = 0.95
 
 
 def executions(runs: DataFrame, *columns: str) -> DataFrame:
-    """Each execution once, with its id, function_name, ts and these columns. Repeated rows are exact copies."""
+    """Each execution once, with its id, function_name, ts and these columns. Repeated rows are exact copies.
+
+    A stream remembers only the id, and the time that lets a watermark forget it.
+    """
     chosen = runs.select("execution_id", "function_name", "ts", *columns)
-    return chosen.dropDuplicates(["execution_id"]) if runs.isStreaming else chosen.distinct()
+    return chosen.dropDuplicates(["execution_id", "ts"]) if runs.isStreaming else chosen.distinct()
 
 
 def timed_executions(runs: DataFrame) -> DataFrame:
@@ -53,9 +56,10 @@ def ended_with(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)
 
 
-def by_minute(rows: DataFrame) -> GroupedData:
-    """Group by function and the minute of ts."""
-    return rows.groupBy("function_name", minute_start("ts").alias("minute_start"))
+def per_minute(rows: DataFrame, *figures: Column) -> DataFrame:
+    """Aggregate by function and the `minute_start` of ts."""
+    minutes = rows.groupBy("function_name", F.window("ts", "1 minute")).agg(*figures)
+    return minutes.withColumn("window", F.col("window.start")).withColumnRenamed("window", "minute_start")
 
 
 def outcome_counts() -> list[Column]:
@@ -67,10 +71,10 @@ def outcome_counts() -> list[Column]:
     ]
 
 
-def by_trailing_window(rows: DataFrame, ts: str) -> GroupedData:
-    """Group by function and each five-minute window that holds `ts`. A window ends at every whole minute."""
-    ends = F.array(*(plus_seconds(minute_start(ts), step * MINUTE) for step in range(1, TRAILING_MINUTES + 1)))
-    return rows.withColumn("window_end", F.explode(ends)).groupBy("function_name", "window_end")
+def per_trailing_window(rows: DataFrame, ts: str, *figures: Column) -> DataFrame:
+    """Aggregate by function and each five-minute window that holds `ts`. Every whole minute is a `window_end`."""
+    windows = rows.groupBy("function_name", F.window(ts, f"{TRAILING_MINUTES} minutes", "1 minute")).agg(*figures)
+    return windows.withColumn("window", F.col("window.end")).withColumnRenamed("window", "window_end")
 
 
 def with_rates(windows: DataFrame) -> DataFrame:

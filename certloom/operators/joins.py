@@ -12,6 +12,9 @@ from certloom.sinks.scratch import checkpoint
 BROADCAST_ROWS_SETTING = "spark.certloom.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 250_000
 
+# Salts land in partitions by chance, so it takes many of them for each partition to get its share.
+_SALTS_PER_PARTITION = 16
+
 
 def is_small(lookup: DataFrame) -> bool:
     """Whether a narrow table has few enough rows to be broadcast. Counting stops at the limit."""
@@ -35,7 +38,8 @@ def join_facts(
     if is_small(facts):
         return rows.join(F.broadcast(facts), list(group), how)
     if salt_by:
-        blocked = rows.withColumn(BLOCK, F.pmod(F.xxhash64(*salt_by), F.lit(shuffle_partitions(rows.sparkSession))))
+        salts = shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION
+        blocked = rows.withColumn(BLOCK, F.pmod(F.xxhash64(*salt_by), F.lit(salts)))
     else:
         blocked = with_block(rows)
     return join_by_block(blocked, facts, group, how).drop(BLOCK, IS_SPLIT)

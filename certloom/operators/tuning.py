@@ -16,14 +16,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def deal_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Give every core a share of the rows, by key. For work that is far larger than the rows' bytes suggest."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan's rows out to all cores by their key, unless it has more tasks than cores already.
+    """`deal_out` a scan, unless it has more tasks than cores already.
 
     Spark sizes a scan by compressed bytes, so an input that looks small may be plenty of work. A
     large input is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= cores else scan
+    return deal_out(scan, *key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

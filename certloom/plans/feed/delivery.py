@@ -1,8 +1,11 @@
-"""Posting the feed to the collector from the executors, and keeping every answer.
+"""Posting envelopes to the collector from the executors, and keeping every answer.
 
-A run sends only the batches that have not been accepted yet, so it resumes an interrupted or partly
-refused feed. Delivery is at least once: a task that Spark has to repeat posts its batches again,
-under the same keys.
+A run sends only what has not been accepted yet, so it resumes an interrupted or partly refused feed.
+Delivery is at least once: a task that Spark has to repeat posts its envelopes again, under the same
+keys.
+
+    answers/             one row per envelope posted
+    delivery_attempts/   for snapshots, the same per record, as the accounting jobs read it
 """
 
 import json
@@ -12,11 +15,12 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
 from certloom.functions.json_text import json_text
-from certloom.model import HTTP_OK, SNAPSHOT
+from certloom.model import HTTP_OK, RECORD, SNAPSHOT
 from certloom.operators.envelopes import DEFAULT_ROUTE, ENVELOPE
 from certloom.plans.feed.events import batch_envelopes
 from certloom.sinks.folders import OutputFolder
@@ -24,10 +28,11 @@ from certloom.sinks.remote import Collector, DryRunCollector, HttpCollector
 from certloom.sources.tables import read_tables
 
 AUTHORIZATION_VARIABLE = "CERTLOOM_COLLECTOR_AUTHORIZATION"
-BATCH = (*SNAPSHOT, "batch_no")
-ANSWER_SCHEMA = (
-    "inventory_id bigint, snapshot_ts timestamp, batch_no bigint, events int, attempted_at timestamp, http_status int"
-)
+ANSWER_FIELDS = (StructField("attempted_at", TimestampType()), StructField("http_status", IntegerType()))
+
+# Where in their output folders the jobs leave envelopes.
+OUTBOXES = ("envelopes", "outbox", "record_events", "summary_events", "log_events")
+STORED_ENVELOPE_SCHEMA = "time bigint, index string, source string, sourcetype string, event variant"
 
 
 def collector_delivery(
@@ -41,27 +46,58 @@ def collector_delivery(
     """Post every snapshot's batches and return all answers so far. Without a URL this is a dry run.
 
     The Authorization header is taken from CERTLOOM_COLLECTOR_AUTHORIZATION. `senders` limits how
-    many tasks post at a time. A dry run keeps its answers apart, so it never counts as a delivery.
+    many tasks post at a time.
     """
-    output = OutputFolder(spark, output_dir)
-    if collector_url:
-        collector = HttpCollector(collector_url, os.environ[AUTHORIZATION_VARIABLE])
-    else:
-        collector, output = DryRunCollector(), output.subfolder("dry_run")
     envelopes = batch_envelopes(*read_tables(spark, data_dir, "inventory_records", "feed_settings"))
-    return deliver(envelopes, collector, output, senders)
+    return deliver_batches(envelopes, *_destination(collector_url, OutputFolder(spark, output_dir)), senders)
 
 
-def deliver(envelopes: DataFrame, collector: Collector, output: OutputFolder, senders: int | None = None) -> DataFrame:
-    """Test the connection, post the open ones of `batch_envelopes`, and add their `answers` to the folder."""
+def outbox_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    collector_url: str | None = None,
+    senders: int | None = None,
+) -> DataFrame:
+    """Post the envelopes that another job has left in its output folder, `data_dir`.
+
+    The options and the answers are as for `collector_delivery`.
+    """
+    outbox = OutputFolder(spark, data_dir)
+    return deliver_outbox(outbox, *_destination(collector_url, OutputFolder(spark, output_dir)), senders)
+
+
+def deliver_batches(
+    envelopes: DataFrame, collector: Collector, output: OutputFolder, senders: int | None = None
+) -> DataFrame:
+    """Test the connection, post the open ones of `batch_envelopes`, and return all answers so far."""
     check_connection(collector)
-    accepted = output.read("answers", ANSWER_SCHEMA).where(F.col("http_status") == HTTP_OK)
-    pending = envelopes.join(accepted, list(BATCH), "left_anti")
-    if senders:
-        pending = pending.repartition(senders, *BATCH)
+    key = F.concat_ws("/", "inventory_id", F.unix_micros("snapshot_ts"), "batch_no").alias("key")
+    requests = envelopes.select(key, *SNAPSHOT, "batch_no", F.size("event").alias("events"), "row_indices", _body())
     with output.publish() as load:
-        load.write("answers", post_batches(pending, collector))
-    return output.read("answers", ANSWER_SCHEMA)
+        answers = load.write("answers", post_requests(_open_requests(requests, output, senders), collector))
+        load.write("delivery_attempts", attempts_per_record(answers))
+    return output.read("answers", answers.schema).drop("key", "row_indices")
+
+
+def deliver_outbox(
+    outbox: OutputFolder, collector: Collector, output: OutputFolder, senders: int | None = None
+) -> DataFrame:
+    """Test the connection, post a folder's open envelopes, and return all answers so far."""
+    folders = [path for name in OUTBOXES for path in outbox.paths(name)]
+    if not folders:
+        raise FileNotFoundError(f"No envelopes have been published in {outbox.path}")
+    check_connection(collector)
+    requests = (
+        outbox.spark.read.text(folders, recursiveFileLookup=True)
+        .select(F.sha2("value", 256).alias("key"), F.from_json("value", STORED_ENVELOPE_SCHEMA).alias("envelope"))
+        .select("key", "envelope.*")
+        .select("key", "sourcetype", _body())
+    )
+    with output.publish() as load:
+        answers = load.write("answers", post_requests(_open_requests(requests, output, senders), collector))
+    return output.read("answers", answers.schema)
 
 
 def check_connection(collector: Collector) -> None:
@@ -74,8 +110,8 @@ def check_connection(collector: Collector) -> None:
         raise ConnectionError(f"The collector answered the connection test with {answer or 'nothing'}")
 
 
-def post_batches(envelopes: DataFrame, collector: Collector) -> DataFrame:
-    """The answers to posting each envelope. The posts happen whenever this is computed, so write it once."""
+def post_requests(requests: DataFrame, collector: Collector) -> DataFrame:
+    """Rows with a `key`, their `body` replaced by the answer to it. Computing this posts them, so write it once."""
 
     def post(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pause = 0.0
@@ -87,15 +123,33 @@ def post_batches(envelopes: DataFrame, collector: Collector) -> DataFrame:
                 moments.append(datetime.now(timezone.utc))
                 answers.append(collector.post(body.as_py(), key))
             yield (
-                chunk.drop_columns(["key", "body"])
+                chunk.drop_columns("body")
                 .append_column("attempted_at", pa.array(moments, pa.timestamp("us", "UTC")))
                 .append_column("http_status", pa.array(answers, pa.int32()))
             )
 
-    requests = envelopes.select(
-        *BATCH,
-        F.size("event").alias("events"),
-        F.concat_ws("/", "inventory_id", F.unix_micros("snapshot_ts"), "batch_no").alias("key"),
-        json_text(F.struct(*ENVELOPE)).cast("binary").alias("body"),
-    )
-    return requests.mapInArrow(post, ANSWER_SCHEMA)
+    return requests.mapInArrow(post, StructType([*requests.drop("body").schema, *ANSWER_FIELDS]))
+
+
+def attempts_per_record(answers: DataFrame) -> DataFrame:
+    """The answers to batches in the shape of `delivery_attempts`: each record shares the fate of its batch."""
+    attempt_id = F.xxhash64(*RECORD, "attempted_at").alias("attempt_id")
+    per_record = answers.withColumn("row_idx", F.explode("row_indices"))
+    return per_record.select(attempt_id, *RECORD, "attempted_at", "http_status")
+
+
+def _destination(url: str | None, output: OutputFolder) -> tuple[Collector, OutputFolder]:
+    """Whom to post to and where to keep the answers. Those of a dry run must never count as a delivery."""
+    if url:
+        return HttpCollector(url, os.environ[AUTHORIZATION_VARIABLE]), output
+    return DryRunCollector(), output.subfolder("dry_run")
+
+
+def _open_requests(requests: DataFrame, output: OutputFolder, senders: int | None) -> DataFrame:
+    accepted = output.read("answers", "key string, http_status int").where(F.col("http_status") == HTTP_OK)
+    pending = requests.join(accepted, "key", "left_anti")
+    return pending.repartition(senders, "key") if senders else pending
+
+
+def _body() -> Column:
+    return json_text(F.struct(*ENVELOPE)).cast("binary").alias("body")

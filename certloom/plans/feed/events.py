@@ -8,7 +8,6 @@ from certloom.operators.blocks import number_rows, with_block
 from certloom.operators.envelopes import (
     BATCH_SIZE,
     DEFAULT_ROUTE,
-    ENVELOPE,
     batch_events,
     envelope,
     inventory_route,
@@ -18,6 +17,7 @@ from certloom.operators.envelopes import (
 )
 from certloom.operators.joins import join_facts
 from certloom.operators.profile import DISTRIBUTIONS, profile
+from certloom.operators.tuning import spread
 from certloom.sinks.folders import OutputFolder
 from certloom.sinks.scratch import checkpoint
 from certloom.sources.tables import read_table, read_tables
@@ -27,7 +27,8 @@ SUMMARY_COUNTS = ("total_records", "roadmap_items", "unique_certifications", "un
 
 def record_event_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One envelope per record of every snapshot, routed by its inventory's settings. Also written as JSON."""
-    envelopes = record_envelopes(*read_tables(spark, data_dir, "inventory_records", "feed_settings"))
+    records, settings = read_tables(spark, data_dir, "inventory_records", "feed_settings")
+    envelopes = record_envelopes(spread(records, *RECORD), settings)
     _publish(envelopes, OutputFolder(spark, output_dir))
     return envelopes
 
@@ -36,7 +37,8 @@ def batched_event_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Every snapshot's events in envelopes of 100, in record order. Also written as JSON."""
-    envelopes = batch_envelopes(*read_tables(spark, data_dir, "inventory_records", "feed_settings"), batch_size)
+    records, settings = read_tables(spark, data_dir, "inventory_records", "feed_settings")
+    envelopes = batch_envelopes(records, settings, batch_size).drop("row_indices")
     _publish(envelopes, OutputFolder(spark, output_dir))
     return envelopes
 
@@ -45,7 +47,7 @@ def summary_metric_events(spark: SparkSession, data_dir: str, output_dir: str |
     """The summary event that follows each snapshot's feed. Written as JSON, and returned as plain columns."""
     summaries = summary_envelopes(*read_tables(spark, data_dir, "inventory_records", "feed_settings"))
     summaries = checkpoint(summaries)
-    _publish(summaries, OutputFolder(spark, output_dir))
+    _publish(summaries.drop(*SUMMARY_COUNTS, *DISTRIBUTIONS), OutputFolder(spark, output_dir))
     return summaries.select(*SNAPSHOT, "time", *DEFAULT_ROUTE, *SUMMARY_COUNTS, *DISTRIBUTIONS)
 
 
@@ -63,12 +65,12 @@ def record_envelopes(records: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def batch_envelopes(records: DataFrame, settings: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Each batch's snapshot, batch_no and envelope, whose event is a list."""
+    """Each batch's snapshot, batch_no, records' `row_indices` and envelope, whose event is a list."""
     routed = join_facts(records, settings, ["inventory_id"], "left")
     numbered = number_rows(with_block(routed), SNAPSHOT, ["row_idx"], "record_no")
     event = record_event(iso_text("snapshot_ts"))
     batches = batch_events(numbered, [*settings.columns, "snapshot_ts"], event, batch_size)
-    return batches.select(*SNAPSHOT, "batch_no", *envelope("snapshot_ts", "events", **inventory_route()))
+    return batches.select(*SNAPSHOT, "batch_no", "row_indices", *envelope("snapshot_ts", "events", **inventory_route()))
 
 
 def summary_envelopes(records: DataFrame, settings: DataFrame) -> DataFrame:
@@ -93,4 +95,4 @@ def append_to_outbox(envelopes: DataFrame, output: OutputFolder) -> None:
 
 def _publish(envelopes: DataFrame, output: OutputFolder) -> None:
     with output.publish(replace=True) as load:
-        load.write_json("envelopes", envelopes.select(*ENVELOPE))
+        load.write_json("envelopes", envelopes)

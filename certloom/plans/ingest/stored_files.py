@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certloom.functions.times import snapshot_time
+from certloom.functions.times import snapshot_name, snapshot_time
 from certloom.model import FIELDS
+from certloom.operators.joins import broadcast_if_small
 from certloom.operators.tuning import spread
 from certloom.sinks.folders import OutputFolder
+from certloom.sinks.scratch import checkpoint
 from certloom.sources.csv_snapshots import MISSING_WORDS, csv_records, decode_csv_files
 from certloom.sources.documents import decode_documents, document_records
 from certloom.sources.files import read_object_folder
@@ -48,9 +50,9 @@ def latest_snapshot_load(
 ) -> DataFrame:
     """The records of each bucket's newest CSV snapshot. An older file never stands in for a bad one."""
     objects = read_objects(spark, data_dir, loose_files)
-    latest = latest_snapshots(objects)
-    chosen = latest.where(F.col("object_id").isNotNull()).select("object_id", "snapshot_ts")
-    files = decode_csv_files(objects.join(chosen, "object_id"))
+    latest = checkpoint(latest_snapshots(objects))
+    chosen = broadcast_if_small(latest.dropna().withColumn("object_name", snapshot_name("snapshot_ts")))
+    files = decode_csv_files(objects.join(chosen, ["bucket_name", "object_name"]))
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
         load.write_json("unusable_buckets", unusable_buckets(latest, files))
     return csv_records(files, "bucket_name", "object_id", "snapshot_ts")
@@ -69,18 +71,15 @@ def rejected_files(decoded: DataFrame) -> DataFrame:
 
 
 def latest_snapshots(objects: DataFrame) -> DataFrame:
-    """Per bucket, the snapshot_ts and object_id of its newest snapshot by name; null without any.
+    """Per bucket, the snapshot_ts of its newest snapshot; null without any.
 
     Only names are looked at, so no file's content is shuffled to find it.
     """
-    stamped = objects.withColumn("snapshot_ts", snapshot_time("object_name"))
-    return stamped.groupBy("bucket_name").agg(
-        F.max("snapshot_ts").alias("snapshot_ts"), F.max_by("object_id", "snapshot_ts").alias("object_id")
-    )
+    return objects.groupBy("bucket_name").agg(F.max(snapshot_time("object_name")).alias("snapshot_ts"))
 
 
 def unusable_buckets(latest: DataFrame, files: DataFrame) -> DataFrame:
-    """The buckets without a snapshot, and those whose newest one is rejected."""
-    columns = ("bucket_name", "object_id", "fault")
-    missing = latest.where(F.col("object_id").isNull()).withColumn("fault", F.lit("no_snapshot"))
-    return missing.select(*columns).union(rejected_files(files).select(*columns))
+    """The buckets whose newest snapshot is rejected, and those without any."""
+    missing = latest.where(F.col("snapshot_ts").isNull()).select("bucket_name", F.lit("no_snapshot").alias("fault"))
+    rejected = rejected_files(files).select("bucket_name", "object_id", "fault")
+    return rejected.unionByName(missing, allowMissingColumns=True)

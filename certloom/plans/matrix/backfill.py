@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from certloom.functions.times import utc_date
 from certloom.model import FIELDS, FIELDS_SCHEMA
+from certloom.operators.blocks import BLOCK
 from certloom.operators.sheets import Sheets
 from certloom.operators.unpivot import product_lines, unpivot_lines
 from certloom.sinks.folders import OutputFolder
@@ -49,8 +50,9 @@ def backfill(
         step = _open_fetches(fetches, output).where(F.col("fetch_date").isin(dates[start : start + dates_per_step]))
         with output.publish() as load:
             step = load.write("finished", step.select("fetch_date", "sheet_id", "workbook_id"))
-            lines = product_lines(sheets.only(step), mappings, facts=step).hint("rebalance", "fetch_date")
-            records = unpivot_lines(lines)
+            lines = product_lines(sheets.only(step), mappings, facts=step)
+            # By date, for few files; by block as well, so that no task gets all of a long sheet.
+            records = unpivot_lines(lines.hint("rebalance", "fetch_date", BLOCK))
             stored = records.select("workbook_id", "sheet_id", "row_idx", "col_idx", *FIELDS, "fetch_date")
             load.write_partitioned("records", stored, by="fetch_date")
     return dates

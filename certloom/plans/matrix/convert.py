@@ -13,7 +13,7 @@ place of the run before it:
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions.log_lines import generated_message
@@ -120,8 +120,7 @@ def convert_sheets(
     )
     records = unpivot_lines(lines)
     if feed:
-        summaries = materialize(profile(records, [sheet], all_groups=sheets.headers), "summaries")
-        _write_feed(records, summaries, skipped, instant(datetime.now(timezone.utc)), load)
+        _write_feed(records, sheets, skipped, load)
     return records.select(sheet, "row_idx", "col_idx", *FIELDS)
 
 
@@ -135,9 +134,15 @@ def _sheets_without_header(rows: DataFrame, sheet: str, options: SheetOptions) -
     )
 
 
-def _write_feed(records: DataFrame, summaries: DataFrame, skipped: DataFrame, at: Column, load: Load) -> None:
-    failure = F.format_string("❌ Sheet unreadable: no header in %s", skipped.columns[0])
-    converted = summaries.select(log_envelope(at, F.lit("info"), generated_message("total_records")))
-    load.write_json("record_events", records.select(envelope(at, record_event(iso_text(at)))))
-    load.write_json("summary_events", summaries.select(summary_envelope(at)))
-    load.write_json("log_events", converted.unionByName(skipped.select(log_envelope(at, F.lit("error"), failure))))
+def _write_feed(records: DataFrame, sheets: Sheets, skipped: DataFrame, load: Load) -> None:
+    """One envelope per record, and per sheet a summary and a log line."""
+    (sheet,) = sheets.key
+    now = instant(datetime.now(timezone.utc))
+    summaries = materialize(profile(records, [sheet], all_groups=sheets.headers), "summaries")
+    failure = F.format_string("❌ Sheet unreadable: no header in %s", sheet)
+    failed = skipped.select(sheet, *log_envelope(now, F.lit("error"), failure))
+    converted = summaries.select(sheet, *log_envelope(now, F.lit("info"), generated_message("total_records")))
+    record_envelope = envelope(now, record_event(iso_text(now)))
+    load.write_json("record_events", records.select(sheet, "row_idx", "col_idx", *record_envelope))
+    load.write_json("summary_events", summaries.select(sheet, *summary_envelope(now)))
+    load.write_json("log_events", converted.unionByName(failed))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from certloom.functions.times import instant, snapshot_name
 from certloom.model import HTTP_OK
 from certloom.operators.sheets import Sheets
-from certloom.operators.tuning import shuffle_partitions
+from certloom.operators.tuning import deal_out
 from certloom.operators.unpivot import product_lines, unpivot_lines
 from certloom.plans.matrix.convert import open_workbooks
 from certloom.sinks.folders import OutputFolder
@@ -75,7 +75,7 @@ def download_files(wanted: DataFrame, library: Library) -> DataFrame:
                 status, content = library.download(name)
                 yield pa.record_batch([[name], [status], [content]], schema=schema)
 
-    names = wanted.select("file_name").distinct().repartition(shuffle_partitions(wanted.sparkSession), "file_name")
+    names = deal_out(wanted.select("file_name").distinct(), "file_name")
     downloads = names.mapInArrow(download, "file_name string, download_status int, content binary")
     return downloads.withColumn("file_id", F.monotonically_increasing_id())
 
@@ -88,6 +88,6 @@ def upload_csv_files(lines: DataFrame, library: Library) -> DataFrame:
         for name, chunks in files_of(batches):
             yield pa.record_batch([[name], [library.upload(name, under_long_headings(chunks))]], schema=schema)
 
-    records = unpivot_lines(lines.repartition("file_id").sortWithinPartitions("file_id", "row_idx"))
+    records = unpivot_lines(deal_out(lines, "file_id").sortWithinPartitions("file_id", "row_idx"))
     pieces = records.select(F.col("csv_name").alias("path"), csv_text())
     return pieces.mapInArrow(upload, "csv_name string, upload_status int")

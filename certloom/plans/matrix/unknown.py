@@ -9,7 +9,7 @@ from certloom.operators.fill import sheets_with_records
 from certloom.operators.headings import certification_columns
 from certloom.operators.mapping import with_market
 from certloom.operators.sheets import Sheets
-from certloom.operators.tuning import shuffle_partitions
+from certloom.operators.tuning import deal_out
 from certloom.sinks.folders import Load, OutputFolder
 from certloom.sinks.named_files import owned_path, write_named_files
 from certloom.sinks.scratch import checkpoint
@@ -47,8 +47,6 @@ def write_unknown_report(report: DataFrame, sheet: str, load: Load) -> None:
     """Write one JSON object, from heading to its defaults, for each sheet that has entries."""
     defaults = F.struct(*(F.col(name).alias(name.title()) for name in (*MARKET, "note")))
     entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("certification", defaults))))
-    # Many tiny files are much work but few bytes, so Spark is kept from merging the tasks.
-    dealt_out = report.repartition(shuffle_partitions(report.sparkSession), sheet)
-    files = dealt_out.groupBy(sheet).agg(json_text(entries).alias("text"))
+    files = deal_out(report, sheet).groupBy(sheet).agg(json_text(entries).alias("text"))
     path = owned_path(sheet, F.lit("unknown_certifications.json"))
     write_named_files(files.withColumn("path", path), load.path("unknown_certifications"))

@@ -12,10 +12,10 @@ from certloom.operators.executions import (
     LONG_PROCESSING_TIME,
     SLOW_FRACTION,
     Alert,
-    by_minute,
     by_streak,
     ended_with,
     executions,
+    per_minute,
     timed_executions,
     with_alert_state,
 )
@@ -92,4 +92,4 @@ def find_error_bursts(runs: DataFrame, more_than: int = BURST_ERRORS, seconds: i
 
 
 def _errors_per_minute(runs: DataFrame) -> DataFrame:
-    return by_minute(executions(runs.where(ended_with(ERROR)))).agg(F.count("*").alias("errors"))
+    return per_minute(executions(runs.where(ended_with(ERROR))), F.count("*").alias("errors"))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from certloom.functions.text import or_empty
 from certloom.operators.executions import (
     TIME_LIMIT_MS,
-    by_minute,
-    by_trailing_window,
     executions,
     outcome_counts,
+    per_minute,
+    per_trailing_window,
     timed_executions,
     with_rates,
 )
@@ -63,12 +63,13 @@ def count_executions(runs: DataFrame) -> DataFrame:
 def trailing_rates(runs: DataFrame) -> DataFrame:
     """One row per function and trailing window with an execution."""
     sums = (F.sum(name).alias(name) for name in ("executions", "successes", "errors"))
-    return with_rates(by_trailing_window(_minute_counts(runs), "minute_start").agg(*sums))
+    return with_rates(per_trailing_window(_minute_counts(runs), "minute_start", *sums))
 
 
 def time_executions(runs: DataFrame) -> DataFrame:
     """One row per function and minute with a finite duration."""
-    return by_minute(timed_executions(runs)).agg(
+    return per_minute(
+        timed_executions(runs),
         F.count("*").alias("timed_runs"),
         F.min("duration_ms").alias("min_ms"),
         F.avg("duration_ms").alias("avg_ms"),
@@ -98,4 +99,4 @@ def estimate_percentiles(runs: DataFrame) -> DataFrame:
 
 
 def _minute_counts(runs: DataFrame) -> DataFrame:
-    return by_minute(executions(runs, "status")).agg(*outcome_counts())
+    return per_minute(executions(runs, "status"), *outcome_counts())

@@ -7,7 +7,7 @@ from certloom.functions.log_lines import error_type, events_sent, events_total,
 from certloom.functions.numbers import floor_div
 from certloom.functions.times import utc_date
 from certloom.operators.blocks import with_balanced_blocks, with_neighbours
-from certloom.operators.executions import SUCCESS, by_minute, ended_with, executions
+from certloom.operators.executions import SUCCESS, ended_with, executions, per_minute
 from certloom.sources.tables import read_table, read_tables
 
 LINE_ORDER = ("ts", "log_id")
@@ -55,8 +55,11 @@ def last_value(value: str) -> Column:
 
 def gauge_records(logs: DataFrame) -> DataFrame:
     """One row per function and minute with a reading. A gauge keeps the last value; it never adds up."""
-    return by_minute(record_readings(logs)).agg(
-        F.count("*").alias("readings"), last_value("records_processed"), F.max("ts").alias("read_at")
+    return per_minute(
+        record_readings(logs),
+        F.count("*").alias("readings"),
+        last_value("records_processed"),
+        F.max("ts").alias("read_at"),
     )
 
 
@@ -69,7 +72,8 @@ def gauge_events(logs: DataFrame) -> DataFrame:
         .select("log_id", "function_name", "ts", sent, total)
         .distinct()
     )
-    gauges = by_minute(readings).agg(
+    gauges = per_minute(
+        readings,
         F.count("*").alias("readings"),
         F.count_if(sent < total).alias("short_readings"),
         last_value("events_sent"),

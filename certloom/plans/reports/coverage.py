@@ -73,6 +73,8 @@ def roll_up_coverage(records: DataFrame) -> DataFrame:
     }
     depth = len(LEVELS) - F.bit_count(F.grouping_id())
     totals = (F.sum(name).alias(name) for name in counts)
+    # Spark's rollup of no rows lacks even the grand total.
+    grand_total = records.sparkSession.range(1).select(*map(F.lit, [0, *[SUBTOTAL] * len(LEVELS)]))
     return (
         records.fillna("", subset=LEVELS)
         .groupBy(*LEVELS, blank_to_null("product").alias("product"))
@@ -80,6 +82,8 @@ def roll_up_coverage(records: DataFrame) -> DataFrame:
         .rollup(*LEVELS)
         .agg(depth.alias("depth"), *totals, F.count_distinct("product").alias("products"))
         .fillna(SUBTOTAL, subset=LEVELS)
+        .join(grand_total.toDF("depth", *LEVELS), ["depth", *LEVELS], "full")
+        .fillna(0)
         .select("depth", *LEVELS, *counts, "products", percent("compliant", "applicable").alias("compliance_pct"))
     )
 

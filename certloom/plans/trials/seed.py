@@ -14,7 +14,7 @@ from certloom.operators.mapping import certification_names
 from certloom.operators.snapshots import newest_records
 from certloom.plans.quality.defaults import resolve_markets
 from certloom.sinks.folders import OutputFolder
-from certloom.sources.tables import read_tables
+from certloom.sources.tables import read_table, read_tables
 
 # Made-up values to draw a product line from.
 VOCABULARY = {
@@ -50,6 +50,14 @@ def seed_inventories(spark: SparkSession, data_dir: str, output_dir: str | None
         return load.write("inventory_records", invented)
 
 
+def install_sample_inventory(spark: SparkSession, data_dir: str, *, count: int = 50, seed: int = 0) -> DataFrame:
+    """Write one invented inventory into a folder that has a mapping. Records that are there already are an error."""
+    records = sample_dataset(read_table(spark, data_dir, "cert_mappings"), count, seed)
+    snapshot = {"inventory_id": F.lit(1).cast("long"), "snapshot_ts": F.current_timestamp()}
+    records.withColumns(snapshot).select(*RECORD, *FIELDS).write.parquet(f"{data_dir}/inventory_records.parquet")
+    return read_table(spark, data_dir, "inventory_records")
+
+
 def invent_records(keys: DataFrame, mappings: DataFrame, recipe: Recipe = REALISTIC, seed: int = 0) -> DataFrame:
     """The eleven fields for each row of `keys`. The same key and seed always give the same record."""
     choices = {**VOCABULARY, "certification": certification_names(mappings), "roadmap_quarter": QUARTERS}

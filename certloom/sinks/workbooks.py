@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certloom.functions.text import is_blank
-from certloom.operators.tuning import shuffle_partitions
+from certloom.operators.tuning import deal_out
 from certloom.shipping import ship_with_tasks
 from certloom.sinks.named_files import write_named_files
 
@@ -39,7 +39,7 @@ def write_workbooks(rows: DataFrame, folder: str, tab: str) -> None:
 
     Every cell is stored as text, so nothing that somebody typed can turn into a formula.
     """
-    lined_up = rows.repartition(shuffle_partitions(rows.sparkSession), "path").sortWithinPartitions("path", "row_idx")
+    lined_up = deal_out(rows, "path").sortWithinPartitions("path", "row_idx")
     cells = F.array_join(F.transform("cells", _cell_xml), "")
     pieces = lined_up.withColumn("text", F.format_string('<row r="%d">%s</row>', F.col("row_idx") + 1, cells))
     write_named_files(pieces.withColumn("text", _spell_out(F.col("text"))), folder, partial(_zip_workbook, tab=tab))

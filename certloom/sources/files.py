@@ -3,19 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The end of the path of one part of a CSV file that was too long to be written in one piece.
+_PART = r"(?<=\.csv)/part-([0-9]+)\.csv\z"
+
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The xlsx files at any depth below a folder, shaped like `workbook_files`."""
     files = _whole_files(spark, folder, "*.xlsx")
-    return files.select(_file_id().alias("file_id"), _file_name().alias("file_name"), "content")
+    return files.select(_file_id("path").alias("file_id"), _file_name("path").alias("file_name"), "content")
 
 
 def read_object_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV and JSON files below a folder, shaped like `bucket_objects`. Each subfolder is a bucket."""
+    """The CSV and JSON files below a folder, shaped like `bucket_objects`. Each subfolder is a bucket.
+
+    The parts of a long snapshot all go by its name, and their ids follow each other.
+    """
+    whole = F.regexp_replace("path", _PART, "")
+    part = F.coalesce(F.regexp_extract("path", _PART, 1).try_cast("long"), F.lit(0))
     return _whole_files(spark, folder, "*.{csv,json}").select(
-        _file_id().alias("object_id"),
-        F.regexp_replace("path", "/[^/]*$", "").alias("bucket_name"),
-        _file_name().alias("object_name"),
+        (_file_id(whole) + part).alias("object_id"),
+        F.regexp_replace(whole, "/[^/]*$", "").alias("bucket_name"),
+        _file_name(whole).alias("object_name"),
         F.col("modificationTime").alias("created_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
@@ -25,10 +33,10 @@ def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
-def _file_id() -> Column:
+def _file_id(path: Column | str) -> Column:
     """An id that stays the same from run to run."""
-    return F.shiftrightunsigned(F.xxhash64("path"), 1)
+    return F.shiftrightunsigned(F.xxhash64(path), 2)
 
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1)
+def _file_name(path: Column | str) -> Column:
+    return F.substring_index(path, "/", -1)

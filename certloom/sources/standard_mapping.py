@@ -4,34 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from certloom.sources.tables import SCHEMAS
 
-# Markets (region, category, subcategory) and their certifications, in the order of a sheet's columns.
+# Each certification's region, category and subcategory, in the order of a sheet's columns.
 STANDARD_MARKETS = {
-    ("Global", "", ""): (
-        "SOC 2",
-        "SOC 1",
-        "ISO 27001",
-        "ISO 27017",
-        "ISO 27018",
-        "ISO 9001",
-        "ISO 42001",
-        "PCI",
-        "CSA Star - level 1",
-        "CSA Star - level 2",
-    ),
-    ("AMER", "US Commercial", "Healthcare"): ("HIPAA",),
-    ("AMER", "USPS", "US Government & Defense"): ("FedRAMP Moderate", "FedRAMP High", "DoD IL5"),
-    ("AMER", "USPS", "SLED"): ("GovRAMP", "TX-RAMP"),
-    ("AMER", "USPS", "On-prem"): ("NIAP / Common Criteria",),
-    ("APJC", "", ""): ("ISMAP (Japan)", "IRAP (Australia)"),
-    ("EMEA", "", ""): ("TISAX", "Italian ACN QC1", "Italian ACN QC2", "UAE DESC", "Spain CPSTIC"),
-    ("Global", "Technical Requirements", ""): ("FIPS 140-2", "FIPS 140-3", "IPv6", "TLS 1.3"),
+    "SOC 2": ("Global", "", ""),
+    "SOC 1": ("Global", "", ""),
+    "ISO 27001": ("Global", "", ""),
+    "ISO 27017": ("Global", "", ""),
+    "ISO 27018": ("Global", "", ""),
+    "ISO 9001": ("Global", "", ""),
+    "ISO 42001": ("Global", "", ""),
+    "PCI": ("Global", "", ""),
+    "CSA Star - level 1": ("Global", "", ""),
+    "CSA Star - level 2": ("Global", "", ""),
+    "HIPAA": ("AMER", "US Commercial", "Healthcare"),
+    "FedRAMP Moderate": ("AMER", "USPS", "US Government & Defense"),
+    "FedRAMP High": ("AMER", "USPS", "US Government & Defense"),
+    "DoD IL5": ("AMER", "USPS", "US Government & Defense"),
+    "GovRAMP": ("AMER", "USPS", "SLED"),
+    "TX-RAMP": ("AMER", "USPS", "SLED"),
+    "NIAP / Common Criteria": ("AMER", "USPS", "On-prem"),
+    "ISMAP (Japan)": ("APJC", "", ""),
+    "IRAP (Australia)": ("APJC", "", ""),
+    "TISAX": ("EMEA", "", ""),
+    "Italian ACN QC1": ("EMEA", "", ""),
+    "Italian ACN QC2": ("EMEA", "", ""),
+    "UAE DESC": ("EMEA", "", ""),
+    "Spain CPSTIC": ("EMEA", "", ""),
+    "FIPS 140-2": ("Global", "Technical Requirements", ""),
+    "FIPS 140-3": ("Global", "Technical Requirements", ""),
+    "IPv6": ("Global", "Technical Requirements", ""),
+    "TLS 1.3": ("Global", "Technical Requirements", ""),
 }
 
 
 def standard_mapping(spark: SparkSession) -> DataFrame:
     """The standard certifications, shaped like `cert_mappings`."""
-    entries = [(name, market) for market, names in STANDARD_MARKETS.items() for name in names]
-    rows = [(name, position, *market) for position, (name, market) in enumerate(entries)]
+    rows = [(name, position, *market) for position, (name, market) in enumerate(STANDARD_MARKETS.items())]
     return spark.createDataFrame(rows, SCHEMAS["cert_mappings"])
 
 

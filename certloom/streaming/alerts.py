@@ -1,5 +1,7 @@
 """Live alerting: the incidents of all three conditions, and the log lines that explain a failure."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,13 +17,13 @@ from certloom.operators.executions import (
     PROCESSING_FAILURE,
     SLOW_FRACTION,
     TIMEOUT,
-    by_minute,
     by_streak,
     ended_with,
     executions,
+    per_minute,
 )
 from certloom.sinks.folders import Load, OutputFolder
-from certloom.streaming.arrivals import run_from_tables
+from certloom.streaming.arrivals import REPLAY, Intake, run_from_tables
 from certloom.streaming.batches import CATCH_UP, Pace, append_table, overlay, start_loads, upsert
 
 ALERTS = (PROCESSING_FAILURE, HIGH_ERROR_RATE, LONG_PROCESSING_TIME)
@@ -29,25 +31,25 @@ SERIES = ("alert_name", "function_name")
 VERDICT_KEY = (*SERIES, "minute_start")
 INCIDENT_KEY = (*SERIES, "started_at")
 
-CAUSE_WINDOW = 15 * MINUTE
+CAUSE_WINDOW = timedelta(minutes=15)
 CAUSE_LANES = 8
 
 
 def stream_alert_incidents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
     """The incidents of the failure, error-rate and slow-run alerts, kept right as late rows arrive."""
     output = OutputFolder(spark, output_dir)
-    run_from_tables(keep_incidents, data_dir, ["function_runs"], output, follow, every)
+    run_from_tables(keep_incidents, data_dir, ["function_runs"], output, intake)
     return read_incidents(output)
 
 
 def stream_failure_causes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
     """Failed executions with the error lines of their last quarter of an hour, whichever arrives first."""
     output = OutputFolder(spark, output_dir)
-    run_from_tables(keep_failure_causes, data_dir, ["function_runs", "run_logs"], output, follow, every)
+    run_from_tables(keep_failure_causes, data_dir, ["function_runs", "run_logs"], output, intake)
     return output.read("causes")
 
 
@@ -97,7 +99,8 @@ def judge_minutes(runs: DataFrame) -> DataFrame:
         .otherwise(last_quick + (first_slow - last_quick) * past_last_quick > limit)
     )
     error_rate = F.count_if(ended_with(ERROR)) / MINUTE
-    return by_minute(executions(runs, "status", "duration_ms")).agg(
+    return per_minute(
+        executions(runs, "status", "duration_ms"),
         *((error_rate > alert.threshold).alias(alert.name) for alert in (PROCESSING_FAILURE, HIGH_ERROR_RATE)),
         is_slow.alias(LONG_PROCESSING_TIME.name),
     )
@@ -134,12 +137,12 @@ def keep_failure_causes(
     lines = (
         logs.where(is_error_level("log_level") & F.col("execution_id").isNotNull())
         .select("log_id", "execution_id", F.col("ts").alias("logged_at"), "message")
-        .dropDuplicates(["log_id"])
+        .dropDuplicates(["log_id", "logged_at"])
         .withColumn("lane", F.pmod(F.hash("log_id"), F.lit(lanes)))
     )
     causes = (
         lines.join(failures, ["execution_id", "lane"])
-        .where(F.col("logged_at").between(plus_seconds("failed_at", -CAUSE_WINDOW), F.col("failed_at")))
+        .where(F.col("logged_at").between(F.col("failed_at") - CAUSE_WINDOW, F.col("failed_at")))
         .select("log_id", "execution_id", "function_name", "status", "failed_at", "logged_at", "message")
     )
     return [append_table(causes, output, "causes", pace)]

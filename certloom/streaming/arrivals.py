@@ -1,6 +1,7 @@
 """Feeding a live job from a folder of tables: by following new files, or by replaying an archive."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,31 +27,49 @@ ARRIVAL_TIMES = {
     "run_logs": "received_at",
 }
 
+# The column by which the live jobs keep state on each table.
+EVENT_TIMES = {"delivery_attempts": "snapshot_ts", "function_runs": "ts", "run_logs": "ts"}
+
 LiveJob = Callable[..., Sequence[StreamingQuery]]
 
 
-def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with that table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+@dataclass(frozen=True)
+class Intake:
+    """How a live job gets its rows. Without `follow` or `every` the tables are an archive, which is replayed.
 
+    follow: each table is a folder that files keep arriving in; take up the new ones, then end.
+    every: do not end, but look for new files at this interval, such as '1 minute'.
+    forget_after: a watermark, such as '7 days'. Older state is released, and rows that late are ignored.
+    files_per_batch: a backlog is worked off in batches of this many files.
+    """
 
-def run_from_tables(
-    job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFolder, follow: bool, every: str | None
-) -> None:
-    """Run `job(*streams, output, pace)` to its end.
+    follow: bool = False
+    every: str | None = None
+    forget_after: str | None = None
+    files_per_batch: int = 10_000
 
-    With `follow`, each table is a folder that files keep arriving in. The job takes up what is new
-    since its last run and ends; or, given an interval such as '1 minute', keeps going. Otherwise
-    the tables are an archive, which is replayed.
-    """
-    if follow or every:
-        streams = (read_stream(output.spark, f"{data_dir}/{table}.parquet", table) for table in tables)
-        wait_for(job(*streams, output, Pace(every)))
+
+REPLAY = Intake()
+
+
+def read_stream(spark: SparkSession, folder: str, table: str, intake: Intake = REPLAY) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with that table's declared schema."""
+    stream = spark.readStream.load(folder, "parquet", SCHEMAS[table], maxFilesPerTrigger=intake.files_per_batch)
+    if intake.forget_after and table in EVENT_TIMES:
+        return stream.withWatermark(EVENT_TIMES[table], intake.forget_after)
+    return stream
+
+
+def run_from_tables(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFolder, intake: Intake) -> None:
+    """Run `job(*streams, output, pace)` to its end."""
+    if intake.follow or intake.every:
+        streams = (read_stream(output.spark, f"{data_dir}/{table}.parquet", table, intake) for table in tables)
+        wait_for(job(*streams, output, Pace(intake.every)))
     else:
-        replay(job, data_dir, tables, output)
+        replay(job, data_dir, tables, output, intake)
 
 
-def replay(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFolder) -> None:
+def replay(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFolder, intake: Intake) -> None:
     """Rebuild a live job's tables by delivering archived rows, unchanged, in the order they once arrived.
 
     The job stops after each delivery and resumes from its checkpoint for the next. Since the size
@@ -67,7 +86,8 @@ def replay(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFol
     pace = Pace(state_partitions=min(needed, shuffle_partitions(spark)))
     for delivery in zip(*deliveries):
         side_by_side(spark, *(partial(rows.write.parquet, folder, "append") for rows, folder in zip(delivery, folders)))
-        wait_for(job(*(read_stream(spark, folder, table) for folder, table in zip(folders, tables)), output, pace))
+        streams = (read_stream(spark, folder, table, intake) for folder, table in zip(folders, tables))
+        wait_for(job(*streams, output, pace))
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

@@ -12,16 +12,16 @@ from certloom.operators.executions import (
     FUNCTION_MINUTE,
     LONG_PROCESSING_TIME,
     SLOW_FRACTION,
-    by_minute,
-    by_trailing_window,
     ended_with,
     executions,
     outcome_counts,
+    per_minute,
+    per_trailing_window,
     timed_executions,
     with_rates,
 )
 from certloom.sinks.folders import OutputFolder
-from certloom.streaming.arrivals import run_from_tables
+from certloom.streaming.arrivals import REPLAY, Intake, run_from_tables
 from certloom.streaming.batches import CATCH_UP, Pace, append_table, keep_table
 
 LATE_AFTER = 10 * MINUTE
@@ -30,38 +30,38 @@ GAUGE_KEY = ("function_name", "metric")
 
 
 def stream_execution_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
     """Live counts and durations per function and minute. Very late executions are counted apart."""
     output = OutputFolder(spark, output_dir)
-    run_from_tables(keep_execution_counts, data_dir, ["function_runs"], output, follow, every)
+    run_from_tables(keep_execution_counts, data_dir, ["function_runs"], output, intake)
     return output.read("minutes", key=FUNCTION_MINUTE)
 
 
 def stream_success_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
     """The live success rate, colour band and error rate over a trailing five minutes."""
     output = OutputFolder(spark, output_dir)
-    run_from_tables(keep_success_rate, data_dir, ["function_runs"], output, follow, every)
+    run_from_tables(keep_success_rate, data_dir, ["function_runs"], output, intake)
     return output.read("windows", key=WINDOW_KEY)
 
 
 def stream_duration_p95(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
     """The live 95th-percentile processing time per function and minute."""
     output = OutputFolder(spark, output_dir)
-    run_from_tables(keep_duration_p95, data_dir, ["function_runs"], output, follow, every)
+    run_from_tables(keep_duration_p95, data_dir, ["function_runs"], output, intake)
     return output.read("minutes", key=FUNCTION_MINUTE)
 
 
 def stream_log_gauges(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
     """Each function's latest numbers of records processed and events sent, from the live log."""
     output = OutputFolder(spark, output_dir)
-    run_from_tables(keep_log_gauges, data_dir, ["run_logs"], output, follow, every)
+    run_from_tables(keep_log_gauges, data_dir, ["run_logs"], output, intake)
     return output.read("gauges", key=GAUGE_KEY)
 
 
@@ -72,14 +72,15 @@ def keep_execution_counts(runs: DataFrame, output: OutputFolder, pace: Pace = CA
     """
     late = F.col("received_at") > plus_seconds("ts", LATE_AFTER)
     duration = F.when(~late & is_finite("duration_ms"), F.col("duration_ms"))
-    minutes = by_minute(executions(runs, "status", "duration_ms", "received_at")).agg(
+    minutes = per_minute(
+        executions(runs, "status", "duration_ms", "received_at"),
         F.count_if(~late).alias("executions"),
         F.count_if(~late & ended_with(ERROR)).alias("errors"),
         F.count_if(late).alias("late_executions"),
         F.avg(duration).alias("avg_ms"),
         F.max(duration).alias("max_ms"),
     )
-    set_aside = runs.where(late).dropDuplicates(["execution_id"])
+    set_aside = runs.where(late).dropDuplicates(["execution_id", "ts"])
     return [
         keep_table(minutes, output, "minutes", FUNCTION_MINUTE, pace),
         append_table(set_aside, output.subfolder("late"), "executions", pace),
@@ -88,14 +89,14 @@ def keep_execution_counts(runs: DataFrame, output: OutputFolder, pace: Pace = CA
 
 def keep_success_rate(runs: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
     """Keep `windows`. A late execution corrects the five windows it belongs to."""
-    windows = by_trailing_window(executions(runs, "status"), "ts").agg(*outcome_counts())
+    windows = per_trailing_window(executions(runs, "status"), "ts", *outcome_counts())
     return [keep_table(with_rates(windows).drop("errors"), output, "windows", WINDOW_KEY, pace)]
 
 
 def keep_duration_p95(runs: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
     """Keep `minutes`. A minute's state is a bounded summary, good to 0.1 % by rank, not its durations."""
     p95 = F.percentile_approx("duration_ms", SLOW_FRACTION, accuracy=1000)
-    minutes = by_minute(timed_executions(runs)).agg(F.count("*").alias("timed_runs"), p95.alias("p95_ms"))
+    minutes = per_minute(timed_executions(runs), F.count("*").alias("timed_runs"), p95.alias("p95_ms"))
     judged = minutes.withColumn("breaching", F.col("p95_ms") > LONG_PROCESSING_TIME.threshold)
     return [keep_table(judged, output, "minutes", FUNCTION_MINUTE, pace)]
 
@@ -111,7 +112,7 @@ def keep_log_gauges(logs: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP
         logs.withColumns(figures)
         .dropna("all", subset=list(figures))
         .select("log_id", "function_name", "ts", *figures)
-        .dropDuplicates(["log_id"])
+        .dropDuplicates(["log_id", "ts"])
         .unpivot(["log_id", "function_name", "ts"], list(figures), "metric", "value")
         .where(F.col("value").isNotNull())
         .groupBy(*GAUGE_KEY)

@@ -6,16 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from certloom.model import HTTP_OK, SNAPSHOT
 from certloom.sinks.folders import OutputFolder
-from certloom.streaming.arrivals import run_from_tables
+from certloom.streaming.arrivals import REPLAY, Intake, run_from_tables
 from certloom.streaming.batches import CATCH_UP, Pace, keep_table
 
 
 def stream_delivery_progress(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
     """Per snapshot: the attempts so far, and how many records are sent or still failing."""
     output = OutputFolder(spark, output_dir)
-    run_from_tables(keep_progress, data_dir, ["delivery_attempts"], output, follow, every)
+    run_from_tables(keep_progress, data_dir, ["delivery_attempts"], output, intake)
     return output.read("progress", key=SNAPSHOT)
 
 

@@ -16,26 +16,26 @@ from certloom.plans.ingest.grids import rejected_responses, standard_records
 from certloom.sinks.folders import Load, OutputFolder
 from certloom.sources.grids import decode_grids
 from certloom.sources.tables import read_sheets, read_table
-from certloom.streaming.arrivals import run_from_tables
+from certloom.streaming.arrivals import REPLAY, Intake, run_from_tables
 from certloom.streaming.batches import CATCH_UP, Pace, start_loads, upsert
 
 
 def stream_matrix_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
     """The records of each workbook's newest usable sheet, replaced whenever a newer one is fetched."""
     output = OutputFolder(spark, output_dir)
     job = partial(keep_current_records, data_dir=data_dir)
-    run_from_tables(job, data_dir, ["sheet_fetches"], output, follow, every)
+    run_from_tables(job, data_dir, ["sheet_fetches"], output, intake)
     return read_current_records(output)
 
 
 def stream_grid_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: bool = False, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
     """Ingest grids into a record table by day, and return each day's counts as read from what is stored."""
     output = OutputFolder(spark, output_dir)
-    run_from_tables(keep_grid_records, data_dir, ["grid_responses"], output, follow, every)
+    run_from_tables(keep_grid_records, data_dir, ["grid_responses"], output, intake)
     return count_ingested(output)
 
 
@@ -50,7 +50,8 @@ def keep_current_records(
     version = F.struct("fetched_at", "sheet_id")
 
     def refresh(batch: DataFrame, load: Load) -> None:
-        sheets = read_sheets(output.spark, data_dir).only(batch).with_headers_read()
+        archive = read_sheets(output.spark, data_dir)
+        sheets = (archive if load.replaces else archive.only(batch)).with_headers_read()
         mappings = read_table(output.spark, data_dir, "cert_mappings")
         newest = (
             batch.join(sheets.headers, "sheet_id", "left_semi")

@@ -2,9 +2,12 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from certloom.sources.tables import SCHEMAS
 
@@ -26,6 +29,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} is not {wanted}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """A frame's physical plan, as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def edit_distance(one: str, other: str) -> int:
     """The least number of insertions, deletions and replacements between two texts."""
     costs = list(range(len(other) + 1))

@@ -8,6 +8,7 @@ import pytest
 from certloom import cli
 from certloom.catalog import JOBS
 from certloom.sources.tables import read_table
+from certloom.streaming.arrivals import REPLAY, Intake
 from tests.builders import june, record, rows_of
 
 
@@ -35,6 +36,18 @@ def test_options_take_the_types_of_the_parameters():
     assert sweep["sweep_time"] == datetime(2026, 8, 1, 12)
 
 
+def test_a_dataclass_parameter_is_built_from_its_own_options(monkeypatch):
+    def live_job(spark, data_dir: str, intake: Intake = REPLAY):
+        """A stand-in for a live job."""
+        raise InterruptedError(intake)
+
+    monkeypatch.setattr(cli, "JOBS", [live_job])
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: None)
+    with pytest.raises(InterruptedError) as called:
+        cli.main(["live_job", "in", "--follow", "--forget-after", "7 days"])
+    assert called.value.args == (Intake(follow=True, forget_after="7 days"),)
+
+
 def test_a_job_that_keeps_files_needs_an_output_folder(capsys):
     with pytest.raises(SystemExit):
         parsed("matrix_to_records", "in")

@@ -1,16 +1,21 @@
 """Envelopes as written, the outbox and queues, and delivery to a collector."""
 
+import json
 from contextlib import nullcontext
+from functools import partial
 from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 
 import pytest
 
-from certloom.plans.feed.accounting import undelivered_record_replay
-from certloom.plans.feed.delivery import collector_delivery, deliver
+from certloom.model import RECORD
+from certloom.operators.envelopes import ENVELOPE
+from certloom.plans.feed.accounting import reconcile_runs, undelivered_record_replay
+from certloom.plans.feed.delivery import collector_delivery, deliver_batches, deliver_outbox, outbox_delivery
 from certloom.plans.feed.events import batch_envelopes, processing_log_events, record_event_feed, summary_metric_events
+from certloom.plans.matrix.convert import matrix_to_records
 from certloom.sinks import remote
-from tests.builders import frame, json_lines, june, log, record, rows_of
+from tests.builders import MAPPINGS, frame, json_lines, june, line, log, record, rows_of, sheet
 
 RECORDS = [record(1, june(1), 0, notes=None), record(1, june(1), 1, "Q", "On Roadmap", "Q3FY26", region="North")]
 SETTINGS = [(1, "audit", "", "custom")]
@@ -26,7 +31,8 @@ def test_record_envelopes_keep_null_fields_and_take_overrides(spark, tables, out
     (envelope,) = json_lines(*output.paths("envelopes"))
     event = envelope.pop("event")
     route = {"index": "audit", "source": "sheet_integration", "sourcetype": "custom"}
-    assert envelope == {"time": june(1).timestamp(), **route}
+    assert list(envelope) == [*RECORD, "time", *route]
+    assert envelope.items() >= {"inventory_id": 1, "row_idx": 0, "time": june(1).timestamp(), **route}.items()
     assert len(event) == 13 and event["additional_information"] is None
 
 
@@ -68,17 +74,42 @@ def test_delivery_pauses_records_answers_and_resends_only_what_was_refused(spark
     records = frame(spark, "inventory_records", [record(1, june(1), row_idx) for row_idx in range(250)])
     envelopes = batch_envelopes(records, frame(spark, "feed_settings", SETTINGS))
     with pytest.raises(ConnectionError, match="403"):
-        deliver(envelopes, answering(lambda key: 403), output)
+        deliver_batches(envelopes, answering(lambda key: 403), output)
     assert output.loads() == []
 
     flaky = answering(lambda key: {"2": 503, "3": None}.get(key.rpartition("/")[2], 200), pause_seconds=0.05)
-    answers = deliver(envelopes, flaky, output, senders=1)
+    answers = deliver_batches(envelopes, flaky, output, senders=1)
     assert rows_of(answers, "batch_no", "events", "http_status") == [(1, 100, 200), (2, 100, 503), (3, 50, None)]
     (first,), _, (last,) = rows_of(answers, "attempted_at")
     assert (last - first).total_seconds() >= 0.1
 
-    answers = deliver(envelopes, answering(lambda key: 200), output)
+    answers = deliver_batches(envelopes, answering(lambda key: 200), output)
     assert rows_of(answers, "batch_no", "http_status") == [(1, 200), (2, 200), (2, 503), (3, None), (3, 200)]
+    totals = reconcile_runs(records, output.read("delivery_attempts"))
+    assert rows_of(totals, "sent", "sent_twice", "attempts", "complete") == [(250, 0, 400, True)]
+
+
+def test_the_main_jobs_envelopes_are_posted_once_and_without_their_ids(spark, tables, tmp_path, output):
+    outbox, received = output.subfolder("outbox"), tmp_path / "received"
+    with pytest.raises(FileNotFoundError, match="No envelopes"):
+        outbox_delivery(spark, outbox.path)
+    equal_lines = sheet(1, ["Alpha"], line("P", "✓"), line("P", "✓"))
+    matrix_to_records(spark, tables(sheet_rows=equal_lines, cert_mappings=MAPPINGS), outbox.path, feed=True)
+
+    def keep(body, key):
+        if not key.startswith("test/"):
+            (received / key).write_bytes(body)
+        return 200
+
+    received.mkdir()
+    for _ in range(2):
+        answers = deliver_outbox(outbox, SimpleNamespace(pause_seconds=0, post=keep), output.subfolder("delivery"))
+        assert rows_of(answers, "http_status") == [(200,)] * 4
+
+    folders = [path for kind in ("record", "summary", "log") for path in outbox.paths(f"{kind}_events")]
+    stored = [{part: written[part] for part in ENVELOPE} for written in json_lines(*folders)]
+    as_text = partial(json.dumps, sort_keys=True)
+    assert sorted(map(as_text, json_lines(received))) == sorted(map(as_text, stored))
 
 
 def test_a_dry_run_checks_envelopes_but_does_not_count_as_delivery(spark, tables, output):

@@ -204,6 +204,13 @@ def test_exports_read_back_equal_and_replace_only_their_own_snapshot(spark, outp
     assert contents() == {june(1): as_written(long), june(1, second=0.5): as_written(corrected)}
 
 
+def test_the_latest_snapshot_of_a_folder_is_loaded_with_all_its_parts(spark, output, as_if_huge):
+    newest = [record(1, june(2), row_idx, f"P{row_idx}") for row_idx in range(9)]
+    export_snapshots(frame(spark, "inventory_records", [record(1, june(1), 0, "Outdated"), *newest]), output)
+    loaded = latest_snapshot_load(spark, *output.paths("snapshots"), loose_files=True)
+    assert [row[-1] for row in rows_of(loaded, "object_id", "row_idx", "product")] == [f"P{at}" for at in range(9)]
+
+
 def test_a_sweep_removes_expired_files_from_the_copy_once(spark, tables, output):
     expired, kept = (1, "b", "old.csv", june(1, 0), "old"), (2, "b", "new.csv", june(1, 0, second=0.001), "new")
     data_dir = tables(bucket_objects=[expired, kept])

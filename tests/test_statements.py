@@ -4,13 +4,17 @@ import pytest
 
 from certloom.catalog import JOBS
 from certloom.statements import statement, statement_names
-from tests.compare import assert_same_rows, connect
+from tests.compare import assert_same_rows, connect, plan_of
 
 STATED_JOBS = {job.__name__: job for job in JOBS if job.__name__ in statement_names()}
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_agrees_with_its_statement(spark, odd_dir, as_if_huge, name):
     expected = connect(odd_dir).sql(statement(name)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(STATED_JOBS[name](spark, odd_dir).toArrow(), expected)
+    result = STATED_JOBS[name](spark, odd_dir)
+    assert_same_rows(result.toArrow(), expected)
+    plan = plan_of(result)
+    assert [step for step in SLOW_STEPS if step in plan] == []

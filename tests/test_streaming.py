@@ -8,11 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from certloom.operators.tuning import session_settings
 from certloom.sinks import folders
-from certloom.streaming.alerts import stream_alert_incidents, stream_failure_causes
-from certloom.streaming.arrivals import read_stream
+from certloom.streaming.alerts import keep_failure_causes, keep_incidents, stream_alert_incidents, stream_failure_causes
+from certloom.streaming.arrivals import Intake, read_stream, wait_for
 from certloom.streaming.batches import Pace
-from certloom.streaming.dashboard import GAUGE_KEY, keep_log_gauges, stream_execution_counts, stream_log_gauges
-from certloom.streaming.delivery import stream_delivery_progress
+from certloom.streaming.dashboard import (
+    GAUGE_KEY,
+    keep_log_gauges,
+    keep_success_rate,
+    stream_execution_counts,
+    stream_log_gauges,
+)
+from certloom.streaming.delivery import keep_progress, stream_delivery_progress
 from certloom.streaming.ingest import stream_grid_ingest, stream_matrix_refresh
 from tests.builders import MAPPINGS, arrow_table, files_in, june, line, log, rows_of, run, sheet
 
@@ -36,7 +42,7 @@ def arrive(tmp_path):
 def catch_up(spark, arrive, output):
     """Lets rows arrive, then restarts a job on them. Every third load replaces the earlier ones."""
     with session_settings(spark, {folders.MAX_LOADS_SETTING: "2"}):
-        yield lambda job, **rows_by_table: job(spark, arrive(**rows_by_table), output.path, follow=True)
+        yield lambda job, **rows_by_table: job(spark, arrive(**rows_by_table), output.path, Intake(follow=True))
 
 
 def test_repeats_count_once_and_late_executions_are_set_aside(catch_up, output):
@@ -128,3 +134,33 @@ def test_a_running_job_keeps_the_newest_reading_and_its_folder_cannot_be_replaye
     assert rows_of(output.read("gauges", key=GAUGE_KEY)) == [("f", "records_processed", 2, 7, june(2))]
     with pytest.raises(ValueError, match="new output folder"):
         stream_log_gauges(spark, data_dir, output.path)
+
+
+@pytest.mark.parametrize(
+    "job, names",
+    [
+        (keep_success_rate, ["function_runs"]),
+        (keep_incidents, ["function_runs"]),
+        (keep_failure_causes, ["function_runs", "run_logs"]),
+        (keep_progress, ["delivery_attempts"]),
+    ],
+)
+def test_a_watermark_releases_the_state_of_every_step(spark, arrive, output, job, names):
+    days = (1, 20)
+    data_dir = arrive(
+        function_runs=[run(day, june(day), "error") for day in days],
+        run_logs=[log(day, day, june(day), "❌ Made up", "error") for day in days],
+        delivery_attempts=[(day, 1, june(day), 0, june(day), 200) for day in days],
+    )
+    streams = (read_stream(spark, f"{data_dir}/{name}.parquet", name, Intake(forget_after="7 days")) for name in names)
+    (query,) = job(*streams, output)
+    wait_for([query])
+    assert all(step.numRowsRemoved > 0 for step in query.lastProgress.stateOperators)
+
+
+def test_a_backlog_is_worked_off_in_batches(spark, arrive, output):
+    for day in (1, 2, 3):
+        data_dir = arrive(run_logs=[log(day, 1, june(day), f"✅ Generated {day} compliance records")])
+    gauges = stream_log_gauges(spark, data_dir, output.path, Intake(follow=True, files_per_batch=2))
+    assert rows_of(gauges, "readings", "latest_value") == [(3, 3)]
+    assert len(output.loads()) == 2
