@@ -94,7 +94,7 @@ class FolderLibrary:
     uri: str
 
     def download(self, name: str) -> tuple[int | None, bytes | None]:
-        if "/" in name:
+        if not _is_file_name(name):
             return int(HTTPStatus.BAD_REQUEST), None
         file_system, root = open_file_system(self.uri)
         try:
@@ -106,7 +106,7 @@ class FolderLibrary:
             return None, None
 
     def upload(self, name: str, chunks: Iterable[bytes]) -> int | None:
-        if "/" in name:
+        if not _is_file_name(name):
             return int(HTTPStatus.BAD_REQUEST)
         file_system, root = open_file_system(self.uri)
         try:
@@ -116,6 +116,10 @@ class FolderLibrary:
         return int(HTTPStatus.CREATED)
 
 
+def _is_file_name(name: str) -> bool:
+    return name not in ("", ".", "..") and "/" not in name and "\0" not in name
+
+
 def _call(request: Request, authorization: str) -> tuple[int | None, bytes | None]:
     """Make a request. The credentials are not passed on if it is redirected."""
     request.add_unredirected_header("Authorization", authorization)

@@ -1,7 +1,9 @@
 """Reading xlsx workbooks from a table, a folder or a document library, and writing them."""
 
+import re
 from io import BytesIO
-from zipfile import ZipFile
+from xml.dom.minidom import parseString
+from zipfile import BadZipFile, ZipFile
 
 from certloom.operators.sheets import LEADING_HEADINGS
 from certloom.plans.matrix.convert import RECORDS_FILE, workbook_to_records
@@ -10,6 +12,7 @@ from certloom.plans.matrix.sync import sync_tracked_workbooks
 from certloom.sinks.workbooks import write_workbooks
 from certloom.sources.files import read_workbook_folder
 from certloom.sources.workbooks import INVENTORY_TAB, decode_workbooks
+from certloom.statements import statement
 from tests.builders import (
     MAPPINGS,
     csv_rows,
@@ -23,10 +26,55 @@ from tests.builders import (
     workbook,
     xlsx_row,
 )
+from tests.compare import assert_same_rows, connect
 
 PLAIN_TAB = xlsx_row(4, [*LEADING_HEADINGS, "Alpha"]) + xlsx_row(5, line("P", "Yes")) + xlsx_row(6, line("Q", "No"))
 
 
+def read_by_dom(content: bytes) -> dict[tuple[int, int], str]:
+    """A second, naive reader: the inventory tab's non-empty texts by (row, column)."""
+    archive = ZipFile(BytesIO(content))
+
+    def find(part, tag):
+        return parseString(archive.read(part)).getElementsByTagNameNS("*", tag) if part in archive.namelist() else []
+
+    def text_of(element, tag):
+        return "".join(piece.data for node in element.getElementsByTagNameNS("*", tag) for piece in node.childNodes)
+
+    links = {tab.getAttribute("name"): tab.getAttribute("r:id") for tab in find("xl/workbook.xml", "sheet")}
+    parts = {
+        link.getAttribute("Id"): "xl/" + link.getAttribute("Target").removeprefix("/xl/")
+        for link in find("xl/_rels/workbook.xml.rels", "Relationship")
+    }
+    shared = {str(at): text_of(item, "t") for at, item in enumerate(find("xl/sharedStrings.xml", "si"))}
+    spellings = {"s": shared, "b": {"0": "False", "1": "True"}}
+    texts = {}
+    for cell in find(parts.get(links.get(INVENTORY_TAB)), "c"):
+        letters, number = re.fullmatch("([A-Z]+)([0-9]+)", cell.getAttribute("r")).groups()
+        column = sum(26**place * (ord(letter) - 64) for place, letter in enumerate(reversed(letters)))
+        stored = text_of(cell, "v") or text_of(cell, "t")
+        texts[int(number) - 1, column - 1] = spellings.get(cell.getAttribute("t"), {}).get(stored, stored)
+    return {address: text for address, text in texts.items() if text}
+
+
+def test_stored_workbooks_give_the_records_of_their_sheets(spark, medium_dir, tables):
+    sheet_rows = []
+    for file in stored_rows(medium_dir, "workbook_files"):
+        try:
+            texts = read_by_dom(file["content"] or b"")
+        except BadZipFile:
+            continue
+        height, width = (max((address[axis] + 1 for address in texts), default=0) for axis in (0, 1))
+        sheet_rows += [(file["file_id"], row, [texts.get((row, at)) for at in range(width)]) for row in range(height)]
+    mappings = [tuple(entry.values()) for entry in stored_rows(medium_dir, "cert_mappings")]
+    sheets = connect(tables(sheet_rows=sheet_rows, cert_mappings=mappings), ["sheet_rows", "cert_mappings"])
+
+    expected = sheets.sql(statement("matrix_to_records")).to_arrow_table()
+    records = workbook_to_records(spark, medium_dir).withColumnRenamed("file_id", "sheet_id")
+    assert expected.num_rows > 0
+    assert_same_rows(records.toArrow(), expected)
+
+
 def test_all_kinds_of_cell_become_text_within_the_used_range(spark):
     shared = (
         "<si><t> a </t></si>"
@@ -92,7 +140,7 @@ def test_tracked_workbooks_are_downloaded_converted_and_uploaded(spark, tables,
     library.mkdir()
     (library / "über.xlsx").write_bytes(workbook({INVENTORY_TAB: PLAIN_TAB}))
     (library / "broken.xlsx").write_bytes(b"made up for the test")
-    names = ["über.xlsx", "über.xlsx", "broken.xlsx", "gone.xlsx", "../outside.xlsx"]
+    names = ["über.xlsx", "über.xlsx", "broken.xlsx", "gone.xlsx", "../outside.xlsx", "nul\0.xlsx"]
     fetches = [(at, at, name, june(1)) for at, name in enumerate(names)]
     report = sync_tracked_workbooks(spark, tables(sheet_fetches=fetches, cert_mappings=MAPPINGS), library=str(library))
 
@@ -100,6 +148,7 @@ def test_tracked_workbooks_are_downloaded_converted_and_uploaded(spark, tables,
         ("../outside.xlsx", 400, None, 0, None),
         ("broken.xlsx", 200, "unreadable", 0, None),
         ("gone.xlsx", 404, None, 0, None),
+        ("nul\0.xlsx", 400, None, 0, None),
         ("über.xlsx", 200, None, 2, 201),
     ]
     (uploaded,) = library.glob("über.xlsx - *.csv")
