@@ -56,9 +56,9 @@ def text_array(values: Iterable[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
-def position_of(headings: Column | str, heading: Column | str) -> Column:
-    """The position, from 0, of the leftmost such heading; -1 without one, so `get` gives null."""
-    return (F.array_position(headings, heading) - 1).cast("int")
+def position_of(texts: Column | str, text: Column | str) -> Column:
+    """A text's leftmost position in an array, from 0; -1 if it is not there, so that `get` gives null."""
+    return (F.array_position(texts, text) - 1).cast("int")
 
 
 def words(text: Column | str) -> Column:

@@ -21,7 +21,6 @@ def first_records(records: DataFrame, sheet: Sequence[str], certifications: Sequ
     return first_per(
         records.fillna("", subset=FIELDS).withColumn("certification", known),
         [*sheet, "product", "certification"],
-        ["row_idx"],
         [*PRODUCT_DETAILS, *STANDING],
     )
 

@@ -33,13 +33,14 @@ def join_snapshots(records: DataFrame, facts: DataFrame) -> DataFrame:
     return join_facts(records, facts, SNAPSHOT)
 
 
-def first_per(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, the `order` columns and `values` of its first row, and its number of `copies`.
+def first_per(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key within a snapshot: its lowest row_idx, that row's `values`, and its number of `copies`.
 
     This is an aggregate and not a window, so a key with very many copies shrinks before the shuffle.
+    If the values are numbers or flags and not text, Spark does not even have to sort.
     """
-    first = F.min(F.struct(*order, *values)).alias("first")
-    return rows.groupBy(*key).agg(first, F.count("*").alias("copies")).select(*key, "first.*", "copies")
+    firsts = (F.min_by(name, "row_idx").alias(name) for name in values)
+    return rows.groupBy(*key).agg(F.min("row_idx").alias("row_idx"), *firsts, F.count("*").alias("copies"))
 
 
 def item_states(records: DataFrame, values: Sequence[str], calendar: DataFrame | None = None) -> DataFrame:
@@ -51,4 +52,4 @@ def item_states(records: DataFrame, values: Sequence[str], calendar: DataFrame |
     if calendar is not None:
         records = join_snapshots(records, calendar)
         facts = [name for name in calendar.columns if name not in SNAPSHOT]
-    return first_per(records.fillna("", subset=FIELDS), [*ITEM, "snapshot_ts", *facts], ["row_idx"], values)
+    return first_per(records.fillna("", subset=FIELDS), [*ITEM, "snapshot_ts", *facts], values)

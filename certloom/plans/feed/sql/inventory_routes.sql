@@ -1,3 +1,4 @@
+-- Each inventory's route at the collector: its own settings, else the defaults.
 SELECT inventory_id,
        coalesce(nullif(event_index, ''), 'product_compliance') AS "index",
        coalesce(nullif(event_source, ''), 'sheet_integration') AS source,

@@ -42,7 +42,7 @@ def merge_snapshots(records: DataFrame, store: OutputFolder) -> None:
     sightings = records.fillna("", subset=FIELDS).withColumns({"first_seen": seen, "last_seen": seen}).select(*SIGHTING)
     arriving = records.groupBy("inventory_id").agg(F.max(seen).alias("arriving_ts"))
 
-    with store.publish(replace=store.needs_compaction()) as load:
+    with store.publish(updating=True) as load:
         rewritten = arriving.join(_stored_inventories(store), "inventory_id", "full" if load.replaces else "left")
         if store.loads():
             sightings = sightings.unionByName(_stored_items(store, rewritten).select(*SIGHTING))

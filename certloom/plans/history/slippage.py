@@ -25,10 +25,10 @@ def follow_promises(records: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*ITEM).orderBy("snapshot_ts").rowsBetween(Window.unboundedPreceding, -1)
     quarter, before = F.col("quarter"), F.col("quarter_before")
     promise_time = F.when(quarter.isNotNull(), F.col("snapshot_ts"))
+    states = {"quarter": promised_quarter(), "is_met": has_status(COMPLIANT)}
     return (
-        item_states(records, ["compliance_status", "roadmap_quarter"])
-        .withColumn("quarter", promised_quarter())
-        .where(has_status(ON_ROADMAP, COMPLIANT))
+        item_states(records.withColumns(states), list(states))
+        .where(quarter.isNotNull() | F.col("is_met"))
         .withColumn("quarter_before", F.last(quarter, ignorenulls=True).over(earlier))
         .where(quarter.isNotNull() | before.isNotNull())
         .groupBy(*ITEM)
@@ -37,7 +37,7 @@ def follow_promises(records: DataFrame) -> DataFrame:
             F.min_by(quarter, promise_time).alias("first"),
             F.max_by(quarter, promise_time).alias("last"),
             F.count_if(quarter > before).alias("slips"),
-            F.min(F.when(has_status(COMPLIANT), F.col("snapshot_ts"))).alias("achieved_at"),
+            F.min(F.when(F.col("is_met"), F.col("snapshot_ts"))).alias("achieved_at"),
         )
         .select(
             *ITEM,

@@ -1,3 +1,4 @@
+-- The record that stands for each item in each snapshot, with that snapshot's neighbours.
 SELECT * EXCLUDE (product_area, region, category, subcategory)
 FROM ${records_without_nulls}
 JOIN ${snapshot_calendar} USING (inventory_id, snapshot_ts)

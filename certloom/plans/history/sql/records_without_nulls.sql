@@ -1,3 +1,4 @@
+-- All records, with '' for null.
 SELECT inventory_id, snapshot_ts, row_idx,
        coalesce(product, '') AS product,
        coalesce(feature, '') AS feature,

@@ -51,7 +51,7 @@ def update_history(archive: DataFrame, store: OutputFolder) -> None:
     inventory that received a late snapshot, older than one already stored, is rebuilt, and only
     then must the archive still hold its earlier snapshots.
     """
-    with store.publish(replace=store.needs_compaction()) as load:
+    with store.publish(updating=True) as load:
         resume_at, rebuild = F.col("resume_at"), F.col("rebuild")
         calendar = checkpoint(_plan_update(archive, store).where(resume_at.isNotNull() | F.lit(load.replaces)))
         spans = _snapshot_spans(archive, calendar.where(rebuild | (F.col("snapshot_ts") >= resume_at)))

@@ -1,3 +1,4 @@
+-- Each response's header and data rows, and why it is unusable if it is.
 WITH parsed AS (
     SELECT *, if(json_valid(body), body, NULL)::JSON AS document FROM grid_responses
 ), shaped AS (

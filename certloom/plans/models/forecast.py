@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from certloom.functions.cells import has_status
 from certloom.functions.numbers import sum_where
+from certloom.functions.text import position_of, text_array
 from certloom.model import ITEM, STATUSES
 from certloom.operators.mapping import only_mapped
 from certloom.operators.snapshots import item_states, snapshot_calendar
@@ -22,9 +23,12 @@ def count_moves(records: DataFrame, mappings: DataFrame) -> DataFrame:
     """Items counted by certification, status, status in the next snapshot if any, and whether they are current."""
     in_time = Window.partitionBy(*ITEM).orderBy("snapshot_ts")
     is_held_next = F.lead("snapshot_ts").over(in_time) == F.col("next_ts")
+    statuses = text_array(STATUSES)
+    numbered = only_mapped(records, mappings).withColumn("status_no", position_of(statuses, F.col("compliance_status")))
     return (
-        item_states(only_mapped(records, mappings), ["compliance_status"], snapshot_calendar(records, "next_ts"))
-        .where(has_status(*STATUSES))
+        item_states(numbered, ["status_no"], snapshot_calendar(records, "next_ts"))
+        .where(F.col("status_no") >= 0)
+        .withColumn("compliance_status", F.get(statuses, F.col("status_no")))
         .withColumn("next_status", F.when(is_held_next, F.lead("compliance_status").over(in_time)))
         .groupBy("certification", "compliance_status", "next_status", F.col("next_ts").isNull().alias("is_current"))
         .count()
@@ -54,7 +58,7 @@ def project_mix(moves: DataFrame, steps: int = STEPS) -> DataFrame:
         F.array(*(F.array(*(chance(start, end) for start in STATUSES)) for end in STATUSES)).alias("chances_into"),
     )
     mixes = F.aggregate(F.array_repeat(F.lit(0), steps), F.array("mix"), add_step)
-    shares = F.map_from_arrays(F.lit(list(STATUSES)), "mix")
+    shares = F.map_from_arrays(text_array(STATUSES), "mix")
     return (
         chains.where(F.col("current") > 0)
         .select("certification", F.posexplode(mixes).alias("step", "mix"))

@@ -16,9 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from certloom.functions.cells import has_status
 from certloom.functions.text import or_empty, words
-from certloom.model import ITEM, RECORD
-from certloom.operators.snapshots import ITEM_STATE, item_states, snapshot_calendar
+from certloom.model import ITEM, ON_ROADMAP, RECORD
+from certloom.operators.snapshots import item_states, snapshot_calendar
 from certloom.plans.history.slippage import promised_quarter
 from certloom.plans.models.saved import save_model
 from certloom.sinks.folders import OutputFolder
@@ -47,9 +48,9 @@ def label_promises(records: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*ITEM).orderBy("snapshot_ts")
     is_held_next = F.lead("snapshot_ts").over(in_time) == F.col("next_ts")
     postponed = F.coalesce(F.lead("quarter").over(in_time) > F.col("quarter"), F.lit(False))
+    states = {"quarter": promised_quarter(), "notes": F.when(has_status(ON_ROADMAP), F.col("notes"))}
     return (
-        item_states(records, ITEM_STATE, snapshot_calendar(records, "next_ts", "age"))
-        .withColumn("quarter", promised_quarter())
+        item_states(records.withColumns(states), list(states), snapshot_calendar(records, "next_ts", "age"))
         .withColumn("slipped", F.when(is_held_next, postponed))
         .where(F.col("quarter").isNotNull())
         .select(*RECORD, "age", *CATEGORIES, "notes", "slipped")

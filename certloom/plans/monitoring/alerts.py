@@ -1,5 +1,7 @@
 """The alert conditions, evaluated over the whole history of executions."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +29,23 @@ BURST_SECONDS = 5 * MINUTE
 _BLOCK_SECONDS = 10
 
 
-def high_error_rate_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_error_rate_alert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    errors_per_second: float = HIGH_ERROR_RATE.threshold,
+    minutes: int = HIGH_ERROR_RATE.minutes,
+) -> DataFrame:
     """More than five errors per second, sustained for five minutes."""
-    return watch_error_rate(read_table(spark, data_dir, "function_runs"))
+    alert = replace(HIGH_ERROR_RATE, threshold=errors_per_second, minutes=minutes)
+    return watch_error_rate(read_table(spark, data_dir, "function_runs"), alert)
 
 
-def error_burst_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_burst_alert(
+    spark: SparkSession, data_dir: str, *, more_than: int = BURST_ERRORS, seconds: int = BURST_SECONDS
+) -> DataFrame:
     """More than five errors within the last five minutes."""
-    return find_error_bursts(read_table(spark, data_dir, "function_runs"))
+    return find_error_bursts(read_table(spark, data_dir, "function_runs"), more_than, seconds)
 
 
 def processing_failure_alert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +53,16 @@ def processing_failure_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_failure_incidents(read_table(spark, data_dir, "function_runs"))
 
 
-def slow_run_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def slow_run_alert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    p95_ms: float = LONG_PROCESSING_TIME.threshold,
+    minutes: int = LONG_PROCESSING_TIME.minutes,
+) -> DataFrame:
     """A 95th-percentile processing time above five minutes, sustained for five minutes."""
-    return watch_durations(read_table(spark, data_dir, "function_runs"))
+    alert = replace(LONG_PROCESSING_TIME, threshold=p95_ms, minutes=minutes)
+    return watch_durations(read_table(spark, data_dir, "function_runs"), alert)
 
 
 def watch_error_rate(runs: DataFrame, alert: Alert = HIGH_ERROR_RATE) -> DataFrame:

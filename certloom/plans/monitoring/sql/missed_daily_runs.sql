@@ -1,7 +1,8 @@
 WITH runs AS ${distinct_executions},
 slots AS (
     SELECT function_name,
-           (unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY)) + INTERVAL 6 HOURS)::TIMESTAMPTZ AS opens
+           (unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY)) + INTERVAL 6 HOURS)::TIMESTAMPTZ
+               AS opens
     FROM runs
     GROUP BY 1
 ), placed AS (

@@ -1,3 +1,4 @@
+-- The counts and rates of every five-minute window that holds an execution.
 SELECT function_name, minute_start + to_minutes(step) AS window_end, count(*) AS executions,
        count(*) FILTER (status = 'success') AS successes,
        100 * successes / executions AS success_pct,

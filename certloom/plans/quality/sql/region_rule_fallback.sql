@@ -6,7 +6,9 @@ WITH names AS (
     GROUP BY certification
 )
 SELECT n.certification,
-       CASE WHEN m.certification IS NOT NULL THEN 'mapping' WHEN fits_rule THEN 'rule' ELSE 'default' END AS resolved_by,
+       CASE WHEN m.certification IS NOT NULL THEN 'mapping'
+            WHEN fits_rule THEN 'rule'
+            ELSE 'default' END AS resolved_by,
        coalesce(m.region, if(fits_rule, 'Westland', 'Global')) AS region,
        coalesce(m.category, if(fits_rule, 'Public Sector', '')) AS category,
        coalesce(m.subcategory, if(fits_rule, 'National Agencies', '')) AS subcategory,

@@ -71,18 +71,20 @@ def roll_up_coverage(records: DataFrame) -> DataFrame:
         "compliant": count_status(COMPLIANT),
         "on_roadmap": count_status(ON_ROADMAP),
     }
-    depth = len(LEVELS) - F.bit_count(F.grouping_id())
-    totals = (F.sum(name).alias(name) for name in counts)
-    # Spark's rollup of no rows lacks even the grand total.
-    grand_total = records.sparkSession.range(1).select(*map(F.lit, [0, *[SUBTOTAL] * len(LEVELS)]))
-    return (
+    by_product = (
         records.fillna("", subset=LEVELS)
         .groupBy(*LEVELS, blank_to_null("product").alias("product"))
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .rollup(*LEVELS)
-        .agg(depth.alias("depth"), *totals, F.count_distinct("product").alias("products"))
-        .fillna(SUBTOTAL, subset=LEVELS)
-        .join(grand_total.toDF("depth", *LEVELS), ["depth", *LEVELS], "full")
+    )
+    totals = [*(F.sum(name).alias(name) for name in counts), F.count_distinct("product").alias("products")]
+    level_sets = [LEVELS[:depth] for depth in range(1, len(LEVELS) + 1)]
+    depth = (len(LEVELS) - F.bit_count(F.grouping_id())).alias("depth")
+    # The grand total is taken apart because a rollup of no rows would lack it.
+    return (
+        by_product.groupingSets(level_sets, *LEVELS)
+        .agg(depth, *totals)
+        .unionByName(by_product.agg(*totals), allowMissingColumns=True)
+        .fillna(SUBTOTAL)
         .fillna(0)
         .select("depth", *LEVELS, *counts, "products", percent("compliant", "applicable").alias("compliance_pct"))
     )

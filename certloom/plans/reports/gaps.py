@@ -42,7 +42,7 @@ def assess_markets(records: DataFrame, mappings: DataFrame) -> DataFrame:
     line = ["inventory_id", *PRODUCT_LINE]
     named = records.where(F.col("product") != "").fillna("", subset=FIELDS)
     return (
-        first_per(named, ITEM, ["row_idx"], ["compliance_status"])
+        first_per(named, ITEM, ["compliance_status"])
         .groupBy(*line)
         .agg(certifications_with(COMPLIANT).alias("holds"), certifications_with(NOT_APPLICABLE).alias("spared"))
         .select("*", F.inline(F.array(*markets).cast(MARKETS_TYPE)))
@@ -66,7 +66,7 @@ def find_infrastructure_gaps(records: DataFrame) -> DataFrame:
         for name, status in INFRASTRUCTURE_LISTS.items()
     )
     return (
-        first_per(named.fillna("", subset=["feature"]), ITEM, ["row_idx"], ["compliance_status"])
+        first_per(named.fillna("", subset=["feature"]), ITEM, ["compliance_status"])
         .groupBy("inventory_id", "product", "feature", "certification")
         .agg(*lists)
         .where((F.size("compliant_on") > 0) & (F.size("planned_on") + F.size("failing_on") > 0))

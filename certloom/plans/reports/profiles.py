@@ -10,6 +10,7 @@ from certloom.operators.blocks import number_rows, with_balanced_blocks
 from certloom.operators.profile import PROFILED_FIELDS, count_values, first_values, summarize
 from certloom.operators.snapshots import newest_records
 from certloom.sinks.folders import OutputFolder
+from certloom.sinks.scratch import checkpoint
 from certloom.sources.tables import read_table
 
 SAMPLE_SIZES = {"product": 5, "certification": 10}
@@ -44,7 +45,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str, output_dir: str
 
 def summarize_datasets(records: DataFrame) -> DataFrame:
     """One row per snapshot among the records. Null is no value, but '' is one."""
-    counts = count_values(records, SNAPSHOT, (*PROFILED_FIELDS, "infrastructure"))
+    counts = checkpoint(count_values(records, SNAPSHOT, (*PROFILED_FIELDS, "infrastructure")))
     samples = {f"sample_{field}s": F.coalesce(f"sample_{field}s", text_array([])) for field in SAMPLE_SIZES}
     return (
         summarize(counts, SNAPSHOT, unique=("product", "certification", "infrastructure"))

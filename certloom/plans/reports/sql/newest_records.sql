@@ -1,2 +1,3 @@
+-- The records of each inventory's newest snapshot.
 SELECT * FROM inventory_records
 QUALIFY snapshot_ts = max(snapshot_ts) OVER (PARTITION BY inventory_id)

@@ -1,3 +1,4 @@
+-- Each snapshot's totals, distinct counts and distributions.
 WITH statuses AS (
     SELECT inventory_id, snapshot_ts, list({label: label, records: n} ORDER BY n DESC, label) AS entries
     FROM (SELECT inventory_id, snapshot_ts, compliance_status AS label, count(*) AS n

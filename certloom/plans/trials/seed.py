@@ -38,13 +38,17 @@ REALISTIC = Recipe({status: 2 if status == COMPLIANT else 1 for status in STATUS
 UNIFORM = Recipe(dict.fromkeys(STATUSES, 1), noted_statuses=(ON_ROADMAP,))
 
 
-def seed_inventories(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0) -> DataFrame:
+def seed_inventories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0, uniform: bool = False
+) -> DataFrame:
     """Stand-ins for the current inventories: as many records under the same keys, with nothing real in them.
 
     The output folder can be the input of the reports, so a test environment sees the true sizes and skew.
+    Compliant is twice as likely as each other status, unless the draw is `uniform`.
     """
     records, mappings = read_tables(spark, data_dir, "inventory_records", "cert_mappings")
-    invented = invent_records(newest_records(records).select(*RECORD), mappings, REALISTIC, seed)
+    keys = newest_records(records).select(*RECORD)
+    invented = invent_records(keys, mappings, UNIFORM if uniform else REALISTIC, seed)
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
         load.write("cert_mappings", mappings)
         return load.write("inventory_records", invented)

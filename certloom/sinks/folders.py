@@ -66,12 +66,16 @@ class OutputFolder:
         return OutputFolder(self.spark, f"{self.path}/{name}")
 
     @contextmanager
-    def publish(self, *, replace: bool = False, number: int | None = None) -> Iterator[Load]:
+    def publish(self, *, replace: bool = False, updating: bool = False, number: int | None = None) -> Iterator[Load]:
         """Write a load, which readers see once the block has ended without an error.
 
-        It adds to the earlier loads, or with `replace` takes the place of all of them.
+        It adds to the earlier loads, or with `replace` takes the place of all of them. For a job that
+        is `updating` stored rows, every so many loads are replacing ones, which keeps reading cheap;
+        such a job must then write out the unchanged rows as well.
         """
         number = self.next_number() if number is None else number
+        if updating and number > 0:
+            replace |= number % int(self.spark.conf.get(MAX_LOADS_SETTING, str(DEFAULT_MAX_LOADS))) == 0
         load = Load(self.path, f"{number:010d}_{uuid4().hex[:8]}{_FULL if replace else ''}")
         yield load
         create_marker(self.spark, f"{self.path}/_published/{load.name}")
@@ -82,10 +86,6 @@ class OutputFolder:
         start = max((at for at, name in enumerate(published) if name.endswith(_FULL)), default=0)
         return published[start:]
 
-    def needs_compaction(self) -> bool:
-        """Whether loads have piled up so far that a job which updates rows should write a replacing one."""
-        return len(self.loads()) >= int(self.spark.conf.get(MAX_LOADS_SETTING, str(DEFAULT_MAX_LOADS)))
-
     def next_number(self) -> int:
         """The number after that of the last published load; 0 in a new folder."""
         loads = self.loads()
@@ -103,7 +103,7 @@ class OutputFolder:
     def stale_paths(self, table: str) -> list[str]:
         """A table's folders from replaced or abandoned loads, which the folder's owner may clear away."""
         newest = Load(self.path, max(self.loads(), default="")).path(table)
-        present = self.paths(table)
+        present = set(self.paths(table))
         return [path for path in self._written(table) if path < newest and path not in present]
 
     def read(self, table: str, schema: StructType | str | None = None, key: Sequence[str] = ()) -> DataFrame:

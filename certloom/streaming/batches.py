@@ -47,17 +47,17 @@ def start_loads(
     """Have `write` turn each batch into a load.
 
     A load bears its batch's number, so a batch that is run again after a crash is not stored twice.
-    An `updating` job writes with `upsert`. Now and then one of its loads replaces all earlier ones,
-    which keeps reading cheap.
+    An `updating` job writes with `upsert`.
     """
     spark = stream.sparkSession
+    first_new_batch = output.next_number()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < output.next_number():
+        if batch_id < first_new_batch:
             # Already stored, but the stream's state moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with output.publish(number=batch_id, replace=updating and output.needs_compaction()) as load:
+        with output.publish(number=batch_id, updating=updating) as load:
             write(batch, load)
 
     writer = (

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from certloom.model import FIELDS, RECORD, STATUSES
@@ -11,7 +12,14 @@ from certloom.operators.snapshots import newest_records
 from certloom.operators.unpivot import sheets_to_records
 from certloom.plans.matrix.reverse import snapshots_to_sheets
 from certloom.plans.quality.records import mapping_mismatches, record_validation
-from certloom.plans.trials.seed import VOCABULARY, generate_records, invent_records, sample_dataset, seed_inventories
+from certloom.plans.trials.seed import (
+    VOCABULARY,
+    generate_records,
+    install_sample_inventory,
+    invent_records,
+    sample_dataset,
+    seed_inventories,
+)
 from certloom.sources.tables import read_table
 from tests.builders import MAPPINGS, frame, june, rows_of
 
@@ -60,3 +68,10 @@ def test_stand_in_inventories_keep_the_keys_only_and_are_faultless(spark, small_
     assert {product for (product,) in rows_of(invented, "product")} == set(VOCABULARY["product"])
     assert record_validation(spark, output.path).isEmpty()
     assert mapping_mismatches(spark, output.path).isEmpty()
+
+
+def test_the_sample_inventory_is_one_snapshot_and_overwrites_nothing(spark, tables):
+    data_dir = tables(cert_mappings=MAPPINGS)
+    assert newest_records(install_sample_inventory(spark, data_dir, count=20)).count() == len(MAPPINGS) + 20
+    with pytest.raises(AnalysisException, match="already exists"):
+        install_sample_inventory(spark, data_dir)
