@@ -46,13 +46,20 @@ def join_facts(
 
 
 def join_by_block(
-    rows: DataFrame, facts: DataFrame, group: Sequence[str], how: str = "inner", blocks_of: DataFrame | None = None
+    rows: DataFrame,
+    facts: DataFrame,
+    group: Sequence[str],
+    how: str = "inner",
+    *,
+    blocks_of: DataFrame | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Join on the group and the block, and add `is_split`: whether the group reaches beyond block 0.
 
     The block is the salt. Facts are repeated only for the blocks that exist, so a large group is
     spread over many tasks and a small one costs nothing extra. The result is partitioned as the
     operators in `blocks` need it. `blocks_of` may name a cheaper frame that has all of the blocks.
+    Narrow facts are hashed, which spares the rows a sort; `wide` ones are merged, which can spill.
     """
     further_blocks = (
         (rows if blocks_of is None else blocks_of)
@@ -65,5 +72,5 @@ def join_by_block(
         .withColumn(IS_SPLIT, F.col(BLOCK).isNotNull())
         .fillna({BLOCK: 0})
     )
-    # Without the hint Spark would broadcast the rows whenever their compressed files look small.
-    return rows.join(facts_per_block.hint("shuffle_hash"), [*group, BLOCK], how)
+    # Without a hint Spark would broadcast the rows whenever their compressed files look small.
+    return rows.join(facts_per_block.hint("merge" if wide else "shuffle_hash"), [*group, BLOCK], how)

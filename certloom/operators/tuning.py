@@ -17,18 +17,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def deal_out(rows: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of the rows, by key. For work that is far larger than the rows' bytes suggest."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    """Give every core a share of the rows, by key. For work that is far larger than the rows' bytes suggest.
+
+    The key is hashed first. Otherwise Spark would drop this after a shuffle on the same key, and
+    then merge that shuffle's small partitions into one.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*key))
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """`deal_out` a scan, unless it has more tasks than cores already.
+    """Share a scan's rows among all cores by their key, unless it has more tasks than cores already.
 
     Spark sizes a scan by compressed bytes, so an input that looks small may be plenty of work. A
     large input is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return deal_out(scan, *key) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

@@ -44,7 +44,7 @@ def product_lines(sheets: Sheets, mappings: DataFrame, facts: DataFrame | None =
 
 def lines_with_layouts(sheets: Sheets, layouts: DataFrame) -> DataFrame:
     """The `product_lines` of the sheets among these `sheet_layouts`."""
-    return join_by_block(product_rows(sheets), layouts, sheets.key, blocks_of=with_block(sheets.data))
+    return join_by_block(product_rows(sheets), layouts, sheets.key, blocks_of=with_block(sheets.data), wide=True)
 
 
 def unpivot_lines(lines: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def _numbered_lines(fetches: DataFrame, sheets: Sheets, mappings: DataFrame) ->
     numbered, layouts = side_by_side(
         spark, lambda: materialize(numbered, "lines"), lambda: checkpoint(layouts.withColumns(per_run))
     )
-    return join_by_block(numbered, layouts, ["sheet_id"])
+    return join_by_block(numbered, layouts, ["sheet_id"], wide=True)
 
 
 def _batched_envelopes(lines: DataFrame) -> DataFrame:

@@ -47,6 +47,6 @@ def write_unknown_report(report: DataFrame, sheet: str, load: Load) -> None:
     """Write one JSON object, from heading to its defaults, for each sheet that has entries."""
     defaults = F.struct(*(F.col(name).alias(name.title()) for name in (*MARKET, "note")))
     entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("certification", defaults))))
-    files = deal_out(report, sheet).groupBy(sheet).agg(json_text(entries).alias("text"))
+    files = deal_out(report.groupBy(sheet).agg(json_text(entries).alias("text")), sheet)
     path = owned_path(sheet, F.lit("unknown_certifications.json"))
     write_named_files(files.withColumn("path", path), load.path("unknown_certifications"))

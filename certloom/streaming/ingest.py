@@ -83,11 +83,12 @@ def keep_grid_records(responses: DataFrame, output: OutputFolder, pace: Pace = C
 
     def ingest(batch: DataFrame, load: Load) -> None:
         dated = batch.withColumn("fetch_date", utc_date("fetched_at"))
-        grids = decode_grids(dated.hint("rebalance", "fetch_date")).persist()
+        grids = decode_grids(dated).persist()
+        records = standard_records(grids.hint("rebalance", "fetch_date"), "fetch_date")
         try:
             side_by_side(
                 output.spark,
-                lambda: load.write_partitioned("records", standard_records(grids, "fetch_date"), by="fetch_date"),
+                lambda: load.write_partitioned("records", records, by="fetch_date"),
                 lambda: load.write("quarantine", rejected_responses(grids)),
                 lambda: load.write("responses", dated.select("response_id", "fetch_date")),
             )

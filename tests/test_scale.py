@@ -11,6 +11,7 @@ from certloom.operators.blocks import BLOCK, number_rows, with_balanced_blocks
 from certloom.operators.joins import join_facts
 from certloom.operators.sheets import Sheets
 from certloom.operators.snapshots import newest_records
+from certloom.operators.tuning import deal_out
 from certloom.operators.unpivot import sheets_to_records
 from certloom.plans.feed.events import batch_envelopes
 from certloom.plans.ingest.export import snapshot_lines
@@ -63,6 +64,11 @@ def test_balanced_blocks_split_a_single_instant_and_keep_the_order(one_snapshot,
     assert rows_of(numbered, "row_idx", "number") == [(at, ROWS - at) for at in range(ROWS)]
 
 
+def test_rows_that_were_just_shuffled_on_the_same_key_are_still_dealt_out(one_snapshot):
+    names = deal_out(one_snapshot.select("product").distinct(), "product")
+    assert largest_share(names.mapInArrow(lambda batches: batches, names.schema)) < 0.5
+
+
 def test_sheets_are_read_and_shuffled_once_and_records_never(spark, small_dir):
     sheets = read_sheets(spark, small_dir).with_headers_read()
     records = sheets_to_records(sheets, read_table(spark, small_dir, "cert_mappings"))
