@@ -1,8 +1,8 @@
 """Following links to their end: the roots of trees, and the connected parts of a graph.
 
 Both take a number of passes that grows with the logarithm of the longest chain. Every pass is
-written to shared storage, so plans stay short and a lost executor costs one pass at most. Its
-join feeds the write directly, which leaves Spark free to split the lookups of a much-linked node.
+written to shared storage, so plans stay short and a lost executor costs one pass at most. Lookups
+are salted by the node that asks, so a node that a third of all links lead to is spread over many tasks.
 """
 
 from functools import reduce
@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from certloom.operators.joins import join_stored_facts
 from certloom.sinks.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     pointers = materialize(pointers, "roots")
     while not (climbing := pointers.where(~F.col("arrived"))).isEmpty():
         onward = pointers.toDF("root", "onward_root", "onward_depth", "onward_arrived")
-        climbed = climbing.join(onward, "root", "left").select(
+        climbed = join_stored_facts(climbing, onward, ["root"], "left", salt_by=["node"]).select(
             "node",
             F.coalesce("onward_root", "root"),
             F.col("depth") + F.coalesce("onward_depth", F.lit(0)),
@@ -43,8 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not (edges := materialize(_pointing_down(edges), "edges")).isEmpty():
         roots = find_roots(edges.groupBy("node").agg(F.min("neighbour").alias("parent"))).drop("depth")
         attachments.append(roots)
-        for end in ("node", "neighbour"):
-            edges = edges.join(roots.toDF(end, "root"), end, "left")
+        for end, other_end in (("node", "neighbour"), ("neighbour", "node")):
+            edges = join_stored_facts(edges, roots.toDF(end, "root"), [end], "left", salt_by=[other_end])
             edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
     return find_roots(reduce(DataFrame.union, attachments)).select("node", F.col("root").alias("component"))
 

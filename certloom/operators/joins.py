@@ -11,15 +11,20 @@ from certloom.sinks.scratch import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.certloom.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 250_000
+_BYTES_PER_ROW = 128
+_UNBOUNDED_TYPES = ("string", "binary", "array", "map", "struct")
 
 # Salts land in partitions by chance, so it takes many of them for each partition to get its share.
 _SALTS_PER_PARTITION = 16
 
 
 def is_small(lookup: DataFrame) -> bool:
-    """Whether a narrow table has few enough rows to be broadcast. Counting stops at the limit."""
+    """Whether a table has few enough rows, and little enough text in them, to be broadcast."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return lookup.select().offset(limit).isEmpty()
+    unbounded = [name for name, kind in lookup.dtypes if kind.startswith(_UNBOUNDED_TYPES)]
+    row_bytes = F.octet_length(F.concat_ws("", *(lookup[name].cast("string") for name in unbounded)))
+    rows, text_bytes = lookup.agg(F.count("*"), F.sum(row_bytes)).first()
+    return rows <= limit and (text_bytes or 0) <= limit * _BYTES_PER_ROW
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -34,7 +39,13 @@ def join_facts(
 
     Rows without a row_idx name, in `salt_by`, the columns that tell a group's rows apart.
     """
-    facts = checkpoint(facts)
+    return join_stored_facts(rows, checkpoint(facts), group, how, salt_by)
+
+
+def join_stored_facts(
+    rows: DataFrame, facts: DataFrame, group: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
+) -> DataFrame:
+    """`join_facts` for facts that are a scan of a table, and so cheap to read twice."""
     if is_small(facts):
         return rows.join(F.broadcast(facts), list(group), how)
     if salt_by:

@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on whichever file system Spark is set up for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, failing if it is there already."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def create_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and return its full URI, which means the same on every machine."""
     file_system, location = _resolve(spark, path)
