@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from certloom.llm.batches import SLICE_BYTES, as_binary, offsets_of, slices, stretches, whole_text
 from certloom.llm.files import map_array, store
 from certloom.llm.tokenizing import DocumentEncoder
+from certloom.llm.workers import PerWorker
 from certloom.operators.blocks import BLOCK, running_total, with_block
 from certloom.operators.tuning import shuffle_partitions
 from certloom.shipping import ship_with_tasks
@@ -47,12 +48,13 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     uri = create_folder(spark, folder)
     largest_id = max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values())
     dtype = "<u2" if largest_id < 1 << 16 else "<u4"
+    encoder = PerWorker(spark, DocumentEncoder, tokenizer, end_id)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = slices(batches)
         if (first := next(parts, None)) is None:
             return
-        shard, encode = TaskContext.get().partitionId(), DocumentEncoder(tokenizer, end_id)
+        shard, encode = TaskContext.get().partitionId(), encoder.get()
         doc_ids, lengths = [], []
 
         def token_bytes() -> Iterator[bytes]:

@@ -1,4 +1,4 @@
-"""Texts to token ids with the tokenizers library, which sees each distinct word of a task only once.
+"""Texts to token ids with the tokenizers library, which sees each distinct word only once per worker.
 
 A BPE tokenizer never merges across the borders that its split pattern draws. Some of these borders
 can be told from two or three bytes, so texts are cut there with numpy, and the ids of the distinct
@@ -9,12 +9,11 @@ import json
 import os
 import string
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from certloom.llm.batches import Words, as_binary, as_objects, offsets_of, take_rows, utf8_bytes
@@ -22,8 +21,10 @@ from certloom.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-REMEMBERED_CHUNKS = 1 << 20
-_CHUNKS_PER_CALL = 2048
+# Together these bound a worker's memo at about 200 MB.
+REMEMBERED_CHUNKS = 1_300_000
+REMEMBERED_BYTES = 24 << 20
+_CHUNKS_PER_CALL = 128
 
 # The split pattern of tokenizers that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -93,7 +94,7 @@ class Chunker:
 
 
 class Memo:
-    """Remembers the ids of the chunks that a task has met, and starts afresh when they grow too many."""
+    """Remembers the ids of the chunks that a worker has met, and starts afresh when they grow too many."""
 
     def __init__(self, encode: Callable[[list[str]], Ragged]):
         self.encode = encode
@@ -101,20 +102,21 @@ class Memo:
 
     def __call__(self, chunks: pa.Array) -> Ragged:
         """The ids of distinct chunks."""
-        if len(self.chunks) > REMEMBERED_CHUNKS or self.chunks.nbytes > 16 * REMEMBERED_CHUNKS:
+        if len(self.rows) > REMEMBERED_CHUNKS or self.n_bytes > REMEMBERED_BYTES:
             self._forget()
-        rows = pc.index_in(chunks, self.chunks).fill_null(-1).to_numpy().copy()
+        rows = np.fromiter(map(self.rows.get, as_objects(chunks), repeat(-1)), np.int64, len(chunks))
         is_new = rows < 0
-        new = chunks.filter(is_new)
-        rows[is_new] = len(self.chunks) + np.arange(len(new))
-        ids, offsets = self.encode(as_objects(new))
+        new = as_objects(chunks.filter(is_new))
+        ids, offsets = self.encode(new)
+        rows[is_new] = len(self.rows) + np.arange(len(new))
         self.offsets = np.concatenate([self.offsets, offsets[1:] + len(self.ids)])
         self.ids = np.concatenate([self.ids, ids])
-        self.chunks = pa.concat_arrays([self.chunks, new])
+        self.rows.update(zip(new, count(len(self.rows))))
+        self.n_bytes += sum(map(len, new))
         return take_rows(self.ids, self.offsets, rows)
 
     def _forget(self) -> None:
-        self.chunks = pa.array([], pa.string())
+        self.rows, self.n_bytes = {}, 0
         self.ids, self.offsets = ragged_ids([])
 
 
@@ -136,6 +138,7 @@ class DocumentEncoder:
 
 
 def _encode_each(tokenizer: Tokenizer, chunks: list[str]) -> Ragged:
+    """Marked as split already, chunks are encoded apart from each other, at the cost of one call for many."""
     ids, lengths = [], []
     for start in range(0, len(chunks), _CHUNKS_PER_CALL):
         some = chunks[start : start + _CHUNKS_PER_CALL]
