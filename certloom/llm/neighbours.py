@@ -48,7 +48,7 @@ def nearest_neighbours(
     part_rows: int = PART_ROWS,
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
-    """Each query's `k` nearest candidates found, as query_id, `rank` from 1, vec_id and the exact inner product `score`.
+    """Each query's `k` nearest candidates found: query_id, `rank` from 1, vec_id and the inner product `score`.
 
     Both tables have a vec_id and an `embedding`. Each true neighbour is found with at least the probability
     `confidence`. A candidate with the query's own id is passed over, and ties go to the smaller vec_id. The
@@ -163,7 +163,8 @@ def _with_parts(rows: DataFrame, first_parts: np.ndarray) -> DataFrame:
     """Deal each cell's rows among its parts. There are no more cells than sampled rows."""
     cells = {"cell": np.arange(len(first_parts) - 1), "first_part": first_parts[:-1], "n_parts": np.diff(first_parts)}
     rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(cells))), "cell", "left")
-    return rows.select("vec_id", "vector", (F.col("first_part") + F.pmod(F.xxhash64("vec_id"), "n_parts")).alias("part"))
+    part = F.col("first_part") + F.pmod(F.xxhash64("vec_id"), "n_parts")
+    return rows.select("vec_id", "vector", part.alias("part"))
 
 
 def _further_visits(queries: DataFrame, top: KdTree, first_parts: np.ndarray, space: _Space) -> DataFrame:

@@ -70,10 +70,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document under the word tokenizer, and report digests of both results."""
     documents, tokenizer = read_corpus_table(spark, data_dir), read_tokenizer(WORD_TOKENIZER)
     codec = BpeCodec(spark, tokenizer, compile_lexicon(documents, tokenizer))
+    # Unlike a cast of the array, this makes no object per id, which a very long text could not afford.
+    decimal_ids = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return codec.encode(documents, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
