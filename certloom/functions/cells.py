@@ -46,6 +46,11 @@ def classify_cells(cells: DataFrame, cell: str = "cell_text") -> DataFrame:
     return searched.withColumns(read).drop("_text")
 
 
+def is_on_roadmap(cell: Column) -> Column:
+    """Whether `classify_cells` reads a cell as On Roadmap."""
+    return cell.contains("FY") & cell.rlike(QUARTER_MENTION)
+
+
 def cell_for_status(status: Column | str, quarter: Column | str) -> Column:
     """The text that a sheet shows for a status. Unreadable statuses show as Not Compliant."""
     status = column(status)

@@ -16,9 +16,15 @@ MICROS_PER_SECOND = 1_000_000
 SNAPSHOT_STEM = "Product_Compliance_Infra_Data"
 
 
-def instant(moment: datetime) -> Column:
-    """A constant timestamp. A moment without a zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+def in_utc(moment: datetime | None) -> datetime:
+    """The same moment in UTC. One without a zone is taken as UTC, and none at all as the present."""
+    moment = moment or datetime.now(timezone.utc)
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def instant(moment: datetime | None) -> Column:
+    """A moment, read as by `in_utc`, as a constant timestamp."""
+    return F.lit(in_utc(moment))
 
 
 def period_number(ts: Column | str, seconds: int) -> Column:

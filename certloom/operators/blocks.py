@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from certloom.functions.numbers import floor_div
-from certloom.sinks.scratch import checkpoint
+from certloom.sinks.scratch import checkpoint, materialize
 
 BLOCK = "block"
 # Where it is known which groups reach beyond block 0, this column tells, and only those are joined up.
@@ -68,20 +68,8 @@ def running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: Column | str, name: str
 ) -> DataFrame:
     """Add the sum of `amount` over the group's rows up to and including each row."""
-    earlier_blocks = _earlier(Window.partitionBy(*group).orderBy(BLOCK))
-    offsets = (
-        rows.groupBy(*group, BLOCK)
-        .agg(F.sum(amount).alias("_offset"))
-        .withColumn("_offset", F.sum("_offset").over(earlier_blocks))
-        .where(F.col("_offset") != 0)
-    )
     so_far = Window.partitionBy(*group, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        rows.withColumn(name, F.sum(amount).over(so_far))
-        .join(offsets, [*group, BLOCK], "left")
-        .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        .drop("_offset")
-    )
+    return _add_offsets(rows.withColumn(name, F.sum(amount).over(so_far)), _offsets(rows, group, amount), name)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -89,6 +77,13 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     return running_total(rows, group, order, F.lit(1), name)
 
 
+def store_numbered(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """`number_rows` for costly rows: they are computed once and stored, and the result needs no further shuffle."""
+    within_block = F.row_number().over(Window.partitionBy(*group, BLOCK).orderBy(*order)).cast("long")
+    stored = materialize(rows.withColumn(name, within_block), "numbered")
+    return _add_offsets(stored, materialize(_offsets(stored, group, F.lit(1)), "offsets"), name)
+
+
 def with_neighbours(
     rows: DataFrame,
     group: Sequence[str],
@@ -113,5 +108,21 @@ def with_neighbours(
     return inside.unionByName(ends).drop("_margin")
 
 
+def _offsets(rows: DataFrame, group: Sequence[str], amount: Column | str) -> DataFrame:
+    """For each block that has earlier ones, their sum as `_offset`."""
+    earlier_blocks = _earlier(Window.partitionBy(*group).orderBy(BLOCK))
+    return (
+        rows.groupBy(*group, BLOCK)
+        .agg(F.sum(amount).alias("_offset"))
+        .withColumn("_offset", F.sum("_offset").over(earlier_blocks))
+        .where(F.col("_offset") != 0)
+    )
+
+
+def _add_offsets(rows: DataFrame, offsets: DataFrame, name: str) -> DataFrame:
+    joined = rows.join(offsets, offsets.columns[:-1], "left")
+    return joined.withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0))).drop("_offset")
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

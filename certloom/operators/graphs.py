@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from certloom.operators.joins import join_stored_facts
 from certloom.sinks.scratch import materialize
 
+_ENDS = ("node", "neighbour")
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """From the (node, parent) links of a forest: each linked node's `root` and its `depth` below it.
@@ -44,9 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not (edges := materialize(_pointing_down(edges), "edges")).isEmpty():
         roots = find_roots(edges.groupBy("node").agg(F.min("neighbour").alias("parent"))).drop("depth")
         attachments.append(roots)
-        for end, other_end in (("node", "neighbour"), ("neighbour", "node")):
-            edges = join_stored_facts(edges, roots.toDF(end, "root"), [end], "left", salt_by=[other_end])
-            edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
+        for end in _ENDS:
+            edges = join_stored_facts(edges, roots.toDF(end, f"{end}_root"), [end], "left", salt_by=_ENDS)
+        edges = edges.select(*(F.coalesce(f"{end}_root", end).alias(end) for end in _ENDS))
     return find_roots(reduce(DataFrame.union, attachments)).select("node", F.col("root").alias("component"))
 
 

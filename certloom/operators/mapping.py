@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from certloom.functions.text import column
 from certloom.model import DEFAULT_MARKET, MARKET
 from certloom.operators.joins import broadcast_if_small
+from certloom.operators.sheets import FIRST_CERTIFICATION
+from certloom.sources.workbooks import MAX_COLUMNS
 
-MAX_SHEET_COLUMNS = 16_384
+MAX_SHEET_CERTIFICATIONS = MAX_COLUMNS - FIRST_CERTIFICATION
 
 
 def with_market(rows: DataFrame, name: Column | str, mappings: DataFrame, prefix: str = "") -> DataFrame:
@@ -33,16 +35,17 @@ def only_mapped(records: DataFrame, mappings: DataFrame) -> DataFrame:
 
 
 def mapping_entries(mappings: DataFrame) -> list[Row]:
-    """The mapping in sheet order, for results that hold one value per certification in every row.
-
-    Such rows are as wide as the mapping is long, so it must fit across a spreadsheet.
-    """
-    entries = mappings.take(MAX_SHEET_COLUMNS + 1)
-    if len(entries) > MAX_SHEET_COLUMNS:
-        raise ValueError(f"The mapping has more certifications than a sheet has columns ({MAX_SHEET_COLUMNS})")
-    return sorted(entries, key=lambda entry: entry.sort_order)
+    """The mapping in sheet order, for results that hold a value per certification in every row, and so all of it."""
+    return sorted(mappings.collect(), key=lambda entry: entry.sort_order)
 
 
 def certification_names(mappings: DataFrame) -> list[str]:
     """The names of `mapping_entries`."""
     return [entry.certification for entry in mapping_entries(mappings)]
+
+
+def sheet_certifications(mappings: DataFrame) -> list[str]:
+    """The `certification_names` for a sheet, on which they must fit beside the leading columns."""
+    if not mappings.offset(MAX_SHEET_CERTIFICATIONS).isEmpty():
+        raise ValueError(f"A sheet has room for {MAX_SHEET_CERTIFICATIONS} certifications, and the mapping has more")
+    return certification_names(mappings)

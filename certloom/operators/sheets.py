@@ -1,12 +1,13 @@
 """Wide sheets as Spark holds them: any number of them, each with its own layout, in one pair of frames."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certloom.operators.joins import is_small
+from certloom.operators.tuning import scan_filter
 from certloom.sinks.scratch import checkpoint
 
 # The columns that open a wide sheet. Whatever stands further right is a certification.
@@ -36,6 +37,14 @@ class SheetOptions:
     strip_unknown: bool = False
     certifications: tuple[str, ...] | None = None
 
+    @classmethod
+    def parse(cls, aliases: Sequence[str] = (), certifications: Sequence[str] = (), **others) -> "SheetOptions":
+        """From a job's options, which spell an alias as 'Product Area=Product_Area'. No certifications means all."""
+        if malformed := [alias for alias in aliases if "=" not in alias]:
+            raise ValueError(f"An alias is written as heading=meaning, unlike {malformed}")
+        spellings = dict(alias.rsplit("=", 1) for alias in aliases)
+        return cls(aliases=spellings, certifications=tuple(certifications) or None, **others)
+
 
 DEFAULT_OPTIONS = SheetOptions()
 
@@ -72,12 +81,14 @@ class Sheets:
     def only(self, wanted: DataFrame) -> "Sheets":
         """Let only the `wanted` sheets yield records.
 
-        The others lose their header. A short list also filters the scan of the data rows; a long one
-        does not, which keeps a very long sheet out of a join on its id.
+        The others lose their header, and files that hold none of the wanted are not read. A short list
+        also filters the data rows; a long one does not, which keeps a very long sheet out of a join on its id.
         """
         wanted = wanted.select(*self.key)
-        data = self.data.join(F.broadcast(wanted), self.key, "left_semi") if is_small(wanted) else self.data
-        return replace(self, headers=self.headers.join(wanted, self.key, "left_semi"), data=data)
+        may_be_wanted = scan_filter(wanted, self.key[0])
+        headers, data = self.headers.where(may_be_wanted), self.data.where(may_be_wanted)
+        data = data.join(F.broadcast(wanted), self.key, "left_semi") if is_small(wanted) else data
+        return replace(self, headers=headers.join(wanted, self.key, "left_semi"), data=data)
 
     def line_columns_only(self) -> "Sheets":
         """Prune the cells to the right of all product-line columns, for work that reads no certification.

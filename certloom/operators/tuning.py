@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MOST_LISTED_VALUES = 500
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -19,10 +20,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def deal_out(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of the rows, by key. For work that is far larger than the rows' bytes suggest.
 
-    The key is hashed first. Otherwise Spark would drop this after a shuffle on the same key, and
-    then merge that shuffle's small partitions into one.
+    There are at least as many shares as the session's shuffles have partitions, which follow the size of
+    the data. The key is hashed first. Otherwise Spark would drop this after a shuffle on the same key,
+    and then merge that shuffle's small partitions into one.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*key))
+    spark = rows.sparkSession
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), F.xxhash64(*key))
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
@@ -35,6 +38,17 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def scan_filter(wanted: DataFrame, name: str) -> Column:
+    """A condition that all wanted values of a column meet, and by which a scan can skip files, as a join cannot.
+
+    It lists the values if they are few, and else gives their range.
+    """
+    values = [value for (value,) in wanted.select(name).distinct().take(_MOST_LISTED_VALUES + 1)]
+    if len(values) <= _MOST_LISTED_VALUES:
+        return F.col(name).isin(values)
+    return F.col(name).between(*wanted.agg(F.min(name), F.max(name)).first())
+
+
 def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column so that later filters use its value and do not compute it again."""
     return rows.select("*", F.explode_outer(F.array(expression)).alias(name))

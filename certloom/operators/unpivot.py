@@ -4,18 +4,24 @@ There are some thirty times fewer lines than records. So everything that shuffle
 lines, the mapping is looked up once per heading, and unpivoting comes last.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certloom.functions.cells import classify_cells
+from certloom.functions.numbers import floor_div
 from certloom.functions.text import or_empty, text_array
 from certloom.model import FIELDS, MARKET
-from certloom.operators.blocks import with_block
+from certloom.operators.blocks import BLOCK, block_rows, store_numbered, with_block
+from certloom.operators.envelopes import BATCH_SIZE
 from certloom.operators.fill import product_rows
 from certloom.operators.headings import certification_columns
 from certloom.operators.joins import join_by_block
 from certloom.operators.mapping import with_market
 from certloom.operators.sheets import LINE_HEADINGS, Sheets
+from certloom.operators.tuning import side_by_side
+from certloom.sinks.scratch import checkpoint
 
 
 def sheets_to_records(sheets: Sheets, mappings: DataFrame) -> DataFrame:
@@ -47,6 +53,25 @@ def lines_with_layouts(sheets: Sheets, layouts: DataFrame) -> DataFrame:
     return join_by_block(product_rows(sheets), layouts, sheets.key, blocks_of=with_block(sheets.data), wide=True)
 
 
+def stored_lines(sheets: Sheets, layouts: DataFrame) -> DataFrame:
+    """`lines_with_layouts`, repaired once for several outputs, each with the number of `records_before` it.
+
+    Their blocks hold a multiple of 100 lines, and so whole batches whatever a sheet's width. The
+    events of a batch are then together already and never have to be shuffled.
+    """
+    spark = layouts.sparkSession
+    lines_per_block = max(block_rows(spark) // BATCH_SIZE, 1) * BATCH_SIZE
+    numbered, layouts = side_by_side(
+        spark,
+        partial(store_numbered, product_rows(sheets), sheets.key, ["row_idx"], "line_no"),
+        partial(checkpoint, layouts),
+    )
+    lines_before = F.col("line_no") - 1
+    numbered = numbered.withColumn(BLOCK, floor_div(lines_before, lines_per_block))
+    lines = join_by_block(numbered, layouts, sheets.key, wide=True)
+    return lines.withColumn("records_before", lines_before * F.size("columns")).drop("line_no")
+
+
 def unpivot_lines(lines: DataFrame) -> DataFrame:
     """Turn `product_lines` into records. Their other columns, partitioning and order are kept."""
     kept = [name for name in lines.columns if name not in ("cells", "columns", *FIELDS)]

@@ -13,6 +13,7 @@ from certloom.operators.tuning import side_by_side
 from certloom.plans.ingest.stored_files import read_objects, rejected_files
 from certloom.sinks.folders import OutputFolder
 from certloom.sinks.named_files import write_named_files
+from certloom.sinks.scratch import materialize
 from certloom.sources.csv_snapshots import csv_records, decode_csv_files
 
 RUN_TIME = datetime(2026, 7, 1, tzinfo=timezone.utc)
@@ -29,6 +30,7 @@ def csv_to_dataset_documents(
 ) -> DataFrame:
     """Write one dataset document per accepted CSV file, and return the documents' metadata."""
     files = decode_csv_files(read_objects(spark, data_dir, loose_files))
+    files = materialize(files.withColumn("content", F.when(F.col("fault").isNotNull(), F.col("content"))), "files")
     records = csv_records(files, "object_id", "object_name")
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
         metadata, _ = side_by_side(

@@ -1,19 +1,19 @@
 """Storing inventory snapshots as time-stamped CSV files.
 
-    snapshots/   inventory_id=<id>/<snapshot name>
+    snapshots/   inventory_id=<id>/<snapshot name>/part-<records before>.csv
     exports/     where each snapshot's file is; a later export of a snapshot takes over its entry
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from certloom.functions.csv_text import csv_line
 from certloom.functions.times import MICROS_PER_SECOND, snapshot_name
 from certloom.model import FIELDS, SNAPSHOT
 from certloom.operators.blocks import number_rows, with_block
-from certloom.operators.joins import join_by_block
+from certloom.operators.joins import join_stored_facts
 from certloom.sinks.folders import OutputFolder
-from certloom.sinks.named_files import in_file_order, owned_path, write_csv_files
+from certloom.sinks.named_files import in_file_order, move_named_folders, owned_path, write_csv_files
 from certloom.sources.tables import read_table
 
 
@@ -26,13 +26,12 @@ def csv_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def snapshot_lines(records: DataFrame) -> DataFrame:
     """Each record as CSV text, numbered from 1 within its snapshot."""
-    numbered = number_rows(with_block(records), SNAPSHOT, ["row_idx"], "record_no")
     name = snapshot_name("snapshot_ts").alias("snapshot_name")
-    return numbered.select(*SNAPSHOT, "record_no", name, csv_line(FIELDS).alias("csv_text"))
+    return _numbered(records).select(*SNAPSHOT, "record_no", name, csv_line(FIELDS).alias("csv_text"))
 
 
 def export_snapshots(records: DataFrame, output: OutputFolder) -> None:
-    """Publish a CSV file for each snapshot among the records. Other snapshots' files stay as they are.
+    """Publish each snapshot among the records, and retire its earlier export. Other snapshots stay as they are.
 
     Snapshots of one inventory within the same second share a name, so each then gets a subfolder.
     """
@@ -40,18 +39,30 @@ def export_snapshots(records: DataFrame, output: OutputFolder) -> None:
     fraction = F.pmod(F.unix_micros("snapshot_ts"), F.lit(MICROS_PER_SECOND))
     subfolder = F.when(has_namesake, F.format_string("microsecond=%d", fraction))
     with output.publish() as load:
-        folder = load.path("snapshots")
         entries = (
             records.select(*SNAPSHOT)
             .distinct()
-            .withColumns({"snapshot_name": snapshot_name("snapshot_ts"), "folder": F.lit(folder)})
+            .withColumns({"snapshot_name": snapshot_name("snapshot_ts"), "written_in": F.lit(load.name)})
             .withColumn("file", owned_path("inventory_id", F.concat_ws("/", subfolder, "snapshot_name")))
         )
-        placed = join_by_block(with_block(records), load.write("exports", entries), SNAPSHOT)
-        write_csv_files(in_file_order(placed, SNAPSHOT, F.col("file")), folder)
+        numbered = _numbered(records).withColumn("records_before", F.col("record_no") - 1)
+        placed = join_stored_facts(numbered, load.write("exports", entries), SNAPSHOT)
+        in_files = in_file_order(with_block(placed, "records_before"), SNAPSHOT, F.col("file"))
+        write_csv_files(in_files, load.path("snapshots"))
+    if load.number > 0:
+        superseded = output.read("exports").exceptAll(output.read("exports", key=SNAPSHOT))
+        move_named_folders(superseded.select(_relative_path().alias("path")), output.path, output.retired_path)
 
 
 def exported_snapshots(output: OutputFolder) -> DataFrame:
     """The `path` of each exported snapshot, by inventory_id, snapshot_ts and snapshot_name."""
-    path = F.concat_ws("/", "folder", "file").alias("path")
+    path = F.concat_ws("/", F.lit(output.path), _relative_path()).alias("path")
     return output.read("exports", key=SNAPSHOT).select(*SNAPSHOT, "snapshot_name", path)
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    return number_rows(with_block(records), SNAPSHOT, ["row_idx"], "record_no")
+
+
+def _relative_path() -> Column:
+    return F.format_string("snapshots/load=%s/%s", "written_in", "file")

@@ -13,7 +13,7 @@ from certloom.model import FIELDS, LONG_HEADINGS
 from certloom.operators.tuning import side_by_side, spread
 from certloom.sinks.folders import OutputFolder
 from certloom.sinks.named_files import owned_path, write_named_files
-from certloom.sinks.scratch import checkpoint
+from certloom.sinks.scratch import checkpoint, materialize
 from certloom.sources.grids import decode_grids, grid_records
 from certloom.sources.tables import read_table
 
@@ -27,8 +27,10 @@ ADDED_HEADINGS = ("Last_Updated", "Source")
 def grid_to_standard_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all usable grids. Each new grid is stored as a CSV snapshot, or quarantined."""
     responses = spread(read_table(spark, data_dir, "grid_responses"), "response_id")
-    store_grids(responses, OutputFolder(spark, output_dir))
-    return standard_records(decode_grids(responses))
+    grids = decode_grids(responses)
+    grids = materialize(grids.withColumn("body", F.when(F.col("fault").isNotNull(), F.col("body"))), "grids")
+    store_grids(grids, OutputFolder(spark, output_dir))
+    return standard_records(grids)
 
 
 def grid_run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,16 +67,15 @@ def report_runs(grids: DataFrame) -> DataFrame:
     )
 
 
-def store_grids(responses: DataFrame, output: OutputFolder) -> None:
-    """Add snapshots and quarantine entries for the responses that no earlier run has handled."""
-    new = responses.join(output.read("handled", "response_id bigint"), "response_id", "left_anti")
-    grids = decode_grids(new)
+def store_grids(decoded: DataFrame, output: OutputFolder) -> None:
+    """Add snapshots and quarantine entries for the decoded grids that no earlier run has handled."""
+    grids = decoded.join(output.read("handled", "response_id bigint"), "response_id", "left_anti")
     with output.publish() as load:
         side_by_side(
             output.spark,
             lambda: write_named_files(_snapshot_lines(grids), load.path("snapshots")),
             lambda: load.write("quarantine", rejected_responses(grids)),
-            lambda: load.write("handled", new.select("response_id")),
+            lambda: load.write("handled", grids.select("response_id")),
         )
 
 

@@ -1,24 +1,26 @@
 """Keeping stored files for 30 days. The job works on a copy of its own and never touches its input.
 
-    objects/   the copy
-    removed/   everything that a sweep has taken out of it, and when
+    objects/   the copy, divided by the UTC date on which each file was created
+    removed/   every file that a sweep found expired, and when
+
+A file that has expired already is never copied. A sweep retires the dates that have expired as whole
+folders, and rewrites only the date on which the limit falls.
 """
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions.numbers import floor_div
-from certloom.functions.times import DAY, MICROS_PER_SECOND, instant
+from certloom.functions.times import DAY, MICROS_PER_SECOND, in_utc, instant, utc_date
 from certloom.operators.joins import join_facts
-from certloom.operators.tuning import side_by_side
-from certloom.sinks.folders import OutputFolder
+from certloom.sinks.folders import RETIRED, OutputFolder
+from certloom.sinks.paths import child_names
 from certloom.sources.tables import SCHEMAS, read_table
 
 SWEEP_TIME = datetime(2026, 7, 1, tzinfo=timezone.utc)
 RETENTION_DAYS = 30
-REMOVED_SCHEMA = "object_id bigint, bucket_name string, object_name string, created_at timestamp, swept_at timestamp"
 
 
 def snapshot_retention(
@@ -31,20 +33,19 @@ def snapshot_retention(
 ) -> DataFrame:
     """Bring the stored copy up to date, sweep it, and report for every file whether it goes or stays."""
     objects = read_table(spark, data_dir, "bucket_objects")
-    store = OutputFolder(spark, output_dir)
-    copy_new_objects(objects, store)
-    sweep(store, sweep_time, retention_days)
+    sweep(objects, OutputFolder(spark, output_dir), sweep_time, retention_days)
     return assess_ages(objects, sweep_time, retention_days)
 
 
 def stale_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folders in a job's output folder that replaced or abandoned loads have left behind.
+    """The folders, anywhere in a job's output folder, that hold what was replaced, abandoned or swept.
 
     No job deletes what an earlier run wrote. This is the list for whoever owns the storage.
     """
     output = OutputFolder(spark, data_dir)
-    stale = [(table, path) for table in output.tables() for path in output.stale_paths(table)]
-    return spark.createDataFrame(stale, "table string, path string")
+    folders = [f"{folder.path}/{RETIRED}" for folder in (output, *map(output.subfolder, output.tables()))]
+    stale = [(f"{folder}/{name}",) for folder in folders for name in child_names(spark, folder)]
+    return spark.createDataFrame(stale, "path string")
 
 
 def assess_ages(objects: DataFrame, sweep_time: datetime, retention_days: int = RETENTION_DAYS) -> DataFrame:
@@ -57,29 +58,38 @@ def assess_ages(objects: DataFrame, sweep_time: datetime, retention_days: int =
     )
 
 
-def copy_new_objects(objects: DataFrame, store: OutputFolder) -> None:
-    """Add the files that the copy has never held. What a sweep removed does not come back."""
-    seen = store.read("objects", "object_id bigint").union(store.read("removed", "object_id bigint"))
+def sweep(
+    objects: DataFrame, store: OutputFolder, sweep_time: datetime, retention_days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Add the new files to the copy and take the expired ones out; return the list of those. None comes back."""
+    _retire_swept_dates(store)
+    last_date = (in_utc(sweep_time) - timedelta(days=retention_days)).date()
+    stored = store.read("objects", f"{SCHEMAS['bucket_objects']}, created_date date")
+    seen = stored.select("object_id").union(store.read("removed", "object_id bigint"))
+    new = objects.withColumn("created_date", utc_date("created_at")).join(seen, "object_id", "left_anti")
+    assessed, expired = new, _age_days(sweep_time) >= retention_days
+    old_dates = stored.where(F.col("created_date") <= last_date)
     with store.publish() as load:
-        load.write("objects", objects.join(seen, "object_id", "left_anti"))
-
-
-def sweep(store: OutputFolder, sweep_time: datetime, retention_days: int = RETENTION_DAYS) -> DataFrame:
-    """Replace the copy by one without the expired files, and return the list of those."""
-    objects = store.read("objects", SCHEMAS["bucket_objects"])
-    expired = _age_days(sweep_time) >= retention_days
-    removed = objects.where(expired).drop("content").withColumn("swept_at", instant(sweep_time))
-    if not removed.isEmpty():
-        removed_so_far = store.read("removed", REMOVED_SCHEMA).unionByName(removed)
-        with store.publish(replace=True) as load:
-            side_by_side(
-                store.spark,
-                lambda: load.write("objects", objects.where(~expired)),
-                lambda: load.write("removed", removed_so_far),
-            )
+        if not old_dates.where(expired).isEmpty():
+            assessed = new.unionByName(old_dates)
+            load.write("swept_dates", old_dates.select("created_date").distinct())
+        kept = assessed.where(~expired).hint("rebalance", "created_date")
+        load.write_partitioned("objects", kept, by="created_date")
+        removed = assessed.where(expired).drop("content", "created_date").withColumn("swept_at", instant(sweep_time))
+        removed = load.write("removed", removed)
+    _retire_swept_dates(store)
     return removed
 
 
+def _retire_swept_dates(store: OutputFolder) -> None:
+    """Take the dates that the last sweep has dealt with out of all earlier loads. A stopped sweep is finished so."""
+    swept = store.read("swept_dates", "created_date date", since=store.next_number() - 1)
+    folders = {f"created_date={row.created_date}" for row in swept.collect()}
+    for name in store.loads()[:-1] if folders else ():
+        for folder in folders.intersection(child_names(store.spark, f"{store.path}/objects/load={name}")):
+            store.retire(f"objects/load={name}/{folder}")
+
+
 def _age_days(sweep_time: datetime) -> Column:
     """Whole days from a file's upload to the sweep. The time in its name plays no role."""
     elapsed = F.unix_micros(instant(sweep_time)) - F.unix_micros("created_at")

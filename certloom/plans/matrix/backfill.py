@@ -1,7 +1,8 @@
 """Converting the whole archive of fetched sheets into one table by day, in steps that survive a stop.
 
-Each step publishes the records of some dates together with the note that those dates are finished.
-What a stopped step left half-written is never published, so the restart's copy takes its place.
+The archive is read once, and the lines of the open dates are staged step by step. Each step then publishes
+the records of its dates together with the note that those dates are finished. What a stopped step left
+half-written is never published, so the restart's copy takes its place.
 """
 
 from datetime import date
@@ -9,15 +10,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from certloom.functions.numbers import floor_div
 from certloom.functions.times import utc_date
 from certloom.model import FIELDS, FIELDS_SCHEMA
 from certloom.operators.blocks import BLOCK
 from certloom.operators.sheets import Sheets
 from certloom.operators.unpivot import product_lines, unpivot_lines
 from certloom.sinks.folders import OutputFolder
+from certloom.sinks.scratch import checkpoint, materialize
 from certloom.sources.tables import read_sheets, read_tables
 
-DATES_PER_STEP = 92
+DATES_PER_STEP = 14
 FINISHED_SCHEMA = "fetch_date date, sheet_id bigint"
 RECORD_SCHEMA = f"workbook_id bigint, sheet_id bigint, row_idx bigint, col_idx int, {FIELDS_SCHEMA}, fetch_date date"
 
@@ -27,7 +30,7 @@ def matrix_backfill_resume(
 ) -> DataFrame:
     """Backfill the record table in two sittings, the second resuming the first, and count what is stored."""
     fetches, mappings = read_tables(spark, data_dir, "sheet_fetches", "cert_mappings")
-    sheets = read_sheets(spark, data_dir).with_headers_read()
+    sheets = read_sheets(spark, data_dir)
     output = OutputFolder(spark, output_dir)
     half = len(open_dates(fetches, output)) // 2
     backfill(fetches, sheets, mappings, output, dates_per_step=dates_per_step, stop_after_dates=half)
@@ -46,14 +49,19 @@ def backfill(
 ) -> list[date]:
     """Convert the dates that are not finished, oldest first, and return those it has now finished."""
     dates = open_dates(fetches, output)[:stop_after_dates]
-    for start in range(0, len(dates), dates_per_step):
-        step = _open_fetches(fetches, output).where(F.col("fetch_date").isin(dates[start : start + dates_per_step]))
+    if not dates:
+        return []
+    step = floor_div(F.date_diff("fetch_date", F.lit(dates[0])), dates_per_step)
+    due = checkpoint(_open_fetches(fetches, output).where(F.col("fetch_date") <= dates[-1]).withColumn("step", step))
+    lines = product_lines(sheets.only(due).with_headers_read(), mappings, facts=due)
+    # By date, for few files; by block as well, so that no task gets all of a long sheet.
+    lines = materialize(lines.hint("rebalance", "fetch_date", BLOCK), "lines", partition_by=["step"])
+    for number in sorted({(day - dates[0]).days // dates_per_step for day in dates}):
+        in_step = F.col("step") == number
+        records = unpivot_lines(lines.where(in_step))
+        stored = records.select("workbook_id", "sheet_id", "row_idx", "col_idx", *FIELDS, "fetch_date")
         with output.publish() as load:
-            step = load.write("finished", step.select("fetch_date", "sheet_id", "workbook_id"))
-            lines = product_lines(sheets.only(step), mappings, facts=step)
-            # By date, for few files; by block as well, so that no task gets all of a long sheet.
-            records = unpivot_lines(lines.hint("rebalance", "fetch_date", BLOCK))
-            stored = records.select("workbook_id", "sheet_id", "row_idx", "col_idx", *FIELDS, "fetch_date")
+            load.write("finished", due.where(in_step).select("fetch_date", "sheet_id", "workbook_id"))
             load.write_partitioned("records", stored, by="fetch_date")
     return dates
 

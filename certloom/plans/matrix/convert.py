@@ -3,28 +3,32 @@
 The sheets come from a table of rows, from xlsx workbooks or from CSV exports. A run publishes, in
 place of the run before it:
 
-    records/                  one CSV file per sheet
+    records/                  a folder of CSV parts per sheet
     unknown_certifications/   one JSON file per sheet that has unmapped columns
     skipped_sheets/           the sheets without a header
     quarantine/               files that could not be opened, whole, with the reason
     input_files/              for a folder of files: the id that each was given
     *_events/                 record, summary and log envelopes, if the feed is on
+
+The envelopes bear the `run_time`, by default the present. A rerun with the same one writes the same
+envelopes, which `outbox_delivery` then does not post again.
 """
 
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions.log_lines import generated_message
 from certloom.functions.times import SNAPSHOT_STEM, instant, iso_text
 from certloom.model import FIELDS
 from certloom.operators.envelopes import envelope, log_envelope, record_event, summary_envelope
-from certloom.operators.joins import broadcast_if_small
 from certloom.operators.profile import profile
 from certloom.operators.sheets import DEFAULT_OPTIONS, TITLE_ROWS, SheetOptions, Sheets
 from certloom.operators.tuning import side_by_side, spread
-from certloom.operators.unpivot import product_lines, unpivot_lines
+from certloom.operators.unpivot import sheet_layouts, stored_lines, unpivot_lines
 from certloom.plans.matrix.unknown import unknown_certifications, write_unknown_report
 from certloom.sinks.folders import Load, OutputFolder
 from certloom.sinks.named_files import in_file_order, owned_path, write_csv_files
@@ -37,6 +41,18 @@ from certloom.sources.workbooks import INVENTORY_TAB, decode_workbooks
 RECORDS_FILE = f"{SNAPSHOT_STEM}.csv"
 
 
+class Conversion(NamedTuple):
+    """The sheets with their headers read, their `stored_lines`, and those skipped for lack of a header."""
+
+    sheets: Sheets
+    lines: DataFrame
+    skipped: DataFrame
+
+    def records(self) -> DataFrame:
+        """The sheet's id, row_idx, col_idx and the eleven fields."""
+        return unpivot_lines(self.lines).select(*self.sheets.key, "row_idx", "col_idx", *FIELDS)
+
+
 def matrix_to_records(
     spark: SparkSession,
     data_dir: str,
@@ -44,13 +60,21 @@ def matrix_to_records(
     *,
     title_rows: int = TITLE_ROWS,
     fill_within_product: bool = False,
+    aliases: Sequence[str] = (),
+    certifications: Sequence[str] = (),
     feed: bool = False,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Convert every sheet to long records and write them as CSV, one file per sheet."""
+    """Convert every sheet to long records and write them as CSV, kept apart by sheet.
+
+    `aliases` such as 'Product Area=Product_Area' rename headings, and `certifications` picks columns.
+    """
     rows, mappings = read_tables(spark, data_dir, "sheet_rows", "cert_mappings")
-    options = SheetOptions(title_rows=title_rows, fill_within_product=fill_within_product)
+    options = SheetOptions.parse(
+        aliases, certifications, title_rows=title_rows, fill_within_product=fill_within_product
+    )
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
-        return convert_sheets(rows, mappings, load, options, feed=feed)
+        return _finish(convert_sheets(rows, mappings, load, options), load, feed, run_time)
 
 
 def workbook_to_records(
@@ -61,18 +85,20 @@ def workbook_to_records(
     workbook_dir: str | None = None,
     tab: str = INVENTORY_TAB,
     title_rows: int = TITLE_ROWS,
+    aliases: Sequence[str] = (),
+    certifications: Sequence[str] = (),
     feed: bool = False,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Run the main job straight from xlsx workbooks: those in the table, or the files in `workbook_dir`."""
     mappings = read_table(spark, data_dir, "cert_mappings")
+    options = SheetOptions.parse(aliases, certifications, title_rows=title_rows)
+    files = read_workbooks(spark, data_dir, workbook_dir)
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
         if workbook_dir:
-            files = read_workbook_folder(spark, workbook_dir)
             load.write_json("input_files", files.drop("content"))
-        else:
-            files = read_table(spark, data_dir, "workbook_files")
-        rows, _ = open_workbooks(files, load, tab)
-        return convert_sheets(rows, mappings, load, SheetOptions(title_rows=title_rows), feed=feed)
+        rows, _ = open_workbooks(files, load, tab, title_rows)
+        return _finish(convert_sheets(rows, mappings, load, options), load, feed, run_time)
 
 
 def export_to_records(
@@ -82,46 +108,63 @@ def export_to_records(
     *,
     export_dir: str,
     title_rows: int = TITLE_ROWS,
+    aliases: Sequence[str] = (),
+    certifications: Sequence[str] = (),
     feed: bool = False,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Run the main job on the wide sheets that were saved as CSV files in `export_dir`."""
     mappings = read_table(spark, data_dir, "cert_mappings")
-    files = check_exports(read_object_folder(spark, export_dir))
+    options = SheetOptions.parse(aliases, certifications, title_rows=title_rows)
+    files = check_exports(read_object_folder(spark, export_dir).drop("first_record"))
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
         load.write_json("input_files", files.drop("content", "fault"))
         load.write("quarantine", files.where(F.col("fault").isNotNull()))
         rows = materialize(export_rows(files), "exports")
-        return convert_sheets(rows, mappings, load, SheetOptions(title_rows=title_rows), feed=feed)
+        return _finish(convert_sheets(rows, mappings, load, options), load, feed, run_time)
 
 
-def open_workbooks(files: DataFrame, load: Load, tab: str = INVENTORY_TAB) -> tuple[DataFrame, DataFrame]:
-    """Decode each workbook once and quarantine those that fail. Returns the sheet rows and the faults."""
-    decoded = materialize(decode_workbooks(spread(files, "file_id"), tab), "workbooks")
+def read_workbooks(spark: SparkSession, data_dir: str, workbook_dir: str | None) -> DataFrame:
+    """The xlsx files in `workbook_dir`, or without one those in the table `workbook_files`."""
+    return read_workbook_folder(spark, workbook_dir) if workbook_dir else read_table(spark, data_dir, "workbook_files")
+
+
+def open_workbooks(
+    files: DataFrame, load: Load, tab: str = INVENTORY_TAB, title_rows: int = TITLE_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Read and decode each workbook once, and quarantine those that fail. Returns the sheet rows and the faults."""
+    decoded = materialize(decode_workbooks(spread(files, "file_id"), tab, title_rows), "workbooks")
     failed = F.col("fault").isNotNull()
-    faults = broadcast_if_small(decoded.where(failed).select("file_id", "fault"))
-    load.write("quarantine", files.join(faults, "file_id"))
-    return decoded.where(~failed).drop("fault"), faults
+    quarantine = load.write("quarantine", decoded.where(failed).drop("row_idx", "cells"))
+    return decoded.where(~failed).select("file_id", "row_idx", "cells"), quarantine.select("file_id", "fault")
 
 
 def convert_sheets(
-    rows: DataFrame, mappings: DataFrame, load: Load, options: SheetOptions = DEFAULT_OPTIONS, *, feed: bool = False
-) -> DataFrame:
-    """Write the job's outputs to `load` and return the records. One id column must name the sheets."""
+    rows: DataFrame, mappings: DataFrame, load: Load, options: SheetOptions = DEFAULT_OPTIONS
+) -> Conversion:
+    """Write records, unknown certifications and skipped sheets to `load`. One id column must name the sheets.
+
+    The cells are read twice, for the headers and for the data; all else comes from the stored lines.
+    """
     sheets = Sheets.from_rows(rows, options).with_headers_read()
     (sheet,) = sheets.key
-    lines = product_lines(sheets, mappings)
+    lines = stored_lines(sheets, sheet_layouts(sheets, mappings))
     in_files = in_file_order(lines, [sheet], owned_path(sheet, F.lit(RECORDS_FILE)))
+    unknown = unknown_certifications(sheets, mappings, lines.select(sheet).distinct())
     skipped = _sheets_without_header(rows, sheet, options)
     side_by_side(
         rows.sparkSession,
         lambda: write_csv_files(unpivot_lines(in_files), load.path("records")),
-        lambda: write_unknown_report(unknown_certifications(sheets, mappings), sheet, load),
+        lambda: write_unknown_report(unknown, sheet, load),
         lambda: load.write_json("skipped_sheets", skipped),
     )
-    records = unpivot_lines(lines)
+    return Conversion(sheets, lines, skipped)
+
+
+def _finish(conversion: Conversion, load: Load, feed: bool, run_time: datetime | None) -> DataFrame:
     if feed:
-        _write_feed(records, sheets, skipped, load)
-    return records.select(sheet, "row_idx", "col_idx", *FIELDS)
+        _write_feed(conversion, load, instant(run_time))
+    return conversion.records()
 
 
 def _sheets_without_header(rows: DataFrame, sheet: str, options: SheetOptions) -> DataFrame:
@@ -134,10 +177,10 @@ def _sheets_without_header(rows: DataFrame, sheet: str, options: SheetOptions) -
     )
 
 
-def _write_feed(records: DataFrame, sheets: Sheets, skipped: DataFrame, load: Load) -> None:
+def _write_feed(conversion: Conversion, load: Load, now: Column) -> None:
     """One envelope per record, and per sheet a summary and a log line."""
+    sheets, records, skipped = conversion.sheets, conversion.records(), conversion.skipped
     (sheet,) = sheets.key
-    now = instant(datetime.now(timezone.utc))
     summaries = materialize(profile(records, [sheet], all_groups=sheets.headers), "summaries")
     failure = F.format_string("❌ Sheet unreadable: no header in %s", sheet)
     failed = skipped.select(sheet, *log_envelope(now, F.lit("error"), failure))

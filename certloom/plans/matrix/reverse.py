@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from certloom.functions.numbers import floor_div, sum_where
 from certloom.functions.times import iso_text
 from certloom.model import SNAPSHOT, STANDING
-from certloom.operators.blocks import block_rows
-from certloom.operators.mapping import certification_names
+from certloom.operators.mapping import sheet_certifications
 from certloom.operators.pivot import first_records, lay_out_sheets, sheet_header
 from certloom.operators.sheets import TITLE_ROWS, Sheets
 from certloom.operators.snapshots import join_snapshots, newest_records
@@ -44,7 +43,7 @@ def matrix_round_trip_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshots_to_sheets(records: DataFrame, mappings: DataFrame) -> DataFrame:
     """The header and one row per product of each snapshot, with a column for each mapped certification."""
-    certifications = certification_names(mappings)
+    certifications = sheet_certifications(mappings)
     return lay_out_sheets(first_records(records, SNAPSHOT, certifications), SNAPSHOT, certifications)
 
 
@@ -71,16 +70,16 @@ def write_sheets(sheets: DataFrame, mappings: DataFrame, output: OutputFolder) -
 def publish_workbooks(sheets: DataFrame, mappings: DataFrame, output: OutputFolder) -> DataFrame:
     """Publish one sheet per inventory as `workbooks`; return the table `files`, with each one's number of products.
 
-    A long sheet is continued in further parts, each a workbook with its own titles and header.
+    A sheet with more rows than xlsx allows is continued in further workbooks, each with titles and header.
     """
-    products_per_part = min(block_rows(output.spark), MAX_ROWS - FIRST_PRODUCT_ROW)
+    products_per_part = MAX_ROWS - FIRST_PRODUCT_ROW
     place = F.col("row_idx") - FIRST_PRODUCT_ROW
     rows = sheets.withColumn("part", floor_div(F.greatest(place, F.lit(0)), products_per_part) + 1)
     rows = rows.withColumn("path", F.format_string("inventory-%d-part-%d.xlsx", "inventory_id", "part"))
     listed = rows.groupBy(*SNAPSHOT, "part", "path").agg(F.count_if(place >= 0).alias("products"))
     product_rows = rows.where(place >= 0).select("path", place % products_per_part + FIRST_PRODUCT_ROW, "cells")
 
-    head = F.array_append(_titles(), sheet_header(certification_names(mappings)))
+    head = F.array_append(_titles(), sheet_header(sheet_certifications(mappings)))
     with output.publish(replace=True) as load:
         files = load.write("files", listed)
         head_rows = files.select("path", F.posexplode(head).alias("row_idx", "cells"))
@@ -95,7 +94,7 @@ def measure_losses(records: DataFrame, mappings: DataFrame) -> DataFrame:
     product and certification. The others come back `unchanged` or `changed`. `added` counts what
     comes back for cells that had no record.
     """
-    certifications = certification_names(mappings)
+    certifications = sheet_certifications(mappings)
     firsts = materialize(first_records(records, SNAPSHOT, certifications), "firsts")
     sheets = materialize(lay_out_sheets(firsts, SNAPSHOT, certifications), "sheets")
 

@@ -3,7 +3,7 @@
 Every call adds one load with the fetches that no earlier call has handled, so a scheduler may retry
 freely. A fetch that failed is taken up again once its header has arrived.
 
-    snapshots/   sheet_id=<id>/<snapshot name>
+    snapshots/   sheet_id=<id>/<snapshot name>/part-<records before>.csv
     envelopes/   JSON envelopes of up to 100 events, if the feed is on
     summaries/   one JSON document per run
     runs/        the same as a table, which is also the record of what has been done
@@ -12,20 +12,16 @@ freely. A fetch that failed is taken up again once its header has arrived.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from certloom.functions.cells import count_status
-from certloom.functions.numbers import ceil_div, floor_div
+from certloom.functions.cells import is_on_roadmap
+from certloom.functions.numbers import ceil_div
 from certloom.functions.times import iso_text, snapshot_name
-from certloom.model import ON_ROADMAP
-from certloom.operators.blocks import BLOCK, block_rows, number_rows
+from certloom.operators.blocks import BLOCK
 from certloom.operators.envelopes import BATCH_SIZE, batch_events, envelope, record_event
-from certloom.operators.fill import product_rows
-from certloom.operators.joins import join_by_block
 from certloom.operators.sheets import FIRST_CERTIFICATION, SheetOptions, Sheets
 from certloom.operators.tuning import side_by_side
-from certloom.operators.unpivot import sheet_layouts, unpivot_lines
+from certloom.operators.unpivot import certification_texts, sheet_layouts, stored_lines, unpivot_lines
 from certloom.sinks.folders import Load, OutputFolder
 from certloom.sinks.named_files import in_file_order, owned_path, write_csv_files, write_empty_csv_files
-from certloom.sinks.scratch import checkpoint, materialize
 from certloom.sources.tables import read_tables
 
 OPTIONS = SheetOptions(strip_unknown=True)
@@ -44,12 +40,13 @@ def run_fetches(
     fetches: DataFrame, rows: DataFrame, mappings: DataFrame, output: OutputFolder, *, feed: bool = True
 ) -> DataFrame:
     """Publish the outputs of the fetches that are still open; return the summaries of all runs so far."""
-    sheets = Sheets.from_rows(rows, OPTIONS).with_headers_read()
-    succeeded = sheets.headers.select("sheet_id", F.lit("success").alias("status"))
-    outcomes = fetches.join(succeeded, "sheet_id", "left").fillna({"status": "error"})
     handled = output.read("runs", "sheet_id bigint, status string")
-    pending = checkpoint(outcomes.join(handled, ["sheet_id", "status"], "left_anti"))
-    lines = _numbered_lines(pending, sheets.only(pending), mappings)
+    still_open = fetches.join(handled.where(F.col("status") == "success"), "sheet_id", "left_anti")
+    sheets = Sheets.from_rows(rows, OPTIONS).only(still_open).with_headers_read()
+    succeeded = sheets.headers.select("sheet_id", F.lit("success").alias("status"))
+    outcomes = still_open.join(succeeded, "sheet_id", "left").fillna({"status": "error"})
+    pending = outcomes.join(handled, ["sheet_id", "status"], "left_anti")
+    lines = stored_lines(sheets, _run_layouts(fetches, sheets, mappings))
 
     with output.publish() as load:
         in_files = in_file_order(lines, ["sheet_id"], owned_path("sheet_id", "snapshot_name"))
@@ -65,10 +62,10 @@ def run_fetches(
 
 def summarize_runs(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per fetch. A failed run has no figures; a successful one without records has zeros."""
+    planned = F.size(F.filter(certification_texts(), is_on_roadmap))
     counts = (
-        unpivot_lines(lines)
-        .groupBy("sheet_id", "certifications", "product")
-        .agg(F.count("*").alias("records"), count_status(ON_ROADMAP).alias("planned"))
+        lines.groupBy("sheet_id", "certifications", "product")
+        .agg(F.sum(F.size("columns")).alias("records"), F.sum(planned).alias("planned"))
         .groupBy("sheet_id")
         .agg(F.sum("records"), F.sum("planned"), F.max("certifications").cast("long"), F.count("*"))
         .toDF("sheet_id", *RUN_COUNTS)
@@ -83,35 +80,22 @@ def summarize_runs(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
     return counted.select("sheet_id", "workbook_id", "fetched_at", "status", *on_success)
 
 
-def _numbered_lines(fetches: DataFrame, sheets: Sheets, mappings: DataFrame) -> DataFrame:
-    """The product lines with their `line_no`, repaired once for all outputs.
-
-    Their blocks hold a multiple of 100 lines, and so whole batches whatever a sheet's width. The
-    events of a batch are then together already and never have to be shuffled.
-    """
-    spark = fetches.sparkSession
-    lines_per_block = max(block_rows(spark) // BATCH_SIZE, 1) * BATCH_SIZE
-    numbered = number_rows(product_rows(sheets), ["sheet_id"], ["row_idx"], "line_no")
-    numbered = numbered.withColumn(BLOCK, floor_div(F.col("line_no") - 1, lines_per_block))
+def _run_layouts(fetches: DataFrame, sheets: Sheets, mappings: DataFrame) -> DataFrame:
+    """Each sheet's layout, with what all records of its run share."""
     per_run = {
         "snapshot_name": snapshot_name("fetched_at"),
         "processed_at": iso_text("fetched_at"),
         "certifications": F.size(F.array_distinct("columns.certification")),
     }
     layouts = sheet_layouts(sheets, mappings).join(fetches.select("sheet_id", "fetched_at"), "sheet_id")
-    numbered, layouts = side_by_side(
-        spark, lambda: materialize(numbered, "lines"), lambda: checkpoint(layouts.withColumns(per_run))
-    )
-    return join_by_block(numbered, layouts, ["sheet_id"], wide=True)
+    return layouts.withColumns(per_run)
 
 
 def _batched_envelopes(lines: DataFrame) -> DataFrame:
     """Envelopes of up to 100 events each, in row and column order within a sheet."""
     record_no = F.col("records_before") + F.col("col_idx") - FIRST_CERTIFICATION + 1
-    records = unpivot_lines(lines.withColumn("records_before", (F.col("line_no") - 1) * F.size("columns")))
-    batches = batch_events(
-        records.withColumn("record_no", record_no), ["sheet_id", BLOCK, "fetched_at"], record_event("processed_at")
-    )
+    records = unpivot_lines(lines).withColumn("record_no", record_no)
+    batches = batch_events(records, ["sheet_id", BLOCK, "fetched_at"], record_event("processed_at"))
     return batches.select("sheet_id", "batch_no", *envelope("fetched_at", "events"))
 
 

@@ -9,56 +9,84 @@ A file that is missing or broken is reported and holds up no other.
 
 import os
 from collections.abc import Iterator
-from datetime import datetime, timezone
+from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.functions.times import instant, snapshot_name
 from certloom.model import HTTP_OK
-from certloom.operators.sheets import Sheets
+from certloom.operators.sheets import TITLE_ROWS, SheetOptions, Sheets
 from certloom.operators.tuning import deal_out
-from certloom.operators.unpivot import product_lines, unpivot_lines
+from certloom.operators.unpivot import sheet_layouts, stored_lines, unpivot_lines
 from certloom.plans.matrix.convert import open_workbooks
 from certloom.sinks.folders import OutputFolder
 from certloom.sinks.named_files import csv_text, files_of, under_long_headings
 from certloom.sinks.remote import FolderLibrary, HttpLibrary, Library
 from certloom.sources.tables import read_tables
+from certloom.sources.workbooks import INVENTORY_TAB
 
 AUTHORIZATION_VARIABLE = "CERTLOOM_LIBRARY_AUTHORIZATION"
 
 
 def sync_tracked_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, library: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    library: str,
+    tab: str = INVENTORY_TAB,
+    title_rows: int = TITLE_ROWS,
+    upload_name: str | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Sync every workbook that was ever fetched with a library: a shared folder, or a URL with {name} in it.
 
-    For a URL, the Authorization header is taken from CERTLOOM_LIBRARY_AUTHORIZATION.
+    For a URL, the Authorization header is taken from CERTLOOM_LIBRARY_AUTHORIZATION. Without an
+    `upload_name`, an upload is named after the run time, so it replaces nothing in the library.
     """
     fetches, mappings = read_tables(spark, data_dir, "sheet_fetches", "cert_mappings")
-    is_url = library.startswith(("http://", "https://"))
-    remote = HttpLibrary(library, os.environ[AUTHORIZATION_VARIABLE]) if is_url else FolderLibrary(library)
-    return sync_workbooks(fetches, mappings, remote, OutputFolder(spark, output_dir), datetime.now(timezone.utc))
+    name = F.lit(upload_name) if upload_name else snapshot_name(instant(run_time))
+    output = OutputFolder(spark, output_dir)
+    return sync_workbooks(fetches, mappings, open_library(library), output, name, tab, title_rows)
+
+
+def open_library(address: str) -> Library:
+    """The library at a URL with {name} in it, or in a shared folder."""
+    is_url = address.startswith(("http://", "https://"))
+    return HttpLibrary(address, os.environ[AUTHORIZATION_VARIABLE]) if is_url else FolderLibrary(address)
 
 
 def sync_workbooks(
-    wanted: DataFrame, mappings: DataFrame, library: Library, output: OutputFolder, run_time: datetime
+    wanted: DataFrame,
+    mappings: DataFrame,
+    library: Library,
+    output: OutputFolder,
+    upload_name: Column,
+    tab: str = INVENTORY_TAB,
+    title_rows: int = TITLE_ROWS,
 ) -> DataFrame:
-    """Sync each distinct file_name of `wanted`, and return the report.
+    """Sync each distinct file_name of `wanted`, uploading '<file_name> - <upload_name>', and return the report.
 
-    An upload is named after its workbook and the run time, so it replaces nothing in the library.
+    A workbook that opens but yields nothing to upload has the fault 'no_header' or 'no_records'.
     """
-    csv_name = F.concat_ws(" - ", "file_name", snapshot_name(instant(run_time))).alias("csv_name")
+    csv_name = F.concat_ws(" - ", "file_name", upload_name).alias("csv_name")
+    downloaded = F.col("download_status") == HTTP_OK
+    nothing_to_upload = F.when(F.col("header").isNull(), "no_header").when(F.col("records").isNull(), "no_records")
     with output.publish(replace=True) as load:
         downloads = load.write("downloads", download_files(wanted, library))
-        rows, faults = open_workbooks(downloads.where(F.col("download_status") == HTTP_OK), load)
-        lines = product_lines(Sheets.from_rows(rows), mappings, facts=downloads.select("file_id", csv_name))
+        rows, faults = open_workbooks(downloads.where(downloaded), load, tab, title_rows)
+        sheets = Sheets.from_rows(rows, SheetOptions(title_rows=title_rows)).with_headers_read()
+        layouts = sheet_layouts(sheets, mappings).join(downloads.select("file_id", csv_name), "file_id")
+        lines = stored_lines(sheets, layouts)
         uploads = load.write("uploads", upload_csv_files(lines, library))
         counts = lines.groupBy("file_id", "csv_name").agg(F.sum(F.size("columns")).alias("records"))
         report = (
             downloads.join(faults, "file_id", "left")
+            .join(sheets.headers, "file_id", "left")
             .join(counts.join(uploads, "csv_name"), "file_id", "left")
+            .withColumn("fault", F.when(downloaded, F.coalesce("fault", nothing_to_upload)))
             .select("file_name", "download_status", "fault", "records", "csv_name", "upload_status")
             .fillna({"records": 0})
         )

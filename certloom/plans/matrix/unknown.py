@@ -21,14 +21,15 @@ REVIEW_NOTE = "Please update with correct region/category"
 def unknown_certification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each sheet's unmapped certification columns and the default market they were given."""
     sheets = read_sheets(spark, data_dir).line_columns_only()
-    report = checkpoint(unknown_certifications(sheets, read_table(spark, data_dir, "cert_mappings")))
+    mappings = read_table(spark, data_dir, "cert_mappings")
+    report = checkpoint(unknown_certifications(sheets, mappings, sheets_with_records(sheets)))
     with OutputFolder(spark, output_dir).publish(replace=True) as load:
         write_unknown_report(report, "sheet_id", load)
     return report
 
 
-def unknown_certifications(sheets: Sheets, mappings: DataFrame) -> DataFrame:
-    """One row per unmapped heading, as typed, of the sheets that yield records.
+def unknown_certifications(sheets: Sheets, mappings: DataFrame, with_records: DataFrame) -> DataFrame:
+    """One row per unmapped heading, as typed, of the sheets `with_records`.
 
     `all_unknown` lists all of the sheet's, sorted, for a log line.
     """
@@ -36,7 +37,7 @@ def unknown_certifications(sheets: Sheets, mappings: DataFrame) -> DataFrame:
     return (
         with_market(certification_columns(sheets), "stripped_heading", mappings)
         .where(~F.col("is_mapped"))
-        .join(sheets_with_records(sheets).hint("merge"), sheets.key, "left_semi")
+        .join(with_records.hint("merge"), sheets.key, "left_semi")
         .select(*sheets.key, F.col("heading").alias("certification"), *MARKET, F.lit(REVIEW_NOTE).alias("note"))
         .distinct()
         .withColumn("all_unknown", F.array_join(all_unknown, ", "))

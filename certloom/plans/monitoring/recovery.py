@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from certloom.functions.times import DAY, HOUR, MINUTE, utc_date
 from certloom.operators.executions import SUCCESS, ended_with, executions
 from certloom.operators.graphs import find_roots
+from certloom.operators.joins import join_facts
 from certloom.sinks.scratch import materialize
 from certloom.sources.tables import read_table
 
@@ -69,7 +70,9 @@ def trace_retries(runs: DataFrame) -> DataFrame:
         F.col("execution_id").alias("retry_of"), F.struct("function_name", "ts", "success_at").alias("parent")
     )
     retries = executions(ended.where(F.col("retry_of").isNotNull()), "success_at", "retry_of")
-    retries = materialize(retries.join(parents, "retry_of").where(F.col("parent.ts") < F.col("ts")), "retries")
+    retried = parents.join(retries.select("retry_of").distinct(), "retry_of", "left_semi")
+    retries = join_facts(retries, retried, ["retry_of"], salt_by=["execution_id"])
+    retries = materialize(retries.where(F.col("parent.ts") < F.col("ts")), "retries")
     roots = find_roots(retries.select("execution_id", "retry_of").toDF("node", "parent"))
     chains = (
         retries.join(roots, F.col("execution_id") == F.col("node"))

@@ -7,6 +7,7 @@ from certloom.functions.numbers import ceil_div
 from certloom.functions.times import iso_text, snapshot_name
 from certloom.model import FIELDS, SNAPSHOT
 from certloom.operators.envelopes import BATCH_SIZE, record_event
+from certloom.operators.profile import DISTRIBUTIONS, count_values, summarize
 from certloom.operators.snapshots import newest_records
 from certloom.sources.tables import read_table
 
@@ -17,7 +18,7 @@ SAMPLE_EVENTS = 2
 def feed_dry_run(
     spark: SparkSession, data_dir: str, *, sample_records: int = SAMPLE_RECORDS, sample_events: int = SAMPLE_EVENTS
 ) -> DataFrame:
-    """Per current inventory: the file, events and envelopes its feed would make, and its first records and events."""
+    """Per current inventory: what its feed would make, its first records and events, and its distributions."""
     records = newest_records(read_table(spark, data_dir, "inventory_records"))
     return preview_feeds(records, sample_records, sample_events)
 
@@ -33,7 +34,8 @@ def preview_feeds(
         .groupBy(*SNAPSHOT)
         .agg(F.sort_array(F.collect_list(shown)).alias("head"))
     )
-    sizes = records.groupBy(*SNAPSHOT).agg(F.count("*").alias("events"))
+    counts = count_values(records, SNAPSHOT, list(DISTRIBUTIONS.values()))
+    sizes = summarize(counts, SNAPSHOT, unique=()).withColumnRenamed("total_records", "events")
     return sizes.join(heads, list(SNAPSHOT)).select(
         *SNAPSHOT,
         snapshot_name("snapshot_ts").alias("snapshot_name"),
@@ -41,4 +43,5 @@ def preview_feeds(
         ceil_div("events", BATCH_SIZE).alias("envelopes"),
         F.slice("head.record", 1, sample_records).alias("sample_records"),
         F.slice("head.event", 1, sample_events).alias("sample_events"),
+        *DISTRIBUTIONS,
     )

@@ -2,39 +2,55 @@
 
     <folder>/<table>/load=<name>/...    what one load wrote for one table
     <folder>/_published/<name>          created last; readers ignore loads without it
+    <folder>/_retired/<time>/...        what earlier runs wrote and nobody should read any more
 
-Nothing is overwritten. A job that stops midway leaves the earlier output readable and can simply be
-run again. A folder takes one writer at a time.
+A job that stops midway leaves the earlier output readable and can simply be run again. Once a load is
+published, those that it replaces and any abandoned ones leave the tables' folders, so that any reader
+finds each row there once. A run deletes only the loads that it wrote itself; an earlier run's are
+kept under `_retired`. A folder takes one writer at a time.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from certloom.sinks.paths import child_names, create_marker
+from certloom.sinks.paths import child_names, create_marker, delete, move
 from certloom.sinks.scratch import scratch_path
 
 MAX_LOADS_SETTING = "spark.certloom.maxLoads"
 DEFAULT_MAX_LOADS = 32
-_FULL = "_full"
+RETIRED = "_retired"
+_PUBLISHED = "_published"
+_FULL, _SINCE = "_full", "_since"
 
 
 @dataclass(frozen=True)
 class Load:
-    """The output of one run or micro-batch, while it is being written."""
+    """The output of one run or micro-batch."""
 
     folder: str
     name: str
 
+    @property
+    def number(self) -> int:
+        """Its place among the folder's loads, from 0."""
+        return int(self.name.partition("_")[0])
+
+    @property
+    def first(self) -> int:
+        """The number of the earliest load whose place it takes; its own if there is none."""
+        return 0 if self.name.endswith(_FULL) else int(self.name.partition(_SINCE)[2] or self.number)
+
     @property
     def replaces(self) -> bool:
-        """Whether this load will take the place of all earlier ones."""
-        return self.name.endswith(_FULL)
+        """Whether it takes the place of earlier loads."""
+        return self.first < self.number
 
     def path(self, table: str) -> str:
         """Where this load keeps a table."""
@@ -55,63 +71,74 @@ class Load:
 
 
 class OutputFolder:
-    """The tables that a job keeps at `path`; without a path, in scratch space."""
+    """The tables that one run of a job keeps at `path`; without a path, in scratch space."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else scratch_path(spark, "output")
+        self.retired_path = f"{self.path}/{RETIRED}/{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid4().hex[:8]}"
+        self._own_loads: set[str] = set()
 
     def subfolder(self, name: str) -> "OutputFolder":
         """A folder inside this one that is published on its own."""
         return OutputFolder(self.spark, f"{self.path}/{name}")
 
     @contextmanager
-    def publish(self, *, replace: bool = False, updating: bool = False, number: int | None = None) -> Iterator[Load]:
+    def publish(
+        self, *, replace: bool = False, updating: bool = False, appending: bool = False, number: int | None = None
+    ) -> Iterator[Load]:
         """Write a load, which readers see once the block has ended without an error.
 
-        It adds to the earlier loads, or with `replace` takes the place of all of them. For a job that
-        is `updating` stored rows, every so many loads are replacing ones, which keeps reading cheap;
-        such a job must then write out the unchanged rows as well.
+        It adds to the earlier loads, or with `replace` takes the place of all of them. Two kinds of job
+        keep their loads few. For one that is `updating` stored rows, every so many loads replace all, and
+        it must then write the unchanged rows as well. For one that is `appending`, every so many loads
+        replace the latest ones, in tiers, and it must write its rows `with_absorbed`.
         """
         number = self.next_number() if number is None else number
-        if updating and number > 0:
-            replace |= number % int(self.spark.conf.get(MAX_LOADS_SETTING, str(DEFAULT_MAX_LOADS))) == 0
-        load = Load(self.path, f"{number:010d}_{uuid4().hex[:8]}{_FULL if replace else ''}")
+        every, absorbed = max(2, int(self.spark.conf.get(MAX_LOADS_SETTING, str(DEFAULT_MAX_LOADS)))), 1
+        while appending and (number + 1) % (absorbed * every) == 0:
+            absorbed *= every
+        if replace or (updating and number > 0 and number % every == 0):
+            reach = _FULL
+        else:
+            reach = f"{_SINCE}{number + 1 - absorbed}" if absorbed > 1 else ""
+        load = Load(self.path, f"{number:010d}_{uuid4().hex[:8]}{reach}")
+        self._own_loads.add(load.name)
         yield load
-        create_marker(self.spark, f"{self.path}/_published/{load.name}")
+        create_marker(self.spark, f"{self.path}/{_PUBLISHED}/{load.name}")
+        self.tidy()
 
     def loads(self) -> list[str]:
         """The names of the loads that make up the present output, oldest first."""
-        published = child_names(self.spark, f"{self.path}/_published")
-        start = max((at for at, name in enumerate(published) if name.endswith(_FULL)), default=0)
-        return published[start:]
+        present = []
+        for name in reversed(child_names(self.spark, f"{self.path}/{_PUBLISHED}")):
+            if not present or Load(self.path, name).number < Load(self.path, present[-1]).first:
+                present.append(name)
+        return present[::-1]
 
     def next_number(self) -> int:
         """The number after that of the last published load; 0 in a new folder."""
         loads = self.loads()
-        return int(loads[-1].partition("_")[0]) + 1 if loads else 0
+        return Load(self.path, loads[-1]).number + 1 if loads else 0
 
-    def paths(self, table: str) -> list[str]:
-        """The folders that hold a table's present contents, oldest first."""
-        present = {Load(self.path, name).path(table) for name in self.loads()}
-        return [path for path in self._written(table) if path in present]
+    def paths(self, table: str, since: int = 0) -> list[str]:
+        """The folders that hold a table's present contents, oldest first; with `since`, from that load on."""
+        written = set(child_names(self.spark, f"{self.path}/{table}"))
+        loads = (Load(self.path, name) for name in self.loads() if f"load={name}" in written)
+        return [load.path(table) for load in loads if load.number >= since]
 
     def tables(self) -> list[str]:
-        """The names of everything that any load has written here."""
+        """The names of everything that any load has written here, and of the subfolders."""
         return [name for name in child_names(self.spark, self.path) if not name.startswith(("_", "."))]
 
-    def stale_paths(self, table: str) -> list[str]:
-        """A table's folders from replaced or abandoned loads, which the folder's owner may clear away."""
-        newest = Load(self.path, max(self.loads(), default="")).path(table)
-        present = set(self.paths(table))
-        return [path for path in self._written(table) if path < newest and path not in present]
-
-    def read(self, table: str, schema: StructType | str | None = None, key: Sequence[str] = ()) -> DataFrame:
-        """A Parquet table's rows from all present loads. With a `key`, later rows replace earlier ones.
+    def read(
+        self, table: str, schema: StructType | str | None = None, key: Sequence[str] = (), since: int = 0
+    ) -> DataFrame:
+        """A Parquet table's rows from the present loads. With a `key`, later rows replace earlier ones.
 
         Given a schema, a table that has not been written yet reads as empty.
         """
-        paths = self.paths(table)
+        paths = self.paths(table, since)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"No table {table!r} has been published in {self.path}")
@@ -123,6 +150,23 @@ class OutputFolder:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return rows.drop("load", "_age")
 
-    def _written(self, table: str) -> list[str]:
-        folder = f"{self.path}/{table}"
-        return [f"{folder}/{name}" for name in child_names(self.spark, folder) if name.startswith("load=")]
+    def with_absorbed(self, load: Load, table: str, rows: DataFrame) -> DataFrame:
+        """A table's new rows, and those of the loads whose place this one takes."""
+        return rows.unionByName(self.read(table, rows.schema, since=load.first)) if load.replaces else rows
+
+    def tidy(self) -> None:
+        """Take replaced and abandoned loads, and then their markers, out of the folders that readers see."""
+        present = set(self.loads())
+        for folder, prefix in [*((table, "load=") for table in self.tables()), (_PUBLISHED, "")]:
+            for entry in child_names(self.spark, f"{self.path}/{folder}"):
+                name = entry.removeprefix(prefix)
+                if not entry.startswith(prefix) or name in present:
+                    continue
+                if name in self._own_loads:
+                    delete(self.spark, f"{self.path}/{folder}/{entry}")
+                else:
+                    self.retire(f"{folder}/{entry}")
+
+    def retire(self, relative_path: str) -> None:
+        """Keep a file or folder under the same relative path in this run's `retired_path`."""
+        move(self.spark, f"{self.path}/{relative_path}", f"{self.retired_path}/{relative_path}")

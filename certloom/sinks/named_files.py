@@ -13,14 +13,14 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from certloom.functions.csv_text import csv_line
 from certloom.functions.text import column
 from certloom.model import FIELDS, LONG_HEADINGS
-from certloom.operators.blocks import BLOCK, IS_SPLIT
+from certloom.operators.blocks import BLOCK
 from certloom.shipping import ship_with_tasks
 from certloom.sinks.paths import create_folder
 
@@ -38,14 +38,14 @@ def owned_path(owner: str, name: Column | str) -> Column:
 
 
 def in_file_order(rows: DataFrame, group: Sequence[str], path: Column) -> DataFrame:
-    """Give rows that came through `join_by_block` their file's `path`, and line them up by row_idx.
+    """Give rows that have a block and a number of `records_before` them their file's `path`, and line them up.
 
-    A group of several blocks becomes a folder of that name with one part per block, so that no task
-    writes a large group alone. Spark reads such a folder just as it reads a file.
+    Whatever its size, a group becomes a folder of that name with one part per block, so that no task
+    writes a large group alone. A part is named after the number of records in the parts before it.
     """
-    part = F.when(F.col(IS_SPLIT), F.format_string("/part-%010d.csv", BLOCK)).otherwise("")
-    lined_up = rows.repartition(*group, BLOCK).sortWithinPartitions(*group, BLOCK, "row_idx")
-    return lined_up.withColumn("path", F.concat(path, part))
+    first_record = F.first("records_before").over(Window.partitionBy(*group, BLOCK).orderBy("records_before"))
+    lined_up = rows.withColumn("path", _part_path(path, first_record))
+    return lined_up.sortWithinPartitions(*group, BLOCK, "records_before")
 
 
 def csv_text() -> Column:
@@ -60,7 +60,8 @@ def write_csv_files(records: DataFrame, folder: str) -> None:
 
 def write_empty_csv_files(groups: DataFrame, path: Column, folder: str) -> None:
     """Write a file with only the long headings for each row."""
-    write_named_files(groups.withColumns({"path": path, "text": F.lit("")}), folder, under_long_headings)
+    files = groups.withColumns({"path": _part_path(path, F.lit(0)), "text": F.lit("")})
+    write_named_files(files, folder, under_long_headings)
 
 
 def write_named_files(pieces: DataFrame, folder: str, pack: Packer = iter) -> None:
@@ -77,6 +78,21 @@ def write_named_files(pieces: DataFrame, folder: str, pack: Packer = iter) -> No
     written.write.format("noop").mode("append").save()
 
 
+def move_named_folders(folders: DataFrame, source: str, target: str) -> None:
+    """Move the files in each row's `path` below `source` to the same path below `target`. It can be repeated."""
+    source_uri, target_uri = (create_folder(folders.sparkSession, folder) for folder in (source, target))
+
+    def move_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (file_system, old_root), (_, new_root) = open_file_system(source_uri), open_file_system(target_uri)
+        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            for file in file_system.get_file_info(FileSelector(f"{old_root}/{path}", allow_not_found=True)):
+                file_system.create_dir(f"{new_root}/{path}")
+                file_system.move(file.path, f"{new_root}/{path}/{file.base_name}")
+        return iter(())
+
+    folders.select("path").mapInArrow(move_partition, "path string").write.format("noop").mode("append").save()
+
+
 def under_long_headings(records: Iterable[bytes]) -> Iterable[bytes]:
     """Inside a task: the header line of a CSV file, then its records."""
     return chain([CSV_HEADER.encode()], records)
@@ -104,6 +120,10 @@ def write_file(file_system: FileSystem, target: str, chunks: Iterable[bytes]) ->
     file_system.move(draft, target)
 
 
+def _part_path(path: Column, first_record: Column) -> Column:
+    return F.concat(path, F.lit("/part-"), F.lpad(first_record.cast("string"), 13, "0"), F.lit(".csv"))
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Each stretch of rows with one path, as that path and the stretch's bytes."""
     for batch in batches:

@@ -48,6 +48,21 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another path, where nothing may be yet."""
+    file_system, location = _resolve(spark, path)
+    _, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"{path} cannot be moved to {target}")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. This is only for what the present run has created."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

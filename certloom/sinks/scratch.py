@@ -1,12 +1,13 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator, Sequence
 from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from certloom.sinks.paths import create_temporary_folder
+from certloom.sinks.paths import child_names, create_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,17 +27,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_folder_by_application[application]}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once, as a Parquet table in scratch space, and return a scan of it.
 
     This suits large results: later steps read only the columns they need, and Spark knows their size.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_in_steps(frame: DataFrame, label: str, rows_per_step: int) -> Iterator[DataFrame]:
+    """Compute a frame once, and give it back in its order as scans of at most that many rows. None is empty."""
+    spark = frame.sparkSession
+    path = scratch_path(spark, label)
+    frame.write.option("maxRecordsPerFile", rows_per_step).parquet(path)
+    # A task counts its files with three digits or more, so among them the longer name is the later.
+    names = [name for name in child_names(spark, path) if name.startswith("part-")]
+    for name in sorted(names, key=lambda name: (int(name.split("-")[1]), len(name), name)):
+        step = spark.read.schema(frame.schema).parquet(f"{path}/{name}")
+        if not step.isEmpty():
+            yield step
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, as a reliable checkpoint. For small results this is quicker than a table."""
     spark = frame.sparkSession

@@ -33,9 +33,12 @@ _CONTENT_TYPES = (
 _UNSPEAKABLE = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
+# A longer worksheet may outgrow plain zip, and gets the 64-bit kind, which not every program reads.
+_PLAIN_ZIP_BYTES = 128 << 20
+
 
 def write_workbooks(rows: DataFrame, folder: str, tab: str) -> None:
-    """Write rows of (path, row_idx, cells) as one workbook per path, which must be small enough for one task.
+    """Write rows of (path, row_idx, cells) as one workbook per path, within the format's limit of rows.
 
     Every cell is stored as text, so nothing that somebody typed can turn into a formula.
     """
@@ -71,13 +74,16 @@ def _zip_workbook(rows: Iterable[bytes], tab: str) -> Iterator[bytes]:
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{sheets}</workbook>',
         "xl/_rels/workbook.xml.rels": _link("worksheet", "worksheets/sheet1.xml"),
     }
-    content = BytesIO()
+    rows, beginning, content = iter(rows), bytearray(), BytesIO()
+    while len(beginning) < _PLAIN_ZIP_BYTES and (more := next(rows, None)) is not None:
+        beginning += more
     with ZipFile(content, "w", ZIP_DEFLATED) as archive:
         for name, text in parts.items():
             with archive.open(name, "w") as part:
                 part.write(text.encode())
-        with archive.open("xl/worksheets/sheet1.xml", "w") as worksheet:
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=len(beginning) >= _PLAIN_ZIP_BYTES) as worksheet:
             worksheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            worksheet.write(beginning)
             worksheet.writelines(rows)
             worksheet.write(b"</sheetData></worksheet>")
     yield content.getvalue()

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from certloom.functions.csv_text import has_unclosed_quote, split_fields, split_records
 from certloom.functions.text import or_empty, position_of, text_array
 from certloom.model import FIELDS, LONG_HEADINGS
+from certloom.operators.joins import join_facts
 from certloom.operators.tuning import computed_once
+from certloom.sinks.scratch import materialize
 
 # The words that spreadsheets and data tools commonly write for a missing value.
 MISSING_WORDS = (
@@ -36,14 +38,20 @@ MISSING_WORDS = (
 def decode_csv_files(objects: DataFrame) -> DataFrame:
     """The objects named *.csv, with their `header`, their record `lines` and their `fault`, if any.
 
-    Faults are 'unclosed_quote' and 'missing_heading'.
+    Faults are 'unclosed_quote' and 'missing_heading'. Rows with a `first_record` are parts of files, and
+    the fault of one part is that of all.
     """
     files = objects.where(F.col("object_name").endswith(".csv"))
     files = computed_once(files, "lines", split_records("content"))
     files = computed_once(files, "header", split_fields(or_empty(F.get("lines", 0))))
     lacking = F.array_except(text_array(LONG_HEADINGS.values()), "header")
     fault = F.when(has_unclosed_quote("content"), "unclosed_quote").when(F.size(lacking) > 0, "missing_heading")
-    return files.withColumns({"fault": fault, "lines": F.slice("lines", 2, F.size("lines"))})
+    files = files.withColumns({"fault": fault, "lines": F.slice("lines", 2, F.size("lines"))})
+    if "first_record" not in files.columns:
+        return files.withColumn("first_record", F.lit(0).cast("long"))
+    parts = materialize(files, "parts")
+    faults = parts.where(F.col("fault").isNotNull()).groupBy("object_id").agg(F.max("fault").alias("fault"))
+    return join_facts(parts.drop("fault"), faults, ["object_id"], "left", salt_by=["first_record"])
 
 
 def csv_records(files: DataFrame, *keep: str, missing_words: Sequence[str] = MISSING_WORDS) -> DataFrame:
@@ -56,9 +64,9 @@ def csv_records(files: DataFrame, *keep: str, missing_words: Sequence[str] = MIS
     return (
         files.where(F.col("fault").isNull())
         .withColumns(positions)
-        .select(*keep, *positions, F.posexplode("lines").alias("row_idx", "line"))
+        .select(*keep, *positions, "first_record", F.posexplode("lines").alias("row_idx", "line"))
         .withColumn("fields", split_fields("line"))
         .withColumns({name: F.get("fields", F.col(f"{name}_at")) for name in FIELDS})
         .withColumns({name: F.when(~F.col(name).isin("", *missing_words), F.col(name)) for name in FIELDS})
-        .select(*keep, F.col("row_idx").cast("long"), *FIELDS)
+        .select(*keep, (F.col("first_record") + F.col("row_idx")).alias("row_idx"), *FIELDS)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The end of the path of one part of a CSV file that was too long to be written in one piece.
+# The end of the path of one part of a CSV snapshot, with the number of records before it.
 _PART = r"(?<=\.csv)/part-([0-9]+)\.csv\z"
 
 
@@ -16,16 +16,17 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_object_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV and JSON files below a folder, shaped like `bucket_objects`. Each subfolder is a bucket.
 
-    The parts of a long snapshot all go by its name, and their ids follow each other.
+    The parts of a snapshot share its name and id. Each tells the number of its `first_record`, from 0.
     """
     whole = F.regexp_replace("path", _PART, "")
-    part = F.coalesce(F.regexp_extract("path", _PART, 1).try_cast("long"), F.lit(0))
+    first_record = F.coalesce(F.regexp_extract("path", _PART, 1).try_cast("long"), F.lit(0))
     return _whole_files(spark, folder, "*.{csv,json}").select(
-        (_file_id(whole) + part).alias("object_id"),
+        _file_id(whole).alias("object_id"),
         F.regexp_replace(whole, "/[^/]*$", "").alias("bucket_name"),
         _file_name(whole).alias("object_name"),
         F.col("modificationTime").alias("created_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        first_record.alias("first_record"),
     )
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from certloom.operators.sheets import TITLE_ROWS
 from certloom.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,48 +31,57 @@ _ROWS_PER_BATCH = 4096
 _ESCAPE = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _DAMAGE = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 _DECODED = pa.schema(
-    {"file_id": pa.int64(), "row_idx": pa.int64(), "cells": pa.list_(pa.string()), "fault": pa.string()}
+    {
+        "file_id": pa.int64(),
+        "row_idx": pa.int64(),
+        "cells": pa.list_(pa.string()),
+        "file_name": pa.string(),
+        "content": pa.binary(),
+        "fault": pa.string(),
+    }
 )
 
 
-def decode_workbooks(files: DataFrame, tab: str = INVENTORY_TAB) -> DataFrame:
+def decode_workbooks(files: DataFrame, tab: str = INVENTORY_TAB, header_row: int = TITLE_ROWS) -> DataFrame:
     """The rows (file_id, row_idx, cells) of one tab of each workbook.
 
-    A file that cannot be used gives a single row whose `fault` is 'no_content', 'unreadable' or
-    'missing_tab'.
+    The header row is as wide as the tab's used range; every other ends with its last value. A file that
+    cannot be used gives a single row with its file_name and content, whose `fault` is 'no_content',
+    'unreadable' or 'missing_tab'.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                for row in _sheet_rows(content.as_py(), tab):
-                    pending.append({"file_id": file_id, **row})
-                    if len(pending) == _ROWS_PER_BATCH:
+            for at in range(len(batch)):
+                for row in _sheet_rows(batch.slice(at, 1).to_pylist()[0], tab, header_row):
+                    pending.append(row)
+                    if len(pending) == _ROWS_PER_BATCH or "fault" in row:
                         yield pa.RecordBatch.from_pylist(pending, _DECODED)
                         pending = []
         yield pa.RecordBatch.from_pylist(pending, _DECODED)
 
-    return files.select("file_id", "content").mapInArrow(decode, from_arrow_schema(_DECODED))
+    return files.select("file_id", "file_name", "content").mapInArrow(decode, from_arrow_schema(_DECODED))
 
 
-def _sheet_rows(content: bytes | None, tab: str) -> Iterator[dict]:
-    """All rows of the tab's used range, each as wide as the range; or the file's fault."""
-    if content is None:
-        yield {"fault": "no_content"}
+def _sheet_rows(file: dict, tab: str, header_row: int) -> Iterator[dict]:
+    """All rows of the tab's used range; or the file with its fault."""
+    if file["content"] is None:
+        yield {**file, "fault": "no_content"}
         return
     try:
-        with ZipFile(BytesIO(content)) as archive:
+        with ZipFile(BytesIO(file["content"])) as archive:
             values = _read_tab(archive, tab)
     except _DAMAGE:
-        yield {"fault": "unreadable"}
+        yield {**file, "fault": "unreadable"}
         return
     if values is None:
-        yield {"fault": "missing_tab"}
+        yield {**file, "fault": "missing_tab"}
         return
-    width = max((max(row) + 1 for row in values.values()), default=0)
     for row_idx in range(max(values, default=-1) + 1):
-        yield {"row_idx": row_idx, "cells": list(map(values.get(row_idx, {}).get, range(width)))}
+        row = values.get(row_idx, {})
+        last_column = max(map(max, values.values())) if row_idx == header_row else max(row, default=-1)
+        yield {"file_id": file["file_id"], "row_idx": row_idx, "cells": list(map(row.get, range(last_column + 1)))}
 
 
 def _read_tab(archive: ZipFile, tab: str) -> dict[int, dict[int, str]] | None:

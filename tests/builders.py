@@ -22,6 +22,7 @@ MAPPINGS = [
     ("Beta 1.2", 1, "North", "Public", "Towns"),
     ("Gamma (Isles)", 2, "North", "Public", "Towns"),
 ]
+FIRST_PART = "part-0000000000000.csv"
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -57,6 +58,11 @@ def record(inventory_id, snapshot_ts, row_idx, product="P", status="Compliant",
     return (inventory_id, snapshot_ts, row_idx, *values.values())
 
 
+def snapshot(inventory_id, snapshot_ts, *differences: dict) -> list[tuple]:
+    """The rows of one snapshot, each given by how it differs from a sound `record`."""
+    return [record(inventory_id, snapshot_ts, row_idx, **fields) for row_idx, fields in enumerate(differences)]
+
+
 def run(execution_id, ts, status="success", duration_ms=1000.0, function="f", retry_of=None, delay=1) -> tuple:
     """A row of function_runs that arrived `delay` seconds after its end."""
     return (execution_id, function, ts, status, duration_ms, retry_of, ts + timedelta(seconds=delay))
@@ -142,6 +148,11 @@ def csv_rows(path: Path) -> list[list[str]]:
         return list(csv.reader(file))
 
 
+def csv_records_in(folder: Path | str) -> list[list[str]]:
+    """The records of all CSV files below a folder, in the order of their paths."""
+    return [fields for part in files_in(folder).values() for fields in csv_rows(part)[1:]]
+
+
 def _links(links: list[tuple[str, str]]) -> str:
     entries = (
         f'<Relationship Id="r{at}" Type="{_LINK_KINDS}/{kind}" Target="{target}"/>'

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of tables they read."""
 
 import os
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from certloom.operators.blocks import BLOCK_ROWS_SETTING
 from certloom.operators.joins import BROADCAST_ROWS_SETTING
 from certloom.operators.tuning import session_settings
 from certloom.session import build_session
+from certloom.sinks import folders
 from certloom.sinks.folders import OutputFolder
 from certloom.sources.tables import SCHEMAS
 from tests.builders import write_tables
@@ -75,3 +77,23 @@ def as_if_huge(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def crashing(monkeypatch):
+    """A block that must stop just before a folder's load of that number is published, with its files written."""
+
+    @contextmanager
+    def before_publishing(folder: OutputFolder, number: int):
+        create_marker = folders.create_marker
+
+        def crash(spark, path):
+            if path.startswith(f"{folder.path}/_published/{number:010d}"):
+                raise InterruptedError("stopped on purpose")
+            create_marker(spark, path)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(folders, "create_marker", crash)
+            yield
+
+    return before_publishing

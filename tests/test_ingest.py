@@ -20,7 +20,18 @@ from certloom.plans.ingest.retention import SWEEP_TIME, snapshot_retention, swee
 from certloom.plans.ingest.stored_files import csv_snapshot_load, dataset_document_load, latest_snapshot_load
 from certloom.sources.csv_snapshots import MISSING_WORDS
 from certloom.statements import statement
-from tests.builders import csv_rows, files_in, frame, in_order, json_lines, june, record, rows_of, stored_rows
+from tests.builders import (
+    csv_records_in,
+    csv_rows,
+    files_in,
+    frame,
+    in_order,
+    json_lines,
+    june,
+    record,
+    rows_of,
+    stored_rows,
+)
 from tests.compare import connect
 
 HEADINGS = list(LONG_HEADINGS.values())
@@ -179,7 +190,8 @@ def test_origins_are_appended_and_replaced_one_at_a_time(spark, small_dir, table
     later = tables(grid_responses=[(1, june(1), 200, '{"values": [["Product"], ["P"]]}')])
     combined = combined_record_sources(spark, later, output.path, origins=["grid"])
     assert rows_of(combined.where(F.col("origin") == "grid")) == [("grid", 1, 0, june(1), "P", *[""] * 10)]
-    assert combined.count() == len(expected) - len(parts["grid"]) + 1
+    on_disk = spark.read.parquet(output.path, recursiveFileLookup=True)
+    assert combined.count() == on_disk.count() == len(expected) - len(parts["grid"]) + 1
 
 
 def test_exports_read_back_equal_and_replace_only_their_own_snapshot(spark, output, as_if_huge):
@@ -187,7 +199,7 @@ def test_exports_read_back_equal_and_replace_only_their_own_snapshot(spark, outp
         found = {}
         for inventory_id, snapshot_ts, name, path in rows_of(exported_snapshots(output)):
             assert path.endswith(name) and f"inventory_id={inventory_id}/" in path
-            parts = [csv_rows(part) for part in (files_in(path).values() if Path(path).is_dir() else [path])]
+            parts = [csv_rows(part) for part in files_in(path).values()]
             assert all(part[0] == HEADINGS for part in parts)
             found[snapshot_ts] = [fields for part in parts for fields in part[1:]]
         return found
@@ -202,22 +214,44 @@ def test_exports_read_back_equal_and_replace_only_their_own_snapshot(spark, outp
     assert contents() == {june(1): as_written(long), june(1, second=0.5): as_written(same_second)}
     export_snapshots(frame(spark, "inventory_records", corrected), output)
     assert contents() == {june(1): as_written(long), june(1, second=0.5): as_written(corrected)}
+    assert csv_records_in(f"{output.path}/snapshots") == as_written(long + corrected)
 
 
-def test_the_latest_snapshot_of_a_folder_is_loaded_with_all_its_parts(spark, output, as_if_huge):
-    newest = [record(1, june(2), row_idx, f"P{row_idx}") for row_idx in range(9)]
-    export_snapshots(frame(spark, "inventory_records", [record(1, june(1), 0, "Outdated"), *newest]), output)
-    loaded = latest_snapshot_load(spark, *output.paths("snapshots"), loose_files=True)
-    assert [row[-1] for row in rows_of(loaded, "object_id", "row_idx", "product")] == [f"P{at}" for at in range(9)]
+def test_sparse_and_long_snapshots_have_one_layout_and_each_reads_back_as_one(spark, output):
+    sparse = [record(1, june(2), row_idx, f"P{at}") for at, row_idx in enumerate([0, 9000, 20_000])]
+    long = [record(2, june(2), at, f"P{at}") for at in range(20_000)]
+    export_snapshots(frame(spark, "inventory_records", [record(1, june(1), 0, "Outdated"), *sparse, *long]), output)
+    folder = f"{output.path}/snapshots"
+    parts = list(files_in(folder).values())
+    assert [int(part.stem.removeprefix("part-")) for part in parts] == [0, 0, 0, 8192, 16_384]
 
+    loaded = latest_snapshot_load(spark, folder, loose_files=True)
+    assert rows_of(loaded.groupBy("bucket_name", "object_id").count(), "count") == [(3,), (20_000,)]
+    assert rows_of(loaded, "row_idx", "product") == sorted((at, f"P{at}") for at in [*range(3), *range(20_000)])
+    documents = csv_to_dataset_documents(spark, folder, loose_files=True)
+    assert rows_of(documents, "total_records") == [(1,), (3,), (20_000,)]
 
-def test_a_sweep_removes_expired_files_from_the_copy_once(spark, tables, output):
-    expired, kept = (1, "b", "old.csv", june(1, 0), "old"), (2, "b", "new.csv", june(1, 0, second=0.001), "new")
-    data_dir = tables(bucket_objects=[expired, kept])
+    # One part is deliberately cut off.
+    parts[-1].write_text(f'{HEADER}\n"unfinished')
+    assert csv_snapshot_load(spark, folder, loose_files=True).count() == 4
+
+
+def test_a_sweep_takes_expired_files_out_of_the_copy_once_and_rewrites_one_date(spark, tables, output):
+    def copied():
+        return rows_of(spark.read.parquet(f"{output.path}/objects", recursiveFileLookup=True))
+
+    times = [june(1, 0), june(1, 0, second=0.001), june(2, 3), june(2, 9), june(3)]
+    files = [(at, "b", f"{at}.csv", created_at, "text") for at, created_at in enumerate(times)]
+    data_dir = tables(bucket_objects=files)
     for _ in range(2):
         report = snapshot_retention(spark, data_dir, output.path)
-        assert rows_of(report, "object_id", "age_days", "expired") == [(1, 30, True), (2, 29, False)]
-        assert rows_of(output.read("objects")) == [kept]
-        assert rows_of(output.read("removed")) == [(*expired[:4], SWEEP_TIME)]
-    assert sweep(output, SWEEP_TIME).isEmpty()
-    assert rows_of(sweep(output, SWEEP_TIME, retention_days=29), "object_id") == [(2,)]
+        assert rows_of(report, "object_id", "age_days", "expired")[:2] == [(0, 30, True), (1, 29, False)]
+        assert copied() == files[1:]
+        assert rows_of(output.read("removed")) == [(*files[0][:4], SWEEP_TIME)]
+
+    (untouched,) = Path(output.path).glob("objects/*/created_date=2026-06-03/*.parquet")
+    later_sweep = (frame(spark, "bucket_objects", files), output, june(4, 6), 2)
+    assert rows_of(sweep(*later_sweep), "object_id") == [(1,), (2,)]
+    assert sweep(*later_sweep).isEmpty()
+    assert copied() == files[3:] and untouched.exists()
+    assert [tuple(row.values()) for row in stored_rows(data_dir, "bucket_objects")] == files

@@ -11,13 +11,26 @@ from certloom.model import FIELDS, LONG_HEADINGS
 from certloom.operators.fill import fill_merged_cells
 from certloom.operators.sheets import LEADING_HEADINGS, SheetOptions, Sheets
 from certloom.operators.unpivot import sheets_to_records
-from certloom.plans.matrix.backfill import RECORD_SCHEMA, backfill
+from certloom.plans.matrix.backfill import backfill
 from certloom.plans.matrix.convert import RECORDS_FILE, export_to_records, matrix_to_records
 from certloom.plans.matrix.reverse import records_to_matrix
 from certloom.plans.matrix.scheduled import scheduled_matrix_run
 from certloom.sinks.folders import Load
 from certloom.sources.tables import read_table
-from tests.builders import MAPPINGS, csv_rows, files_in, frame, json_lines, june, line, record, rows_of, sheet
+from tests.builders import (
+    FIRST_PART,
+    MAPPINGS,
+    csv_records_in,
+    csv_rows,
+    files_in,
+    frame,
+    json_lines,
+    june,
+    line,
+    record,
+    rows_of,
+    sheet,
+)
 
 HEADINGS = list(LONG_HEADINGS.values())
 
@@ -67,8 +80,8 @@ def test_the_main_job_writes_its_outputs_and_a_rerun_replaces_them(spark, tables
     matrix_to_records(spark, data_dir, output.path, feed=True)
 
     files = files_in(*output.paths("records"))
-    assert list(files) == [f"sheet_id=1/{RECORDS_FILE}", f"sheet_id=2/{RECORDS_FILE}"]
-    assert files[f"sheet_id=1/{RECORDS_FILE}"].read_text("utf-8") == (
+    assert list(files) == [f"sheet_id=1/{RECORDS_FILE}/{FIRST_PART}", f"sheet_id=2/{RECORDS_FILE}/{FIRST_PART}"]
+    assert files[f"sheet_id=1/{RECORDS_FILE}/{FIRST_PART}"].read_text("utf-8") == (
         f"{','.join(HEADINGS)}\n"
         '"P, Inc.",F,A,I,Global,,,Alpha,Compliant,,\n'
         '"P, Inc.",F,A,I,Global,,,New ,On Roadmap,Q3FY26,"""soon""\nmaybe"\n'
@@ -89,8 +102,18 @@ def test_the_main_job_writes_its_outputs_and_a_rerun_replaces_them(spark, tables
     assert sorted(event["level"] for event in events["log"]) == ["error", "info", "info"]
 
     matrix_to_records(spark, tables(sheet_rows=second), output.path)
-    assert list(files_in(*output.paths("records"))) == [f"sheet_id=2/{RECORDS_FILE}"]
-    assert not files_in(*output.paths("unknown_certifications"), *output.paths("record_events"))
+    assert list(files_in(*output.paths("records"))) == [f"sheet_id=2/{RECORDS_FILE}/{FIRST_PART}"]
+    assert [fields[0] for fields in csv_records_in(f"{output.path}/records")] == ["Q"]
+    assert not files_in(f"{output.path}/unknown_certifications", f"{output.path}/record_events")
+
+
+def test_the_main_job_takes_aliases_columns_and_a_run_time(spark, tables, output):
+    leading = ["", "Product", "Feature", "Product Area", "Infrastructure"]
+    data_dir = tables(sheet_rows=sheet(1, ["Alpha", "New"], line("P"), leading=leading), cert_mappings=MAPPINGS)
+    options = {"aliases": ["Product Area=Product_Area"], "certifications": ["New"], "run_time": june(3)}
+    records = matrix_to_records(spark, data_dir, output.path, feed=True, **options)
+    assert rows_of(records, "product_area", "certification") == [("A", "New")]
+    assert [sent["time"] for sent in json_lines(f"{output.path}/record_events")] == [june(3).timestamp()]
 
 
 def test_csv_exports_convert_like_the_sheets_they_were_saved_from(spark, tables, tmp_path, output):
@@ -107,7 +130,7 @@ def test_csv_exports_convert_like_the_sheets_they_were_saved_from(spark, tables,
     assert rows_of(records.drop("object_id")) == rows_of(expected.drop("sheet_id"))
     assert rows_of(output.read("quarantine"), "object_name", "fault") == [("cut off.csv", "unclosed_quote")]
     ids = {entry["object_name"]: entry["object_id"] for entry in json_lines(*output.paths("input_files"))}
-    assert list(files_in(*output.paths("records"))) == [f"object_id={ids['team.csv']}/{RECORDS_FILE}"]
+    assert list(files_in(*output.paths("records"))) == [f"object_id={ids['team.csv']}/{RECORDS_FILE}/{FIRST_PART}"]
 
 
 def test_the_daily_job_splits_a_long_sheet_but_keeps_order_and_batches(spark, tables, output, as_if_huge):
@@ -118,7 +141,7 @@ def test_the_daily_job_splits_a_long_sheet_but_keeps_order_and_batches(spark, ta
 
     parts = files_in(*output.paths("snapshots"))
     assert {name.rpartition("/")[0] for name in parts} == {f"sheet_id=1/{runs.first().snapshot_name}"}
-    assert len(parts) == 3
+    assert [part.name for part in parts.values()] == [f"part-{before:013d}.csv" for before in (0, 300, 600)]
     assert [(fields[0], fields[7]) for part in parts.values() for fields in csv_rows(part)[1:]] == expected
 
     envelopes = sorted(json_lines(*output.paths("envelopes")), key=lambda envelope: envelope["batch_no"])
@@ -126,16 +149,18 @@ def test_the_daily_job_splits_a_long_sheet_but_keeps_order_and_batches(spark, ta
     assert [(event["product"], event["certification"]) for batch in envelopes for event in batch["event"]] == expected
 
 
-def test_a_retried_daily_job_adds_only_what_was_missing(spark, tables, output):
+def test_a_retried_daily_job_adds_only_what_was_missing(spark, tables, output, crashing):
     fetches = [(sheet_id, 1, "a.xlsx", june(sheet_id)) for sheet_id in (1, 2, 3)]
     rows = [*sheet(1, ["Alpha"], line("P", "Q1FY27")), *sheet(2, ["Alpha"])]
     data_dir = tables(sheet_fetches=fetches, sheet_rows=rows, cert_mappings=MAPPINGS)
+    with crashing(output, 0):
+        scheduled_matrix_run(spark, data_dir, output.path)
     scheduled_matrix_run(spark, data_dir, output.path, feed=False)
 
-    with_record, without_records = files_in(*output.paths("snapshots")).values()
-    assert with_record.name == "Product_Compliance_Infra_Data_20260601_060000.csv"
+    with_record, without_records = files_in(f"{output.path}/snapshots").values()
+    assert with_record.parent.name == "Product_Compliance_Infra_Data_20260601_060000.csv"
     assert csv_rows(without_records) == [HEADINGS]
-    assert output.paths("envelopes") == []
+    assert not files_in(f"{output.path}/envelopes")
     summaries = {summary["sheet_id"]: summary for summary in json_lines(*output.paths("summaries"))}
     assert summaries[1]["summary"]["roadmap_items"] == 1
     assert (summaries[3]["status"], summaries[3]["summary"]) == ("error", None)
@@ -167,7 +192,7 @@ def test_a_backfill_that_crashed_mid_write_resumes_without_redoing_or_repeating(
 
     late_fetch = (4, 1, "a.xlsx", june(1, 9))
     assert backfill(frame(spark, "sheet_fetches", [*fetches, late_fetch]), *archive, output) == [date(2026, 6, 1)]
-    stored = output.read("records", RECORD_SCHEMA).select("sheet_id", F.day("fetch_date").alias("day"))
+    stored = spark.read.parquet(f"{output.path}/records").select("sheet_id", F.day("fetch_date").alias("day"))
     assert rows_of(stored) == [(1, 1), (2, 2), (3, 3), (4, 1)]
 
 

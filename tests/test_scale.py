@@ -2,23 +2,35 @@
 
 import re
 from collections import Counter
+from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from certloom.model import SNAPSHOT
+from certloom.operators import graphs
 from certloom.operators.blocks import BLOCK, number_rows, with_balanced_blocks
-from certloom.operators.joins import join_facts
+from certloom.operators.joins import join_facts, join_stored_facts
 from certloom.operators.sheets import Sheets
 from certloom.operators.snapshots import newest_records
 from certloom.operators.tuning import deal_out
 from certloom.operators.unpivot import sheets_to_records
 from certloom.plans.feed.events import batch_envelopes
+from certloom.plans.ingest.datasets import csv_to_dataset_documents
 from certloom.plans.ingest.export import snapshot_lines
+from certloom.plans.ingest.grids import grid_to_standard_records
+from certloom.plans.matrix.backfill import matrix_backfill_resume
+from certloom.plans.matrix.convert import matrix_to_records, workbook_to_records
+from certloom.plans.matrix.scheduled import scheduled_matrix_run
 from certloom.plans.monitoring.alerts import high_error_rate_alert
 from certloom.plans.reports.roadmap import roadmap_items
 from certloom.sources.tables import read_sheets, read_table
-from tests.builders import MAPPINGS, frame, june, line, record, rows_of, sheet
+from certloom.streaming.ingest import stream_matrix_refresh
+from tests.builders import MAPPINGS, arrow_table, frame, june, line, record, rows_of, sheet, stored_rows
 from tests.compare import plan_of
 
 ROWS = 600
@@ -83,6 +95,63 @@ def test_sheets_are_read_and_shuffled_once_and_records_never(spark, small_dir):
     assert (count("Scan parquet", "cells"), count("Exchange", "cells"), count("Exchange", "notes")) == (1, 1, 0)
 
 
+def test_a_hub_is_looked_up_by_all_tasks(spark, as_if_huge, monkeypatch):
+    shares = []
+
+    def measured(*arguments, **options):
+        joined = join_stored_facts(*arguments, **options)
+        shares.append(largest_share(joined))
+        return joined
+
+    monkeypatch.setattr(graphs, "join_stored_facts", measured)
+    star = frame(spark, "node bigint, neighbour bigint", [(node, 0) for node in range(1, ROWS)])
+    assert rows_of(graphs.connected_components(star)) == [(node, 0) for node in range(1, ROWS)]
+    assert max(shares) < 0.5
+
+
+@pytest.mark.parametrize(
+    "job, table, column, most_reads",
+    [
+        (partial(matrix_to_records, feed=True), "sheet_rows", "cells", 2),
+        (scheduled_matrix_run, "sheet_rows", "cells", 2),
+        (workbook_to_records, "workbook_files", "content", 1),
+        (grid_to_standard_records, "grid_responses", "body", 1),
+        (csv_to_dataset_documents, "bucket_objects", "content", 1),
+    ],
+)
+def test_entry_points_read_their_bulky_column_no_more_than_needed(
+    spark, small_dir, monkeypatch, job, table, column, most_reads
+):
+    reads, load = spark.sparkContext.accumulator(0), DataFrameReader.load
+
+    def counted(values: pa.Array) -> pa.Array:
+        reads.add(len(values))
+        return values
+
+    def load_counting(reader, path, *arguments):
+        rows = load(reader, path, *arguments)
+        if path.endswith(f"/{table}.parquet"):
+            return rows.withColumn(column, F.arrow_udf(counted, rows.schema[column].dataType)(column))
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "load", load_counting)
+    job(spark, small_dir).toArrow()
+    assert 0 < reads.value <= most_reads * len(stored_rows(small_dir, table))
+
+
+@pytest.mark.parametrize("job", [scheduled_matrix_run, matrix_backfill_resume, stream_matrix_refresh])
+def test_new_fetches_do_not_cost_a_read_of_the_other_sheets(spark, tables, job):
+    data_dir = tables(sheet_fetches=[(2, 1, "a.xlsx", june(2))], cert_mappings=MAPPINGS)
+    folder = Path(data_dir, "sheet_rows.parquet")
+    folder.mkdir()
+    for sheet_id in (1, 2):
+        pq.write_table(arrow_table("sheet_rows", sheet(sheet_id, ["Alpha"], line("P"))), folder / f"{sheet_id}.parquet")
+    # The other sheet's file is deliberately damaged, all but its footer, so that reading it would fail.
+    with open(folder / "1.parquet", "r+b") as file:
+        file.write(b"PAR1" + b"\xff" * 200)
+    assert job(spark, data_dir).count() == 1
+
+
 @pytest.mark.parametrize(
     "job, pushed, unread",
     [

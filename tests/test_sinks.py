@@ -1,5 +1,6 @@
 """Output folders, named files and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from certloom.operators.tuning import session_settings
 from certloom.plans.ingest.retention import stale_outputs
+from certloom.sinks.folders import MAX_LOADS_SETTING, OutputFolder
 from certloom.sinks.named_files import write_named_files
 from certloom.sinks.scratch import shared_folder
 from tests.builders import files_in, frame, rows_of
@@ -19,6 +21,11 @@ def publish(output, rows, **options):
         load.write("things", frame(output.spark, SCHEMA, rows))
 
 
+def on_disk(output, folder):
+    """What any reader finds below a folder, whatever the markers say."""
+    return rows_of(output.spark.read.parquet(f"{output.path}/{folder}", recursiveFileLookup=True))
+
+
 def test_loads_add_up_and_later_rows_replace_earlier_ones_by_key(output):
     publish(output, [(1, "old"), (2, "kept")])
     publish(output, [(1, "new")])
@@ -26,21 +33,34 @@ def test_loads_add_up_and_later_rows_replace_earlier_ones_by_key(output):
     assert rows_of(output.read("things", key=["id"])) == [(1, "new"), (2, "kept")]
 
 
-def test_a_stopped_load_is_never_seen_and_a_replacing_one_hides_the_rest(spark, output):
+def test_a_stopped_load_is_never_seen_and_a_replacing_run_retires_the_rest(spark, output):
     publish(output, [(1, "first")])
     with pytest.raises(InterruptedError), output.publish(replace=True) as load:
         load.write("things", frame(spark, SCHEMA, [(2, "half-written")]))
         raise InterruptedError
     assert rows_of(output.read("things")) == [(1, "first")]
-    assert output.stale_paths("things") == []
-
-    publish(output, [(3, "replacement")], replace=True)
-    publish(output, [(4, "addition")])
-    assert rows_of(output.read("things")) == [(3, "replacement"), (4, "addition")]
-    assert rows_of(spark.read.parquet(*output.stale_paths("things"))) == [(1, "first"), (2, "half-written")]
-
-    publish(output.subfolder("inner"), [(5, "published on its own")])
-    assert rows_of(stale_outputs(spark, output.path)) == [("things", path) for path in output.stale_paths("things")]
+    assert rows_of(stale_outputs(spark, output.path)) == []
+
+    later_run = OutputFolder(spark, output.path)
+    publish(later_run, [(3, "replacement")], replace=True)
+    publish(later_run, [(4, "addition")])
+    assert rows_of(output.read("things")) == on_disk(output, "things") == [(3, "replacement"), (4, "addition")]
+    assert on_disk(output, "_retired/*/things") == [(1, "first"), (2, "half-written")]
+
+    inner_runs = [output.subfolder("inner") for _ in range(2)]
+    for inner in inner_runs:
+        publish(inner, [(5, "published on its own")], replace=True)
+    assert rows_of(stale_outputs(spark, output.path)) == [(later_run.retired_path,), (inner_runs[1].retired_path,)]
+
+
+def test_an_appending_run_merges_its_loads_in_tiers_and_deletes_the_merged_ones(spark, output):
+    with session_settings(spark, {MAX_LOADS_SETTING: "2"}):
+        for number, n_loads in enumerate([1, 1, 2, 1, 2, 2]):
+            with output.publish(appending=True) as load:
+                load.write("things", output.with_absorbed(load, "things", frame(spark, SCHEMA, [(number, "row")])))
+            assert len(list(Path(output.path).glob("things/load=*"))) == len(output.loads()) == n_loads
+    assert on_disk(output, "things") == [(number, "row") for number in range(6)]
+    assert sorted(path.name for path in Path(output.path).iterdir()) == ["_published", "things"]
 
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(output):

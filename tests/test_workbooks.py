@@ -6,6 +6,7 @@ from xml.dom.minidom import parseString
 from zipfile import BadZipFile, ZipFile
 
 from certloom.operators.sheets import LEADING_HEADINGS
+from certloom.plans.matrix import reverse
 from certloom.plans.matrix.convert import RECORDS_FILE, workbook_to_records
 from certloom.plans.matrix.reverse import records_to_workbooks
 from certloom.plans.matrix.sync import sync_tracked_workbooks
@@ -14,6 +15,7 @@ from certloom.sources.files import read_workbook_folder
 from certloom.sources.workbooks import INVENTORY_TAB, decode_workbooks
 from certloom.statements import statement
 from tests.builders import (
+    FIRST_PART,
     MAPPINGS,
     csv_rows,
     files_in,
@@ -90,13 +92,20 @@ def test_all_kinds_of_cell_become_text_within_the_used_range(spark):
     content = workbook({"Read me": PLAIN_TAB, INVENTORY_TAB: tab}, shared)
     files = frame(spark, "workbook_files", [(1, "a.xlsx", content)])
     assert rows_of(decode_workbooks(files), "row_idx", "cells") == [
-        (0, [None, " a ", "bold", None]),
-        (1, [None] * 4),
-        (2, ["1.50", "True", "False", None]),
+        (0, [None, " a ", "bold"]),
+        (1, []),
+        (2, ["1.50", "True", "False"]),
         (3, ["x & y", None, None, "two\nlines"]),
     ]
 
 
+def test_a_stray_far_cell_widens_only_the_header_and_its_own_row(spark):
+    stray = '<row r="2000"><c r="XFD2000"><v>1</v></c></row>'
+    files = frame(spark, "workbook_files", [(1, "a.xlsx", workbook({INVENTORY_TAB: PLAIN_TAB + stray}))])
+    widths = {row_idx: len(cells) for row_idx, cells in rows_of(decode_workbooks(files), "row_idx", "cells")}
+    assert widths == dict.fromkeys(range(2000), 0) | {3: 16_384, 4: 6, 5: 6, 1999: 16_384}
+
+
 def test_stored_sheets_survive_being_written_as_workbooks(spark, small_dir):
     rows = stored_rows(small_dir, "sheet_rows")
     tabs = dict.fromkeys((row["sheet_id"] for row in rows), "")
@@ -108,7 +117,8 @@ def test_stored_sheets_survive_being_written_as_workbooks(spark, small_dir):
     def texts(sheet_rows):
         return {(key, row_idx, at): text for key, row_idx, cells in sheet_rows for at, text in enumerate(cells) if text}
 
-    assert texts(rows_of(decode_workbooks(files).drop("fault"))) == texts(row.values() for row in rows)
+    decoded = rows_of(decode_workbooks(files), "file_id", "row_idx", "cells")
+    assert texts(decoded) == texts(row.values() for row in rows)
 
 
 def test_broken_workbooks_are_quarantined_and_the_others_converted(spark, tables, output):
@@ -124,7 +134,7 @@ def test_broken_workbooks_are_quarantined_and_the_others_converted(spark, tables
 
     statuses = rows_of(records, "file_id", "row_idx", "col_idx", "compliance_status")
     assert statuses == [(0, 4, 5, "Compliant"), (0, 5, 5, "Not Compliant")]
-    assert list(files_in(*output.paths("records"))) == [f"file_id=0/{RECORDS_FILE}"]
+    assert list(files_in(*output.paths("records"))) == [f"file_id=0/{RECORDS_FILE}/{FIRST_PART}"]
     faults = ["no_content", "missing_tab"] + ["unreadable"] * len(broken)
     assert rows_of(output.read("quarantine")) == [(*file, fault) for file, fault in zip(files[1:], faults)]
 
@@ -138,9 +148,11 @@ def test_a_folder_of_workbooks_and_another_tab_can_be_named(spark, tables, tmp_p
 def test_tracked_workbooks_are_downloaded_converted_and_uploaded(spark, tables, tmp_path):
     library = tmp_path / "library"
     library.mkdir()
-    (library / "über.xlsx").write_bytes(workbook({INVENTORY_TAB: PLAIN_TAB}))
+    tabs = {"über.xlsx": PLAIN_TAB, "title.xlsx": xlsx_row(1, ["Title"]), "new.xlsx": xlsx_row(4, ["Product"])}
+    for name, tab in tabs.items():
+        (library / name).write_bytes(workbook({INVENTORY_TAB: tab}))
     (library / "broken.xlsx").write_bytes(b"made up for the test")
-    names = ["über.xlsx", "über.xlsx", "broken.xlsx", "gone.xlsx", "../outside.xlsx", "nul\0.xlsx"]
+    names = [*tabs, "über.xlsx", "broken.xlsx", "gone.xlsx", "../outside.xlsx", "nul\0.xlsx"]
     fetches = [(at, at, name, june(1)) for at, name in enumerate(names)]
     report = sync_tracked_workbooks(spark, tables(sheet_fetches=fetches, cert_mappings=MAPPINGS), library=str(library))
 
@@ -148,13 +160,23 @@ def test_tracked_workbooks_are_downloaded_converted_and_uploaded(spark, tables,
         ("../outside.xlsx", 400, None, 0, None),
         ("broken.xlsx", 200, "unreadable", 0, None),
         ("gone.xlsx", 404, None, 0, None),
+        ("new.xlsx", 200, "no_records", 0, None),
         ("nul\0.xlsx", 400, None, 0, None),
+        ("title.xlsx", 200, "no_header", 0, None),
         ("über.xlsx", 200, None, 2, 201),
     ]
     (uploaded,) = library.glob("über.xlsx - *.csv")
     assert [fields[0] for fields in csv_rows(uploaded)] == ["Product", "P", "Q"]
 
 
+def test_the_sync_takes_a_tab_title_rows_and_an_upload_name(spark, tables, tmp_path):
+    tab = xlsx_row(1, [*LEADING_HEADINGS, "Alpha"]) + xlsx_row(2, line("P", "Yes"))
+    (tmp_path / "a.xlsx").write_bytes(workbook({"Ours": tab}))
+    data_dir = tables(sheet_fetches=[(1, 1, "a.xlsx", june(1))], cert_mappings=MAPPINGS)
+    sync_tracked_workbooks(spark, data_dir, library=str(tmp_path), tab="Ours", title_rows=0, upload_name="long.csv")
+    assert [fields[0] for fields in csv_rows(tmp_path / "a.xlsx - long.csv")] == ["Product", "P"]
+
+
 def test_any_text_survives_being_written_and_read_again(spark, tmp_path):
     texts = [" padded ", "<a>&amp;</a>]]>", "cr\r\nlf\t", "\x00\x1f\uffff", "_x0041_ _x0041\x01", "=1+1", "確認😀"]
     rows = frame(spark, "path string, row_idx bigint, cells array<string>", [("a.xlsx", 1, [None, "", *texts])])
@@ -162,14 +184,16 @@ def test_any_text_survives_being_written_and_read_again(spark, tmp_path):
         write_workbooks(rows, str(tmp_path / attempt), 'R&D "ours"')
 
     decoded = decode_workbooks(read_workbook_folder(spark, tmp_path / "first"), 'R&D "ours"')
-    assert rows_of(decoded, "row_idx", "cells") == [(0, [None] * 9), (1, [None, None, *texts])]
+    assert rows_of(decoded, "row_idx", "cells") == [(0, []), (1, [None, None, *texts])]
     assert (tmp_path / "first/a.xlsx").read_bytes() == (tmp_path / "second/a.xlsx").read_bytes()
 
 
-def test_current_inventories_go_out_as_workbooks_and_come_back(spark, tables, output, as_if_huge):
+def test_current_inventories_go_out_as_workbooks_and_come_back(spark, tables, output, as_if_huge, monkeypatch):
     current = [record(1, june(2), row_idx, f"P{row_idx}", "On Roadmap", "Q1FY27") for row_idx in range(9)]
     others = [record(1, june(1), 0, "Outdated"), record(1, june(2), 99, "P0"), record(2, june(1), 0, None)]
     data_dir = tables(inventory_records=current + others, cert_mappings=MAPPINGS[:1])
+    assert rows_of(records_to_workbooks(spark, data_dir), "part", "products") == [(1, 0), (1, 9)]
+    monkeypatch.setattr(reverse, "MAX_ROWS", 8)
     files = records_to_workbooks(spark, data_dir, output.path)
 
     assert rows_of(files, "inventory_id", "part", "products") == [(1, 1, 4), (1, 2, 4), (1, 3, 1), (2, 1, 0)]
