@@ -18,9 +18,9 @@ from certloom.session import build_session
 PREVIEW_ROWS = 10
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = ()) -> None:
     """Run one job; then store its result, or show its first rows."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     spark = build_session(f"certloom {options.job.__name__}", dict(options.conf))
     result = _call(options.job, {**vars(options), "spark": spark})
     if options.result:
@@ -29,11 +29,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(PREVIEW_ROWS, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
-    parser = argparse.ArgumentParser("certloom", description="Product-certification tracking on Spark.")
+def build_parser(jobs: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """One subcommand per job, by default those of the catalog."""
+    parser = argparse.ArgumentParser("certloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs or JOBS:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,

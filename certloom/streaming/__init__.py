@@ -1,8 +1,7 @@
 """The live jobs, on Structured Streaming.
 
 Their final tables do not depend on arrival order, on the split into batches or on restarts, and a
-row counts however late it comes. State is therefore kept in RocksDB, on disk. Where a limit to
-lateness is acceptable, a watermark on the input bounds every job's state (`Intake.forget_after`).
+row counts however late it comes. State is therefore kept in RocksDB, on disk.
 
 Each job has a `keep_...` function that starts it on any streaming DataFrame, and an entry point
 that feeds it from a folder of tables (see `arrivals`).

@@ -22,7 +22,9 @@ from certloom.operators.executions import (
     executions,
     per_minute,
 )
+from certloom.operators.tuning import scan_filter
 from certloom.sinks.folders import Load, OutputFolder
+from certloom.sinks.scratch import materialize
 from certloom.streaming.arrivals import REPLAY, Intake, run_from_tables
 from certloom.streaming.batches import CATCH_UP, Pace, append_table, overlay, start_loads, upsert
 
@@ -56,23 +58,27 @@ def stream_failure_causes(
 def keep_incidents(runs: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
     """Keep `incidents`, and in `verdicts` the minutes that have ever breached.
 
-    Only a series in which some minute's verdict flipped has its incidents worked out again. That
-    extends and joins incidents, and marks as withdrawn those that no longer stand.
+    Only the functions of a batch are read, and only a series in which some minute's verdict flipped has its
+    incidents worked out again. That extends and joins incidents, and withdraws those that no longer stand.
     """
 
     def revise(batch: DataFrame, load: Load) -> None:
+        batch = materialize(batch, "minutes")
         verdicts = batch.unpivot(list(FUNCTION_MINUTE), [alert.name for alert in ALERTS], "alert_name", "breaching")
-        stored = output.read("verdicts", verdicts.schema, VERDICT_KEY)
+        functions, may_be_in_batch = batch.select("function_name").distinct(), scan_filter(batch, "function_name")
+        stored = output.read("verdicts", verdicts.schema, VERDICT_KEY).where(may_be_in_batch)
+        stored = stored.join(functions, "function_name", "left_semi")
         compared = verdicts.join(stored.withColumnRenamed("breaching", "before"), list(VERDICT_KEY), "left")
         flipped = compared.where(F.col("breaching") != F.coalesce("before", F.lit(False))).drop("before")
-        flipped = upsert(output, load, "verdicts", flipped, VERDICT_KEY)
+        flipped = upsert(output, load, "verdicts", flipped, VERDICT_KEY, sort_by="function_name")
 
         touched = flipped.select(*SERIES).distinct()
         minutes = overlay(stored.join(touched, list(SERIES), "left_semi"), flipped, VERDICT_KEY)
         standing = incidents_of(minutes.where("breaching")).withColumn("withdrawn", F.lit(False))
-        earlier = output.read("incidents", standing.schema, INCIDENT_KEY).join(touched, list(SERIES), "left_semi")
+        earlier = output.read("incidents", standing.schema, INCIDENT_KEY).where(may_be_in_batch)
+        earlier = earlier.join(touched, list(SERIES), "left_semi")
         revised = overlay(earlier.withColumn("withdrawn", F.lit(True)), standing, INCIDENT_KEY)
-        upsert(output, load, "incidents", revised, INCIDENT_KEY)
+        upsert(output, load, "incidents", revised, INCIDENT_KEY, sort_by="function_name")
 
     return [start_loads(judge_minutes(runs), output, revise, pace, updating=True)]
 

@@ -10,8 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from certloom.operators.periods import split_by_time
 from certloom.operators.tuning import shuffle_partitions, side_by_side
 from certloom.sinks.folders import OutputFolder
-from certloom.sinks.paths import child_names
-from certloom.sinks.scratch import scratch_path
 from certloom.sources.tables import SCHEMAS, read_tables
 from certloom.streaming.batches import Pace
 
@@ -27,9 +25,6 @@ ARRIVAL_TIMES = {
     "run_logs": "received_at",
 }
 
-# The column by which the live jobs keep state on each table.
-EVENT_TIMES = {"delivery_attempts": "snapshot_ts", "function_runs": "ts", "run_logs": "ts"}
-
 LiveJob = Callable[..., Sequence[StreamingQuery]]
 
 
@@ -39,13 +34,11 @@ class Intake:
 
     follow: each table is a folder that files keep arriving in; take up the new ones, then end.
     every: do not end, but look for new files at this interval, such as '1 minute'.
-    forget_after: a watermark, such as '7 days'. Older state is released, and rows that late are ignored.
     files_per_batch: a backlog is worked off in batches of this many files.
     """
 
     follow: bool = False
     every: str | None = None
-    forget_after: str | None = None
     files_per_batch: int = 10_000
 
 
@@ -54,16 +47,14 @@ REPLAY = Intake()
 
 def read_stream(spark: SparkSession, folder: str, table: str, intake: Intake = REPLAY) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with that table's declared schema."""
-    stream = spark.readStream.load(folder, "parquet", SCHEMAS[table], maxFilesPerTrigger=intake.files_per_batch)
-    if intake.forget_after and table in EVENT_TIMES:
-        return stream.withWatermark(EVENT_TIMES[table], intake.forget_after)
-    return stream
+    return spark.readStream.load(folder, "parquet", SCHEMAS[table], maxFilesPerTrigger=intake.files_per_batch)
 
 
 def run_from_tables(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFolder, intake: Intake) -> None:
     """Run `job(*streams, output, pace)` to its end."""
     if intake.follow or intake.every:
-        streams = (read_stream(output.spark, f"{data_dir}/{table}.parquet", table, intake) for table in tables)
+        # In braces the name is a pattern, and Spark then takes a single file as well as a folder.
+        streams = (read_stream(output.spark, f"{data_dir}/{{{table}.parquet}}", table, intake) for table in tables)
         wait_for(job(*streams, output, Pace(intake.every)))
     else:
         replay(job, data_dir, tables, output, intake)
@@ -72,22 +63,30 @@ def run_from_tables(job: LiveJob, data_dir: str, tables: Sequence[str], output:
 def replay(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFolder, intake: Intake) -> None:
     """Rebuild a live job's tables by delivering archived rows, unchanged, in the order they once arrived.
 
-    The job stops after each delivery and resumes from its checkpoint for the next. Since the size
-    of the archive is known, a small one gets fewer state partitions than the session's number.
+    The deliveries are staged in the subfolder `_replay`, where one further load marks each as done. The job
+    stops after each and resumes from its checkpoint, so a replay that was interrupted goes on from there,
+    and one that has ended does nothing more. A small archive gets few state partitions.
     """
-    spark = output.spark
-    if child_names(spark, output.path):
-        raise ValueError(f"A replay needs a new output folder, but {output.path} is in use")
+    spark, staging = output.spark, output.subfolder("_replay")
     archives = read_tables(spark, data_dir, *tables)
-    folders = [scratch_path(spark, table) for table in tables]
-    deliveries = [split_by_time(rows, ARRIVAL_TIMES[table], REPLAY_BATCHES) for rows, table in zip(archives, tables)]
+    if not staging.loads():
+        if output.loads():
+            raise ValueError(f"A replay needs a new output folder, but {output.path} follows arriving files")
+        with staging.publish() as load:
+            writes = (
+                partial(delivery.write.parquet, f"{load.path(table)}/{number}")
+                for rows, table in zip(archives, tables)
+                for number, delivery in enumerate(split_by_time(rows, ARRIVAL_TIMES[table], REPLAY_BATCHES))
+            )
+            side_by_side(spark, *writes)
 
     needed = max(rows.count() for rows in archives) // ROWS_PER_STATE_PARTITION + 1
     pace = Pace(state_partitions=min(needed, shuffle_partitions(spark)))
-    for delivery in zip(*deliveries):
-        side_by_side(spark, *(partial(rows.write.parquet, folder, "append") for rows, folder in zip(delivery, folders)))
-        streams = (read_stream(spark, folder, table, intake) for folder, table in zip(folders, tables))
-        wait_for(job(*streams, output, pace))
+    for n_delivered in range(staging.next_number(), REPLAY_BATCHES + 1):
+        delivered = "{" + ",".join(map(str, range(n_delivered))) + "}"
+        streams = (read_stream(spark, f"{staging.paths(table)[0]}/{delivered}", table, intake) for table in tables)
+        with staging.publish(replace=n_delivered == REPLAY_BATCHES):
+            wait_for(job(*streams, output, pace))
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

@@ -47,9 +47,10 @@ def start_loads(
     """Have `write` turn each batch into a load.
 
     A load bears its batch's number, so a batch that is run again after a crash is not stored twice.
-    An `updating` job writes with `upsert`.
+    An `updating` job writes with `upsert`; any other appends, and writes its rows `with_absorbed`.
     """
     spark = stream.sparkSession
+    output.tidy()
     first_new_batch = output.next_number()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +58,7 @@ def start_loads(
             # Already stored, but the stream's state moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with output.publish(number=batch_id, updating=updating) as load:
+        with output.publish(number=batch_id, updating=updating, appending=not updating) as load:
             write(batch, load)
 
     writer = (
@@ -73,10 +74,16 @@ def start_loads(
         return writer.start()
 
 
-def upsert(output: OutputFolder, load: Load, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Write new and changed rows, and return what was written. Read the table with the same `key`."""
+def upsert(
+    output: OutputFolder, load: Load, table: str, rows: DataFrame, key: Sequence[str], sort_by: str | None = None
+) -> DataFrame:
+    """Write new and changed rows, and return what was written. Read the table with the same `key`.
+
+    When the table is written out whole it is ordered by `sort_by`, so that filters on that column skip files.
+    """
     if load.replaces:
         rows = overlay(output.read(table, rows.schema, key), materialize(rows, table), key)
+        rows = rows.orderBy(sort_by) if sort_by else rows
     return load.write(table, rows)
 
 
@@ -94,4 +101,8 @@ def keep_table(
 
 def append_table(stream: DataFrame, output: OutputFolder, table: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each row of a stream to a stored table."""
-    return start_loads(stream, output, lambda batch, load: load.write(table, batch), pace)
+
+    def append(batch: DataFrame, load: Load) -> None:
+        load.write(table, output.with_absorbed(load, table, batch))
+
+    return start_loads(stream, output, append, pace)

@@ -14,6 +14,7 @@ from certloom.operators.tuning import side_by_side
 from certloom.operators.unpivot import product_lines, unpivot_lines
 from certloom.plans.ingest.grids import rejected_responses, standard_records
 from certloom.sinks.folders import Load, OutputFolder
+from certloom.sinks.scratch import checkpoint
 from certloom.sources.grids import decode_grids
 from certloom.sources.tables import read_sheets, read_table
 from certloom.streaming.arrivals import REPLAY, Intake, run_from_tables
@@ -45,13 +46,12 @@ def keep_current_records(
     """Keep `records`, and in `current_sheets` which sheet stands for each workbook.
 
     Both are published together, so a workbook's records change all at once. Only sheets that take
-    over are converted. The sheet rows and the mapping are read from `data_dir` anew for each batch.
+    over are converted. Their rows and the mapping are read from `data_dir` anew for each batch.
     """
     version = F.struct("fetched_at", "sheet_id")
 
     def refresh(batch: DataFrame, load: Load) -> None:
-        archive = read_sheets(output.spark, data_dir)
-        sheets = (archive if load.replaces else archive.only(batch)).with_headers_read()
+        sheets = read_sheets(output.spark, data_dir).only(batch).with_headers_read()
         mappings = read_table(output.spark, data_dir, "cert_mappings")
         newest = (
             batch.join(sheets.headers, "sheet_id", "left_semi")
@@ -63,19 +63,20 @@ def keep_current_records(
         stored = stored.select("workbook_id", version.alias("stored"))
         newer = newest.join(stored, "workbook_id", "left").where(F.col("stored").isNull() | (version > F.col("stored")))
 
-        # A load that replaces the earlier ones gets all current sheets back here, and converts them all.
-        taking_over = upsert(output, load, "current_sheets", newer.drop("stored"), ["workbook_id"])
+        taking_over = checkpoint(newer.drop("stored"))
+        current = upsert(output, load, "current_sheets", taking_over, ["workbook_id"])
         records = unpivot_lines(product_lines(sheets.only(taking_over), mappings, facts=taking_over))
-        load.write("records", records.select("workbook_id", "sheet_id", "row_idx", "col_idx", *FIELDS))
+        records = records.select("workbook_id", "sheet_id", "row_idx", "col_idx", *FIELDS)
+        if load.replaces:
+            records = records.union(_records_of(current, output))
+        load.write("records", records)
 
     return [start_loads(fetches, output, refresh, pace, updating=True)]
 
 
 def read_current_records(output: OutputFolder) -> DataFrame:
     """The stored records of the current sheets."""
-    current = output.read("current_sheets", key=["workbook_id"]).select("sheet_id")
-    records = output.read("records")
-    return join_facts(records, current, ["sheet_id"], "left_semi").select(*records.columns)
+    return _records_of(output.read("current_sheets", key=["workbook_id"]), output)
 
 
 def keep_grid_records(responses: DataFrame, output: OutputFolder, pace: Pace = CATCH_UP) -> list[StreamingQuery]:
@@ -85,12 +86,13 @@ def keep_grid_records(responses: DataFrame, output: OutputFolder, pace: Pace = C
         dated = batch.withColumn("fetch_date", utc_date("fetched_at"))
         grids = decode_grids(dated).persist()
         records = standard_records(grids.hint("rebalance", "fetch_date"), "fetch_date")
+        absorbing = partial(output.with_absorbed, load)
         try:
             side_by_side(
                 output.spark,
-                lambda: load.write_partitioned("records", records, by="fetch_date"),
-                lambda: load.write("quarantine", rejected_responses(grids)),
-                lambda: load.write("responses", dated.select("response_id", "fetch_date")),
+                lambda: load.write_partitioned("records", absorbing("records", records), by="fetch_date"),
+                lambda: load.write("quarantine", absorbing("quarantine", rejected_responses(grids))),
+                lambda: load.write("responses", absorbing("responses", dated.select("response_id", "fetch_date"))),
             )
         finally:
             grids.unpersist()
@@ -108,3 +110,8 @@ def count_ingested(output: OutputFolder) -> DataFrame:
         .agg(F.count("*").alias("records"), count_status(ON_ROADMAP).alias("roadmap_items"))
     )
     return responses.join(rejected, "fetch_date", "left").join(records, "fetch_date", "left").fillna(0)
+
+
+def _records_of(sheets: DataFrame, output: OutputFolder) -> DataFrame:
+    records = output.read("records")
+    return join_facts(records, sheets.select("sheet_id"), ["sheet_id"], "left_semi").select(*records.columns)

@@ -36,6 +36,13 @@ def test_options_take_the_types_of_the_parameters():
     assert sweep["sweep_time"] == datetime(2026, 8, 1, 12)
 
 
+def test_sheet_and_sync_options_are_offered():
+    main_job = parsed(*"matrix_to_records in --output-dir out --aliases A=B C=D --run-time 2026-06-01".split())
+    assert (main_job["aliases"], main_job["run_time"]) == (["A=B", "C=D"], datetime(2026, 6, 1))
+    sync = parsed(*"sync_tracked_workbooks i --output-dir o --library l --tab T --title-rows 1 --upload-name n".split())
+    assert sync.items() >= {("tab", "T"), ("title_rows", 1), ("upload_name", "n")}
+
+
 def test_a_dataclass_parameter_is_built_from_its_own_options(monkeypatch):
     def live_job(spark, data_dir: str, intake: Intake = REPLAY):
         """A stand-in for a live job."""
@@ -44,8 +51,8 @@ def test_a_dataclass_parameter_is_built_from_its_own_options(monkeypatch):
     monkeypatch.setattr(cli, "JOBS", [live_job])
     monkeypatch.setattr(cli, "build_session", lambda name, settings: None)
     with pytest.raises(InterruptedError) as called:
-        cli.main(["live_job", "in", "--follow", "--forget-after", "7 days"])
-    assert called.value.args == (Intake(follow=True, forget_after="7 days"),)
+        cli.main(["live_job", "in", "--follow", "--files-per-batch", "7"])
+    assert called.value.args == (Intake(follow=True, files_per_batch=7),)
 
 
 def test_a_job_that_keeps_files_needs_an_output_folder(capsys):

@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from certloom.catalog import JOBS
 from certloom.operators.tuning import session_settings
 from certloom.sinks import folders
+from certloom.statements import statement, statement_names
 from certloom.streaming.alerts import keep_failure_causes, keep_incidents, stream_alert_incidents, stream_failure_causes
 from certloom.streaming.arrivals import Intake, read_stream, wait_for
 from certloom.streaming.batches import Pace
@@ -21,6 +23,7 @@ from certloom.streaming.dashboard import (
 from certloom.streaming.delivery import keep_progress, stream_delivery_progress
 from certloom.streaming.ingest import stream_grid_ingest, stream_matrix_refresh
 from tests.builders import MAPPINGS, arrow_table, files_in, june, line, log, rows_of, run, sheet
+from tests.compare import assert_same_rows, connect
 
 
 @pytest.fixture
@@ -145,14 +148,16 @@ def test_a_running_job_keeps_the_newest_reading_and_its_folder_cannot_be_replaye
         (keep_progress, ["delivery_attempts"]),
     ],
 )
-def test_a_watermark_releases_the_state_of_every_step(spark, arrive, output, job, names):
+def test_a_callers_own_watermark_releases_the_state_of_every_step(spark, arrive, output, job, names):
     days = (1, 20)
     data_dir = arrive(
         function_runs=[run(day, june(day), "error") for day in days],
         run_logs=[log(day, day, june(day), "❌ Made up", "error") for day in days],
         delivery_attempts=[(day, 1, june(day), 0, june(day), 200) for day in days],
     )
-    streams = (read_stream(spark, f"{data_dir}/{name}.parquet", name, Intake(forget_after="7 days")) for name in names)
+    event_time = "snapshot_ts" if job is keep_progress else "ts"
+    streams = (read_stream(spark, f"{data_dir}/{name}.parquet", name) for name in names)
+    streams = (stream.withWatermark(event_time, "7 days") for stream in streams)
     (query,) = job(*streams, output)
     wait_for([query])
     assert all(step.numRowsRemoved > 0 for step in query.lastProgress.stateOperators)
@@ -164,3 +169,19 @@ def test_a_backlog_is_worked_off_in_batches(spark, arrive, output):
     gauges = stream_log_gauges(spark, data_dir, output.path, Intake(follow=True, files_per_batch=2))
     assert rows_of(gauges, "readings", "latest_value") == [(3, 3)]
     assert len(output.loads()) == 2
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job.__name__.startswith("stream_")])
+def test_a_replay_stopped_in_its_second_batch_resumes_with_the_same_call(spark, small_dir, output, crashing, job):
+    with crashing(output, 1):
+        job(spark, small_dir, output.path)
+    if job.__name__ in statement_names():
+        expected = connect(small_dir).sql(statement(job.__name__)).to_arrow_table()
+    else:
+        expected = job(spark, small_dir).toArrow()
+    assert_same_rows(job(spark, small_dir, output.path).toArrow(), expected)
+
+
+def test_a_table_in_a_single_file_can_be_followed(spark, tables, output):
+    data_dir = tables(run_logs=[log(1, 1, june(1), "✅ Generated 7 compliance records")])
+    assert rows_of(stream_log_gauges(spark, data_dir, output.path, Intake(follow=True)), "latest_value") == [(7,)]
