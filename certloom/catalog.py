@@ -8,6 +8,8 @@ from certloom.plans.feed.events import (
     record_event_feed,
     summary_metric_events,
 )
+from certloom.plans.feed.staleness import collector_stale_statuses
+from certloom.plans.feed.workbook_run import workbook_delivery_run
 from certloom.plans.history.changes import matrix_version_changes, snapshot_changes, unchanged_snapshots
 from certloom.plans.history.current import current_status_upsert
 from certloom.plans.history.slippage import roadmap_slippage
@@ -52,6 +54,7 @@ from certloom.plans.monitoring.logs import (
     run_trace,
 )
 from certloom.plans.monitoring.recovery import missed_daily_runs, retry_chains
+from certloom.plans.monitoring.usage import api_call_usage
 from certloom.plans.quality.cells import fill_leak_audit, misread_cells
 from certloom.plans.quality.defaults import default_status_notes, region_rule_fallback
 from certloom.plans.quality.headings import heading_drift, heading_match_suggestions, mapping_upsert
@@ -109,6 +112,8 @@ JOBS = (
     delivery_run_totals,
     undelivered_record_replay,
     collector_delivery,
+    workbook_delivery_run,
+    collector_stale_statuses,
     outbox_delivery,
     # Data quality
     record_validation,
@@ -156,6 +161,7 @@ JOBS = (
     run_trace,
     missed_daily_runs,
     retry_chains,
+    api_call_usage,
     # Models
     product_profile_clusters,
     status_mix_forecast,

@@ -8,6 +8,8 @@ from certloom.functions.text import column, or_default, strip
 # The jobs' wording. A message counts only if it matches as a whole.
 GENERATED = "✅ Generated %s compliance records"
 SENT = "✅ Sent %s/%s events to collector"
+TRANSMISSION_STARTED = "Starting data transmission to collector"
+TRANSMISSION_COMPLETE = "Data transmission complete: %s sent, %s failed"
 FAILURE_MARK = "❌"
 
 

@@ -8,6 +8,7 @@ that are unique on both sides and cannot be skewed.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from certloom.functions.log_lines import TRANSMISSION_COMPLETE
 from certloom.functions.numbers import sum_where
 from certloom.model import HTTP_OK, RECORD, SNAPSHOT
 from certloom.operators.blocks import number_rows, with_block
@@ -80,7 +81,7 @@ def reconcile_runs(records: DataFrame, attempts: DataFrame) -> DataFrame:
             sum_where(~known, "attempts").alias("stray_attempts"),
         )
         .withColumn("complete", (sent > 0) & (sent == F.col("records")))
-        .withColumn("message", F.format_string("Data transmission complete: %s sent, %s failed", sent, "failed"))
+        .withColumn("message", F.format_string(TRANSMISSION_COMPLETE, sent, "failed"))
     )
 
 

@@ -1,17 +1,20 @@
 """Posting envelopes to the collector from the executors, and keeping every answer.
 
-A run sends only what has not been accepted yet, so it resumes an interrupted or partly refused feed.
-Delivery is at least once: a task that Spark has to repeat posts its envelopes again, under the same
-keys.
+A snapshot's feed is a start line, its records, its summary, and a closing line that tells how many
+records were accepted. Envelopes are posted in steps, and each step's answers are published before the
+next begins. A run sends only what has not been accepted yet, so after a stop it repeats one step at most.
+Delivery is at least once: what is posted again, also by a task that Spark repeats, keeps its key.
 
     answers/             one row per envelope posted
     delivery_attempts/   for snapshots, the same per record, as the accounting jobs read it
+    dry_run/envelopes/   without a collector: what would have been posted
 """
 
 import json
 import os
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -20,136 +23,233 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
 from certloom.functions.json_text import json_text
+from certloom.functions.log_lines import TRANSMISSION_COMPLETE, TRANSMISSION_STARTED
 from certloom.model import HTTP_OK, RECORD, SNAPSHOT
-from certloom.operators.envelopes import DEFAULT_ROUTE, ENVELOPE
-from certloom.plans.feed.events import batch_envelopes
+from certloom.operators.envelopes import BATCH_SIZE, DEFAULT_ROUTE, ENVELOPE, log_envelope
+from certloom.plans.feed.accounting import record_outcomes
+from certloom.plans.feed.events import batch_envelopes, record_envelopes, summary_envelopes
 from certloom.sinks.folders import OutputFolder
-from certloom.sinks.remote import Collector, DryRunCollector, HttpCollector
-from certloom.sources.tables import read_tables
+from certloom.sinks.remote import Collector, CollectorUnreachable, HttpCollector
+from certloom.sinks.scratch import materialize, materialize_in_steps
+from certloom.sources.tables import SCHEMAS, read_tables
 
 AUTHORIZATION_VARIABLE = "CERTLOOM_COLLECTOR_AUTHORIZATION"
 ANSWER_FIELDS = (StructField("attempted_at", TimestampType()), StructField("http_status", IntegerType()))
 
+# The kinds of envelope in a feed, in the order they are posted.
+KINDS = ("start", "batch", "record", "summary", "closing")
+
 # Where in their output folders the jobs leave envelopes.
 OUTBOXES = ("envelopes", "outbox", "record_events", "summary_events", "log_events")
 STORED_ENVELOPE_SCHEMA = "time bigint, index string, source string, sourcetype string, event variant"
 
 
+@dataclass(frozen=True)
+class Posting:
+    """How envelopes are posted.
+
+    senders: how many tasks post at a time. Each pauses after every 100 events, and posts its feeds in order.
+    envelopes_per_step: after how many posts the answers are stored.
+    """
+
+    senders: int = 4
+    envelopes_per_step: int = 10_000
+
+
+DEFAULT_POSTING = Posting()
+
+
 def collector_delivery(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    posting: Posting = DEFAULT_POSTING,
     *,
     collector_url: str | None = None,
-    senders: int | None = None,
+    per_record: bool = False,
 ) -> DataFrame:
-    """Post every snapshot's batches and return all answers so far. Without a URL this is a dry run.
+    """Post every snapshot's feed and return all answers so far. Without a URL this is a dry run, which has none.
 
-    The Authorization header is taken from CERTLOOM_COLLECTOR_AUTHORIZATION. `senders` limits how
-    many tasks post at a time.
+    Records go in batches of 100, or `per_record` with an answer for each. The Authorization header is
+    taken from CERTLOOM_COLLECTOR_AUTHORIZATION.
     """
-    envelopes = batch_envelopes(*read_tables(spark, data_dir, "inventory_records", "feed_settings"))
-    return deliver_batches(envelopes, *_destination(collector_url, OutputFolder(spark, output_dir)), senders)
+    records, settings = read_tables(spark, data_dir, "inventory_records", "feed_settings")
+    summaries = materialize(summary_envelopes(records, settings), "summaries")
+    requests = record_requests(records, settings, per_record)
+    return deliver_feeds(requests, summaries, open_collector(collector_url), OutputFolder(spark, output_dir), posting)
 
 
 def outbox_delivery(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    posting: Posting = DEFAULT_POSTING,
     *,
     collector_url: str | None = None,
-    senders: int | None = None,
 ) -> DataFrame:
     """Post the envelopes that another job has left in its output folder, `data_dir`.
 
     The options and the answers are as for `collector_delivery`.
     """
-    outbox = OutputFolder(spark, data_dir)
-    return deliver_outbox(outbox, *_destination(collector_url, OutputFolder(spark, output_dir)), senders)
+    outbox, output = OutputFolder(spark, data_dir), OutputFolder(spark, output_dir)
+    return deliver_outbox(outbox, open_collector(collector_url), output, posting)
 
 
-def deliver_batches(
-    envelopes: DataFrame, collector: Collector, output: OutputFolder, senders: int | None = None
+def open_collector(url: str | None) -> Collector | None:
+    """The collector at a URL; without one, none."""
+    return HttpCollector(url, os.environ[AUTHORIZATION_VARIABLE]) if url else None
+
+
+def record_requests(records: DataFrame, settings: DataFrame, per_record: bool = False) -> DataFrame:
+    """What has to be posted for these records. A request's `position` is its row_idx, or its batch's number."""
+    if per_record:
+        return _requests(record_envelopes(records, settings), "record", F.col("row_idx"), F.array("row_idx"))
+    return _requests(batch_envelopes(records, settings), "batch", F.col("batch_no"), F.col("row_indices"))
+
+
+def deliver_feeds(
+    requests: DataFrame,
+    summaries: DataFrame,
+    collector: Collector | None,
+    output: OutputFolder,
+    posting: Posting = DEFAULT_POSTING,
 ) -> DataFrame:
-    """Test the connection, post the open ones of `batch_envelopes`, and return all answers so far."""
-    check_connection(collector)
-    key = F.concat_ws("/", "inventory_id", F.unix_micros("snapshot_ts"), "batch_no").alias("key")
-    requests = envelopes.select(key, *SNAPSHOT, "batch_no", F.size("event").alias("events"), "row_indices", _body())
-    with output.publish() as load:
-        answers = load.write("answers", post_requests(_open_requests(requests, output, senders), collector))
-        load.write("delivery_attempts", attempts_per_record(answers))
-    return output.read("answers", answers.schema).drop("key", "row_indices")
+    """Test the connection, post what is open of the feeds of `record_requests` and stored `summary_envelopes`.
+
+    Returns all answers so far. Without a collector it returns one unanswered row per envelope, marked `dry_run`.
+    """
+    feeds = _log_requests(summaries, "start", F.lit(TRANSMISSION_STARTED))
+    feeds = feeds.union(requests).union(_requests(summaries, "summary"))
+    if collector is None:
+        feeds = feeds.union(_closing_requests(summaries, output))
+        ids = F.rtrim(json_text(F.struct(*SNAPSHOT, "kind", "position")), F.lit("}"))
+        with output.subfolder("dry_run").publish(replace=True) as load:
+            feeds.select(F.concat(ids, F.overlay("body", F.lit(","), 1))).write.text(load.path("envelopes"))
+        answers = _unanswered(feeds)
+    else:
+        check_connection(collector)
+        order = [*SNAPSHOT, F.array_position(F.lit(list(KINDS)), F.col("kind")), "position"]
+        _post_in_steps(feeds, SNAPSHOT, order, collector, output, posting)
+        answers = _post_in_steps(_closing_requests(summaries, output), SNAPSHOT, order, collector, output, posting)
+    return answers.drop("key", "row_indices")
 
 
 def deliver_outbox(
-    outbox: OutputFolder, collector: Collector, output: OutputFolder, senders: int | None = None
+    outbox: OutputFolder, collector: Collector | None, output: OutputFolder, posting: Posting = DEFAULT_POSTING
 ) -> DataFrame:
     """Test the connection, post a folder's open envelopes, and return all answers so far."""
     folders = [path for name in OUTBOXES for path in outbox.paths(name)]
     if not folders:
         raise FileNotFoundError(f"No envelopes have been published in {outbox.path}")
-    check_connection(collector)
+    events = F.coalesce(F.array_size(F.col("event").try_cast("array<variant>")), F.lit(1))
     requests = (
         outbox.spark.read.text(folders, recursiveFileLookup=True)
         .select(F.sha2("value", 256).alias("key"), F.from_json("value", STORED_ENVELOPE_SCHEMA).alias("envelope"))
         .select("key", "envelope.*")
-        .select("key", "sourcetype", _body())
+        .select("key", "sourcetype", events.alias("events"), _body())
     )
-    with output.publish() as load:
-        answers = load.write("answers", post_requests(_open_requests(requests, output, senders), collector))
-    return output.read("answers", answers.schema)
+    if collector is None:
+        return _unanswered(requests)
+    check_connection(collector)
+    return _post_in_steps(requests, ["key"], ["key"], collector, output, posting)
+
+
+def delivered_records(snapshots: DataFrame, output: OutputFolder) -> DataFrame:
+    """Add to each snapshot how many of its records are `sent`, and how many were posted but always `failed`."""
+    outcomes = record_outcomes(output.read("delivery_attempts", SCHEMAS["delivery_attempts"]))
+    is_sent = F.col("accepted") > 0
+    counts = outcomes.groupBy(*SNAPSHOT).agg(F.count_if(is_sent).alias("sent"), F.count_if(~is_sent).alias("failed"))
+    return snapshots.join(counts, list(SNAPSHOT), "left").fillna(0, subset=["sent", "failed"])
 
 
 def check_connection(collector: Collector) -> None:
-    """Post one test event, and fail before any work is done if it is not accepted."""
+    """Post one test event, and fail before anything else is posted if it is not accepted."""
     now = datetime.now(timezone.utc)
     event = {"message": "Connection test", "test": True, "timestamp": now.isoformat()}
     body = json.dumps({"time": int(now.timestamp()), **DEFAULT_ROUTE, "event": event})
     answer = collector.post(body.encode(), f"test/{now.isoformat()}")
     if answer != HTTP_OK:
-        raise ConnectionError(f"The collector answered the connection test with {answer or 'nothing'}")
+        raise CollectorUnreachable(f"The collector answered the connection test with {answer or 'nothing'}")
 
 
 def post_requests(requests: DataFrame, collector: Collector) -> DataFrame:
     """Rows with a `key`, their `body` replaced by the answer to it. Computing this posts them, so write it once."""
 
     def post(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pause = 0.0
+        since_pause = 0
         for chunk in chunks:
             moments, answers = [], []
-            for key, body in zip(chunk["key"].to_pylist(), chunk["body"]):
-                time.sleep(pause)
-                pause = collector.pause_seconds
+            for key, events, body in zip(chunk["key"].to_pylist(), chunk["events"].to_pylist(), chunk["body"]):
+                if since_pause >= BATCH_SIZE:
+                    time.sleep(collector.pause_seconds)
+                    since_pause = 0
+                since_pause += events
                 moments.append(datetime.now(timezone.utc))
-                answers.append(collector.post(body.as_py(), key))
+                answers.append(collector.post(body.as_py().encode(), key))
             yield (
                 chunk.drop_columns("body")
                 .append_column("attempted_at", pa.array(moments, pa.timestamp("us", "UTC")))
                 .append_column("http_status", pa.array(answers, pa.int32()))
             )
 
-    return requests.mapInArrow(post, StructType([*requests.drop("body").schema, *ANSWER_FIELDS]))
+    return requests.mapInArrow(post, _answer_schema(requests))
 
 
 def attempts_per_record(answers: DataFrame) -> DataFrame:
-    """The answers to batches in the shape of `delivery_attempts`: each record shares the fate of its batch."""
+    """The answers in the shape of `delivery_attempts`: each record shares the fate of its envelope."""
     attempt_id = F.xxhash64(*RECORD, "attempted_at").alias("attempt_id")
     per_record = answers.withColumn("row_idx", F.explode("row_indices"))
     return per_record.select(attempt_id, *RECORD, "attempted_at", "http_status")
 
 
-def _destination(url: str | None, output: OutputFolder) -> tuple[Collector, OutputFolder]:
-    """Whom to post to and where to keep the answers. Those of a dry run must never count as a delivery."""
-    if url:
-        return HttpCollector(url, os.environ[AUTHORIZATION_VARIABLE]), output
-    return DryRunCollector(), output.subfolder("dry_run")
+def _post_in_steps(
+    requests: DataFrame,
+    feed: Sequence[str],
+    order: Sequence[Column | str],
+    collector: Collector,
+    output: OutputFolder,
+    posting: Posting,
+) -> DataFrame:
+    accepted = output.read("answers", "key string, http_status int").where(F.col("http_status") == HTTP_OK)
+    pending = requests.join(accepted, "key", "left_anti").orderBy(*order)
+    for step in materialize_in_steps(pending, "requests", posting.envelopes_per_step):
+        shares = step.repartition(posting.senders, *feed).sortWithinPartitions(*order)
+        answers = materialize(post_requests(shares, collector), "answers")
+        with output.publish(appending=True) as load:
+            load.write("answers", output.with_absorbed(load, "answers", answers))
+            if "row_indices" in answers.columns:
+                attempts = output.with_absorbed(load, "delivery_attempts", attempts_per_record(answers))
+                load.write("delivery_attempts", attempts)
+    return output.read("answers", _answer_schema(requests)).withColumn("dry_run", F.lit(False))
 
 
-def _open_requests(requests: DataFrame, output: OutputFolder, senders: int | None) -> DataFrame:
-    accepted = output.read("answers", "key string, http_status int").where(F.col("http_status") == HTTP_OK)
-    pending = requests.join(accepted, "key", "left_anti")
-    return pending.repartition(senders, "key") if senders else pending
+def _requests(envelopes: DataFrame, kind: str, position: Column | int = 0, rows: Column | None = None) -> DataFrame:
+    position = F.lit(position).cast("long")
+    rows = (F.array() if rows is None else rows).cast("array<bigint>")
+    key = F.concat_ws("/", "inventory_id", F.unix_micros("snapshot_ts"), F.lit(kind), position)
+    columns = {"key": key, "kind": F.lit(kind), "position": position, "events": F.size(rows), "row_indices": rows}
+    return envelopes.select(*SNAPSHOT, *(value.alias(name) for name, value in columns.items()), _body())
+
+
+def _log_requests(snapshots: DataFrame, kind: str, message: Column, position: Column | int = 0) -> DataFrame:
+    envelope = log_envelope("snapshot_ts", F.lit("info"), message)
+    return _requests(snapshots.select(*SNAPSHOT, F.lit(position).alias("position"), *envelope), kind, F.col("position"))
+
+
+def _closing_requests(snapshots: DataFrame, output: OutputFolder) -> DataFrame:
+    """The number sent is this line's position, so a feed that has got further is closed anew."""
+    counted = delivered_records(snapshots.select(*SNAPSHOT), output)
+    return _log_requests(counted, "closing", F.format_string(TRANSMISSION_COMPLETE, "sent", "failed"), F.col("sent"))
+
+
+def _unanswered(requests: DataFrame) -> DataFrame:
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in ANSWER_FIELDS}
+    return requests.drop("body").withColumns({**nulls, "dry_run": F.lit(True)})
+
+
+def _answer_schema(requests: DataFrame) -> StructType:
+    return StructType([*requests.drop("body").schema, *ANSWER_FIELDS])
 
 
 def _body() -> Column:
-    return json_text(F.struct(*ENVELOPE)).cast("binary").alias("body")
+    return json_text(F.struct(*ENVELOPE)).alias("body")

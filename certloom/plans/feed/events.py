@@ -73,9 +73,9 @@ def batch_envelopes(records: DataFrame, settings: DataFrame, batch_size: int = B
     return batches.select(*SNAPSHOT, "batch_no", "row_indices", *envelope("snapshot_ts", "events", **inventory_route()))
 
 
-def summary_envelopes(records: DataFrame, settings: DataFrame) -> DataFrame:
-    """Each snapshot's profile, followed by the envelope that carries it."""
-    profiles = profile(records, SNAPSHOT)
+def summary_envelopes(records: DataFrame, settings: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+    """Each snapshot's profile, followed by the envelope that carries it. `snapshots` may name some without records."""
+    profiles = profile(records, SNAPSHOT, snapshots)
     routed = profiles.join(settings, "inventory_id", "left")
     return routed.select(*profiles.columns, *summary_envelope("snapshot_ts", **inventory_route()))
 

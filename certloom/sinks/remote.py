@@ -4,7 +4,6 @@ These objects are sent to the executors, which make the calls. An answer is an H
 if there was none. Signing in is left to the caller, who supplies the Authorization header's value.
 """
 
-import json
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from http import HTTPStatus
@@ -22,8 +21,12 @@ ship_with_tasks(__name__)
 TIMEOUT_SECONDS = 30
 
 
+class CollectorUnreachable(ConnectionError):
+    """The collector did not accept the connection test."""
+
+
 class Collector(Protocol):
-    """Takes envelopes. A sender waits `pause_seconds` between two of them."""
+    """Takes envelopes. A sender waits `pause_seconds` after every hundred events."""
 
     pause_seconds: float
 
@@ -54,21 +57,6 @@ class HttpCollector:
         return _call(Request(self.url, body, headers, method="POST"), self.authorization)[0]
 
 
-@dataclass(frozen=True)
-class DryRunCollector:
-    """Sends nothing, and accepts what a collector would: a JSON object with a time and an event."""
-
-    pause_seconds: float = 0.0
-
-    def post(self, body: bytes, key: str) -> int | None:
-        try:
-            envelope = json.loads(body)
-            is_sound = isinstance(envelope["time"], int) and bool(envelope["event"])
-        except (ValueError, KeyError, TypeError):
-            is_sound = False
-        return int(HTTPStatus.OK if is_sound else HTTPStatus.BAD_REQUEST)
-
-
 @dataclass(frozen=True)
 class HttpLibrary:
     """A library read by GET and written by PUT. `url` holds {name} where the file's name goes."""

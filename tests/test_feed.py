@@ -10,12 +10,31 @@ import pytest
 
 from certloom.model import RECORD
 from certloom.operators.envelopes import ENVELOPE
+from certloom.operators.sheets import LEADING_HEADINGS
+from certloom.plans.feed import delivery, workbook_run
 from certloom.plans.feed.accounting import reconcile_runs, undelivered_record_replay
-from certloom.plans.feed.delivery import collector_delivery, deliver_batches, deliver_outbox, outbox_delivery
-from certloom.plans.feed.events import batch_envelopes, processing_log_events, record_event_feed, summary_metric_events
+from certloom.plans.feed.delivery import Posting, collector_delivery, deliver_outbox, outbox_delivery
+from certloom.plans.feed.events import processing_log_events, record_event_feed, summary_metric_events
+from certloom.plans.feed.staleness import collector_stale_statuses
+from certloom.plans.feed.workbook_run import workbook_delivery_run
 from certloom.plans.matrix.convert import matrix_to_records
 from certloom.sinks import remote
-from tests.builders import MAPPINGS, frame, json_lines, june, line, log, record, rows_of, sheet
+from certloom.sources.workbooks import INVENTORY_TAB
+from tests.builders import (
+    MAPPINGS,
+    csv_records_in,
+    files_in,
+    frame,
+    json_lines,
+    june,
+    line,
+    log,
+    record,
+    rows_of,
+    sheet,
+    workbook,
+    xlsx_row,
+)
 
 RECORDS = [record(1, june(1), 0, notes=None), record(1, june(1), 1, "Q", "On Roadmap", "Q3FY26", region="North")]
 SETTINGS = [(1, "audit", "", "custom")]
@@ -26,6 +45,28 @@ def answering(answer_for, pause_seconds=0.0):
     return SimpleNamespace(pause_seconds=pause_seconds, post=lambda body, key: answer_for(key))
 
 
+def recording(path, refused):
+    """A stand-in collector that appends each envelope to a file, and refuses those whose key has that ending."""
+
+    def post(body, key):
+        with open(path, "ab", buffering=0) as posts:
+            posts.write(body + b"\n")
+        return 503 if key.endswith(refused) else 200
+
+    return SimpleNamespace(pause_seconds=0.0, post=post)
+
+
+@pytest.fixture
+def connect_to(monkeypatch):
+    """Has the jobs post to a stand-in."""
+
+    def use(collector):
+        for module in (delivery, workbook_run):
+            monkeypatch.setattr(module, "open_collector", lambda url: collector)
+
+    return use
+
+
 def test_record_envelopes_keep_null_fields_and_take_overrides(spark, tables, output):
     record_event_feed(spark, tables(inventory_records=RECORDS[:1], feed_settings=SETTINGS), output.path)
     (envelope,) = json_lines(*output.paths("envelopes"))
@@ -70,25 +111,86 @@ def test_missing_records_are_queued_whole_and_once(spark, tables, output):
     assert rows_of(output.read("resend")) == [(*RECORDS[1], 0, None, None, "untried")]
 
 
-def test_delivery_pauses_records_answers_and_resends_only_what_was_refused(spark, output):
-    records = frame(spark, "inventory_records", [record(1, june(1), row_idx) for row_idx in range(250)])
-    envelopes = batch_envelopes(records, frame(spark, "feed_settings", SETTINGS))
+def test_delivery_pauses_records_answers_and_resends_only_what_was_refused(spark, tables, output, connect_to):
+    records = [record(1, june(1), row_idx) for row_idx in range(250)]
+    deliver = partial(collector_delivery, spark, tables(inventory_records=records, feed_settings=SETTINGS), output.path)
+    connect_to(answering(lambda key: 403))
     with pytest.raises(ConnectionError, match="403"):
-        deliver_batches(envelopes, answering(lambda key: 403), output)
+        deliver()
     assert output.loads() == []
 
-    flaky = answering(lambda key: {"2": 503, "3": None}.get(key.rpartition("/")[2], 200), pause_seconds=0.05)
-    answers = deliver_batches(envelopes, flaky, output, senders=1)
-    assert rows_of(answers, "batch_no", "events", "http_status") == [(1, 100, 200), (2, 100, 503), (3, 50, None)]
+    connect_to(answering(lambda key: {"2": 503, "3": None}.get(key.rpartition("/")[2], 200), pause_seconds=0.05))
+    answers = deliver().where("kind = 'batch' AND NOT dry_run")
+    assert rows_of(answers, "position", "events", "http_status") == [(1, 100, 200), (2, 100, 503), (3, 50, None)]
     (first,), _, (last,) = rows_of(answers, "attempted_at")
     assert (last - first).total_seconds() >= 0.1
 
-    answers = deliver_batches(envelopes, answering(lambda key: 200), output)
-    assert rows_of(answers, "batch_no", "http_status") == [(1, 200), (2, 200), (2, 503), (3, None), (3, 200)]
-    totals = reconcile_runs(records, output.read("delivery_attempts"))
+    connect_to(answering(lambda key: 200))
+    answers = deliver().where("kind = 'batch'")
+    assert rows_of(answers, "position", "http_status") == [(1, 200), (2, 200), (2, 503), (3, None), (3, 200)]
+    totals = reconcile_runs(frame(spark, "inventory_records", records), output.read("delivery_attempts"))
     assert rows_of(totals, "sent", "sent_twice", "attempts", "complete") == [(250, 0, 400, True)]
 
 
+def test_a_stopped_feed_repeats_one_step_and_arrives_whole_and_in_order(
+    spark, tables, tmp_path, output, connect_to, crashing
+):
+    data_dir = tables(inventory_records=[record(1, june(1), at, f"P{at}") for at in range(5)], feed_settings=[])
+    deliver = partial(collector_delivery, spark, data_dir, output.path, Posting(envelopes_per_step=3), per_record=True)
+    connect_to(recording(tmp_path / "posts", refused="record/3"))
+    with crashing(output, 1):
+        deliver()
+    answers = deliver()
+
+    posted = [json.loads(body)["event"] for body in (tmp_path / "posts").read_bytes().splitlines()]
+    assert [event.get("product") or event.get("message") or event["event_type"] for event in posted] == [
+        *["Connection test", "Starting data transmission to collector", "P0", "P1", "P2", "P3", "P4"],
+        *["Connection test", "P2", "P3", "P4", "compliance_summary", "Data transmission complete: 4 sent, 1 failed"],
+    ]
+    assert rows_of(answers, "http_status") == [(200,)] * 7 + [(503,)]
+
+
+def test_a_workbook_run_stores_delivers_uploads_and_resumes(spark, tables, tmp_path, output, connect_to):
+    header = xlsx_row(4, [*LEADING_HEADINGS, "Alpha", "Beta 1.2"])
+    tabs = [header + xlsx_row(5, line("P", "Yes", "Q1FY27")), header, xlsx_row(1, ["Title"])]
+    contents = [*(workbook({INVENTORY_TAB: tab}) for tab in tabs), workbook({"Other": header}), None]
+    files = [(file_id, "a.xlsx", content) for file_id, content in enumerate(contents)]
+    data_dir = tables(workbook_files=files, cert_mappings=MAPPINGS)
+
+    def outcomes(**options):
+        reports = workbook_delivery_run(spark, data_dir, output.path, run_time=june(1), **options)
+        assert len(csv_records_in(f"{output.path}/converted/records")) == 2
+        assert len(json_lines(f"{output.path}/reports")) == len(files)
+        rows = rows_of(reports)
+        assert [row[2:] for row in rows[2:]] == [(kind, *[None] * 11) for kind in ("no_header", "no_tab", "unreadable")]
+        assert [row[2:7] for row in rows[:2]] == [(None, 2, 1, 2, 1), (None, 0, 0, 0, 0)]
+        return [row[9:] for row in rows[:2]]
+
+    assert outcomes(library=str(tmp_path / "library")) == [(5, 0, 0, 2, "dry_run"), (3, 0, 0, 0, "dry_run")]
+    assert len(json_lines(f"{output.path}/delivery/dry_run/envelopes")) == 8
+    assert list(files_in(tmp_path / "library")) == ["0 a.xlsx - Product_Compliance_Infra_Data.csv"]
+    connect_to(answering(lambda key: None))
+    assert outcomes() == [(5, 0, 0, 2, "unreachable"), (3, 0, 0, 0, "unreachable")]
+    connect_to(recording(tmp_path / "first", refused="record/1"))
+    assert outcomes() == [(5, 1, 1, 0, "incomplete"), (3, 0, 0, 0, "complete")]
+    connect_to(recording(tmp_path / "second", refused="record/0"))
+    assert outcomes() == [(5, 2, 0, 0, "complete"), (3, 0, 0, 0, "complete")]
+    assert len((tmp_path / "second").read_bytes().splitlines()) == 3
+
+
+def test_stale_statuses_compare_what_was_accepted_with_what_is_current(spark, tables):
+    earlier = [record(1, june(1), at, name) for at, name in enumerate(["Gone", "Moved", "Same", "Never seen"])]
+    newest = [record(1, june(2), 0, "Moved", None), record(1, june(2), 1, "Same"), record(1, june(2), 2, "New")]
+    answers = [(june(1), 0, 200), (june(1), 1, 200), (june(1), 2, 200), (june(1), 3, 503), (june(2), 0, None)]
+    attempts = [(at, 1, ts, row_idx, june(3), status) for at, (ts, row_idx, status) in enumerate(answers)]
+    data_dir = tables(inventory_records=[*earlier, *newest, record(2, june(1), 0)], delivery_attempts=attempts * 2)
+    assert [(row[1], *row[5:]) for row in rows_of(collector_stale_statuses(spark, data_dir))] == [
+        ("Gone", "withdrawn", june(1), "Compliant", "", june(2), None, None),
+        ("Moved", "outdated", june(1), "Compliant", "", june(2), "", ""),
+        ("New", "missing", None, None, None, june(2), "Compliant", ""),
+    ]
+
+
 def test_the_main_jobs_envelopes_are_posted_once_and_without_their_ids(spark, tables, tmp_path, output):
     outbox, received = output.subfolder("outbox"), tmp_path / "received"
     with pytest.raises(FileNotFoundError, match="No envelopes"):
@@ -112,11 +214,12 @@ def test_the_main_jobs_envelopes_are_posted_once_and_without_their_ids(spark, ta
     assert sorted(map(as_text, json_lines(received))) == sorted(map(as_text, stored))
 
 
-def test_a_dry_run_checks_envelopes_but_does_not_count_as_delivery(spark, tables, output):
-    answers = collector_delivery(spark, tables(inventory_records=RECORDS, feed_settings=[]), output.path)
-    assert rows_of(answers, "events", "http_status") == [(2, 200)]
+def test_a_dry_run_is_marked_has_no_answers_and_leaves_its_envelopes_to_be_posted(spark, tables, output):
+    feed = collector_delivery(spark, tables(inventory_records=RECORDS, feed_settings=[]), output.path)
+    events = {"batch": 2, "closing": 0, "start": 0, "summary": 0}
+    assert rows_of(feed, "kind", "events", "http_status", "dry_run") == [(*kind, None, True) for kind in events.items()]
     assert output.paths("answers") == []
-    assert {remote.DryRunCollector().post(body, "key") for body in (b"{", b"[]", b'{"time": 1, "event": []}')} == {400}
+    assert rows_of(outbox_delivery(spark, f"{output.path}/dry_run"), "events") == [(1,), (1,), (1,), (2,)]
 
 
 def test_http_calls_are_well_formed_and_never_raise(monkeypatch):
