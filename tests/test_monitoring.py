@@ -1,7 +1,11 @@
-"""Alerts at their thresholds, with the limits that a caller may choose."""
+"""Alerts and monitoring reports at their thresholds, against rows worked out by hand."""
 
 from certloom.plans.monitoring.alerts import error_burst_alert, high_error_rate_alert, slow_run_alert
-from tests.builders import june, rows_of, run
+from certloom.plans.monitoring.dashboard import success_rate_bands
+from certloom.plans.monitoring.logs import run_trace
+from certloom.plans.monitoring.recovery import missed_daily_runs
+from certloom.plans.monitoring.usage import api_call_usage
+from tests.builders import june, log, rows_of, run
 
 
 def test_an_alert_fires_once_its_own_threshold_is_passed_for_its_own_minutes(spark, tables):
@@ -24,3 +28,51 @@ def test_a_burst_counts_errors_of_the_same_instant_but_not_one_exactly_too_old(s
     runs = [run(at, june(1, second=second), "error") for at, second in enumerate([0, 10, 20, 20])]
     bursts = error_burst_alert(spark, tables(function_runs=runs), more_than=1, seconds=10)
     assert rows_of(bursts, "execution_id", "recent_errors") == [(2, 2), (3, 2)]
+
+
+def test_bands_begin_exactly_at_their_limits_and_a_run_is_in_five_windows(spark, tables):
+    runs = [
+        run(100 * successes + at, june(1), "success" if at < successes else None, function=str(successes))
+        for successes in (15, 16, 18, 19)
+        for at in range(20)
+    ]
+    bands = {"15": "red", "16": "yellow", "18": "yellow", "19": "green"}
+    assert rows_of(success_rate_bands(spark, tables(function_runs=runs + runs))) == [
+        (name, june(1, minute=minute), 20, int(name), 5.0 * int(name), band)
+        for name, band in bands.items()
+        for minute in range(1, 6)
+    ]
+
+
+def test_a_trace_orders_lines_of_one_instant_by_id_and_shows_a_silent_loss(spark, tables):
+    messages = [*(f"✅ Sent {sent}/9 events to collector" for sent in (9, 8)), "✅ Generated 9 compliance records!"]
+    lines = [log(at, 1, june(1), message) for at, message in enumerate(messages)]
+    lines += [log(5, 2, june(1), "second", "error"), log(4, 2, june(1), "first", "ERROR"), log(6, None, june(1), "")]
+    assert rows_of(run_trace(spark, tables(run_logs=lines + lines, function_runs=[run(1, june(1))]))) == [
+        (1, "f", "success", 1000.0, 3, june(1), None, 8, None, True),
+        (2, None, None, None, 2, june(1), None, None, "first", False),
+    ]
+
+
+def test_the_daily_slot_includes_its_start_but_not_its_end(spark, tables):
+    runs = [run(1, june(1)), run(2, june(2, minute=15)), run(3, june(4, minute=14, second=59), "SUCCESS")]
+    assert [(day.day, *rest) for _, day, *rest in rows_of(missed_daily_runs(spark, tables(function_runs=runs)))] == [
+        (2, 0, "missed", june(1), june(2, minute=15)),
+        (3, 0, "missed", june(2, minute=15), None),
+        (4, 1, "failed", june(2, minute=15), None),
+    ]
+
+
+def test_usage_counts_each_call_once_and_takes_the_earliest_peak(spark, tables):
+    attempts = [(at, 1, june(1), 0, june(1, minute=at // 2), status) for at, status in enumerate([200, 429, 403, None])]
+    data_dir = tables(
+        sheet_fetches=[(sheet_id, 1, "a.xlsx", june(1, minute=sheet_id)) for sheet_id in (1, 2)],
+        sheet_rows=[(1, 0, []), (1, 1, [])],
+        grid_responses=[(1, june(1, 0), 200, None)],
+        delivery_attempts=attempts + attempts[2:],
+    )
+    assert rows_of(api_call_usage(spark, data_dir)) == [
+        ("collector", june(1).date(), 4, 3, 1, 1, 1, june(1), 2),
+        ("download", june(1).date(), 2, 1, 0, 0, 0, june(1, minute=1), 1),
+        ("worksheet", june(1).date(), 1, 0, 0, 0, 0, june(1, 0), 1),
+    ]

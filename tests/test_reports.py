@@ -1,9 +1,110 @@
-"""Reports on inputs that the comparison with SQL does not reach."""
+"""Reports against rows worked out by hand, at their ties and thresholds, under the default settings."""
 
-from certloom.plans.reports.coverage import regional_coverage_rollup
-from tests.builders import rows_of
+from certloom.plans.reports.coverage import daily_compliance_trend, product_scorecard, regional_coverage_rollup
+from certloom.plans.reports.gaps import infrastructure_gaps, market_readiness
+from certloom.plans.reports.profiles import dataset_summary, value_distributions
+from certloom.plans.reports.roadmap import roadmap_coverage_outlook
+from tests.builders import MAPPINGS, june, record, rows_of, snapshot
+
+OUTDATED = record(1, june(1), 0, "Outdated")
 
 
 def test_an_empty_table_still_has_a_grand_total(spark, tables):
     totals = regional_coverage_rollup(spark, tables(inventory_records=[]))
     assert rows_of(totals) == [(0, *["(all)"] * 4, 0, 0, 0, 0, 0, None)]
+
+
+def test_a_summary_breaks_ties_by_label_and_samples_in_record_order(spark, tables):
+    products = ["f", "e", None, "f", "", "c", "b", "a"]
+    statuses = ["on hold", "on hold", "On Roadmap", "On Roadmap", None, *["Compliant"] * 3]
+    newest = snapshot(1, june(2), *({"product": name, "status": status} for name, status in zip(products, statuses)))
+    (summary,) = rows_of(dataset_summary(spark, tables(inventory_records=[OUTDATED, *newest])))
+    assert summary[:7] == (1, june(2), 8, 2, 6, 1, 1)
+    assert [tuple(entry.values()) for entry in summary[7]] == [("Compliant", 3), ("On Roadmap", 2), ("on hold", 2)]
+    assert summary[9:] == (["f", "e", "", "c", "b"], ["Alpha"])
+
+
+def test_shares_leave_nulls_out_and_equal_counts_go_by_label(spark, tables):
+    one = snapshot(1, june(2), *({"region": region} for region in ("b", "b", "a", None, "")))
+    values = value_distributions(spark, tables(inventory_records=[OUTDATED, *one, record(2, june(1), 0, region="a")]))
+    expected = [("", 1, 1, 0.2, 3), ("a", 2, 2, 0.4, 1), ("b", 2, 1, 0.4, 2)]
+    assert rows_of(values.where("field = 'region'").drop("field")) == expected
+
+
+def test_products_with_the_same_exact_share_have_one_place(spark, tables):
+    held = {
+        "All": ["Compliant", "compliant"],
+        "Half": ["Compliant", "On Roadmap"],
+        "Half too": ["Compliant", "Not Compliant"] * 2,
+        "None": ["Not Compliant"],
+        "Spared": ["Not Applicable", None],
+    }
+    records = snapshot(1, june(2), *({"product": name, "status": status} for name in held for status in held[name]))
+    assert rows_of(product_scorecard(spark, tables(inventory_records=[OUTDATED, *records])).drop("inventory_id")) == [
+        ("All", 1, 0, 0, 0, 1, 100.0, 1),
+        ("Half", 1, 1, 0, 0, 0, 50.0, 2),
+        ("Half too", 2, 0, 2, 0, 0, 50.0, 2),
+        ("None", 0, 0, 1, 0, 0, 0.0, 4),
+        ("Spared", 0, 0, 0, 1, 1, None, None),
+    ]
+
+
+def test_a_market_needs_one_held_certification_and_the_topmost_record_decides(spark, tables):
+    records = snapshot(
+        1,
+        june(2),
+        {"status": "Not Applicable"},
+        {"status": "Compliant"},
+        {"certification": "Beta 1.2"},
+        {"certification": "Gamma (Isles)", "status": "Not Applicable"},
+        {"product": "Q"},
+    )
+    markets = market_readiness(spark, tables(inventory_records=[OUTDATED, *records], cert_mappings=MAPPINGS))
+    assert rows_of(markets, "product", "region", "required", "held", "exempt", "missing", "ready") == [
+        ("P", "Global", 1, 0, 1, [], False),
+        ("P", "North", 2, 1, 1, [], True),
+        ("Q", "Global", 1, 1, 0, [], True),
+        ("Q", "North", 2, 0, 0, ["Beta 1.2", "Gamma (Isles)"], False),
+    ]
+
+
+def test_a_gap_needs_one_infrastructure_that_complies_and_one_that_does_not(spark, tables):
+    standings = [
+        ("P", "b", "Compliant"),
+        ("P", "B", "Compliant"),
+        ("P", "c", "Not Compliant"),
+        ("P", "c", "Compliant"),
+        ("Q", "a", "Compliant"),
+        ("Q", "b", "Not Applicable"),
+        ("Q", "", "On Roadmap"),
+    ]
+    records = snapshot(1, june(2), *(dict(zip(("product", "infrastructure", "status"), one)) for one in standings))
+    gaps = infrastructure_gaps(spark, tables(inventory_records=records))
+    assert rows_of(gaps) == [(1, "P", "F", "Alpha", ["B", "b"], [], ["c"])]
+
+
+def test_the_trend_carries_each_days_last_snapshot_forward(spark, tables):
+    records = [
+        record(1, june(1, 0), 0),
+        record(1, june(1, 23, 59), 0, status="Not Applicable"),
+        *snapshot(2, june(2, 0), {}, {"status": "On Roadmap"}),
+        *snapshot(1, june(4), {"status": "Not Compliant"}, {"status": "Not Compliant"}),
+    ]
+    trend = daily_compliance_trend(spark, tables(inventory_records=records))
+    assert [(day.day, *figures) for day, *figures in rows_of(trend)] == [
+        (1, 1, 1, 0, 0, 0, None),
+        (2, 2, 3, 1, 1, 0, 50.0),
+        (3, 2, 3, 1, 1, 0, 50.0),
+        (4, 2, 4, 1, 1, 2, 25.0),
+    ]
+
+
+def test_the_outlook_runs_through_the_turn_of_the_year_without_gaps(spark, tables):
+    planned = ({"status": "On Roadmap", "quarter": quarter} for quarter in ("Q4FY26", "Q2FY27", "soon"))
+    data_dir = tables(inventory_records=[OUTDATED, *snapshot(1, june(2), {}, *planned)], cert_mappings=MAPPINGS[:2])
+    assert rows_of(roadmap_coverage_outlook(spark, data_dir)) == [
+        ("Alpha", "Q1FY27", 0, 2, 4, 50.0),
+        ("Alpha", "Q2FY27", 1, 3, 4, 75.0),
+        ("Alpha", "Q4FY26", 1, 2, 4, 50.0),
+        *(("Beta 1.2", quarter, 0, 0, 0, None) for quarter in ("Q1FY27", "Q2FY27", "Q4FY26")),
+    ]
