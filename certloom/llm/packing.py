@@ -7,8 +7,8 @@ A gap that surely holds several pieces goes onto the stack several times.
 
 The sweep is distributed. Prefix sums over the counts per partition and size give every row its *level*
 in the stack, and within a level each piece directly follows its gap. Only those counts, at most two per
-size and one per partition, are ever collected. Of the pieces that find no gap, the larger half of the
-sizes opens new sequences. Then the gaps are updated, and after log2(capacity) rounds at most none waits.
+size and one per partition, are ever collected. Of the pieces that find no gap, the largest open new
+sequences. Then the gaps are updated, and after log2(capacity) + 2 rounds at most no piece waits.
 """
 
 from collections.abc import Iterator
@@ -119,9 +119,11 @@ def plan_sweep(stretches: pd.DataFrame, capacity: int) -> pd.DataFrame:
     depth_after = balance - balance.cummin().clip(upper=0)
     plan = stretches.assign(slots=slots, depth=depth_after.shift(fill_value=0), floor=depth_after[::-1].cummin())
 
-    # Pieces of less than about half the largest wait for the gaps of the sequences that the others open.
+    # Clearly smaller pieces wait for the gaps of the sequences that the largest open. The more of those go
+    # into a sequence the less can be wasted, so the band of sizes that opens widens to a factor of two.
     per_sequence = capacity // size[~is_gap].max()
-    opening = plan[~is_gap & (size > capacity // (2 * per_sequence - 1)) & (rows > plan["depth"])]
+    in_band = size > capacity // max(per_sequence + 1, 2 * per_sequence - 2)
+    opening = plan[~is_gap & in_band & (rows > plan["depth"])]
     plan[["new_sequence", "room"]] = -1
     sequence = free = 0
     for at, length, left_over in zip(opening.index, opening["size"], opening["rows"] - opening["depth"]):
