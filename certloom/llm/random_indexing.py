@@ -21,6 +21,7 @@ SLOTS = 1 << 15
 DIMENSIONS = 64
 _SIGNS = (1, -1, 1, -1)
 _SPELLING_DIMENSIONS = 32
+_TEXT_FIGURES = 3
 
 
 def learn_context_vectors(documents: DataFrame, slots: int = SLOTS, dimensions: int = DIMENSIONS) -> np.ndarray:
@@ -48,12 +49,13 @@ def learn_context_vectors(documents: DataFrame, slots: int = SLOTS, dimensions:
 
 def n_features(context_vectors: np.ndarray) -> int:
     """The length of a pooled vector."""
-    return context_vectors.shape[1] + _SPELLING_DIMENSIONS + 2
+    return context_vectors.shape[1] + _SPELLING_DIMENSIONS + _TEXT_FIGURES
 
 
 def pool(texts: pa.Array, context_vectors: np.ndarray) -> np.ndarray:
-    """For each text: the mean of its words' vectors, the log of their number, and the share that is distinct.
+    """For each text the mean of its words' vectors, and three figures that a mean hides.
 
+    They are the log of the number of words, the share that is distinct, and the share that repeats the one before.
     A word's vector is its context vector, followed by the sum of random vectors for its first byte, its
     last byte and its length. These speak for a word that is too rare to have left a mark on its slot.
     """
@@ -66,8 +68,9 @@ def pool(texts: pa.Array, context_vectors: np.ndarray) -> np.ndarray:
     for row, codes in zip(pooled, np.split(words.codes, words.offsets[1:-1])):
         if len(codes):
             distinct, uses = np.unique(codes, return_counts=True)
-            row[:-2] = uses / len(codes) @ vectors.take(distinct, axis=0)
-            row[-2:] = np.log1p(len(codes)), len(distinct) / len(codes)
+            n_repeats = np.count_nonzero(codes[1:] == codes[:-1])
+            row[:-_TEXT_FIGURES] = uses / len(codes) @ vectors.take(distinct, axis=0)
+            row[-_TEXT_FIGURES:] = np.log1p(len(codes)), len(distinct) / len(codes), n_repeats / len(codes)
     return pooled
 
 
