@@ -34,10 +34,11 @@ def whole_text(name: str = "text") -> Column:
 
 
 def slices(batches: Iterable[pa.RecordBatch], name: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `limit` bytes of one column. No text is ever cut."""
+    """The same rows in batches of about `limit` bytes of one column, which bounds a task's memory. No text is cut."""
     for batch in batches:
         for start, end in stretches(utf8_bytes(batch[name])[1], limit):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def stretches(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

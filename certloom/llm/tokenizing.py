@@ -9,21 +9,20 @@ import json
 import os
 import string
 from collections.abc import Callable
-from itertools import chain, count, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from certloom.llm.batches import Words, as_binary, as_objects, offsets_of, take_rows, utf8_bytes
+from certloom.llm.batches import Words, as_binary, as_objects, hash_each, offsets_of, take_rows, utf8_bytes
 from certloom.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Together these bound a worker's memo at about 200 MB.
-REMEMBERED_CHUNKS = 1_300_000
-REMEMBERED_BYTES = 24 << 20
+MEMO_BYTES = 64 << 20
 _CHUNKS_PER_CALL = 128
 
 # The split pattern of tokenizers that mark word ends and drop white space.
@@ -94,7 +93,10 @@ class Chunker:
 
 
 class Memo:
-    """Remembers the ids of the chunks that a worker has met, and starts afresh when they grow too many."""
+    """Remembers the ids of the chunks that a worker has met, and starts afresh when they take too much room.
+
+    A chunk is found by its hash and then compared. In flat arrays that takes a quarter of a dict's memory.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Ragged]):
         self.encode = encode
@@ -102,22 +104,27 @@ class Memo:
 
     def __call__(self, chunks: pa.Array) -> Ragged:
         """The ids of distinct chunks."""
-        if len(self.rows) > REMEMBERED_CHUNKS or self.n_bytes > REMEMBERED_BYTES:
+        if sum(part.nbytes for part in (self.chunks, self.ids, self.offsets, self.hashes, self.rows)) > MEMO_BYTES:
             self._forget()
-        rows = np.fromiter(map(self.rows.get, as_objects(chunks), repeat(-1)), np.int64, len(chunks))
-        is_new = rows < 0
-        new = as_objects(chunks.filter(is_new))
-        ids, offsets = self.encode(new)
-        rows[is_new] = len(self.rows) + np.arange(len(new))
-        self.offsets = np.concatenate([self.offsets, offsets[1:] + len(self.ids)])
-        self.ids = np.concatenate([self.ids, ids])
-        self.rows.update(zip(new, count(len(self.rows))))
-        self.n_bytes += sum(map(len, new))
+        hashes = hash_each(chunks)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self.hashes, hashes[order])
+        rows = np.empty(len(chunks), np.int32)
+        rows[order] = self.rows[places.clip(max=len(self.rows) - 1)]
+        is_new = pc.not_equal(self.chunks.take(rows), chunks).to_numpy(zero_copy_only=False)[order]
+        new, places = order[is_new], places[is_new]
+
+        ids, offsets = self.encode(as_objects(chunks.take(new)))
+        rows[new] = len(self.chunks) + np.arange(len(new))
+        self.hashes, self.rows = np.insert(self.hashes, places, hashes[new]), np.insert(self.rows, places, rows[new])
+        self.chunks = pa.concat_arrays([self.chunks, chunks.take(new)])
+        self.ids, self.offsets = np.append(self.ids, ids), np.append(self.offsets, offsets[1:] + len(self.ids))
         return take_rows(self.ids, self.offsets, rows)
 
     def _forget(self) -> None:
-        self.rows, self.n_bytes = {}, 0
-        self.ids, self.offsets = ragged_ids([])
+        """Only the empty chunk stays known, so that there is always a row to compare with."""
+        self.chunks, (self.ids, self.offsets) = pa.array([""]), ragged_ids([[]])
+        self.hashes, self.rows = hash_each(self.chunks), np.zeros(1, np.int32)
 
 
 class DocumentEncoder:

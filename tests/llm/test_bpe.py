@@ -58,7 +58,7 @@ def test_chunks_merged_apart_give_the_ids_of_the_whole_text(name):
 
 
 def test_a_memo_that_overflows_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_CHUNKS", 300)
+    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 20_000)
     encode, texts = DocumentEncoder(read_tokenizer(BYTE_TOKENIZER), 0), jumbles(1000)
     for some in (texts[start : start + 100] for start in range(0, len(texts), 100)):
         assert as_rows(*encode(pa.array(some))) == [library_ids(BYTE_TOKENIZER, text) + [0] for text in some]
