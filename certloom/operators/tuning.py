@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MOST_LISTED_VALUES = 500
+_MOST_LISTED_VALUES = 20_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -41,12 +41,14 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
 def scan_filter(wanted: DataFrame, name: str) -> Column:
     """A condition that all wanted values of a column meet, and by which a scan can skip files, as a join cannot.
 
-    It lists the values if they are few, and else gives their range.
+    The values are whole numbers or texts. It lists them if they are few, and else gives their range.
     """
-    values = [value for (value,) in wanted.select(name).distinct().take(_MOST_LISTED_VALUES + 1)]
-    if len(values) <= _MOST_LISTED_VALUES:
-        return F.col(name).isin(values)
-    return F.col(name).between(*wanted.agg(F.min(name), F.max(name)).first())
+    values = [value for (value,) in wanted.select(name).dropna().distinct().take(_MOST_LISTED_VALUES + 1)]
+    if len(values) > _MOST_LISTED_VALUES:
+        return F.col(name).between(*wanted.agg(F.min(name), F.max(name)).first())
+    # As SQL text the list takes one call to the JVM, where `isin` takes several per value.
+    literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L" for value in values)
+    return F.expr(f"`{name}` IN ({', '.join(literals) or 'NULL'})")
 
 
 def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

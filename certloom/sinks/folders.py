@@ -10,6 +10,7 @@ finds each row there once. A run deletes only the loads that it wrote itself; an
 kept under `_retired`. A folder takes one writer at a time.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ DEFAULT_MAX_LOADS = 32
 RETIRED = "_retired"
 _PUBLISHED = "_published"
 _FULL, _SINCE = "_full", "_since"
+_LOAD_NAME = rf"[0-9]{{10}}_[0-9a-f]{{8}}({_FULL}|{_SINCE}[0-9]+)?"
 
 
 @dataclass(frozen=True)
@@ -160,7 +162,7 @@ class OutputFolder:
         for folder, prefix in [*((table, "load=") for table in self.tables()), (_PUBLISHED, "")]:
             for entry in child_names(self.spark, f"{self.path}/{folder}"):
                 name = entry.removeprefix(prefix)
-                if not entry.startswith(prefix) or name in present:
+                if name in present or not re.fullmatch(prefix + _LOAD_NAME, entry):
                     continue
                 if name in self._own_loads:
                     delete(self.spark, f"{self.path}/{folder}/{entry}")

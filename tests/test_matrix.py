@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from certloom.model import FIELDS, LONG_HEADINGS
 from certloom.operators.fill import fill_merged_cells
+from certloom.operators.mapping import certification_names, sheet_certifications
 from certloom.operators.sheets import LEADING_HEADINGS, SheetOptions, Sheets
 from certloom.operators.unpivot import sheets_to_records
 from certloom.plans.matrix.backfill import backfill
@@ -208,3 +209,11 @@ def test_the_main_job_reads_what_the_reverse_job_wrote(spark, tables, output):
     assert rows_of(read_table(spark, output.path, "sheet_rows"), "row_idx") == [(at // 2,) for at in range(10)]
     read_back = matrix_to_records(spark, output.path).where(F.col("compliance_status") != "Not Applicable")
     assert rows_of(read_back, *FIELDS) == sorted(stored[3:] for stored in records)
+
+
+def test_only_a_sheet_limits_the_number_of_certifications(spark):
+    mappings = frame(spark, "cert_mappings", [(f"C{at}", at, "Global", "", "") for at in range(16_400)])
+    assert len(certification_names(mappings)) == 16_400
+    assert len(sheet_certifications(mappings.limit(16_379))) + len(LEADING_HEADINGS) == 16_384
+    with pytest.raises(ValueError, match="has room for"):
+        sheet_certifications(mappings.limit(16_380))

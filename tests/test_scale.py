@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from certloom.model import SNAPSHOT
-from certloom.operators import graphs
+from certloom.operators import graphs, tuning
 from certloom.operators.blocks import BLOCK, number_rows, with_balanced_blocks
 from certloom.operators.joins import join_facts, join_stored_facts
 from certloom.operators.sheets import Sheets
@@ -152,6 +152,17 @@ def test_new_fetches_do_not_cost_a_read_of_the_other_sheets(spark, tables, job):
     assert job(spark, data_dir).count() == 1
 
 
+def test_a_scan_filter_lists_few_values_and_spans_many(spark, tables, monkeypatch):
+    names = ["a", "it's \\ é", "m", "x", "z"]
+    data_dir = tables(feed_settings=[(at, name, "", "") for at, name in enumerate(names)])
+    rows = read_table(spark, data_dir, "feed_settings")
+    wanted = rows.where("inventory_id IN (1, 3)")
+    listed = rows.where(tuning.scan_filter(wanted, "event_index"))
+    assert rows_of(listed, "inventory_id") == [(1,), (3,)] and "In(event_index" in plan_of(listed)
+    monkeypatch.setattr(tuning, "_MOST_LISTED_VALUES", 1)
+    assert rows_of(rows.where(tuning.scan_filter(wanted, "event_index")), "inventory_id") == [(1,), (2,), (3,)]
+
+
 @pytest.mark.parametrize(
     "job, pushed, unread",
     [
