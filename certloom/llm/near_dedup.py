@@ -6,8 +6,9 @@ meet in a *bucket*. A group needs only enough links to hold it together, so pair
 1. Each document follows the smallest id that it meets in any bucket. The followers of one id are divided
    into *cells* of bounded size, and linked within each. The cells of a large following all get its two
    smallest ids as guests, so a group of a billion near copies is joined in linear time.
-2. What is still apart within a bucket is compared by its sketches, block against block. Where two cells
-   may be linked, the documents concerned are brought together and their full sets compared.
+2. What is still apart is compared by its sketches, block against block: once within each following, and
+   between different followings within each bucket. Where two cells may be linked, the documents
+   concerned are brought together and their full sets compared.
 
 So every pair that shares a bucket is decided, however large the bucket, and no task holds more than two
 blocks or cells. Only step 2 is quadratic, in the members of a bucket that are not copies of each other.
@@ -69,7 +70,7 @@ def near_duplicates(
     cell_bytes: int = CELL_BYTES,
     block_sketches: int = BLOCK_SKETCHES,
 ) -> DataFrame:
-    """Each row's doc_id, `n_shingles`, the smallest doc_id that links reach as `component_id`, and whether it is `kept`.
+    """Each row's doc_id, `n_shingles`, `component_id` (the smallest id that links reach) and whether it is `kept`.
 
     A null text, like any without words, has no shingles and is linked with nothing; long texts count
     whole. Every row gets an answer. Rows that share a doc_id get the same component, which the links of
@@ -87,7 +88,7 @@ def near_duplicates(
     members = _bucket_members(sets, similarity)
     contenders = _contenders(members, sets, texts)
     in_cells = materialize(_link(_deal_into_cells(contenders, cell_bytes), ["cell"], similarity), "cells")
-    placed = in_cells.where(~F.col("is_guest")).select("doc_id", "cell", F.col("linked_to").alias("label"))
+    placed = in_cells.where(~F.col("is_guest")).select("doc_id", "leader", "cell", F.col("linked_to").alias("label"))
     suspects = _suspects_across_cells(members, placed, contenders, similarity, block_sketches)
     suspects = suspects.join(contenders, "doc_id").withColumns({"side": F.col("cell"), "is_guest": F.lit(False)})
     across_cells = _link(suspects, ["one_cell", "other_cell"], similarity)
@@ -170,16 +171,18 @@ def _suspects_across_cells(
 ) -> DataFrame:
     """Each document with each other cell in which its sketch finds a possible link that is still missing.
 
-    Documents with one label are linked already. So the blocks of a bucket's most common label are
-    compared only with the blocks of the others, which come first, and not among themselves.
+    A following counts as one more bucket here. Documents of one *party* need no comparing: in a following
+    those with one label, which are linked already, and in a real bucket those of one following. So the
+    blocks of the largest party are compared only with those of the others, which come first.
     """
-    labelled = members.drop("leader").join(placed, "doc_id")
-    labels = labelled.groupBy("bucket", "label").agg(
+    in_buckets = members.drop("leader").join(placed, "doc_id").withColumn("party", F.col("leader"))
+    labelled = in_buckets.unionByName(placed.withColumns({"bucket": F.xxhash64("leader"), "party": F.col("label")}))
+    parties = labelled.groupBy("bucket", "party").agg(
         F.count("*").alias("size"), F.min("cell").alias("least_cell"), F.max("cell").alias("greatest_cell")
     )
-    buckets = labels.groupBy("bucket").agg(
+    buckets = parties.groupBy("bucket").agg(
         F.sum("size").alias("size"),
-        F.max_by("label", "size").alias("common_label"),
+        F.max_by("party", "size").alias("largest_party"),
         F.ceil(F.max("size") / block_sketches).alias("common_blocks"),
         F.ceil((F.sum("size") - F.max("size")) / block_sketches).alias("other_blocks"),
         (F.min("least_cell") < F.max("greatest_cell")).alias("spans_cells"),
@@ -187,7 +190,7 @@ def _suspects_across_cells(
     unsettled = materialize(buckets.where("spans_cells AND other_blocks > 0"), "unsettled")
 
     draw, common, others = F.xxhash64("doc_id", "bucket"), F.col("common_blocks"), F.col("other_blocks")
-    is_common = F.col("label") == F.col("common_label")
+    is_common = F.col("party") == F.col("largest_party")
     block = F.when(is_common, others + F.pmod(draw, common)).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(is_common, others).otherwise(others + common) - 1)
     tiles = (
@@ -196,7 +199,7 @@ def _suspects_across_cells(
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .withColumn("tile", F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner")))
-        .select("tile", "block", "partner", "doc_id", "cell", "label", "n_shingles", "registers")
+        .select("tile", "block", "partner", "party", "doc_id", "cell", "label", "n_shingles", "registers")
     )
     schema = "one_cell bigint, other_cell bigint, doc_id bigint, cell bigint, label bigint"
     return _per_tile(tiles, ["tile"], lambda tile: _sift_tile(tile, similarity), schema).distinct()
@@ -204,14 +207,15 @@ def _suspects_across_cells(
 
 def _link(rows: DataFrame, tile: list[str], similarity: Similarity) -> DataFrame:
     """Each row with the smallest label that it is `linked_to` within its tile. Rows of one `side` are not compared."""
-    passed_on = ["doc_id", "cell", "is_guest", "label"]
+    passed_on = ["doc_id", "leader", "cell", "is_guest", "label"]
+    schema = "doc_id bigint, leader bigint, cell bigint, is_guest boolean, label bigint, linked_to bigint"
 
     def link(group: pa.Table) -> pa.Table:
         group = group.sort_by("label")
         return group.select(passed_on).append_column("linked_to", pa.array(_link_tile(group, similarity)))
 
     rows = rows.select(*dict.fromkeys([*tile, *passed_on]), "side", "n_shingles", "registers", "text")
-    return _per_tile(rows, tile, link, "doc_id bigint, cell bigint, is_guest boolean, label bigint, linked_to bigint")
+    return _per_tile(rows, tile, link, schema)
 
 
 def _per_tile(rows: DataFrame, tile: list[str], work, schema: str) -> DataFrame:
@@ -220,10 +224,10 @@ def _per_tile(rows: DataFrame, tile: list[str], work, schema: str) -> DataFrame:
 
 
 def _sift_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    doc_ids, cells, labels, blocks, partners = (
-        tile[name].to_numpy() for name in ("doc_id", "cell", "label", "block", "partner")
+    doc_ids, cells, labels, parties, blocks, partners = (
+        tile[name].to_numpy() for name in ("doc_id", "cell", "label", "party", "block", "partner")
     )
-    undecided = (blocks[:, None] == partners) & (cells[:, None] < cells) & (labels[:, None] != labels)
+    undecided = (blocks[:, None] == partners) & (cells[:, None] < cells) & (parties[:, None] != parties)
     one, other = _Sketches(tile, similarity).plausible(*np.nonzero(undecided))
     distinct_cells, cell_numbers = np.unique(cells, return_inverse=True)
     suspected = np.zeros((len(tile), len(distinct_cells)), bool)
