@@ -110,7 +110,8 @@ def plan_sweep(stretches: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """Prefix sums over the *stretches* of the sorted order, each a partition's rows of one size and kind.
 
     Adds how many `slots` each gap offers, the stack's `depth` where the stretch begins, the `floor` below
-    which it never falls afterwards, and where pieces that find the stack empty go.
+    which it never falls afterwards, and where pieces that find the stack empty go: `room` of them into
+    `new_sequence` and the rest into the following ones, or on to the next round if that is -1.
     """
     size, rows, is_gap = stretches["size"], stretches["rows"], stretches["kind"] == _GAP
     largest_that_fits = size.mask(is_gap).bfill()
@@ -163,17 +164,36 @@ def _range_sorted(rows: DataFrame) -> DataFrame:
 
 
 def _next_round(rows: DataFrame, capacity: int) -> DataFrame:
-    size, key, rank = F.col("size"), F.col("id"), F.col("position") - F.col("first")
+    """From gaps and pieces with their stretch's plan: the pieces placed, the gaps left, and the pieces that wait."""
+    rows = rows.withColumn("rank", F.col("position") - F.col("first"))
     gaps, pieces = (rows.where(F.col("kind") == kind) for kind in (_GAP, _WAITING))
-    left_over = pieces.where(rank >= F.col("depth"))
+    left_over = pieces.where("rank >= depth")
+    arrivals = _sweep(gaps, pieces.where("rank < depth")).union(_open(left_over.where("new_sequence >= 0"), capacity))
+    waiting = _emit(left_over.where("new_sequence < 0"), _row(_WAITING, F.col("size"), F.col("id")))
+    return _fill(gaps, arrivals, capacity).union(waiting)
 
-    beyond_room = rank - F.col("depth") - F.col("room")
-    further = F.when(beyond_room >= 0, F.floor(beyond_room / F.floor(capacity / size)) + 1).otherwise(0)
-    opening = left_over.where("new_sequence >= 0").select(-1 - F.col("new_sequence") - further, "position", size, key)
-    taken_so_far = gaps.select(key, "position", capacity - size, F.lit(None))
-    matched = _sweep(gaps, pieces.where(rank < F.col("depth")), rank)
-    contents = matched.union(opening).union(taken_so_far).toDF("sequence", "position", "size", "id")
 
+def _sweep(gaps: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each piece with the sequence of the gap before it on its level. A level has two rows per size at most."""
+    below = F.col("depth") + F.col("rank") * F.col("slots")
+    lowest, highest = F.greatest(below, F.col("floor")) + 1, below + F.col("slots")
+    offers = gaps.where(lowest <= highest).withColumn("level", F.explode(F.sequence(lowest, highest)))
+    levels = offers.unionByName(pieces.withColumn("level", F.col("depth") - F.col("rank")))
+    levels = levels.withColumn("sequence", F.lag("id").over(Window.partitionBy("level").orderBy("position")))
+    return levels.where(F.col("kind") == _WAITING).select("sequence", "position", "size", "id")
+
+
+def _open(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Each piece with a new sequence, under a negative number. A stretch first uses the room in the last one opened."""
+    beyond_room = F.col("rank") - F.col("depth") - F.col("room")
+    further = F.when(beyond_room >= 0, F.floor(beyond_room / F.floor(capacity / F.col("size"))) + 1).otherwise(0)
+    return pieces.select((-1 - F.col("new_sequence") - further).alias("sequence"), "position", "size", "id")
+
+
+def _fill(gaps: DataFrame, arrivals: DataFrame, capacity: int) -> DataFrame:
+    """Line the arriving pieces up behind what their sequence holds already, and leave the rest as its new gap."""
+    size, key = F.col("size"), F.col("id")
+    contents = arrivals.union(gaps.select(key, "position", capacity - size, F.lit(None)))
     in_order = Window.partitionBy("sequence").orderBy("position")
     contents = contents.withColumns(
         {
@@ -184,14 +204,4 @@ def _next_round(rows: DataFrame, capacity: int) -> DataFrame:
     )
     placed = F.when(key.isNotNull(), _row(_PLACED, size, key, F.col("sequence"), F.col("end") - size))
     gap = F.when(F.col("is_last"), _row(_GAP, capacity - F.col("end"), F.col("sequence")))
-    return _emit(contents, placed, gap).union(_emit(left_over.where("new_sequence < 0"), _row(_WAITING, size, key)))
-
-
-def _sweep(gaps: DataFrame, pieces: DataFrame, rank: Column) -> DataFrame:
-    """Each piece with the sequence of the gap before it on its level. A level has two rows per size at most."""
-    below = F.col("depth") + rank * F.col("slots")
-    lowest, highest = F.greatest(below, F.col("floor")) + 1, below + F.col("slots")
-    offers = gaps.where(lowest <= highest).withColumn("level", F.explode(F.sequence(lowest, highest)))
-    levels = offers.unionByName(pieces.withColumn("level", F.col("depth") - rank))
-    levels = levels.withColumn("sequence", F.lag("id").over(Window.partitionBy("level").orderBy("position")))
-    return levels.where(F.col("kind") == _WAITING).select("sequence", "position", "size", "id")
+    return _emit(contents, placed, gap)
