@@ -118,22 +118,29 @@ class _Space:
         return np.ascontiguousarray(rows[:, : self.dimensions])
 
     def project_candidates(self, vectors: pa.Array) -> np.ndarray:
+        """Candidates are shrunk alike, and the further coordinate lifts each onto the sphere."""
         shrunk = self.matrix(vectors) / self.longest
         lift = np.sqrt(np.maximum(1 - np.einsum("nd,nd->n", shrunk, shrunk), 0))
         return np.column_stack([shrunk, lift]) @ self.directions
 
     def project_queries(self, vectors: pa.Array) -> np.ndarray:
+        """A query's length changes no order, so it is scaled onto the sphere."""
         rows = self.matrix(vectors)
         return rows / np.hypot.reduce(rows, axis=1, initial=np.finfo(float).tiny)[:, None] @ self.directions[:-1]
 
+    def cosine(self, score: float, query_length: float) -> float:
+        """The cosine on the sphere that a score stands for."""
+        return score / self.longest / query_length if query_length else -math.inf
+
     def squared_radius(self, score: float, query_length: float) -> float:
         """The chi-square test: beyond this projected distance, a candidate with at least that score is unlikely."""
-        cosine = score / self.longest / query_length if query_length else -math.inf
-        return self.quantile * (max(2 - 2 * cosine, 0) + _ROUNDING)
+        return self.quantile * (max(2 - 2 * self.cosine(score, query_length), 0) + _ROUNDING)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    """Vectors of single precision stay so until they are inside a task, which halves what is stored and shuffled."""
+    stored_as = "array<float>" if dict(rows.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(stored_as).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     rows = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
     return rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
@@ -181,7 +188,8 @@ def _further_visits(queries: DataFrame, top: KdTree, first_parts: np.ndarray, sp
                     routes.append(parts[parts != home])
                 yield batch.select(["vec_id", "vector", "floor"]).append_column("parts", pa.array(routes))
 
-    return queries.mapInArrow(route, "vec_id bigint, vector array<double>, floor double, parts array<bigint>")
+    vector_type = dict(queries.dtypes)["vector"]
+    return queries.mapInArrow(route, f"vec_id bigint, vector {vector_type}, floor double, parts array<bigint>")
 
 
 def _search(visits: DataFrame, indexed: DataFrame, space: _Space, k: int, block_queries: int) -> DataFrame:
@@ -218,7 +226,8 @@ class _Part:
         candidates = candidates.sort_by("vec_id")
         vectors = candidates["vector"].combine_chunks()
         self.space, self.ids = space, candidates["vec_id"].to_numpy()
-        self.vectors, self.points = space.matrix(vectors), space.project_candidates(vectors)
+        self.vectors, self.points = space.matrix(vectors), space.project_candidates(vectors).astype(np.float32)
+        self.rough_vectors = (self.vectors / space.longest).astype(np.float32)
         self.tree = KdTree(self.points, ((len(candidates) - 1) // _LEAF_ROWS).bit_length())
 
     def search(self, queries: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -232,12 +241,17 @@ class _Part:
         self, query_id: int, floor: float, vector: np.ndarray, point: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         ids, scores, step, length = np.empty(0, np.int64), np.empty(0), _FIRST_VERIFIED, math.hypot(*vector)
+        direction, point = (vector / (length or 1)).astype(np.float32), point.astype(np.float32)
         for rows, distances in self.tree.nearest_first(self.points, point, self.space.squared_radius(floor, length)):
             while len(rows):
-                n_due = min(step, np.searchsorted(distances, self.space.squared_radius(floor, length), side="right"))
+                radius = np.float32(self.space.squared_radius(floor, length))
+                n_due = min(step, np.searchsorted(distances, radius, side="right"))
                 if n_due == 0:
                     return ids, scores
                 due, rows, distances, step = rows[:n_due], rows[n_due:], distances[n_due:], min(2 * step, 2048)
+                # Single precision settles most rows; only those within its error of the floor get an exact score.
+                least = self.space.cosine(floor, length) - (len(vector) + 4) * np.finfo(np.float32).eps
+                due = due[self.rough_vectors.take(due, axis=0) @ direction >= least]
                 verified = np.einsum("nd,d->n", self.vectors.take(due, axis=0), vector)
                 better = (verified >= floor) & (self.ids[due] != query_id)
                 ids, scores = np.append(ids, self.ids[due[better]]), np.append(scores, verified[better])
