@@ -64,13 +64,19 @@ def exact_duplicates(documents: DataFrame, *, bits_per_round: int = 3, compare_t
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows whose doc_id stays under `exact_duplicates`, with all their columns. Of repeated rows one stays."""
-    return kept_rows(documents, exact_duplicates(documents))
+    """One row of each text, that of the smallest doc_id, with all its columns. Texts that share an id fare apart."""
+    # Were the digest nullable, the join would have Spark compute it twice, once to filter out nulls.
+    digest = F.coalesce(_digest(_single_spaced(whole_text())), F.lit(""))
+    return kept_rows(documents, exact_duplicates(documents), text_sha256=digest)
 
 
 def _normalized(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text", _single_spaced(F.col("text")))
+
+
+def _single_spaced(text: Column) -> Column:
     """The pattern passes over single spaces, which are nearly all that there is to replace."""
-    return texts.withColumn("text", F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
+    return F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")
 
 
 def _digest(text: Column) -> Column:

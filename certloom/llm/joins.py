@@ -1,6 +1,6 @@
 """Joins between documents and what is known about their groups, one of which may be a third of the corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.operators.blocks import block_rows
@@ -11,13 +11,18 @@ MAX_SALTED_KEYS = 50_000
 _SALTS_PER_PARTITION = 16
 
 
+def most_salts(spark: SparkSession) -> int:
+    """Enough salts for one group to reach all partitions of a shuffle evenly."""
+    return shuffle_partitions(spark) * _SALTS_PER_PARTITION
+
+
 def join_salted(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", salt_by: str = "doc_id") -> DataFrame:
     """Join rows with a stored table of their groups, which gives each group's `size`.
 
     Only large groups are salted, each in proportion to its size, so the many small ones cost nothing extra.
     """
     spark = rows.sparkSession
-    salts = F.least(F.ceil(F.col("size") / block_rows(spark)), F.lit(shuffle_partitions(spark) * _SALTS_PER_PARTITION))
+    salts = F.least(F.ceil(F.col("size") / block_rows(spark)), F.lit(most_salts(spark)))
     large = groups.select(key, salts.alias("salts")).where("salts > 1").orderBy(F.desc("salts"), key)
     large = F.broadcast(large.limit(MAX_SALTED_KEYS))
     n_salts = F.coalesce("salts", F.lit(1))
@@ -26,11 +31,16 @@ def join_salted(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     return rows.drop("salts").join(groups.drop("salts"), [key, "salt"], how).drop("salt")
 
 
-def kept_rows(documents: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose doc_id is `kept`. Of repeated rows one stays."""
-    kept = decisions.where("kept").select("doc_id").hint("merge")
+def kept_rows(documents: DataFrame, decisions: DataFrame, **fingerprint: Column) -> DataFrame:
+    """The documents, with all their columns, whose doc_id is `kept`. Of repeated rows one stays.
+
+    Decisions may tell the texts of one id apart by a further column. `fingerprint` then computes it from `text`.
+    """
+    key = ["doc_id", *fingerprint]
+    kept = decisions.where("kept").select(key).hint("merge")
     rows = documents.select("doc_id", "text", F.struct(*_other_columns(documents)).alias("others"))
-    rows = rows.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = rows.withColumns(fingerprint).join(kept, key, "left_semi")
+    rows = rows.dropDuplicates(key if fingerprint else ["doc_id", "text"])
     return rows.select(*(name if name == "text" else rows["others"][name].alias(name) for name in documents.columns))
 
 

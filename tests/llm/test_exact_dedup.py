@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from certloom.llm import exact_dedup
-from certloom.llm.exact_dedup import exact_duplicates
+from certloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from certloom.llm.queries import exact_duplicate_groups
 from certloom.operators.tuning import session_settings
 from certloom.statements import statement
@@ -48,6 +48,17 @@ def test_texts_with_one_digest_are_never_taken_for_copies(spark, monkeypatch):
         exact_duplicates(rows)
 
 
+def test_a_copy_goes_even_if_another_text_of_its_id_stays(spark):
+    rows = documents(spark, [(1, "a b"), (2, "a  b"), (2, "own"), (3, "c d"), (3, "c\td"), (4, None), (4, "")])
+    kept = rows_of(drop_exact_duplicates(rows), "doc_id", "text")
+    assert [(doc_id, (text or "").split()) for doc_id, text in kept] == [
+        (1, ["a", "b"]),
+        (2, ["own"]),
+        (3, ["c", "d"]),
+        (4, []),
+    ]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(exact_duplicates(documents(spark, []))) == []
 
