@@ -6,7 +6,8 @@ its share of the texts, and the replicas are averaged by their numbers of tokens
 
 The network predicts the frequent words and one class for the rest. Within that class a word has the share
 that its add-one count gives it, so probabilities sum to one over the known words and one unknown. The
-counts of the most frequent words are broadcast; those of all others stay in a table and are joined.
+counts of the most frequent words are broadcast; those of all others stay in a table and are joined. That
+join is salted for words that are common all the same, such as a long address in every page's footer.
 """
 
 import math
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 
 from certloom.llm.batches import Words, as_lists, as_objects, offsets_of, row_numbers, slices, split_words, whole_text
 from certloom.llm.corpus_statistics import count_words, most_frequent, sum_over_tasks
+from certloom.llm.joins import most_salts
 from certloom.llm.log_bilinear import END, RARE, Architecture, LogBilinear, NoiseContrastiveTrainer
 from certloom.llm.workers import PerWorker
+from certloom.operators.blocks import BLOCK
+from certloom.operators.joins import join_by_block
 from certloom.shipping import ship_with_tasks
 from certloom.sinks.scratch import materialize
 
@@ -32,6 +36,8 @@ ship_with_tasks(__name__)
 
 LISTED_WORDS = 1 << 19
 _TOKENS_PER_PRODUCT = 1 << 15
+# An unlisted word that one batch of texts uses more often than this counts as common.
+_MOST_RARE_USES = 8
 # A row is either a text's figures, or an unlisted word with the row of each of its uses in a batch of texts.
 _SCORED = (
     "row bigint, n_tokens bigint, n_known bigint, log_counts double, log_lift double, word string, rows array<bigint>"
@@ -78,8 +84,7 @@ class LanguageModel:
 
         scored = materialize(rows.mapInArrow(score, f"doc_id {dict(rows.dtypes)['doc_id']}, {_SCORED}"), "scores")
         unlisted = (
-            scored.select("word", "rows")
-            .join(self.counts.hint("shuffle_hash"), "word")
+            _with_counts(scored.select("word", "rows").dropna(subset="word"), self.counts)
             .select(F.explode("rows").alias("row"), "count")
             .groupBy("row")
             .agg(F.count("*").alias("more_known"), F.sum(F.log1p("count")).alias("more_log_counts"))
@@ -146,6 +151,13 @@ def _train_round(
     return LogBilinear(architecture, unigram, weights + total[:-1] / max(total[-1], 1))
 
 
+def _with_counts(uses: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each batch's uses of a known word, with its count. The batches that use a common word are dealt among tasks."""
+    salt = F.pmod(F.xxhash64(F.col("rows")[0]), F.lit(most_salts(uses.sparkSession)))
+    salted = uses.withColumn(BLOCK, F.when(F.size("rows") > _MOST_RARE_USES, salt).otherwise(0))
+    return join_by_block(salted, counts, ["word"])
+
+
 def _words_of(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 

@@ -7,10 +7,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from certloom.llm import language_model
 from certloom.llm.language_model import Training, train_language_model
 from certloom.llm.log_bilinear import END, RARE, Architecture, LogBilinear
 from certloom.llm.queries import language_model_scores
+from certloom.operators.joins import join_by_block
+from certloom.operators.tuning import session_settings
 from tests.builders import in_order, rows_of
 from tests.llm.corpora import documents, odd_rows, words_of
 
@@ -56,6 +60,24 @@ def test_listed_and_joined_counts_give_the_exact_unigram_score(spark, as_if_huge
     assert all(-math.inf < score < 0 for *_, score in scores)
 
 
+def test_a_common_word_too_long_to_be_listed_is_looked_up_by_all_tasks(spark, as_if_huge, monkeypatch):
+    uses_per_task = []
+
+    def measured(*arguments):
+        joined = join_by_block(*arguments)
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.sum(F.size("rows")))
+        uses_per_task.extend(uses for _, uses in tasks.collect())
+        return joined
+
+    monkeypatch.setattr(language_model, "join_by_block", measured)
+    rows = [(number, f"page {number} {'footer' * 20}") for number in range(1200)]
+    model = train_language_model(documents(spark, rows), SMALL)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        scores = rows_of(model.score(documents(spark, rows)))
+    assert_close([row[:-1] for row in scores], list(by_counting(rows, rows)))
+    assert sum(uses_per_task) == len(rows) and max(uses_per_task) < 0.6 * len(rows)
+
+
 def test_word_order_is_learnt(spark):
     draw = random.Random(6)
 
