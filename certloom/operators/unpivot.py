@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from certloom.functions.cells import classify_cells
+from certloom.functions.csv_text import csv_field, csv_line
 from certloom.functions.numbers import floor_div
 from certloom.functions.text import or_empty, text_array
-from certloom.model import FIELDS, MARKET
+from certloom.model import FIELDS, MARKET, STANDING
 from certloom.operators.blocks import BLOCK, block_rows, store_numbered, with_block
 from certloom.operators.envelopes import BATCH_SIZE
 from certloom.operators.fill import product_rows
@@ -64,7 +65,7 @@ def stored_lines(sheets: Sheets, layouts: DataFrame) -> DataFrame:
     numbered, layouts = side_by_side(
         spark,
         partial(store_numbered, product_rows(sheets), sheets.key, ["row_idx"], "line_no"),
-        partial(checkpoint, layouts),
+        partial(checkpoint, layouts.withColumn("csv_columns", F.transform("columns", _as_csv_column))),
     )
     lines_before = F.col("line_no") - 1
     numbered = numbered.withColumn(BLOCK, floor_div(lines_before, lines_per_block))
@@ -74,10 +75,19 @@ def stored_lines(sheets: Sheets, layouts: DataFrame) -> DataFrame:
 
 def unpivot_lines(lines: DataFrame) -> DataFrame:
     """Turn `product_lines` into records. Their other columns, partitioning and order are kept."""
-    kept = [name for name in lines.columns if name not in ("cells", "columns", *FIELDS)]
-    cell = _cell_text(F.col("col_idx"), F.col("line_field"))
-    cells = lines.select("*", F.inline("columns")).withColumn("cell_text", cell)
-    return classify_cells(cells).select(*kept, "col_idx", *FIELDS)
+    kept = [name for name in lines.columns if name not in ("cells", "columns", "csv_columns", *FIELDS)]
+    return _classified_cells(lines, "columns").select(*kept, "col_idx", *FIELDS)
+
+
+def unpivot_to_csv(lines: DataFrame) -> DataFrame:
+    """Turn `stored_lines` that have a `path` into that path and each record's line of CSV as `text`, in their order.
+
+    Only the notes are quoted record by record. A line's fields are quoted once, a column's once per
+    sheet, and statuses and quarters never need it.
+    """
+    cells = _classified_cells(lines.withColumn("line_csv", csv_line(LINE_HEADINGS)), "csv_columns")
+    notes_and_end = F.concat(csv_field(F.col("notes")), F.lit("\n"))
+    return cells.select("path", F.concat_ws(",", "line_csv", "column_csv", *STANDING, notes_and_end).alias("text"))
 
 
 def certification_texts() -> Column:
@@ -85,6 +95,16 @@ def certification_texts() -> Column:
     return F.transform("columns", lambda entry: or_empty(_cell_text(entry["col_idx"], entry["line_field"])))
 
 
+def _classified_cells(lines: DataFrame, columns: str) -> DataFrame:
+    cell = _cell_text(F.col("col_idx"), F.col("line_field"))
+    return classify_cells(lines.select("*", F.inline(columns)).withColumn("cell_text", cell))
+
+
+def _as_csv_column(entry: Column) -> Column:
+    quoted = csv_line(entry[name] for name in (*MARKET, "certification"))
+    return F.struct(*(entry[name].alias(name) for name in ("col_idx", "line_field")), quoted.alias("column_csv"))
+
+
 def _cell_text(col_idx: Column, line_field: Column) -> Column:
     """A product-line column that was moved among the certifications shows its repaired value."""
     repaired = F.elt(line_field, *map(F.col, LINE_HEADINGS))

@@ -28,10 +28,10 @@ from certloom.operators.envelopes import envelope, log_envelope, record_event, s
 from certloom.operators.profile import profile
 from certloom.operators.sheets import DEFAULT_OPTIONS, TITLE_ROWS, SheetOptions, Sheets
 from certloom.operators.tuning import side_by_side, spread
-from certloom.operators.unpivot import sheet_layouts, stored_lines, unpivot_lines
+from certloom.operators.unpivot import sheet_layouts, stored_lines, unpivot_lines, unpivot_to_csv
 from certloom.plans.matrix.unknown import unknown_certifications, write_unknown_report
 from certloom.sinks.folders import Load, OutputFolder
-from certloom.sinks.named_files import in_file_order, owned_path, write_csv_files
+from certloom.sinks.named_files import in_file_order, owned_path, write_csv_texts
 from certloom.sinks.scratch import materialize
 from certloom.sources.files import read_object_folder, read_workbook_folder
 from certloom.sources.sheet_exports import check_exports, export_rows
@@ -154,7 +154,7 @@ def convert_sheets(
     skipped = _sheets_without_header(rows, sheet, options)
     side_by_side(
         rows.sparkSession,
-        lambda: write_csv_files(unpivot_lines(in_files), load.path("records")),
+        lambda: write_csv_texts(unpivot_to_csv(in_files), load.path("records")),
         lambda: write_unknown_report(unknown, sheet, load),
         lambda: load.write_json("skipped_sheets", skipped),
     )

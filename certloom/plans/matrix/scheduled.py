@@ -19,9 +19,9 @@ from certloom.operators.blocks import BLOCK
 from certloom.operators.envelopes import BATCH_SIZE, batch_events, envelope, record_event
 from certloom.operators.sheets import FIRST_CERTIFICATION, SheetOptions, Sheets
 from certloom.operators.tuning import side_by_side
-from certloom.operators.unpivot import certification_texts, sheet_layouts, stored_lines, unpivot_lines
+from certloom.operators.unpivot import certification_texts, sheet_layouts, stored_lines, unpivot_lines, unpivot_to_csv
 from certloom.sinks.folders import Load, OutputFolder
-from certloom.sinks.named_files import in_file_order, owned_path, write_csv_files, write_empty_csv_files
+from certloom.sinks.named_files import in_file_order, owned_path, write_csv_texts, write_empty_csv_files
 from certloom.sources.tables import read_tables
 
 OPTIONS = SheetOptions(strip_unknown=True)
@@ -52,7 +52,7 @@ def run_fetches(
         in_files = in_file_order(lines, ["sheet_id"], owned_path("sheet_id", "snapshot_name"))
         steps = [
             lambda: _write_summaries(summarize_runs(pending, lines), load, feed),
-            lambda: write_csv_files(unpivot_lines(in_files), load.path("snapshots")),
+            lambda: write_csv_texts(unpivot_to_csv(in_files), load.path("snapshots")),
         ]
         if feed:
             steps.append(lambda: load.write_json("envelopes", _batched_envelopes(lines)))

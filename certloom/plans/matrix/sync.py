@@ -19,10 +19,10 @@ from certloom.functions.times import instant, snapshot_name
 from certloom.model import HTTP_OK
 from certloom.operators.sheets import TITLE_ROWS, SheetOptions, Sheets
 from certloom.operators.tuning import deal_out
-from certloom.operators.unpivot import sheet_layouts, stored_lines, unpivot_lines
+from certloom.operators.unpivot import sheet_layouts, stored_lines, unpivot_to_csv
 from certloom.plans.matrix.convert import open_workbooks
 from certloom.sinks.folders import OutputFolder
-from certloom.sinks.named_files import csv_text, files_of, under_long_headings
+from certloom.sinks.named_files import files_of, under_long_headings
 from certloom.sinks.remote import FolderLibrary, HttpLibrary, Library
 from certloom.sources.tables import read_tables
 from certloom.sources.workbooks import INVENTORY_TAB
@@ -116,6 +116,6 @@ def upload_csv_files(lines: DataFrame, library: Library) -> DataFrame:
         for name, chunks in files_of(batches):
             yield pa.record_batch([[name], [library.upload(name, under_long_headings(chunks))]], schema=schema)
 
-    records = unpivot_lines(deal_out(lines, "file_id").sortWithinPartitions("file_id", "row_idx"))
-    pieces = records.select(F.col("csv_name").alias("path"), csv_text())
+    in_order = deal_out(lines, "file_id").sortWithinPartitions("file_id", "row_idx")
+    pieces = unpivot_to_csv(in_order.withColumnRenamed("csv_name", "path"))
     return pieces.mapInArrow(upload, "csv_name string, upload_status int")

@@ -48,20 +48,19 @@ def in_file_order(rows: DataFrame, group: Sequence[str], path: Column) -> DataFr
     return lined_up.sortWithinPartitions(*group, BLOCK, "records_before")
 
 
-def csv_text() -> Column:
-    """A record as the `text` of one line of CSV."""
-    return F.concat(csv_line(FIELDS), F.lit("\n")).alias("text")
-
-
 def write_csv_files(records: DataFrame, folder: str) -> None:
     """Write records that are `in_file_order` as UTF-8 CSV under the long headings."""
-    write_named_files(records.select("path", csv_text()), folder, under_long_headings)
+    write_csv_texts(records.withColumn("text", F.concat(csv_line(FIELDS), F.lit("\n"))), folder)
+
+
+def write_csv_texts(pieces: DataFrame, folder: str) -> None:
+    """The same for records that are the `text` of a line of CSV already."""
+    write_named_files(pieces, folder, under_long_headings)
 
 
 def write_empty_csv_files(groups: DataFrame, path: Column, folder: str) -> None:
     """Write a file with only the long headings for each row."""
-    files = groups.withColumns({"path": _part_path(path, F.lit(0)), "text": F.lit("")})
-    write_named_files(files, folder, under_long_headings)
+    write_csv_texts(groups.withColumns({"path": _part_path(path, F.lit(0)), "text": F.lit("")}), folder)
 
 
 def write_named_files(pieces: DataFrame, folder: str, pack: Packer = iter) -> None:

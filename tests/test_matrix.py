@@ -117,6 +117,17 @@ def test_the_main_job_takes_aliases_columns_and_a_run_time(spark, tables, output
     assert [sent["time"] for sent in json_lines(f"{output.path}/record_events")] == [june(3).timestamp()]
 
 
+def test_the_csv_holds_the_returned_records_whichever_field_needs_quotes(spark, tables, output):
+    headings = ["Left out", "Alpha", 'New, "draft"', "Two\nlines"]
+    cells = ["x", "✓", 'Q3FY26 if "all", goes well', "a\nb"]
+    awkward = line('P, "one"', *cells, feature="f,", area='"', infrastructure="\n")
+    mappings = [("Alpha", 1, "North, East", 'The "first"', "")]
+    data_dir = tables(sheet_rows=sheet(1, headings, awkward, line("Q")), cert_mappings=mappings)
+    records = matrix_to_records(spark, data_dir, output.path, certifications=headings[1:])
+    expected = [list(row[2:]) for row in rows_of(records, "row_idx", "col_idx", *FIELDS)]
+    assert len(expected) == 6 and csv_records_in(f"{output.path}/records") == expected
+
+
 def test_csv_exports_convert_like_the_sheets_they_were_saved_from(spark, tables, tmp_path, output):
     data = [line("P, Inc.", 'Q3FY26 "soon"\r\nmaybe', "N/A"), [], line("", " ", feature="N/A")]
     exports = tmp_path / "exports"
