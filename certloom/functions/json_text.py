@@ -12,6 +12,8 @@ _READ_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FAULT,
 }
+# Left to itself Spark drops null fields, and writes times to the millisecond in the session's zone.
+WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def parse_object(text: Column | str, schema: StructType, *, allow_nan: bool = False) -> Column:
@@ -43,5 +45,5 @@ def is_object(text: Column | str, *, allow_nan: bool = False) -> Column:
 
 
 def json_text(value: Column | str) -> Column:
-    """A struct, map or array as JSON, keeping the null fields that Spark would leave out."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
+    """A struct, map or array as JSON, with its null fields and with times to the microsecond in UTC."""
+    return F.to_json(value, WRITE_OPTIONS)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from certloom.functions.json_text import WRITE_OPTIONS
 from certloom.sinks.paths import child_names, create_marker, delete, move
 from certloom.sinks.scratch import scratch_path
 
@@ -68,8 +69,8 @@ class Load:
         rows.write.partitionBy(by).parquet(self.path(table))
 
     def write_json(self, table: str, rows: DataFrame) -> None:
-        """Write one JSON document per row, keeping null fields."""
-        rows.write.json(self.path(table), ignoreNullFields=False)
+        """Write one JSON document per row, keeping null fields and exact times."""
+        rows.write.options(**WRITE_OPTIONS).json(self.path(table))
 
 
 class OutputFolder:
