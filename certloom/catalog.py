@@ -1,7 +1,7 @@
 """Every job's entry point, by subject. Each takes a session and the folder of the input tables."""
 
 from certloom.plans.feed.accounting import delivery_batch_accounting, delivery_run_totals, undelivered_record_replay
-from certloom.plans.feed.delivery import collector_delivery, outbox_delivery
+from certloom.plans.feed.delivery import collector_delivery, outbox_delivery, queued_record_delivery
 from certloom.plans.feed.events import (
     batched_event_feed,
     processing_log_events,
@@ -115,6 +115,7 @@ JOBS = (
     workbook_delivery_run,
     collector_stale_statuses,
     outbox_delivery,
+    queued_record_delivery,
     # Data quality
     record_validation,
     mapping_mismatches,

@@ -82,5 +82,5 @@ def batch_events(records: DataFrame, group: Sequence[str], event: Column, batch_
     return (
         records.withColumn("event", event)
         .groupBy(*group, batch_number("record_no", batch_size).alias("batch_no"))
-        .agg(in_order.alias("events"), F.collect_list("row_idx").alias("row_indices"))
+        .agg(in_order.alias("events"), F.sort_array(F.collect_list("row_idx")).alias("row_indices"))
     )

@@ -16,7 +16,7 @@ from certloom.operators.envelopes import BATCH_SIZE, batch_number
 from certloom.operators.snapshots import join_snapshots
 from certloom.sinks.folders import OutputFolder
 from certloom.sinks.scratch import materialize
-from certloom.sources.tables import read_tables
+from certloom.sources.tables import SCHEMAS, read_tables
 
 # The queue for each reason that a record can be missing for.
 QUEUES = {"untried": "resend", "refused": "dead_letter"}
@@ -105,6 +105,17 @@ def queue_records(missing: DataFrame, output: OutputFolder) -> None:
             load.write(queue, missing.where(F.col("reason") == reason).join(queued, list(RECORD), "left_anti"))
 
 
+def queued_records(queues: OutputFolder, attempts: DataFrame, dead_letters: bool = False) -> DataFrame:
+    """The records queued for resending, and on request the dead letters, that no attempt has delivered since."""
+    if not queues.paths(QUEUES["untried"]):
+        raise FileNotFoundError(f"No queues have been published in {queues.path}")
+    records = queues.read(QUEUES["untried"], SCHEMAS["inventory_records"])
+    if dead_letters:
+        # A record that was untried at first and refused later is in both queues.
+        records = records.union(queues.read(QUEUES["refused"], records.schema)).dropDuplicates(list(RECORD))
+    return records.join(attempts.where(F.col("http_status") == HTTP_OK), list(RECORD), "left_anti")
+
+
 def _begun_records(records: DataFrame, attempts: DataFrame) -> DataFrame:
     return join_snapshots(records, attempts.select(*SNAPSHOT).distinct())
 

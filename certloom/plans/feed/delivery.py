@@ -26,7 +26,7 @@ from certloom.functions.json_text import json_text
 from certloom.functions.log_lines import TRANSMISSION_COMPLETE, TRANSMISSION_STARTED
 from certloom.model import HTTP_OK, RECORD, SNAPSHOT
 from certloom.operators.envelopes import BATCH_SIZE, DEFAULT_ROUTE, ENVELOPE, log_envelope
-from certloom.plans.feed.accounting import record_outcomes
+from certloom.plans.feed.accounting import queued_records, record_outcomes
 from certloom.plans.feed.events import batch_envelopes, record_envelopes, summary_envelopes
 from certloom.sinks.folders import OutputFolder
 from certloom.sinks.remote import Collector, CollectorUnreachable, HttpCollector
@@ -42,6 +42,8 @@ KINDS = ("start", "batch", "record", "summary", "closing")
 # Where in their output folders the jobs leave envelopes.
 OUTBOXES = ("envelopes", "outbox", "record_events", "summary_events", "log_events")
 STORED_ENVELOPE_SCHEMA = "time bigint, index string, source string, sourcetype string, event variant"
+# The ids that lead a stored envelope if it carries one record of a snapshot, or several.
+CARRIED_RECORDS_SCHEMA = "inventory_id bigint, snapshot_ts timestamp, row_idx bigint, row_indices array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -89,12 +91,34 @@ def outbox_delivery(
 ) -> DataFrame:
     """Post the envelopes that another job has left in its output folder, `data_dir`.
 
-    The options and the answers are as for `collector_delivery`.
+    The options and the answers are as for `collector_delivery`. Records of snapshots get `delivery_attempts`.
     """
     outbox, output = OutputFolder(spark, data_dir), OutputFolder(spark, output_dir)
     return deliver_outbox(outbox, open_collector(collector_url), output, posting)
 
 
+def queued_record_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    posting: Posting = DEFAULT_POSTING,
+    *,
+    queue_dir: str,
+    collector_url: str | None = None,
+    dead_letters: bool = False,
+) -> DataFrame:
+    """Post, one by one, the untried records that `undelivered_record_replay` has queued in `queue_dir`.
+
+    With `dead_letters` the refused ones are tried again too. Records that the table `delivery_attempts`
+    shows as accepted by now are passed over. The options and the answers are as for `collector_delivery`.
+    """
+    settings, attempts = read_tables(spark, data_dir, "feed_settings", "delivery_attempts")
+    records = queued_records(OutputFolder(spark, queue_dir), attempts, dead_letters)
+    requests = record_requests(records, settings, per_record=True)
+    collector, output = open_collector(collector_url), OutputFolder(spark, output_dir)
+    return _deliver(requests, [*SNAPSHOT, "position"], collector, output, posting).drop("key", "row_indices")
+
+
 def open_collector(url: str | None) -> Collector | None:
     """The collector at a URL; without one, none."""
     return HttpCollector(url, os.environ[AUTHORIZATION_VARIABLE]) if url else None
@@ -122,7 +146,7 @@ def deliver_feeds(
     feeds = feeds.union(requests).union(_requests(summaries, "summary"))
     if collector is None:
         feeds = feeds.union(_closing_requests(summaries, output))
-        ids = F.rtrim(json_text(F.struct(*SNAPSHOT, "kind", "position")), F.lit("}"))
+        ids = F.rtrim(json_text(F.struct(*SNAPSHOT, "kind", "position", "row_indices")), F.lit("}"))
         with output.subfolder("dry_run").publish(replace=True) as load:
             feeds.select(F.concat(ids, F.overlay("body", F.lit(","), 1))).write.text(load.path("envelopes"))
         answers = _unanswered(feeds)
@@ -142,16 +166,15 @@ def deliver_outbox(
     if not folders:
         raise FileNotFoundError(f"No envelopes have been published in {outbox.path}")
     events = F.coalesce(F.array_size(F.col("event").try_cast("array<variant>")), F.lit(1))
+    rows = F.when(F.col("inventory_id").isNotNull(), F.coalesce("row_indices", F.array_compact(F.array("row_idx"))))
+    stored = F.from_json("value", f"{CARRIED_RECORDS_SCHEMA}, {STORED_ENVELOPE_SCHEMA}")
     requests = (
         outbox.spark.read.text(folders, recursiveFileLookup=True)
-        .select(F.sha2("value", 256).alias("key"), F.from_json("value", STORED_ENVELOPE_SCHEMA).alias("envelope"))
+        .select(F.sha2("value", 256).alias("key"), stored.alias("envelope"))
         .select("key", "envelope.*")
-        .select("key", "sourcetype", events.alias("events"), _body())
+        .select("key", "sourcetype", events.alias("events"), *SNAPSHOT, rows.alias("row_indices"), _body())
     )
-    if collector is None:
-        return _unanswered(requests)
-    check_connection(collector)
-    return _post_in_steps(requests, ["key"], ["key"], collector, output, posting)
+    return _deliver(requests, ["key"], collector, output, posting).drop(*SNAPSHOT, "row_indices")
 
 
 def delivered_records(snapshots: DataFrame, output: OutputFolder) -> DataFrame:
@@ -202,6 +225,16 @@ def attempts_per_record(answers: DataFrame) -> DataFrame:
     return per_record.select(attempt_id, *RECORD, "attempted_at", "http_status")
 
 
+def _deliver(
+    requests: DataFrame, order: Sequence[str], collector: Collector | None, output: OutputFolder, posting: Posting
+) -> DataFrame:
+    """Post requests that belong to no feed, so that any sender may take any of them."""
+    if collector is None:
+        return _unanswered(requests)
+    check_connection(collector)
+    return _post_in_steps(requests, order, order, collector, output, posting)
+
+
 def _post_in_steps(
     requests: DataFrame,
     feed: Sequence[str],
@@ -216,10 +249,8 @@ def _post_in_steps(
         shares = step.repartition(posting.senders, *feed).sortWithinPartitions(*order)
         answers = materialize(post_requests(shares, collector), "answers")
         with output.publish(appending=True) as load:
-            load.write("answers", output.with_absorbed(load, "answers", answers))
-            if "row_indices" in answers.columns:
-                attempts = output.with_absorbed(load, "delivery_attempts", attempts_per_record(answers))
-                load.write("delivery_attempts", attempts)
+            for table, rows in (("answers", answers), ("delivery_attempts", attempts_per_record(answers))):
+                load.write(table, output.with_absorbed(load, table, rows))
     return output.read("answers", _answer_schema(requests)).withColumn("dry_run", F.lit(False))
 
 

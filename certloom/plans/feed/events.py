@@ -38,9 +38,9 @@ def batched_event_feed(
 ) -> DataFrame:
     """Every snapshot's events in envelopes of 100, in record order. Also written as JSON."""
     records, settings = read_tables(spark, data_dir, "inventory_records", "feed_settings")
-    envelopes = batch_envelopes(records, settings, batch_size).drop("row_indices")
+    envelopes = batch_envelopes(records, settings, batch_size)
     _publish(envelopes, OutputFolder(spark, output_dir))
-    return envelopes
+    return envelopes.drop("row_indices")
 
 
 def summary_metric_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,8 +13,14 @@ from certloom.operators.envelopes import ENVELOPE
 from certloom.operators.sheets import LEADING_HEADINGS
 from certloom.plans.feed import delivery, workbook_run
 from certloom.plans.feed.accounting import reconcile_runs, undelivered_record_replay
-from certloom.plans.feed.delivery import Posting, collector_delivery, deliver_outbox, outbox_delivery
-from certloom.plans.feed.events import processing_log_events, record_event_feed, summary_metric_events
+from certloom.plans.feed.delivery import (
+    Posting,
+    collector_delivery,
+    deliver_outbox,
+    outbox_delivery,
+    queued_record_delivery,
+)
+from certloom.plans.feed.events import batched_event_feed, processing_log_events, record_event_feed, summary_metric_events
 from certloom.plans.feed.staleness import collector_stale_statuses
 from certloom.plans.feed.workbook_run import workbook_delivery_run
 from certloom.plans.matrix.convert import matrix_to_records
@@ -207,6 +213,7 @@ def test_the_main_jobs_envelopes_are_posted_once_and_without_their_ids(spark, ta
     for _ in range(2):
         answers = deliver_outbox(outbox, SimpleNamespace(pause_seconds=0, post=keep), output.subfolder("delivery"))
         assert rows_of(answers, "http_status") == [(200,)] * 4
+    assert output.subfolder("delivery").read("delivery_attempts").isEmpty()
 
     folders = [path for kind in ("record", "summary", "log") for path in outbox.paths(f"{kind}_events")]
     stored = [{part: written[part] for part in ENVELOPE} for written in json_lines(*folders)]
@@ -214,6 +221,35 @@ def test_the_main_jobs_envelopes_are_posted_once_and_without_their_ids(spark, ta
     assert sorted(map(as_text, json_lines(received))) == sorted(map(as_text, stored))
 
 
+@pytest.mark.parametrize("feed", [record_event_feed, batched_event_feed])
+def test_a_stored_feed_is_accounted_for_by_record(spark, tables, output, connect_to, feed):
+    records = [record(1, june(1).replace(microsecond=micros), row_idx) for micros in (1, 2) for row_idx in (0, 7)]
+    outbox, posted = output.subfolder("outbox"), output.subfolder("posted")
+    feed(spark, tables(inventory_records=records, feed_settings=SETTINGS), outbox.path)
+    stamps = {envelope["snapshot_ts"] for envelope in json_lines(*outbox.paths("envelopes"))}
+    assert stamps == {"2026-06-01T06:00:00.000001Z", "2026-06-01T06:00:00.000002Z"}
+
+    connect_to(answering(lambda key: 200))
+    outbox_delivery(spark, outbox.path, posted.path)
+    assert rows_of(posted.read("delivery_attempts"), *RECORD, "http_status") == [(*row[:3], 200) for row in records]
+
+
+def test_queued_records_are_posted_once_unless_they_have_arrived_meanwhile(spark, tables, output, connect_to):
+    records = [record(1, june(1), row_idx) for row_idx in range(3)]
+    attempts = [(1, 1, june(1), 0, june(2), 503), (2, 1, june(1), 2, june(3), 200)]
+    queues, posted = output.subfolder("queues"), output.subfolder("posted")
+    undelivered_record_replay(spark, tables(inventory_records=records, delivery_attempts=attempts[:1]), queues.path)
+    data_dir = tables(delivery_attempts=attempts, feed_settings=SETTINGS)
+    deliver = partial(queued_record_delivery, spark, data_dir, posted.path)
+    with pytest.raises(FileNotFoundError, match="No queues"):
+        deliver(queue_dir=posted.path)
+
+    connect_to(answering(lambda key: 200))
+    assert rows_of(deliver(queue_dir=queues.path), "position", "http_status") == [(1, 200)]
+    deliver(queue_dir=queues.path, dead_letters=True)
+    assert rows_of(posted.read("delivery_attempts"), "row_idx", "http_status") == [(0, 200), (1, 200)]
+
+
 def test_a_dry_run_is_marked_has_no_answers_and_leaves_its_envelopes_to_be_posted(spark, tables, output):
     feed = collector_delivery(spark, tables(inventory_records=RECORDS, feed_settings=[]), output.path)
     events = {"batch": 2, "closing": 0, "start": 0, "summary": 0}
