@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from certloom.operators.blocks import block_rows
+from certloom.operators.joins import broadcast_if_small
 from certloom.operators.tuning import shuffle_partitions
+from certloom.sinks.scratch import materialize
 
 # A key outside the largest so many has less than one in so many rows, and needs no salt.
 MAX_SALTED_KEYS = 50_000
@@ -32,10 +34,30 @@ def join_salted(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
 
 
 def kept_rows(documents: DataFrame, decisions: DataFrame, **fingerprint: Column) -> DataFrame:
-    """The documents, with all their columns, whose doc_id is `kept`. Of repeated rows one stays.
+    """The documents, with all their columns, whose doc_id is `kept`. Of repeated rows one stays; without an id, none.
 
-    Decisions may tell the texts of one id apart by a further column. `fingerprint` then computes it from `text`.
+    There is one decision for each row that has an id. Decisions may tell the texts of one id apart by a
+    further column. `fingerprint` then computes it from `text`.
+
+    Most rows stay and have an id of their own. So the documents are joined with the other ids alone, by
+    broadcast if these are few, and only texts that share an id are fingerprinted and compared.
     """
+    ids = decisions.groupBy("doc_id").agg(F.count("*").alias("size"), F.bool_or("kept").alias("kept"))
+    affected = materialize(ids.where("size > 1 OR NOT kept"), "affected-ids")
+    untouched = _by_id(documents.where(F.col("doc_id").isNotNull()), affected, "left_anti")
+    shared = affected.where("kept")
+    if shared.isEmpty():
+        return untouched
+    return untouched.union(_kept_once(_by_id(documents, shared, "left_semi"), decisions, fingerprint))
+
+
+def _by_id(documents: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join that leaves the documents' columns in their order."""
+    ids = broadcast_if_small(stored.select("doc_id"))
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
+
+
+def _kept_once(documents: DataFrame, decisions: DataFrame, fingerprint: dict[str, Column]) -> DataFrame:
     key = ["doc_id", *fingerprint]
     kept = decisions.where("kept").select(key).hint("merge")
     rows = documents.select("doc_id", "text", F.struct(*_other_columns(documents)).alias("others"))
