@@ -2,18 +2,19 @@
 
 A text's tokens are its words, split at ASCII white space with A-Z in lower case, and then one end. All
 training tokens are counted exactly, and all are trained on: in each round every task trains a replica on
-its share of the texts, and the replicas are averaged by their numbers of tokens.
-
-The network predicts the frequent words and one class for the rest. Within that class a word has the share
-that its add-one count gives it, so probabilities sum to one over the known words and one unknown. The
-counts of the most frequent words are broadcast; those of all others stay in a table and are joined. That
-join is salted for words that are common all the same, such as a long address in every page's footer.
+its share of the texts, and the replicas are merged vector by vector.
+
+Every word that reaches a minimum count is a token of the network, as outcome and in both context places.
+So the network grows with the corpus, and each worker holds all of it. The other words are one token, within
+which a word has the share that its add-one count gives it, so probabilities sum to one over the known words
+and one unknown. The counts of the most frequent words are broadcast; those of all others stay in a table
+and are joined. That join is salted for words that are common all the same, such as a long address in every
+page's footer.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from certloom.llm.batches import Words, as_lists, as_objects, offsets_of, row_numbers, slices, split_words, whole_text
-from certloom.llm.corpus_statistics import count_words, most_frequent, sum_over_tasks
+from certloom.llm.corpus_statistics import count_words, most_frequent
 from certloom.llm.joins import most_salts
-from certloom.llm.log_bilinear import END, RARE, Architecture, LogBilinear, NoiseContrastiveTrainer
+from certloom.llm.log_bilinear import END, RARE, Architecture, LogBilinear, NoiseContrastiveTrainer, sum_by_row
 from certloom.llm.workers import PerWorker
 from certloom.operators.blocks import BLOCK
 from certloom.operators.joins import join_by_block
@@ -35,7 +36,11 @@ from certloom.sinks.scratch import materialize
 ship_with_tasks(__name__)
 
 LISTED_WORDS = 1 << 19
-_TOKENS_PER_PRODUCT = 1 << 15
+_TOKENS_PER_PRODUCT = 1 << 18
+_VECTORS_PER_BLOCK = 1 << 13
+_REPLICAS_PER_GROUP = 256
+# The changed rows of one block of weights; for each its weighted change, and then its squared gradients.
+_CHANGES = "part bigint, block bigint, rows binary, changes binary"
 # An unlisted word that one batch of texts uses more often than this counts as common.
 _MOST_RARE_USES = 8
 # A row is either a text's figures, or an unlisted word with the row of each of its uses in a batch of texts.
@@ -46,7 +51,7 @@ _SCORED = (
 
 @dataclass(frozen=True)
 class Training:
-    """Each of the `epochs` takes every text once, in `rounds` after each of which the replicas are averaged."""
+    """Each of the `epochs` takes every text once, in `rounds` after each of which the replicas are merged."""
 
     epochs: int = 1
     rounds: int = 2
@@ -57,13 +62,14 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The counts of all training words, the `listed` most frequent among them, and the trained network."""
+    """The counts of all training words, the `listed` most frequent among them, and the network with its words."""
 
     counts: DataFrame
     listed: pa.Table
     n_texts: int
     n_tokens: int
     n_distinct: int
+    vocabulary: pa.Array
     network: LogBilinear
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -74,8 +80,8 @@ class LanguageModel:
         long texts are scored whole.
         """
         network, n_texts = self.network, self.n_texts
-        state = (tuple(network.architecture), network.unigram, network.weights)
-        scorer = PerWorker(documents.sparkSession, _Scorer, self.listed, n_texts, state, network.log_normalizers())
+        state = (network.dimensions, network.unigram, network.weights)
+        scorer = PerWorker(documents.sparkSession, _Scorer, self.listed, n_texts, self.vocabulary, state)
         rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text())
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,37 +124,73 @@ def train_language_model(
     n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     n_tokens, n_distinct = n_words + n_texts, n_distinct + (n_texts > 0)
 
-    unigram = np.zeros(architecture.vocabulary)
-    own_counts = np.append(n_texts, listed["count"].to_numpy())[: architecture.vocabulary - END]
-    unigram[END : END + len(own_counts)] = (own_counts + 1) * (own_counts > 0) / (n_tokens + n_distinct + 1)
+    vocabulary, word_counts = _vocabulary(counts, architecture.min_count)
+    own_counts = np.append(n_texts, word_counts)
+    unigram = np.append(0, (own_counts + 1) * (own_counts > 0) / (n_tokens + n_distinct + 1))
     unigram[RARE] = 1 - unigram.sum()
-    network = LogBilinear(architecture, unigram, None if n_texts else np.zeros(architecture.n_weights))
+    network = LogBilinear(architecture.dimensions, unigram)
     if n_texts:
-        vocabulary = as_objects(listed["word"][: architecture.vocabulary])
         for number in range(training.epochs * training.rounds):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.rounds)) == number % training.rounds)
-            network = _train_round(share, network, vocabulary, training, number)
-    return LanguageModel(counts, listed, n_texts, n_tokens, n_distinct, network)
+            _train_round(share, network, vocabulary, training, number)
+    else:
+        network.weights[:] = 0
+    return LanguageModel(counts, listed, n_texts, n_tokens, n_distinct, vocabulary, network)
+
+
+def _vocabulary(counts: DataFrame, min_count: int) -> tuple[pa.Array, np.ndarray]:
+    """All words that reach the count, however many and however long, and their counts. The most frequent are first."""
+    words = counts.where(F.col("count") >= min_count).toArrow()
+    words = words.sort_by([("count", "descending"), ("word", "ascending")])
+    return words["word"].combine_chunks(), words["count"].to_numpy()
 
 
-def _train_round(
-    texts: DataFrame, network: LogBilinear, vocabulary: list[str], training: Training, number: int
-) -> LogBilinear:
-    architecture, unigram, weights = network.architecture, network.unigram, network.weights
+def _train_round(texts: DataFrame, network: LogBilinear, vocabulary: pa.Array, training: Training, number: int) -> None:
+    """Move the network's weights by its replicas' changes. Only the vectors that changed are shuffled.
+
+    With s for a replica's squared gradients, a vector moves by sum((1 + s) * change) / (1 + sum(s)). For a
+    frequent word that is the replicas' mean. For a rare one it is their sum, so that each of its few uses
+    counts in full however many tasks there are.
+    """
+    width = network.dimensions
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, network.unigram, network.weights))
 
-    def weighted_change(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        replica, ranks, n_tokens = LogBilinear(architecture, unigram, weights), dict(zip(vocabulary, count())), 0
-        seed = [number, TaskContext.get().partitionId()]
-        trainer = NoiseContrastiveTrainer(replica, seed, training.noise_tokens, training.learning_rate)
+    def weighted_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (known, unigram, weights), part = shared.value, TaskContext.get().partitionId()
+        replica = LogBilinear(width, unigram, weights.copy())
+        trainer = NoiseContrastiveTrainer(replica, [number, part], training.noise_tokens, training.learning_rate)
         for batch in slices(batches):
-            words = _words_of(batch["text"])
-            examples = _examples(replica, words, _ranks_of(words, ranks))
-            trainer.train(examples, training.batch_tokens)
-            n_tokens += examples.shape[1]
-        return np.append(replica.weights - weights, 1) * n_tokens
+            trainer.train(_examples(replica, _words_of(batch["text"]), known), training.batch_tokens)
+        for start in range(0, len(weights), _VECTORS_PER_BLOCK):
+            block = slice(start, start + _VECTORS_PER_BLOCK)
+            change = replica.weights[block] - weights[block]
+            if len(rows := np.flatnonzero(change.any(axis=1))):
+                squares = trainer.squares[start + rows, None]
+                yield _pack_changes(part, start, start + rows, np.hstack([change[rows] * squares, squares - 1]))
+
+    def add(group: pa.Table) -> pa.Table:
+        rows, changes = (b"".join(as_objects(column)) for column in group.sort_by("part").select(["rows", "changes"]))
+        sums = sum_by_row(*_unpack_changes(rows, changes))
+        return pa.table(_pack_changes(group["parent"][0].as_py(), group["block"][0].as_py(), *sums))
+
+    sums, parts = texts.mapInArrow(weighted_changes, _CHANGES), texts.rdd.getNumPartitions()
+    while parts > 1:
+        parent = F.floor(F.col("part") / _REPLICAS_PER_GROUP)
+        sums = sums.withColumn("parent", parent).groupBy("parent", "block").applyInArrow(add, _CHANGES)
+        parts = -(-parts // _REPLICAS_PER_GROUP)
+    for packed in materialize(sums.select("rows", "changes"), "weight-changes").toLocalIterator():
+        rows, changes = _unpack_changes(*packed)
+        network.weights[rows] += changes[:, :-1] / (1 + changes[:, -1:])
+    shared.unpersist()
+
+
+def _pack_changes(part: int, block: int, rows: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"part": [part], "block": [block], "rows": [rows.tobytes()], "changes": [changes.tobytes()]})
+
 
-    total = sum_over_tasks(texts, weighted_change, len(weights) + 1)
-    return LogBilinear(architecture, unigram, weights + total[:-1] / max(total[-1], 1))
+def _unpack_changes(rows: bytes, changes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(rows, np.int64)
+    return numbers, np.frombuffer(changes, np.float32).reshape(len(numbers), -1)
 
 
 def _with_counts(uses: DataFrame, counts: DataFrame) -> DataFrame:
@@ -162,31 +204,33 @@ def _words_of(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 
 
-def _ranks_of(words: Words, ranks: dict[str, int]) -> np.ndarray:
-    """Each distinct word's place in the list of frequent words, or -1."""
-    return np.fromiter(map(ranks.get, as_objects(words.distinct), repeat(-1)), np.int32, len(words.distinct))
+def _ranks_of(words: Words, ranked: pa.Array) -> np.ndarray:
+    """Each distinct word's place among the ranked words, or -1."""
+    codes = pc.index_in(ranked, value_set=words.distinct)
+    ranks = np.full(len(words.distinct), -1, np.int32)
+    ranks[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
+    return ranks
 
 
-def _examples(network: LogBilinear, words: Words, ranks: np.ndarray) -> np.ndarray:
-    tokens = ranks + END + 1
-    tokens[(ranks < 0) | (tokens >= network.architecture.vocabulary)] = RARE
-    return network.examples(tokens[words.codes], words.offsets)
+def _examples(network: LogBilinear, words: Words, vocabulary: pa.Array) -> np.ndarray:
+    ranks = _ranks_of(words, vocabulary)
+    return network.examples(np.where(ranks < 0, RARE, ranks + END + 1)[words.codes], words.offsets)
 
 
 class _Scorer:
     """Scores a batch of texts as far as the listed words allow, and notes where the other words stand."""
 
-    def __init__(self, listed: pa.Table, n_texts: int, network: tuple, log_normalizers: np.ndarray):
-        self.ranks = dict(zip(as_objects(listed["word"]), count()))
+    def __init__(self, listed: pa.Table, n_texts: int, vocabulary: pa.Array, network: tuple):
+        self.listed, self.vocabulary = listed["word"].combine_chunks(), vocabulary
         self.log_counts = np.log1p(np.append(listed["count"].to_numpy(), 0))
-        self.n_texts, self.network, self.log_normalizers = n_texts, LogBilinear(*network), log_normalizers
+        self.n_texts, self.network = n_texts, LogBilinear(*network)
 
     def __call__(self, batch: pa.RecordBatch) -> pa.Table:
         words = _words_of(batch["text"])
-        ranks, text_of = _ranks_of(words, self.ranks), row_numbers(words.offsets)
-        examples = _examples(self.network, words, ranks)
+        ranks, text_of = _ranks_of(words, self.listed), row_numbers(words.offsets)
+        examples = _examples(self.network, words, self.vocabulary)
         parts = np.array_split(examples, -(-examples.shape[1] // _TOKENS_PER_PRODUCT), axis=1)
-        log_lifts = np.concatenate([self.network.log_lifts(part, self.log_normalizers) for part in parts])
+        log_lifts = np.concatenate([self.network.log_lifts(part) for part in parts])
 
         unlisted = np.flatnonzero((ranks < 0)[words.codes])
         unlisted = unlisted[np.argsort(words.codes[unlisted])]

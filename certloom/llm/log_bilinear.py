@@ -1,15 +1,17 @@
-"""A log-bilinear model of a token given the two before it, in numpy.
+"""A class-factored log-bilinear model of a token given the two before it, in numpy.
 
-Each context token's vector is multiplied by the matrix of its position, and the sum predicts the vector
-of the next token: P(w | context) is proportional to unigram(w) * exp(target[w] . prediction). Tokens are
-numbered by falling frequency after the first two. Only the most frequent have a context vector of their
-own, which leaves so few contexts that all their normalisers come from one matrix product.
+Every token has a context vector and a target vector of its own. Each context token's vector is multiplied
+by the matrix of its position, and the sum is the prediction. The next token follows from two *choices*:
+one among the classes, and one among the tokens of the chosen class. In both, an outcome's probability is
+proportional to its unigram share * exp(target[outcome] . prediction). So an exact normaliser needs about
+the square root of the vocabulary in terms, and is computed for the contexts that occur.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
+from certloom.llm.batches import offsets_of, row_numbers
 from certloom.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -17,122 +19,163 @@ ship_with_tasks(__name__)
 # All words outside the vocabulary; and the end of a text, which also stands before its beginning.
 RARE, END = 0, 1
 _TOKENS_SHARING_NOISE = 64
-_WORDS_PER_PRODUCT = 2048
+# A batch holds only a few tokens of most classes.
+_CLASSMATES_SHARING_NOISE = 16
+_TERMS_PER_PRODUCT = 1 << 16
 
 
 class Architecture(NamedTuple):
-    """How many tokens are predicted, how many are told apart one and two places back, and the vectors' length."""
+    """How often a word must occur in training to be a token of its own, and the vectors' length."""
 
-    vocabulary: int = 16_384
-    near_contexts: int = 2048
-    far_contexts: int = 256
+    min_count: int = 5
     dimensions: int = 16
 
-    @property
-    def n_weights(self) -> int:
-        """The number of all parameters."""
-        contexts = max(self.near_contexts, self.far_contexts)
-        return (self.vocabulary + contexts + 2 * self.dimensions) * self.dimensions
-
 
 class LogBilinear:
-    """The model, as views into one flat array of `weights`, so that replicas are easily averaged."""
-
-    def __init__(self, architecture: tuple[int, ...], unigram: np.ndarray, weights: np.ndarray | None = None):
-        self.architecture = Architecture(*architecture)
-        self.unigram = unigram
-        width = self.architecture.dimensions
-        start = np.random.default_rng(0).normal(0, 0.05, self.architecture.n_weights) if weights is None else weights
-        self.weights = start.astype(np.float32)
-        rows = self.weights.reshape(-1, width)
-        self.targets, self.contexts, positions = np.split(rows, [self.architecture.vocabulary, -2 * width])
-        self.positions = positions.reshape(2, width, width)
+    """The model, as views into one table of `weights` with a vector per row, so that replicas are easily merged.
+
+    The outcomes are the tokens and then the classes. Choice k is among those from `bounds[k]` up to
+    `bounds[k + 1]`: the tokens of class k or, for the last choice, all classes.
+    """
+
+    def __init__(self, dimensions: int, unigram: np.ndarray, weights: np.ndarray | None = None):
+        self.dimensions, self.unigram = dimensions, unigram
+        starts = _class_starts(unigram)
+        self.n_classes = len(starts)
+        self.bounds = np.append(starts, [len(unigram), len(unigram) + self.n_classes])
+        self.class_of = row_numbers(self.bounds[:-1]).astype(np.int32)
+        masses = np.add.reduceat(unigram, starts)
+        self.shares = np.append(unigram / masses[self.class_of], masses).astype(np.float32)
         if weights is None:
-            self.positions[:] = np.eye(width), np.eye(width)[::-1] / 2
+            shape = (len(self.shares) + len(unigram) + 2 * dimensions, dimensions)
+            weights = np.random.default_rng(0).standard_normal(shape, np.float32)
+            weights *= 0.05
+            weights[-2 * dimensions :] = np.vstack([np.eye(dimensions), np.eye(dimensions)[::-1] / 2])
+        self.weights = weights
+        self.targets, self.contexts, positions = np.split(weights, [len(self.shares), -2 * dimensions])
+        self.positions = positions.reshape(2, dimensions, dimensions)
 
     def examples(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """From a ragged array of texts without their ends: rows of all tokens, and of their near and far contexts."""
         tokens = np.insert(tokens, offsets[1:], END)
         near = np.roll(tokens, 1)
         far = np.where(near == END, END, np.roll(near, 1))
-        near[near >= self.architecture.near_contexts] = RARE
-        far[far >= self.architecture.far_contexts] = RARE
         return np.stack([tokens, near, far])
 
-    def predictions(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        """The predicted vector for each context."""
-        from_near, from_far = self.contexts @ self.positions
-        return from_near.take(near, axis=0) + from_far.take(far, axis=0)
-
-    def log_normalizers(self) -> np.ndarray:
-        """The exact log of the sum over the vocabulary, for every pair of near and far context.
-
-        The summand is a product of one factor for each context, so the sums are a matrix product.
-        """
-        from_near, from_far = (self.contexts @ self.positions).astype(np.float64)
-        from_near, from_far = from_near[: self.architecture.near_contexts], from_far[: self.architecture.far_contexts]
-        sums = np.zeros((len(from_near), len(from_far)))
-        for start in range(0, len(self.targets), _WORDS_PER_PRODUCT):
-            words = slice(start, start + _WORDS_PER_PRODUCT)
-            targets = self.targets[words].T
-            sums += np.exp(from_near @ targets) @ (np.exp(from_far @ targets) * self.unigram[words]).T
-        return np.log(sums)
-
-    def log_lifts(self, examples: np.ndarray, log_normalizers: np.ndarray) -> np.ndarray:
+    def predictions(self, context_vectors: np.ndarray) -> np.ndarray:
+        """The predicted vector for each pair of a near and a far context vector."""
+        return np.add(*(context_vectors @ self.positions))
+
+    def log_lifts(self, examples: np.ndarray) -> np.ndarray:
         """For each token, the log of its normalised probability in its context over its unigram probability."""
-        tokens, near, far = examples
-        fit = np.einsum("td,td->t", self.predictions(near, far), self.targets.take(tokens, axis=0))
-        return fit - log_normalizers[near, far]
+        order = np.argsort(examples[0])
+        examples = examples.take(order, axis=1)
+        tokens, predicted = examples[0], self.predictions(self.contexts.take(examples[1:], axis=0))
+        classes = self.class_of[tokens]
+        targets = self.targets.take(tokens, axis=0) + self.targets.take(len(self.unigram) + classes, axis=0)
+        fit = np.einsum("td,td->t", predicted, targets) - self._log_normalizers(self.n_classes, predicted)
+        offsets = offsets_of(np.bincount(classes))
+        for choice in np.flatnonzero(np.diff(offsets)):
+            members = slice(offsets[choice], offsets[choice + 1])
+            fit[members] -= self._log_normalizers(choice, predicted[members])
+        lifts = np.empty(len(order))
+        lifts[order] = fit
+        return lifts
+
+    def _log_normalizers(self, choice: int, predicted: np.ndarray) -> np.ndarray:
+        """For each prediction, the log of the sum over all outcomes of one choice."""
+        outcomes = slice(self.bounds[choice], self.bounds[choice + 1])
+        targets, shares = self.targets[outcomes].T, self.shares[outcomes]
+        in_bits = np.multiply(targets, np.float32(np.log2(np.e)), order="C")
+        sums, step = np.empty(len(predicted)), -(-_TERMS_PER_PRODUCT // len(shares))
+        with np.errstate(all="ignore"):
+            for start in range(0, len(predicted), step):
+                terms = predicted[start : start + step] @ in_bits
+                sums[start : start + step] = np.exp2(terms, out=terms) @ shares
+            logs = np.log(sums)
+            # Sums near the ends of single precision's range are taken again, as logarithms.
+            for row in np.flatnonzero(~(np.abs(logs) < 70)):
+                logs[row] = np.logaddexp.reduce(predicted[row] @ targets + np.log(shares, dtype=np.float64))
+        return logs
 
 
 class NoiseContrastiveTrainer:
-    """Teaches a model to tell each real token from `noise` tokens drawn from the unigram distribution.
+    """Teaches a model to tell the real outcome of each choice from `noise` outcomes drawn by their unigram shares.
 
     That needs no normaliser. Neighbouring examples share their noise, which makes a step a few batched
-    matrix products. Steps follow Adagrad, with one rate per vector.
+    matrix products. Steps follow Adagrad, with one rate per vector, and touch only the vectors they use.
     """
 
     def __init__(self, model: LogBilinear, seed: list[int], noise: int, learning_rate: float):
         self.model, self.noise, self.learning_rate = model, noise, learning_rate
         self.random = np.random.default_rng(seed)
-        self.cumulative = np.cumsum(model.unigram)
-        self.vectors = model.weights.reshape(-1, model.architecture.dimensions)
-        self.squares = np.ones((len(self.vectors), 1), np.float32)
+        self.cumulative = np.append(0, np.cumsum(model.shares, dtype=np.float64))
+        self.squares = np.ones(len(model.weights), np.float32)
 
     def train(self, examples: np.ndarray, batch_tokens: int) -> None:
         """One pass over all the examples. A batch takes them at even strides, so it spans many texts."""
-        n_batches = -(-examples.shape[1] // batch_tokens)
+        weights, n_batches = self.model.weights, -(-examples.shape[1] // batch_tokens)
         for first in range(n_batches):
-            gradient = self._gradient(examples[:, first::n_batches])
-            self.squares += np.einsum("vd,vd->v", gradient, gradient)[:, None] / gradient.shape[1]
-            self.vectors += gradient * (self.learning_rate / np.sqrt(self.squares))
-
-    def _gradient(self, examples: np.ndarray) -> np.ndarray:
-        model, n_examples = self.model, examples.shape[1]
-        padded = np.pad(examples, [(0, 0), (0, -n_examples % _TOKENS_SHARING_NOISE)])
-        tokens, near, far = padded.reshape(3, -1, _TOKENS_SHARING_NOISE)
-        draws = self.random.random((len(tokens), self.noise)) * self.cumulative[-1]
-        noise = np.searchsorted(self.cumulative, draws, side="right")
-
-        predicted = model.predictions(near, far)
-        real, fake = model.targets.take(tokens, axis=0), model.targets.take(noise, axis=0)
-        pull = 1 - self._judged_real(np.einsum("gtd,gtd->gt", predicted, real))[..., None]
-        push = -self._judged_real(predicted @ fake.transpose(0, 2, 1))
-        pull.reshape(-1)[n_examples:] = push.reshape(-1, self.noise)[n_examples:] = 0
-
-        to_targets = _sum_by_row(tokens, pull * predicted, len(model.targets))
-        np.add.at(to_targets, noise, push.transpose(0, 2, 1) @ predicted)
-        to_predicted = pull * real + push @ fake
-        to_products = np.stack([_sum_by_row(rows, to_predicted, len(model.contexts)) for rows in (near, far)])
-        to_contexts = (to_products @ model.positions.transpose(0, 2, 1)).sum(axis=0)
-        return np.concatenate([to_targets, to_contexts, *(model.contexts.T @ to_products)])
+            rows, gradient = self._gradient(examples[:, first::n_batches].copy())
+            squares = self.squares[rows] + np.einsum("vd,vd->v", gradient, gradient) / gradient.shape[1]
+            self.squares[rows] = squares
+            weights[rows] = weights.take(rows, axis=0) + gradient * (self.learning_rate / np.sqrt(squares))[:, None]
+
+    def _gradient(self, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the weights that these examples use, and the gradient of each."""
+        model, examples = self.model, examples.take(np.argsort(examples[0], kind="stable"), axis=1)
+        tokens, contexts = examples[0], model.contexts.take(examples[1:], axis=0)
+        classes, predicted = model.class_of[tokens], model.predictions(contexts)
+        among_classes = np.full_like(classes, model.n_classes)
+        by_class, class_rows, to_classes = self._contrast(
+            among_classes, len(model.unigram) + classes, predicted, _TOKENS_SHARING_NOISE
+        )
+        by_token, token_rows, to_tokens = self._contrast(classes, tokens, predicted, _CLASSMATES_SHARING_NOISE)
+        to_predicted = by_class + by_token
+        to_contexts = to_predicted @ model.positions.transpose(0, 2, 1)
+        to_positions = contexts.transpose(0, 2, 1) @ to_predicted
+        position_rows = np.arange(len(model.weights) - 2 * model.dimensions, len(model.weights))
+        return sum_by_row(
+            np.concatenate([*class_rows, *token_rows, *(len(model.targets) + examples[1:]), position_rows]),
+            np.concatenate([*to_classes, *to_tokens, *to_contexts, *to_positions]),
+        )
+
+    def _contrast(self, choices: np.ndarray, outcomes: np.ndarray, predicted: np.ndarray, sharing: int) -> tuple:
+        """For choices in rising order: the predictions' gradient, the real and the noise targets, and theirs."""
+        targets, width, sizes = self.model.targets, self.model.dimensions, np.bincount(choices)
+        n_groups = -(-sizes // sharing)
+        places = np.arange(len(choices)) + offsets_of(n_groups * sharing - sizes)[choices]
+        grouped = np.zeros((n_groups.sum(), sharing, width), np.float32)
+        grouped.reshape(-1, width)[places] = predicted
+        noise = self._draw(row_numbers(offsets_of(n_groups)))
+
+        real, fake = targets.take(outcomes, axis=0), targets.take(noise, axis=0)
+        pull = 1 - self._judged_real(np.einsum("td,td->t", predicted, real))[:, None]
+        push = -self._judged_real(grouped @ fake.transpose(0, 2, 1))
+        to_predicted = pull * real + (push @ fake).reshape(-1, width).take(places, axis=0)
+        to_fake = (push.transpose(0, 2, 1) @ grouped).reshape(-1, width)
+        return to_predicted, (outcomes, noise.ravel()), (pull * predicted, to_fake)
+
+    def _draw(self, choices: np.ndarray) -> np.ndarray:
+        first, end = self.model.bounds[choices, None], self.model.bounds[choices + 1, None]
+        draws = self.random.uniform(self.cumulative[first], self.cumulative[end], (len(choices), self.noise))
+        return (np.searchsorted(self.cumulative, draws, side="right") - 1).clip(first, end - 1)
 
     def _judged_real(self, fit: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(0.5 * (fit - np.float32(np.log(self.noise))))
 
 
-def _sum_by_row(rows: np.ndarray, vectors: np.ndarray, n_rows: int) -> np.ndarray:
-    width = vectors.shape[-1]
-    sums = np.zeros(n_rows * width, np.float32)
-    np.add.at(sums, (rows.reshape(-1, 1).astype(np.intp) * width + np.arange(width)).ravel(), vectors.ravel())
-    return sums.reshape(n_rows, width)
+def sum_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct row numbers, and the sum of the vectors given for each."""
+    distinct, places = np.unique(rows, return_inverse=True)
+    width = vectors.shape[1]
+    sums = np.zeros(len(distinct) * width, np.float32)
+    np.add.at(sums, (places[:, None] * width + np.arange(width)).ravel(), vectors.ravel())
+    return distinct, sums.reshape(-1, width)
+
+
+def _class_starts(unigram: np.ndarray) -> np.ndarray:
+    """Runs of tokens whose probabilities' square roots add up to one, which about minimises the terms per token."""
+    roots = np.sqrt(unigram)
+    starts = np.flatnonzero(np.diff(np.floor(np.cumsum(roots) - roots), prepend=-1))
+    return starts[(starts == 0) | (unigram[starts] > 0)]

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from certloom.llm import language_model
 from certloom.llm.language_model import Training, train_language_model
-from certloom.llm.log_bilinear import END, RARE, Architecture, LogBilinear
+from certloom.llm.log_bilinear import END, Architecture, LogBilinear
 from certloom.llm.queries import language_model_scores
 from certloom.operators.joins import join_by_block
 from certloom.operators.tuning import session_settings
 from tests.builders import in_order, rows_of
 from tests.llm.corpora import documents, odd_rows, words_of
 
-SMALL = Architecture(vocabulary=24, near_contexts=16, far_contexts=14, dimensions=8)
+SMALL = Architecture(dimensions=8)
 
 
 def by_counting(training_rows, rows):
@@ -36,22 +36,43 @@ def assert_close(rows, expected):
 
 def test_probabilities_sum_to_one_in_every_context():
     random_state = np.random.default_rng(5)
-    unigram = random_state.dirichlet(np.ones(SMALL.vocabulary))
-    model = LogBilinear(SMALL, unigram, random_state.normal(0, 0.5, SMALL.n_weights))
-    everything = np.indices(SMALL[:3])
-    lifts = np.exp(model.log_lifts(everything.reshape(3, -1), model.log_normalizers()))
-    assert unigram @ lifts.reshape(SMALL.vocabulary, -1) == pytest.approx(1, abs=1e-5)
+    unigram = random_state.dirichlet(np.ones(24))
+    model = LogBilinear(SMALL.dimensions, unigram)
+    model.weights[:] = random_state.normal(0, 0.5, model.weights.shape)
+    lifts = np.exp(model.log_lifts(np.indices((24, 24, 24)).reshape(3, -1)))
+    assert model.n_classes > 1
+    assert unigram @ lifts.reshape(24, -1) == pytest.approx(1, abs=1e-5)
+
+
+def test_large_weights_do_not_overflow_the_normalisers():
+    model = LogBilinear(SMALL.dimensions, np.ones(24) / 24)
+    model.weights[:] = np.random.default_rng(5).normal(0, 3, model.weights.shape)
+    lifts = np.exp(model.log_lifts(np.indices((24, 24, 24)).reshape(3, -1)))
+    assert model.unigram @ lifts.reshape(24, -1) == pytest.approx(1, abs=1e-3)
 
 
 def test_a_context_never_reaches_into_another_text():
-    examples = LogBilinear(SMALL, np.ones(24) / 24).examples(np.array([5, 15, 20, 7]), np.array([0, 3, 3, 4]))
-    assert examples.tolist() == [
+    model = LogBilinear(SMALL.dimensions, np.ones(24) / 24)
+    assert model.examples(np.array([5, 15, 20, 7]), np.array([0, 3, 3, 4])).tolist() == [
         [5, 15, 20, END, END, 7, END],
-        [END, 5, 15, RARE, END, END, 7],
-        [END, END, 5, RARE, END, END, END],
+        [END, 5, 15, 20, END, END, 7],
+        [END, END, 5, 15, END, END, END],
     ]
 
 
+def test_order_counts_among_the_least_frequent_words_of_a_large_vocabulary(spark):
+    # Filler words and a rarer phrase, made up for the test.
+    draw, fillers = random.Random(7), [f"filler{number}" for number in range(17_000)]
+    phrase = [f"rare{number}" for number in range(7)] + ["long" * 20]
+    texts = [" ".join(draw.sample(fillers, len(fillers))) for _ in range(41)]
+    texts += [" ".join([f"once{number}", *phrase]) for number in range(40)]
+    model = train_language_model(documents(spark, list(enumerate(texts))))
+    unseen = [(0, " ".join(phrase)), (1, " ".join([*phrase[:2], *phrase[-3:1:-1], *phrase[-2:]]))]
+    (_, in_order_score), (_, reordered) = rows_of(model.score(documents(spark, unseen)), "doc_id", "score")
+    assert in_order_score > reordered + 0.1
+    assert set(model.vocabulary.to_pylist()) == {*fillers, *phrase}
+
+
 def test_listed_and_joined_counts_give_the_exact_unigram_score(spark, as_if_huge):
     rows = odd_rows()
     model = train_language_model(documents(spark, rows[::2]), SMALL, listed_words=40)
