@@ -7,10 +7,13 @@ empty, long texts count whole, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from certloom.llm.exact_dedup import drop_exact_duplicates
 from certloom.llm.near_dedup import drop_near_duplicates
-from certloom.llm.queries import packing_layout, quality_classifier, read_corpus_table
+from certloom.llm.packing import cut_into_pieces, pack_best_fit
+from certloom.llm.queries import BYTE_TOKENIZER, quality_classifier, read_corpus_table
+from certloom.llm.tokenizing import read_tokenizer
 from certloom.sinks.scratch import materialize
 
 
@@ -30,8 +33,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of every row, repeated or without an id, its place in a sequence of 2,048 tokens."""
-    return packing_layout(docs)
+    """Give each piece of every row, repeated or without an id, its place in a sequence of 2,048 tokens.
+
+    A piece keeps its token `ids` beside their checksum, so `assemble_sequences` needs nothing but the result.
+    """
+    pieces = cut_into_pieces(docs, read_tokenizer(BYTE_TOKENIZER))
+    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -43,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, and return the layout of the packed sequences."""
+    """Apply all stages to a folder's documents, and return the packed pieces with their tokens."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

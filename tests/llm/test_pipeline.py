@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from certloom.llm.packing import assemble_sequences
 from certloom.llm.queries import BYTE_TOKENIZER
 from tests.builders import frame, rows_of
 from tests.llm.corpora import checksum, documents, library_ids, prose
@@ -24,6 +26,16 @@ def test_junk_and_copies_go_and_all_that_stays_is_packed(spark, tmp_path):
     assert rows_of(layout, "doc_id", "length", "ids_crc32") == [(key, len(ids[key]), checksum(ids[key])) for key in ids]
 
 
+def test_the_packed_pieces_assemble_into_sequences_of_all_tokens(spark, small_dir):
+    texts = {1: prose(1, 3000), 2: prose(2, 40)}
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, list(texts.items())), small_dir)
+    sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
+    found = {key: [] for key in texts}
+    for key, _, sequence, offset, length in rows_of(packed, "doc_id", "piece", "sequence_id", "offset", "length"):
+        found[key] += np.frombuffer(sequences[sequence], "<u4")[offset : offset + length].tolist()
+    assert found == {key: library_ids(BYTE_TOKENIZER, text) + [0] for key, text in texts.items()}
+
+
 @pytest.mark.parametrize(
     "stage, kept_ids",
     [
