@@ -67,7 +67,20 @@ def sync_workbooks(
     tab: str = INVENTORY_TAB,
     title_rows: int = TITLE_ROWS,
 ) -> DataFrame:
-    """Sync each distinct file_name of `wanted`, uploading '<file_name> - <upload_name>', and return the report.
+    """Sync each distinct file_name of `wanted`, uploading '<file_name> - <upload_name>', and return the report."""
+    return sync_downloads(download_files(wanted, library), mappings, library, output, upload_name, tab, title_rows)
+
+
+def sync_downloads(
+    downloads: DataFrame,
+    mappings: DataFrame,
+    library: Library,
+    output: OutputFolder,
+    upload_name: Column,
+    tab: str = INVENTORY_TAB,
+    title_rows: int = TITLE_ROWS,
+) -> DataFrame:
+    """Convert workbooks given as by `download_files`, upload their CSV files, and return the report.
 
     A workbook that opens but yields nothing to upload has the fault 'no_header' or 'no_records'.
     """
@@ -75,7 +88,7 @@ def sync_workbooks(
     downloaded = F.col("download_status") == HTTP_OK
     nothing_to_upload = F.when(F.col("header").isNull(), "no_header").when(F.col("records").isNull(), "no_records")
     with output.publish(replace=True) as load:
-        downloads = load.write("downloads", download_files(wanted, library))
+        downloads = load.write("downloads", downloads)
         rows, faults = open_workbooks(downloads.where(downloaded), load, tab, title_rows)
         sheets = Sheets.from_rows(rows, SheetOptions(title_rows=title_rows)).with_headers_read()
         layouts = sheet_layouts(sheets, mappings).join(downloads.select("file_id", csv_name), "file_id")
