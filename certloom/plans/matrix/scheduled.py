@@ -3,8 +3,8 @@
 Every call adds one load with the fetches that no earlier call has handled, so a scheduler may retry
 freely. A fetch that failed is taken up again once its header has arrived.
 
-    snapshots/   sheet_id=<id>/<snapshot name>/part-<records before>.csv
-    envelopes/   JSON envelopes of up to 100 events, if the feed is on
+    snapshots/   sheet_id=<id>/<snapshot name>/part-<records before>.csv.gz, or .csv with `plain_csv`
+    envelopes/   compressed JSON envelopes of up to 100 events, if the feed is on
     summaries/   one JSON document per run
     runs/        the same as a table, which is also the record of what has been done
 """
@@ -29,15 +29,21 @@ RUN_COUNTS = ("total_records", "roadmap_items", "unique_certifications", "unique
 
 
 def scheduled_matrix_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: bool = True, plain_csv: bool = False
 ) -> DataFrame:
     """Convert the sheets fetched since the last call, and answer with one summary per fetch."""
     tables = read_tables(spark, data_dir, "sheet_fetches", "sheet_rows", "cert_mappings")
-    return run_fetches(*tables, OutputFolder(spark, output_dir), feed=feed)
+    return run_fetches(*tables, OutputFolder(spark, output_dir), feed=feed, plain_csv=plain_csv)
 
 
 def run_fetches(
-    fetches: DataFrame, rows: DataFrame, mappings: DataFrame, output: OutputFolder, *, feed: bool = True
+    fetches: DataFrame,
+    rows: DataFrame,
+    mappings: DataFrame,
+    output: OutputFolder,
+    *,
+    feed: bool = True,
+    plain_csv: bool = False,
 ) -> DataFrame:
     """Publish the outputs of the fetches that are still open; return the summaries of all runs so far."""
     handled = output.read("runs", "sheet_id bigint, status string")
@@ -51,11 +57,11 @@ def run_fetches(
     with output.publish() as load:
         in_files = in_file_order(lines, ["sheet_id"], owned_path("sheet_id", "snapshot_name"))
         steps = [
-            lambda: _write_summaries(summarize_runs(pending, lines), load, feed),
-            lambda: write_csv_texts(unpivot_to_csv(in_files), load.path("snapshots")),
+            lambda: _write_summaries(summarize_runs(pending, lines), load, feed, plain_csv),
+            lambda: write_csv_texts(unpivot_to_csv(in_files), load.path("snapshots"), compress=not plain_csv),
         ]
         if feed:
-            steps.append(lambda: load.write_json("envelopes", _batched_envelopes(lines)))
+            steps.append(lambda: load.write_envelopes("envelopes", _batched_envelopes(lines), BATCH_SIZE))
         side_by_side(output.spark, *steps)
     return output.read("runs", key=["sheet_id"])
 
@@ -99,7 +105,7 @@ def _batched_envelopes(lines: DataFrame) -> DataFrame:
     return batches.select("sheet_id", "batch_no", *envelope("fetched_at", "events"))
 
 
-def _write_summaries(runs: DataFrame, load: Load, feed: bool) -> None:
+def _write_summaries(runs: DataFrame, load: Load, feed: bool, plain_csv: bool) -> None:
     runs = load.write("runs", runs)
     succeeded = F.col("status") == "success"
     documents = runs.select(
@@ -114,5 +120,5 @@ def _write_summaries(runs: DataFrame, load: Load, feed: bool) -> None:
         F.when(succeeded, F.struct(*RUN_COUNTS)).alias("summary"),
     )
     load.write_json("summaries", documents)
-    without_records = runs.where(F.col("total_records") == 0)
-    write_empty_csv_files(without_records, owned_path("sheet_id", "snapshot_name"), load.path("snapshots"))
+    without_records, path = runs.where(F.col("total_records") == 0), owned_path("sheet_id", "snapshot_name")
+    write_empty_csv_files(without_records, path, load.path("snapshots"), compress=not plain_csv)

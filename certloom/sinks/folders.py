@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,10 @@ from certloom.sinks.scratch import scratch_path
 
 MAX_LOADS_SETTING = "spark.certloom.maxLoads"
 DEFAULT_MAX_LOADS = 32
+ENVELOPE_COMPRESSION_SETTING = "spark.certloom.envelopeCompression"
+DEFAULT_ENVELOPE_COMPRESSION = "gzip"
+# A compressed file is read by one task, so none may grow with the feed.
+EVENTS_PER_FILE = 200_000
 RETIRED = "_retired"
 _PUBLISHED = "_published"
 _FULL, _SINCE = "_full", "_since"
@@ -72,6 +76,21 @@ class Load:
         """Write one JSON document per row, keeping null fields and exact times."""
         rows.write.options(**WRITE_OPTIONS).json(self.path(table))
 
+    def write_envelopes(self, table: str, envelopes: DataFrame, batch_size: int = 1) -> None:
+        """`write_json`, compressed, for envelopes that carry up to `batch_size` records each."""
+        envelope_writer(envelopes, batch_size).options(**WRITE_OPTIONS).json(self.path(table))
+
+
+def envelopes_per_file(batch_size: int) -> int:
+    """After how many envelopes of that many events a writer begins another file."""
+    return max(EVENTS_PER_FILE // batch_size, 1)
+
+
+def envelope_writer(envelopes: DataFrame, batch_size: int) -> DataFrameWriter:
+    """A writer of compressed files. As plain text, every record's event would spell out all the field names."""
+    codec = envelopes.sparkSession.conf.get(ENVELOPE_COMPRESSION_SETTING, DEFAULT_ENVELOPE_COMPRESSION)
+    return envelopes.write.options(compression=codec, maxRecordsPerFile=envelopes_per_file(batch_size))
+
 
 class OutputFolder:
     """The tables that one run of a job keeps at `path`; without a path, in scratch space."""

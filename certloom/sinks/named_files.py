@@ -6,6 +6,7 @@ partition. That is safe because a file's name and content depend on the data alo
 task writes the same file again, and because nobody reads a load before it is published.
 """
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
@@ -27,6 +28,7 @@ from certloom.sinks.paths import create_folder
 ship_with_tasks(__name__)
 
 CSV_HEADER = ",".join(LONG_HEADINGS.values()) + "\n"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 # Turns the stream of a file's text into the stream of its bytes.
 Packer = Callable[[Iterable[bytes]], Iterable[bytes]]
@@ -53,14 +55,19 @@ def write_csv_files(records: DataFrame, folder: str) -> None:
     write_csv_texts(records.withColumn("text", F.concat(csv_line(FIELDS), F.lit("\n"))), folder)
 
 
-def write_csv_texts(pieces: DataFrame, folder: str) -> None:
-    """The same for records that are the `text` of a line of CSV already."""
-    write_named_files(pieces, folder, under_long_headings)
+def write_csv_texts(pieces: DataFrame, folder: str, *, compress: bool = False) -> None:
+    """The same for records that are the `text` of a line of CSV already. With `compress` the parts are .csv.gz."""
+    if compress:
+        renamed = pieces.withColumn("path", F.concat("path", F.lit(".gz")))
+        write_named_files(renamed, folder, lambda records: gzipped(under_long_headings(records)))
+    else:
+        write_named_files(pieces, folder, under_long_headings)
 
 
-def write_empty_csv_files(groups: DataFrame, path: Column, folder: str) -> None:
+def write_empty_csv_files(groups: DataFrame, path: Column, folder: str, *, compress: bool = False) -> None:
     """Write a file with only the long headings for each row."""
-    write_csv_texts(groups.withColumns({"path": _part_path(path, F.lit(0)), "text": F.lit("")}), folder)
+    pieces = groups.withColumns({"path": _part_path(path, F.lit(0)), "text": F.lit("")})
+    write_csv_texts(pieces, folder, compress=compress)
 
 
 def write_named_files(pieces: DataFrame, folder: str, pack: Packer = iter) -> None:
@@ -97,6 +104,13 @@ def under_long_headings(records: Iterable[bytes]) -> Iterable[bytes]:
     return chain([CSV_HEADER.encode()], records)
 
 
+def gzipped(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Inside a task: a stream of bytes as a gzip file. It bears no time, so a repeated task writes the same bytes."""
+    compressor = zlib.compressobj(wbits=_GZIP_FORMAT)
+    yield from map(compressor.compress, chunks)
+    yield compressor.flush()
+
+
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
     """Inside a task: Arrow's client for a mounted, HDFS, S3, GCS or Azure location, and the path on it."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -1,10 +1,12 @@
 """Folders of loose files, presented in the shape of the tables that hold whole files."""
 
+import gzip
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The end of the path of one part of a CSV snapshot, with the number of records before it.
-_PART = r"(?<=\.csv)/part-([0-9]+)\.csv\z"
+_PART = r"(?<=\.csv)/part-([0-9]+)\.csv(?:\.gz)?\z"
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,10 +19,14 @@ def read_object_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV and JSON files below a folder, shaped like `bucket_objects`. Each subfolder is a bucket.
 
     The parts of a snapshot share its name and id. Each tells the number of its `first_record`, from 0.
+    Compressed parts are unpacked.
     """
+    unpack = F.udf(lambda packed: gzip.decompress(packed), "binary", useArrow=False)
+    unpacked = _whole_files(spark, folder, "part-*.csv.gz").withColumn("content", unpack("content"))
+    files = _whole_files(spark, folder, "*.{csv,json}").unionByName(unpacked.where(F.col("path").rlike(_PART)))
     whole = F.regexp_replace("path", _PART, "")
     first_record = F.coalesce(F.regexp_extract("path", _PART, 1).try_cast("long"), F.lit(0))
-    return _whole_files(spark, folder, "*.{csv,json}").select(
+    return files.select(
         _file_id(whole).alias("object_id"),
         F.regexp_replace(whole, "/[^/]*$", "").alias("bucket_name"),
         _file_name(whole).alias("object_name"),

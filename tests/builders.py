@@ -1,6 +1,8 @@
 """Shorthands for building small inputs and reading results back."""
 
 import csv
+import gzip
+import io
 import json
 import re
 from datetime import datetime, timedelta, timezone
@@ -139,13 +141,17 @@ def files_in(*folders: str) -> dict[str, Path]:
     return files
 
 
+def content_of(path: Path) -> bytes:
+    """A file's bytes, unpacked if its name ends in .gz."""
+    return gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()
+
+
 def json_lines(*folders: str) -> list[dict]:
-    return [json.loads(text) for path in files_in(*folders).values() for text in path.read_bytes().splitlines()]
+    return [json.loads(text) for path in files_in(*folders).values() for text in content_of(path).splitlines()]
 
 
 def csv_rows(path: Path) -> list[list[str]]:
-    with open(path, encoding="utf-8", newline="") as file:
-        return list(csv.reader(file))
+    return list(csv.reader(io.StringIO(content_of(Path(path)).decode(), newline="")))
 
 
 def csv_records_in(folder: Path | str) -> list[list[str]]:

@@ -11,12 +11,14 @@ from certloom.model import FIELDS, LONG_HEADINGS
 from certloom.operators.fill import fill_merged_cells
 from certloom.operators.mapping import certification_names, sheet_certifications
 from certloom.operators.sheets import LEADING_HEADINGS, SheetOptions, Sheets
+from certloom.operators.tuning import session_settings
 from certloom.operators.unpivot import sheets_to_records
 from certloom.plans.matrix.backfill import backfill
 from certloom.plans.matrix.convert import RECORDS_FILE, export_to_records, matrix_to_records
 from certloom.plans.matrix.reverse import records_to_matrix
 from certloom.plans.matrix.scheduled import scheduled_matrix_run
 from certloom.sinks.folders import Load
+from certloom.sources.files import read_object_folder
 from certloom.sources.tables import read_table
 from tests.builders import (
     FIRST_PART,
@@ -153,7 +155,7 @@ def test_the_daily_job_splits_a_long_sheet_but_keeps_order_and_batches(spark, ta
 
     parts = files_in(*output.paths("snapshots"))
     assert {name.rpartition("/")[0] for name in parts} == {f"sheet_id=1/{runs.first().snapshot_name}"}
-    assert [part.name for part in parts.values()] == [f"part-{before:013d}.csv" for before in (0, 300, 600)]
+    assert [part.name for part in parts.values()] == [f"part-{before:013d}.csv.gz" for before in (0, 300, 600)]
     assert [(fields[0], fields[7]) for part in parts.values() for fields in csv_rows(part)[1:]] == expected
 
     envelopes = sorted(json_lines(*output.paths("envelopes")), key=lambda envelope: envelope["batch_no"])
@@ -161,6 +163,25 @@ def test_the_daily_job_splits_a_long_sheet_but_keeps_order_and_batches(spark, ta
     assert [(event["product"], event["certification"]) for batch in envelopes for event in batch["event"]] == expected
 
 
+def test_the_daily_job_stores_the_same_files_in_a_fraction_of_the_space(spark, tables, output):
+    rows = sheet(1, ["Alpha", "Beta 1.2"], *(line(f"P{at}", "✓", 'Q1FY27, "soon"') for at in range(300)))
+    data_dir = tables(sheet_fetches=[(1, 1, "a.xlsx", june(1))], sheet_rows=rows, cert_mappings=MAPPINGS)
+    packed, plain = output.subfolder("packed"), output.subfolder("plain")
+    scheduled_matrix_run(spark, data_dir, packed.path)
+    with session_settings(spark, {"spark.certloom.envelopeCompression": "none"}):
+        scheduled_matrix_run(spark, data_dir, plain.path, plain_csv=True)
+
+    def size(folder, table):
+        return sum(path.stat().st_size for path in files_in(*folder.paths(table)).values())
+
+    def snapshots(folder):
+        return rows_of(read_object_folder(spark, *folder.paths("snapshots")), "object_name", "first_record", "content")
+
+    assert all(0 < size(packed, table) < size(plain, table) / 10 for table in ("snapshots", "envelopes"))
+    assert json_lines(*packed.paths("envelopes")) == json_lines(*plain.paths("envelopes"))
+    assert snapshots(packed) == snapshots(plain) != []
+
+
 def test_a_retried_daily_job_adds_only_what_was_missing(spark, tables, output, crashing):
     fetches = [(sheet_id, 1, "a.xlsx", june(sheet_id)) for sheet_id in (1, 2, 3)]
     rows = [*sheet(1, ["Alpha"], line("P", "Q1FY27")), *sheet(2, ["Alpha"])]
