@@ -26,10 +26,10 @@ SUMMARY_COUNTS = ("total_records", "roadmap_items", "unique_certifications", "un
 
 
 def record_event_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One envelope per record of every snapshot, routed by its inventory's settings. Also written as JSON."""
+    """One envelope per record of every snapshot, routed by its inventory's settings. Also written as gzipped JSON."""
     records, settings = read_tables(spark, data_dir, "inventory_records", "feed_settings")
     envelopes = record_envelopes(spread(records, *RECORD), settings)
-    _publish(envelopes, OutputFolder(spark, output_dir))
+    _publish(envelopes, OutputFolder(spark, output_dir), batch_size=1)
     return envelopes
 
 
@@ -39,7 +39,7 @@ def batched_event_feed(
     """Every snapshot's events in envelopes of 100, in record order. Also written as JSON."""
     records, settings = read_tables(spark, data_dir, "inventory_records", "feed_settings")
     envelopes = batch_envelopes(records, settings, batch_size)
-    _publish(envelopes, OutputFolder(spark, output_dir))
+    _publish(envelopes, OutputFolder(spark, output_dir), batch_size)
     return envelopes.drop("row_indices")
 
 
@@ -47,7 +47,8 @@ def summary_metric_events(spark: SparkSession, data_dir: str, output_dir: str |
     """The summary event that follows each snapshot's feed. Written as JSON, and returned as plain columns."""
     summaries = summary_envelopes(*read_tables(spark, data_dir, "inventory_records", "feed_settings"))
     summaries = checkpoint(summaries)
-    _publish(summaries.drop(*SUMMARY_COUNTS, *DISTRIBUTIONS), OutputFolder(spark, output_dir))
+    with OutputFolder(spark, output_dir).publish(replace=True) as load:
+        load.write_json("envelopes", summaries.drop(*SUMMARY_COUNTS, *DISTRIBUTIONS))
     return summaries.select(*SNAPSHOT, "time", *DEFAULT_ROUTE, *SUMMARY_COUNTS, *DISTRIBUTIONS)
 
 
@@ -93,6 +94,6 @@ def append_to_outbox(envelopes: DataFrame, output: OutputFolder) -> None:
         load.write_json("outbox", load.write("forwarded", new))
 
 
-def _publish(envelopes: DataFrame, output: OutputFolder) -> None:
+def _publish(envelopes: DataFrame, output: OutputFolder, batch_size: int) -> None:
     with output.publish(replace=True) as load:
-        load.write_json("envelopes", envelopes)
+        load.write_envelopes("envelopes", envelopes, batch_size)

@@ -186,6 +186,6 @@ def _write_feed(conversion: Conversion, load: Load, now: Column) -> None:
     failed = skipped.select(sheet, *log_envelope(now, F.lit("error"), failure))
     converted = summaries.select(sheet, *log_envelope(now, F.lit("info"), generated_message("total_records")))
     record_envelope = envelope(now, record_event(iso_text(now)))
-    load.write_json("record_events", records.select(sheet, "row_idx", "col_idx", *record_envelope))
+    load.write_envelopes("record_events", records.select(sheet, "row_idx", "col_idx", *record_envelope))
     load.write_json("summary_events", summaries.select(sheet, *summary_envelope(now)))
     load.write_json("log_events", converted.unionByName(failed))

@@ -24,10 +24,11 @@ from certloom.plans.feed.events import batched_event_feed, processing_log_events
 from certloom.plans.feed.staleness import collector_stale_statuses
 from certloom.plans.feed.workbook_run import workbook_delivery_run
 from certloom.plans.matrix.convert import matrix_to_records
-from certloom.sinks import remote
+from certloom.sinks import folders, remote
 from certloom.sources.workbooks import INVENTORY_TAB
 from tests.builders import (
     MAPPINGS,
+    content_of,
     csv_records_in,
     files_in,
     frame,
@@ -62,6 +63,12 @@ def recording(path, refused):
     return SimpleNamespace(pause_seconds=0.0, post=post)
 
 
+def packed_share(*paths):
+    """The size of the files below some folders, as a share of the text they hold."""
+    files = files_in(*paths).values()
+    return sum(file.stat().st_size for file in files) / sum(len(content_of(file)) for file in files)
+
+
 @pytest.fixture
 def connect_to(monkeypatch):
     """Has the jobs post to a stand-in."""
@@ -83,6 +90,16 @@ def test_record_envelopes_keep_null_fields_and_take_overrides(spark, tables, out
     assert len(event) == 13 and event["additional_information"] is None
 
 
+def test_record_envelopes_are_all_stored_in_small_compressed_files(spark, tables, output, monkeypatch):
+    monkeypatch.setattr(folders, "EVENTS_PER_FILE", 150)
+    records = [record(1, june(1), at, f"P{at}") for at in range(900)]
+    record_event_feed(spark, tables(inventory_records=records, feed_settings=SETTINGS), output.path)
+    paths = output.paths("envelopes")
+    assert packed_share(*paths) < 0.1
+    assert max(len(content_of(file).splitlines()) for file in files_in(*paths).values()) == 150
+    assert sorted(envelope["row_idx"] for envelope in json_lines(*paths)) == list(range(900))
+
+
 def test_the_summary_envelope_holds_six_figures(spark, tables, output):
     summary_metric_events(spark, tables(inventory_records=RECORDS, feed_settings=SETTINGS), output.path)
     (envelope,) = json_lines(*output.paths("envelopes"))
