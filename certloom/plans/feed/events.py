@@ -18,8 +18,8 @@ from certloom.operators.envelopes import (
 from certloom.operators.joins import join_facts
 from certloom.operators.profile import DISTRIBUTIONS, profile
 from certloom.operators.tuning import spread
-from certloom.sinks.folders import OutputFolder
-from certloom.sinks.scratch import checkpoint
+from certloom.sinks.folders import OutputFolder, envelopes_per_file
+from certloom.sinks.scratch import checkpoint, materialize
 from certloom.sources.tables import read_table, read_tables
 
 SUMMARY_COUNTS = ("total_records", "roadmap_items", "unique_certifications", "unique_products")
@@ -36,9 +36,13 @@ def record_event_feed(spark: SparkSession, data_dir: str, output_dir: str | None
 def batched_event_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Every snapshot's events in envelopes of 100, in record order. Also written as JSON."""
+    """Every snapshot's events in envelopes of 100, in record order. Also written as gzipped JSON.
+
+    The batches are stored, so that the files and the result do not each shuffle all records anew.
+    """
     records, settings = read_tables(spark, data_dir, "inventory_records", "feed_settings")
-    envelopes = batch_envelopes(records, settings, batch_size)
+    batches = batch_envelopes(records, settings, batch_size)
+    envelopes = materialize(batches, "batches", rows_per_file=envelopes_per_file(batch_size))
     _publish(envelopes, OutputFolder(spark, output_dir), batch_size)
     return envelopes.drop("row_indices")
 

@@ -27,14 +27,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_folder_by_application[application]}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    frame: DataFrame, label: str, partition_by: Sequence[str] = (), *, rows_per_file: int | None = None
+) -> DataFrame:
     """Compute a frame once, as a Parquet table in scratch space, and return a scan of it.
 
     This suits large results: later steps read only the columns they need, and Spark knows their size.
+    For bulky rows, `rows_per_file` bounds how many of them a reader holds at once.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    writer = frame.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else frame.write
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

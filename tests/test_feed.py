@@ -42,6 +42,7 @@ from tests.builders import (
     workbook,
     xlsx_row,
 )
+from tests.compare import plan_of
 
 RECORDS = [record(1, june(1), 0, notes=None), record(1, june(1), 1, "Q", "On Roadmap", "Q3FY26", region="North")]
 SETTINGS = [(1, "audit", "", "custom")]
@@ -100,6 +101,17 @@ def test_record_envelopes_are_all_stored_in_small_compressed_files(spark, tables
     assert sorted(envelope["row_idx"] for envelope in json_lines(*paths)) == list(range(900))
 
 
+def test_batches_are_shuffled_once_for_their_compressed_files_and_the_result(spark, tables, output):
+    records = [record(1, june(1), at, f"P{at}") for at in range(250)]
+    batches = batched_event_feed(spark, tables(inventory_records=records, feed_settings=SETTINGS), output.path)
+    assert "Exchange" not in plan_of(batches)
+    assert packed_share(*output.paths("envelopes")) < 0.1
+    expected = [(at // 100 + 1, [row[3] for row in records[at : at + 100]]) for at in (0, 100, 200)]
+    assert rows_of(batches, "batch_no", "event.product") == expected
+    stored = json_lines(*output.paths("envelopes"))
+    assert sorted((batch["batch_no"], [event["product"] for event in batch["event"]]) for batch in stored) == expected
+
+
 def test_the_summary_envelope_holds_six_figures(spark, tables, output):
     summary_metric_events(spark, tables(inventory_records=RECORDS, feed_settings=SETTINGS), output.path)
     (envelope,) = json_lines(*output.paths("envelopes"))
