@@ -7,7 +7,7 @@ Delivery is at least once: what is posted again, also by a task that Spark repea
 
     answers/             one row per envelope posted
     delivery_attempts/   for snapshots, the same per record, as the accounting jobs read it
-    dry_run/envelopes/   without a collector: what would have been posted
+    dry_run/envelopes/   without a collector: what would have been posted, compressed
 """
 
 import json
@@ -28,7 +28,7 @@ from certloom.model import HTTP_OK, RECORD, SNAPSHOT
 from certloom.operators.envelopes import BATCH_SIZE, DEFAULT_ROUTE, ENVELOPE, log_envelope
 from certloom.plans.feed.accounting import queued_records, record_outcomes
 from certloom.plans.feed.events import batch_envelopes, record_envelopes, summary_envelopes
-from certloom.sinks.folders import OutputFolder
+from certloom.sinks.folders import OutputFolder, envelope_writer
 from certloom.sinks.remote import Collector, CollectorUnreachable, HttpCollector
 from certloom.sinks.scratch import materialize, materialize_in_steps
 from certloom.sources.tables import SCHEMAS, read_tables
@@ -78,7 +78,8 @@ def collector_delivery(
     records, settings = read_tables(spark, data_dir, "inventory_records", "feed_settings")
     summaries = materialize(summary_envelopes(records, settings), "summaries")
     requests = record_requests(records, settings, per_record)
-    return deliver_feeds(requests, summaries, open_collector(collector_url), OutputFolder(spark, output_dir), posting)
+    collector, output = open_collector(collector_url), OutputFolder(spark, output_dir)
+    return deliver_feeds(requests, summaries, collector, output, posting, 1 if per_record else BATCH_SIZE)
 
 
 def outbox_delivery(
@@ -137,18 +138,21 @@ def deliver_feeds(
     collector: Collector | None,
     output: OutputFolder,
     posting: Posting = DEFAULT_POSTING,
+    batch_size: int = 1,
 ) -> DataFrame:
     """Test the connection, post what is open of the feeds of `record_requests` and stored `summary_envelopes`.
 
     Returns all answers so far. Without a collector it returns one unanswered row per envelope, marked `dry_run`.
+    The files of a dry run are sized by `batch_size`, the most records that a request carries.
     """
     feeds = _log_requests(summaries, "start", F.lit(TRANSMISSION_STARTED))
     feeds = feeds.union(requests).union(_requests(summaries, "summary"))
     if collector is None:
         feeds = feeds.union(_closing_requests(summaries, output))
         ids = F.rtrim(json_text(F.struct(*SNAPSHOT, "kind", "position", "row_indices")), F.lit("}"))
+        lines = feeds.select(F.concat(ids, F.overlay("body", F.lit(","), 1)))
         with output.subfolder("dry_run").publish(replace=True) as load:
-            feeds.select(F.concat(ids, F.overlay("body", F.lit(","), 1))).write.text(load.path("envelopes"))
+            envelope_writer(lines, batch_size).text(load.path("envelopes"))
         answers = _unanswered(feeds)
     else:
         check_connection(collector)

@@ -287,6 +287,17 @@ def test_a_dry_run_is_marked_has_no_answers_and_leaves_its_envelopes_to_be_poste
     assert rows_of(outbox_delivery(spark, f"{output.path}/dry_run"), "events") == [(1,), (1,), (1,), (2,)]
 
 
+def test_a_dry_run_stores_its_whole_feed_compressed(spark, tables, output):
+    records = [record(1, june(1), at, f"P{at}") for at in range(450)]
+    collector_delivery(spark, tables(inventory_records=records, feed_settings=SETTINGS), output.path)
+    paths = output.subfolder("dry_run").paths("envelopes")
+    assert packed_share(*paths) < 0.1
+    stored = json_lines(*paths)
+    assert sorted(envelope["kind"] for envelope in stored) == [*["batch"] * 5, "closing", "start", "summary"]
+    products = [event["product"] for envelope in stored if envelope["kind"] == "batch" for event in envelope["event"]]
+    assert sorted(products) == sorted(f"P{at}" for at in range(450))
+
+
 def test_http_calls_are_well_formed_and_never_raise(monkeypatch):
     requests = []
     accepted = SimpleNamespace(status=200, read=lambda: b"file")
