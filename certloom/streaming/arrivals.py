@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -80,8 +81,7 @@ def replay(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFol
             )
             side_by_side(spark, *writes)
 
-    needed = max(rows.count() for rows in archives) // ROWS_PER_STATE_PARTITION + 1
-    pace = Pace(state_partitions=min(needed, shuffle_partitions(spark)))
+    pace = Pace(state_partitions=state_partitions(spark, max(rows.count() for rows in archives)))
     for n_delivered in range(staging.next_number(), REPLAY_BATCHES + 1):
         delivered = "{" + ",".join(map(str, range(n_delivered))) + "}"
         streams = (read_stream(spark, f"{staging.paths(table)[0]}/{delivered}", table, intake) for table in tables)
@@ -89,6 +89,17 @@ def replay(job: LiveJob, data_dir: str, tables: Sequence[str], output: OutputFol
             wait_for(job(*streams, output, pace))
 
 
+def state_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Into how many parts a replay of that many rows divides its state.
+
+    Every task of a stateful step reports metrics for the stores of all partitions, so what the driver
+    receives grows with the square of their number. Once every core has one, they therefore grow only
+    with the square root of the rows. RocksDB keeps on disk what does not fit in memory.
+    """
+    needed = n_rows // ROWS_PER_STATE_PARTITION + 1
+    return min(needed, max(spark.sparkContext.defaultParallelism, isqrt(needed)), shuffle_partitions(spark))
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -1,5 +1,6 @@
 """The live jobs under late rows, far-apart repeats, restarts and crashes."""
 
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -7,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from certloom.catalog import JOBS
-from certloom.operators.tuning import session_settings
+from certloom.operators.tuning import SHUFFLE_PARTITIONS, session_settings
 from certloom.sinks import folders
 from certloom.statements import statement, statement_names
+from certloom.streaming import arrivals
 from certloom.streaming.alerts import keep_failure_causes, keep_incidents, stream_alert_incidents, stream_failure_causes
 from certloom.streaming.arrivals import Intake, read_stream, wait_for
 from certloom.streaming.batches import Pace
@@ -81,6 +83,16 @@ def test_either_side_of_a_failure_may_come_first(catch_up):
     assert rows_of(causes, "log_id", "execution_id") == [entry[:2] for entry in lines]
 
 
+def test_state_partitions_grow_with_the_square_root_of_a_large_archive(spark, tables, output, monkeypatch):
+    monkeypatch.setattr(arrivals, "ROWS_PER_STATE_PARTITION", 1)
+    lines = [log(log_id, 1, june(1, minute=-1), "❌ Made up", "error") for log_id in range(16)]
+    data_dir = tables(function_runs=[run(1, june(1), "error")], run_logs=lines)
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "200"}):
+        causes = stream_failure_causes(spark, data_dir, output.path)
+    assert rows_of(causes, "log_id", "execution_id") == [entry[:2] for entry in lines]
+    assert {path.name for path in Path(output.path).glob("_checkpoint/state/*/[0-9]*")} == {"0", "1", "2", "3"}
+
+
 @pytest.mark.parametrize("crash_after_publishing", [False, True])
 def test_a_batch_that_crashed_is_stored_exactly_once(catch_up, monkeypatch, crash_after_publishing):
     def attempt(attempt_id, row_idx, status):
