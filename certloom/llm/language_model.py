@@ -23,13 +23,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from certloom.llm.batches import Words, as_lists, as_objects, offsets_of, row_numbers, slices, split_words, whole_text
+from certloom.llm.batches import (
+    SLICE_BYTES,
+    Words,
+    as_lists,
+    as_objects,
+    offsets_of,
+    row_numbers,
+    slices,
+    split_words,
+    whole_text,
+)
 from certloom.llm.corpus_statistics import count_words, most_frequent
 from certloom.llm.joins import most_salts
 from certloom.llm.log_bilinear import END, RARE, Architecture, LogBilinear, NoiseContrastiveTrainer, sum_by_row
 from certloom.llm.workers import PerWorker
 from certloom.operators.blocks import BLOCK
 from certloom.operators.joins import join_by_block
+from certloom.operators.tuning import session_settings
 from certloom.shipping import ship_with_tasks
 from certloom.sinks.scratch import materialize
 
@@ -37,8 +48,14 @@ ship_with_tasks(__name__)
 
 LISTED_WORDS = 1 << 19
 _TOKENS_PER_PRODUCT = 1 << 18
-_VECTORS_PER_BLOCK = 1 << 13
+_VECTORS_PER_BLOCK = 1 << 11
 _REPLICAS_PER_GROUP = 256
+_TOKENS_PER_SENT_VECTOR = 8
+# A task that holds the network takes its texts in small batches.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 # The changed rows of one block of weights; for each its weighted change, and then its squared gradients.
 _CHANGES = "part bigint, block bigint, rows binary, changes binary"
 # An unlisted word that one batch of texts uses more often than this counts as common.
@@ -88,7 +105,8 @@ class LanguageModel:
             for batch in slices(batches):
                 yield from scorer.get()(batch).to_batches()
 
-        scored = materialize(rows.mapInArrow(score, f"doc_id {dict(rows.dtypes)['doc_id']}, {_SCORED}"), "scores")
+        with session_settings(documents.sparkSession, _SMALL_BATCHES):
+            scored = materialize(rows.mapInArrow(score, f"doc_id {dict(rows.dtypes)['doc_id']}, {_SCORED}"), "scores")
         unlisted = (
             _with_counts(scored.select("word", "rows").dropna(subset="word"), self.counts)
             .select(F.explode("rows").alias("row"), "count")
@@ -130,9 +148,11 @@ def train_language_model(
     unigram[RARE] = 1 - unigram.sum()
     network = LogBilinear(architecture.dimensions, unigram)
     if n_texts:
+        replicas = _most_replicas(texts, n_tokens // training.rounds, len(network.weights))
         for number in range(training.epochs * training.rounds):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.rounds)) == number % training.rounds)
-            _train_round(share, network, vocabulary, training, number)
+            with session_settings(texts.sparkSession, _SMALL_BATCHES):
+                _train_round(share.coalesce(replicas), network, vocabulary, training, number)
     else:
         network.weights[:] = 0
     return LanguageModel(counts, listed, n_texts, n_tokens, n_distinct, vocabulary, network)
@@ -145,6 +165,15 @@ def _vocabulary(counts: DataFrame, min_count: int) -> tuple[pa.Array, np.ndarray
     return words["word"].combine_chunks(), words["count"].to_numpy()
 
 
+def _most_replicas(texts: DataFrame, n_tokens: int, n_vectors: int) -> int:
+    """Among how many tasks at most a round's tokens are shared.
+
+    A replica sends back much of the network however little it has read. So beyond one per core there
+    are only as many as have several tokens to read for every vector, and the shuffle follows the corpus.
+    """
+    return max(texts.sparkSession.sparkContext.defaultParallelism, n_tokens // (n_vectors * _TOKENS_PER_SENT_VECTOR))
+
+
 def _train_round(texts: DataFrame, network: LogBilinear, vocabulary: pa.Array, training: Training, number: int) -> None:
     """Move the network's weights by its replicas' changes. Only the vectors that changed are shuffled.
 
@@ -181,7 +210,7 @@ def _train_round(texts: DataFrame, network: LogBilinear, vocabulary: pa.Array, t
     for packed in materialize(sums.select("rows", "changes"), "weight-changes").toLocalIterator():
         rows, changes = _unpack_changes(*packed)
         network.weights[rows] += changes[:, :-1] / (1 + changes[:, -1:])
-    shared.unpersist()
+    shared.destroy()
 
 
 def _pack_changes(part: int, block: int, rows: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:

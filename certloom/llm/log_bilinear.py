@@ -22,6 +22,7 @@ _TOKENS_SHARING_NOISE = 64
 # A batch holds only a few tokens of most classes.
 _CLASSMATES_SHARING_NOISE = 16
 _TERMS_PER_PRODUCT = 1 << 16
+_TOKENS_PER_LOOKUP = 1 << 13
 
 
 class Architecture(NamedTuple):
@@ -70,10 +71,9 @@ class LogBilinear:
         """For each token, the log of its normalised probability in its context over its unigram probability."""
         order = np.argsort(examples[0])
         examples = examples.take(order, axis=1)
-        tokens, predicted = examples[0], self.predictions(self.contexts.take(examples[1:], axis=0))
-        classes = self.class_of[tokens]
-        targets = self.targets.take(tokens, axis=0) + self.targets.take(len(self.unigram) + classes, axis=0)
-        fit = np.einsum("td,td->t", predicted, targets) - self._log_normalizers(self.n_classes, predicted)
+        classes = self.class_of[examples[0]]
+        predicted, fit = self._predictions_and_fits(examples, classes)
+        fit = fit - self._log_normalizers(self.n_classes, predicted)
         offsets = offsets_of(np.bincount(classes))
         for choice in np.flatnonzero(np.diff(offsets)):
             members = slice(offsets[choice], offsets[choice + 1])
@@ -82,6 +82,17 @@ class LogBilinear:
         lifts[order] = fit
         return lifts
 
+    def _predictions_and_fits(self, examples: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's prediction, and its product with the token's two targets. Few vectors are copied at a time."""
+        predicted, fits = np.empty((len(classes), self.dimensions), np.float32), np.empty(len(classes), np.float32)
+        for start in range(0, len(classes), _TOKENS_PER_LOOKUP):
+            part = slice(start, start + _TOKENS_PER_LOOKUP)
+            predicted[part] = self.predictions(self.contexts.take(examples[1:, part], axis=0))
+            targets = self.targets.take(examples[0, part], axis=0)
+            targets += self.targets.take(len(self.unigram) + classes[part], axis=0)
+            fits[part] = np.einsum("td,td->t", predicted[part], targets)
+        return predicted, fits
+
     def _log_normalizers(self, choice: int, predicted: np.ndarray) -> np.ndarray:
         """For each prediction, the log of the sum over all outcomes of one choice."""
         outcomes = slice(self.bounds[choice], self.bounds[choice + 1])

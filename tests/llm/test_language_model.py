@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -51,6 +52,28 @@ def test_large_weights_do_not_overflow_the_normalisers():
     assert model.unigram @ lifts.reshape(24, -1) == pytest.approx(1, abs=1e-3)
 
 
+def test_scoring_holds_few_vectors_per_token():
+    model = LogBilinear(16, np.ones(1000) / 1000)
+    examples = np.random.default_rng(5).integers(0, 1000, (3, 200_000))
+    tracemalloc.start()
+    try:
+        lifts = model.log_lifts(examples)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * len(lifts) * model.weights[0].nbytes
+    assert lifts[::1000] == pytest.approx(model.log_lifts(examples[:, ::1000]), abs=1e-5)
+
+
+def test_small_partitions_share_a_replica_and_every_text_is_trained_on(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(language_model, "_train_round", lambda texts, *_: rounds.append(texts))
+    rows = [(number, f"w{number % 40} text{number}") for number in range(200)]
+    train_language_model(documents(spark, rows).repartition(24), SMALL)
+    assert [texts.rdd.getNumPartitions() for texts in rounds] == [spark.sparkContext.defaultParallelism] * 2
+    assert sorted(text for texts in rounds for (text,) in rows_of(texts)) == sorted(text for _, text in rows)
+
+
 def test_a_context_never_reaches_into_another_text():
     model = LogBilinear(SMALL.dimensions, np.ones(24) / 24)
     assert model.examples(np.array([5, 15, 20, 7]), np.array([0, 3, 3, 4])).tolist() == [
